@@ -1,0 +1,138 @@
+"""Streams whose results are final once no row still to come can change them.
+
+Spark's keyed state would hold all of a pooled account in one task, and its stream joins would pair
+all of that account's rows. These streams instead keep their recent input as a small table and run
+the skew-safe batch operators on it, so a stream and its batch twin share one definition.
+"""
+
+from __future__ import annotations
+
+import logging
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from riskloom.functions.time import micros
+from riskloom.operators.reshape import union_all
+from riskloom.runtime import concurrently
+from riskloom.sources import filesystem
+from riskloom.sources.files import write_parquet
+from riskloom.streaming.job import StreamJob
+
+logger = logging.getLogger(__name__)
+
+_LONG_AGO = -(2**62)
+
+
+@dataclass(frozen=True)
+class Input:
+    """A landed table that arrives in order of its `clock` column.
+
+    Its rows count for the moment in their `time` column, and are late if they arrive more than
+    `max_delay` after it. A result can be changed by rows that arrive up to `wait` after its own time.
+    """
+
+    table: str
+    columns: Sequence[str]
+    wait: int
+    max_delay: int
+    time: str = "event_time"
+    clock: str = "received_at"
+    keep: str = "true"
+
+
+class SettlingStream(StreamJob):
+    """Appends each result to `output_dir/settled` once, when all inputs have moved past its time.
+
+    That moment is the *horizon*. Input older than `lookback` before it is forgotten. Late rows, and
+    rows that break the order of arrival by turning up behind the horizon, go to `output_dir/late`.
+    A batch reads the buffer that the one before it left and writes its own to the other of two
+    folders, so it can be run again after a failure.
+    """
+
+    inputs: Sequence[Input]
+    lookback: int
+
+    @abstractmethod
+    def _compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The results for distinct input rows, each with the `result_time` that it belongs to."""
+
+    def settled(self) -> DataFrame:
+        """The final results."""
+        return self.spark.read.parquet(*self._finished_batches())
+
+    def flush(self) -> DataFrame:
+        """Store the results beyond the horizon in `output_dir/pending`; they stand unless more arrives."""
+        buffer, horizon = self._left_by(len(self._finished_batches()) - 1)
+        return write_parquet(self._results(buffer, micros("result_time") >= horizon), f"{self.output_dir}/pending")
+
+    def result(self) -> DataFrame:
+        return self.settled().unionByName(self.flush())
+
+    def late(self, table: str) -> DataFrame:
+        """The distinct rows of an input that were set aside."""
+        rows = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.output_dir}/late")
+        return _rows_of(rows, table).distinct()
+
+    def _writer(self) -> DataStreamWriter:
+        """All inputs as one stream, with a struct column for each."""
+        return union_all(
+            self._landed(source.table)
+            .where(source.keep)
+            .select(
+                F.struct(*source.columns).alias(source.table),
+                micros(source.time).alias("time"),
+                micros(source.clock).alias("clock"),
+                F.lit(source.max_delay).cast("bigint").alias("max_delay"),
+            )
+            for source in self.inputs
+        ).writeStream.foreachBatch(self._process)
+
+    def _process(self, arrived: DataFrame, batch_id: int) -> None:
+        kept, start = self._left_by(batch_id - 1) if batch_id else (arrived.limit(0), _LONG_AGO)
+        is_late = F.expr(f"clock - time > max_delay OR time < {start}")
+        rows = kept.where(F.col("time") >= start - self.lookback).unionByName(arrived.where(~is_late)).distinct()
+
+        clocks, lateness = Observation(), Observation()
+        reached = (F.expr(f"max(IF({s.table} IS NULL, NULL, clock)) - {s.wait} AS {s.table}") for s in self.inputs)
+        late = arrived.where(is_late).distinct().observe(lateness, F.count("*").alias("n"))
+        buffer, _ = concurrently(
+            arrived.sparkSession,
+            lambda: write_parquet(rows.observe(clocks, *reached), self._buffer_dir(batch_id)),
+            lambda: write_parquet(late, f"{self.output_dir}/late/batch-{batch_id:08d}"),
+        )
+        logger.info("Batch %d set aside %d late rows", batch_id, lateness.get["n"])
+
+        horizon = max(start, min(_LONG_AGO if time is None else time for time in clocks.get.values()))
+        folder = self._settled_dir(batch_id)
+        write_parquet(self._results(buffer, micros("result_time").between(start, horizon - 1)), folder)
+        filesystem.touch(self.spark, f"{folder}/_HORIZON_{horizon}")
+
+    def _results(self, buffer: DataFrame, wanted: Column) -> DataFrame:
+        tables = {source.table: _rows_of(buffer, source.table) for source in self.inputs}
+        return self._compute(tables).where(wanted).drop("result_time")
+
+    def _left_by(self, batch_id: int) -> tuple[DataFrame, int]:
+        """The buffer and the horizon after a finished batch."""
+        (marker,) = filesystem.glob(self.spark, f"{self._settled_dir(batch_id)}/_HORIZON_*")
+        return self.spark.read.parquet(self._buffer_dir(batch_id)), int(marker.rsplit("_", 1)[1])
+
+    def _finished_batches(self) -> list[str]:
+        markers = filesystem.glob(self.spark, f"{self.output_dir}/settled/*/_HORIZON_*")
+        if not markers:
+            raise FileNotFoundError(f"No batch has finished in {self.output_dir}")
+        return [marker.rsplit("/", 1)[0] for marker in markers]
+
+    def _settled_dir(self, batch_id: int) -> str:
+        return f"{self.output_dir}/settled/batch-{batch_id:08d}"
+
+    def _buffer_dir(self, batch_id: int) -> str:
+        return f"{self.output_dir}/buffer-{batch_id % 2}"
+
+
+def _rows_of(mixed: DataFrame, table: str) -> DataFrame:
+    return mixed.where(F.isnotnull(table)).select(f"{table}.*")
