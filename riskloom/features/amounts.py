@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.money import cents
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import Ordering
-from riskloom.operators.quantiles import medians, value_counts
+from riskloom.operators.quantiles import medians
 
 # The number of earlier payments that an amount is compared with.
 HISTORY = 10
@@ -16,15 +16,14 @@ HISTORY = 10
 
 def peer_medians(payments: DataFrame) -> DataFrame:
     """The exact median amount, `peer_median`, of each merchant category."""
-    categorised = payments.where("merchant_category IS NOT NULL")
-    counts = value_counts(categorised, ["merchant_category"], "amount")
-    return medians(counts, ["merchant_category"], "peer_median")
+    amounts = payments.where("merchant_category IS NOT NULL").selectExpr("merchant_category", "amount AS value")
+    return medians(amounts, ["merchant_category"], "peer_median")
 
 
 def overall_median(payments: DataFrame) -> DataFrame:
     """One row with the exact `median_amount` of all payments; no row if none has an amount."""
-    counts = value_counts(payments.withColumn("scope", F.lit("all")), ["scope"], "amount")
-    return medians(counts, ["scope"], "median_amount").drop("scope")
+    amounts = payments.selectExpr("explode(array('all')) AS scope", "amount AS value")
+    return medians(amounts, ["scope"], "median_amount").drop("scope")
 
 
 def with_peer_ratio(payments: DataFrame, peers: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def with_amount_history(payments: DataFrame) -> DataFrame:
 
     in_cents = payments.withColumn("_cents", cents("amount"))
     ordering = Ordering(in_cents, ["account_id"], ["event_time", "transaction_id"])
-    return ordering.looking_back(HISTORY, statistics).drop("_cents")
+    return ordering.looking_back(HISTORY, "_cents", statistics).drop("_cents")
 
 
 def with_amount_z(payments: DataFrame, overall: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ LOGIN_SIGNALS = ("is_failed", "is_new_device", "is_reset", "geo_changed", "faile
 def with_login_signals(logins: DataFrame) -> DataFrame:
     """Add `LOGIN_SIGNALS` to distinct logins that have an account. None of them is ever null."""
     compared = Ordering(logins, ["account_id"], ["event_time", "login_id"]).looking_back(
-        1, lambda window: {"geo_changed": flag(F.lag("geo_hash").over(window) != F.col("geo_hash"))}
+        1, "geo_hash", lambda window: {"geo_changed": flag(F.lag("geo_hash").over(window) != F.col("geo_hash"))}
     )
     flagged = compared.withColumns(
         {

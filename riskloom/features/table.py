@@ -87,8 +87,8 @@ class Baselines:
             *concurrently(
                 payments.sparkSession,
                 lambda: materialize(graph_features(payments)),
-                lambda: materialize(peer_medians(payments)),
-                lambda: materialize(overall_median(payments)),
+                lambda: peer_medians(payments),
+                lambda: overall_median(payments),
             )
         )
 

@@ -40,13 +40,3 @@ def band(value: Column, steps: Sequence[tuple[float, str]], otherwise: str) -> C
     for lowest, name in rest:
         result = result.when(value >= lowest, name)
     return result.otherwise(otherwise)
-
-
-def count_below(value: Column, ascending: Column, length: int) -> Column:
-    """How many of the `length` elements of a sorted array lie below `value`, by binary search."""
-    steps = [1 << bit for bit in reversed(range(max(length.bit_length(), 1)))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: found + step * flag(F.get(ascending, found + step - 1) < value),
-    )

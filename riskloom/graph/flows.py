@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import cents
-from riskloom.functions.numeric import count_below
 from riskloom.functions.time import DAY, floor_to, micros
+from riskloom.operators.buckets import with_bucket
 from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize
 
@@ -37,9 +35,8 @@ def passed_on(moves: DataFrame, min_percent: int = 80, within: int = DAY) -> Dat
     corner of each of four cells. Whether a corner holds a transfer is a running maximum of time
     along the amounts, with the signs of both chosen per corner.
     """
-    edges = _band_edges(min_percent)
-    band = count_below(F.col("cents") + 1, F.from_json(F.lit(json.dumps(edges)), "array<bigint>"), len(edges))
-    placed = moves.withColumns({"day": floor_to(F.col("at"), within), "band": band})
+    edges = [str(edge) for edge in _band_edges(min_percent)]
+    placed = with_bucket(moves, "band", F.col("cents") + 1, edges, "bigint").withColumn("day", floor_to(F.col("at"), within))
     corners = placed.selectExpr("*", "stack(4, 1, 1, 1, -1, -1, 1, -1, -1) AS (time_sign, cents_sign)")
 
     outgoing = corners.selectExpr(

@@ -12,6 +12,7 @@ by depth and bins, travel. That calls for `treeReduce`, hence the one RDD in thi
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ from riskloom.operators.ordering import one_in
 from riskloom.runtime import ship_library
 from riskloom.settings import BoostingSettings
 
+logger = logging.getLogger(__name__)
+
 _ROWS_TO_CHOOSE_BINS = 20_000
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 2_000_000
 _TREES_BETWEEN_CACHES = 8
@@ -60,6 +63,10 @@ class BoostedTrees(TreeEnsemble):
         labelled = rows.where(F.isnotnull(label))
         summary = TrainingSummary.of(labelled, features, label)
         prior = math.log((summary.n_positive + 0.5) / (summary.n_rows - summary.n_positive + 0.5))
+        if not summary.has_both_classes:
+            logger.warning("%s has fewer than two classes; the model gives one score throughout", label)
+            return cls(list(features), summary.means, [kernels.BLANK_TREE], prior)
+
         examples = labelled.select(
             F.col(row_id).alias("row_id"),
             feature_array(features, summary.means).alias("values"),

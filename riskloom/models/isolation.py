@@ -41,8 +41,7 @@ class IsolationForest(TreeEnsemble):
         per_tree = min(settings.rows_per_tree, summary.n_rows)
         depth, n_features = math.ceil(math.log2(max(per_tree, 2))), len(features)
         if not per_tree:
-            stump = kernels.isolation_tree(np.empty((n_features, 0)), depth, np.random.default_rng(seed))
-            return cls(list(features), summary.means, [stump], 1.0)
+            return cls(list(features), summary.means, [kernels.BLANK_TREE], 1.0)
 
         def grow(drawn: pa.Table) -> pa.Table:
             tree_no = drawn["tree_no"][0].as_py()

@@ -30,6 +30,10 @@ class Tree(NamedTuple):
         return len(self.feature).bit_length()
 
 
+# Stands in where there is nothing to learn from: it never splits and adds nothing.
+BLANK_TREE = Tree(np.zeros(1, np.intp), np.full(1, np.inf), np.zeros(1), np.zeros(2), np.zeros(2))
+
+
 class Block(NamedTuple):
     """Training rows of one task: binned features, labels, and the log-odds reached so far."""
 

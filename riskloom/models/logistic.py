@@ -46,7 +46,7 @@ class LogisticModel:
         labelled = rows.where(F.isnotnull(label))
         summary = TrainingSummary.of(labelled, features, label)
         n, n_positive = summary.n_rows, summary.n_positive
-        if n_positive in (0, n):
+        if not summary.has_both_classes:
             logger.warning("%s has fewer than two classes; the model scores 0.5 throughout", label)
             return cls(list(features), summary.means, [0.0] * len(features), 0.0)
 

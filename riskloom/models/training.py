@@ -19,6 +19,10 @@ class TrainingSummary:
     n_positive: int
     means: list[float]
 
+    @property
+    def has_both_classes(self) -> bool:
+        return 0 < self.n_positive < self.n_rows
+
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], label: str | None = None) -> TrainingSummary:
         """Measure `rows` in one pass."""

@@ -7,13 +7,13 @@ slice, and hands each slice the little it needs to know about the slices before
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from riskloom.functions.numeric import count_below
+from riskloom.operators.buckets import EXACT_JSON, constant_array, with_bucket
 from riskloom.operators.joins import first_per_key
 
 SLICE_ROWS_CONF = "spark.riskloom.sliceRows"
@@ -22,7 +22,6 @@ _DEFAULT_SLICE_ROWS = 32_768
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 32_768
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -48,16 +47,17 @@ class Ordering:
         self._keys = list(keys)
         self._order = list(order)
 
-        cuts, self._n_cuts = _choose_cuts(rows.select(*keys, *order))
-        slice_no = count_below(F.struct(*keys, *order), cuts, self._n_cuts)
+        positions = rows.select(*keys, *order)
+        cuts, kind = _choose_cuts(positions), positions.schema.simpleString()
+        self._is_cut = bool(cuts)
         self._within_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
 
         # A slice ends with its cut, so only the cut's own group can go on in the next slice.
-        closing_cut = F.get(cuts, "_slice")
-        goes_on = F.col("_slice") < self._n_cuts
+        closing_cut = F.get(constant_array(cuts, kind), "_slice")
+        goes_on = F.col("_slice") < len(cuts)
         for key in keys:
             goes_on &= closing_cut[key].eqNullSafe(F.col(key))
-        self._sliced = rows.withColumn("_slice", slice_no).withColumn("_goes_on", goes_on)
+        self._sliced = with_bucket(rows, "_slice", F.struct(*keys, *order), cuts, kind).withColumn("_goes_on", goes_on)
 
     def running(
         self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
@@ -84,14 +84,14 @@ class Ordering:
         """Add each row's position in its group, from 1. The order must have no ties."""
         return self.running(sums={name: F.lit(1)})
 
-    def looking_back(self, n: int, results: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
-        """Add window `results` that look back at most `n` rows. The order must have no ties."""
+    def looking_back(self, n: int, column: str, results: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
+        """Add window `results` that read `column` at most `n` rows back. The order must have no ties."""
         if n > _SAMPLES_PER_SLICE:
             raise ValueError(f"A slice is only certain to hold {_SAMPLES_PER_SLICE} rows, not {n}")
 
         def last_rows() -> DataFrame:
-            backwards = [F.desc_nulls_last(column) for column in self._order]
-            return first_per_key(self._sliced.where("_goes_on"), ["_slice"], *backwards, n=n)
+            going_on = self._sliced.where("_goes_on").select("_slice", *dict.fromkeys([*self._keys, *self._order, column]))
+            return first_per_key(going_on, ["_slice"], *map(F.desc_nulls_last, self._order), n=n)
 
         return self._evaluate(self._sliced, last_rows, results(self._within_slice))
 
@@ -100,31 +100,29 @@ class Ordering:
     ) -> DataFrame:
         """Run the windows with each slice's carried rows placed at the start of the next one."""
         rows = rows.withColumn("_carried", F.lit(False))
-        if self._n_cuts:
+        if self._is_cut:
             carried = carry().withColumns({"_slice": F.col("_slice") + 1, "_carried": F.lit(True)})
             rows = rows.unionByName(carried, allowMissingColumns=True)
         columns = dict.fromkeys([*self._columns, *results])
         return rows.withColumns(results).where("NOT _carried").select(*columns)
 
 
-def _choose_cuts(positions: DataFrame) -> tuple[Column, int]:
-    """Evenly spaced rows of a sorted sample, as a constant array, and their number."""
+def _choose_cuts(positions: DataFrame) -> list[str]:
+    """Evenly spaced rows of a sorted sample, as JSON."""
     spark, columns = positions.sparkSession, positions.columns
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = _SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     stride = max(slice_rows(spark) // _SAMPLES_PER_SLICE, 1)
     sampled = positions.where(one_in(stride, *columns)).count()
-
-    text, n_cuts = "[]", 0
-    if sampled >= 2 * _SAMPLES_PER_SLICE:
-        text, n_cuts = (
-            positions.where(one_in(stride * -(-sampled // wanted), *columns))
-            .agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("sample"))
-            .selectExpr(f"filter(sample, (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0) AS cuts")
-            .select(F.to_json("cuts", _EXACT_JSON), F.size("cuts"))
-            .first()
-        )
-    return F.from_json(F.lit(text), ArrayType(positions.schema.toNullable()), _EXACT_JSON), n_cuts
+    if sampled < 2 * _SAMPLES_PER_SLICE:
+        return []
+    return (
+        positions.where(one_in(stride * math.ceil(sampled / wanted), *columns))
+        .agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("sample"))
+        .selectExpr(f"filter(sample, (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0) AS cuts")
+        .select(F.transform("cuts", lambda cut: F.to_json(cut, EXACT_JSON)))
+        .first()[0]
+    )
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of groups of any size, without sorting or shuffling their values.
 
-Spark's `percentile` gathers all distinct values of a group in one task. Here the values are
-counted, the counts are added up across tasks, and the values at the wanted positions are picked.
+Spark's `percentile` gathers all distinct values of a group in one task. Here a first pass counts
+the values in narrow cells, which shows the cells that the wanted positions lie in. Each further
+pass splits only those cells, until each holds a single value. That takes two passes for millions of
+rows per group, and one more for every further factor of four thousand.
 """
 
 from __future__ import annotations
@@ -9,15 +11,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import lookup
-from riskloom.operators.ordering import Ordering
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, materialize_measured
 
 MEDIAN = Fraction(1, 2)
 
+# Veltkamp's splitting rounds a value to its nine leading bits: 256 cells per doubling.
+_SCALED = f"greatest(least(value, 1e290), -1e290) * {2**44 + 1}D"
+_FIRST_CELL = f"{_SCALED} - ({_SCALED} - greatest(least(value, 1e290), -1e290))"
+
+# A cell of few rows is split into its values, any other into equal parts.
+_NEXT_CELL = "IF(parent_rows <= 32768, value, floor((value - parent_low) / (parent_high - parent_low) * 4096))"
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """Per group and distinct non-null `value`, its number of rows `n`; computed once."""
@@ -25,42 +32,66 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str = "value") ->
     return materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
 
 
-def order_statistics(counts: DataFrame, keys: Sequence[str], levels: Sequence[Fraction]) -> DataFrame:
-    """The two values that enclose each quantile, from `value_counts` with non-null keys.
+def order_statistics(values: DataFrame, keys: Sequence[str], levels: Sequence[Fraction]) -> DataFrame:
+    """The two values that enclose each quantile of `value`, per group of non-null `keys`.
 
-    The quantile at level q lies at sorted position q * (n_values - 1), counted from 0. One row per
-    group and `level_no` gives `low` and `high`, and the way between them as the exact fraction
-    `part` / `whole`.
+    `values` are read once per pass. If they have a column `n`, as `value_counts` do, each row counts
+    that often. The quantile at level q lies at sorted position q * (n_values - 1), counted from 0.
+    One row per group and `level_no` gives `low` and `high`, and the way between them as the exact
+    fraction `part` / `whole`.
     """
-    totals = counts.groupBy(*keys).agg(F.sum("n").alias("n_values"))
-    cumulative = Ordering(counts, keys, ["value"]).running(sums={"up_to": F.col("n")})
-    targets = ", ".join(
-        f"{number}, {level.numerator} * (n_values - 1), {level.denominator}"
-        for number, level in enumerate(levels)
+    weight = "n" if "n" in values.columns else "1 AS n"
+    values = values.where("value IS NOT NULL").selectExpr(*keys, "value", weight, f"{_FIRST_CELL} AS first_cell")
+    extent = [F.sum("n").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")]
+    holds_a_position = " OR ".join(_holds(level.numerator, level.denominator) for level in levels)
+
+    group = Window.partitionBy(*keys)
+    cells = (
+        values.groupBy(*keys, "first_cell")
+        .agg(*extent)
+        .withColumns({"n_values": F.sum("n").over(group), "up_to": F.sum("n").over(group.orderBy("low"))})
     )
+    while True:
+        cells, found = materialize_measured(cells.where(holds_a_position), mixed=F.expr("count_if(low < high)"))
+        if not found["mixed"]:
+            break
+        parents = cells.where("low < high").selectExpr(
+            *keys, "first_cell", "n_values", "up_to - n AS below", "n AS parent_rows", "low AS parent_low", "high AS parent_high"
+        )
+        within_parent = Window.partitionBy(*keys, "below").orderBy("low")
+        cells = (
+            values.join(parents, [*keys, "first_cell"])
+            .where("value BETWEEN parent_low AND parent_high")
+            .groupBy(*keys, "first_cell", "n_values", "below", F.expr(_NEXT_CELL))
+            .agg(*extent)
+            .withColumn("up_to", F.col("below") + F.sum("n").over(within_parent))
+            .select(*cells.columns)
+            .union(cells.where("low = high"))
+        )
+
+    wanted = ", ".join(f"{number}, {level.numerator}, {level.denominator}" for number, level in enumerate(levels))
     return (
-        lookup(cumulative, totals, keys)
-        .selectExpr("*", f"stack({len(levels)}, {targets}) AS (level_no, scaled_position, whole)")
-        .where("scaled_position < up_to * whole AND scaled_position > (up_to - n - 1) * whole")
-        .withColumn("part", F.expr("scaled_position % whole"))
-        .groupBy(*keys, "n_values", "level_no", "part", "whole")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        cells.selectExpr("*", f"stack({len(levels)}, {wanted}) AS (level_no, numerator, whole)")
+        .where(_holds("numerator", "whole"))
+        .groupBy(*keys, "n_values", "level_no", F.expr("numerator * (n_values - 1) % whole AS part"), "whole")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
 
 
-def quantiles(counts: DataFrame, keys: Sequence[str], levels: Sequence[Fraction]) -> DataFrame:
-    """Per group, `n_values` and the array `quantiles` at `levels`, linearly interpolated."""
+def _holds(numerator: int | str, denominator: int | str) -> str:
+    """SQL for whether a cell holds either of the whole positions next to a quantile's."""
+    position = f"{numerator} * (n_values - 1)"
+    return f"({position} < up_to * {denominator} AND {position} > (up_to - n - 1) * {denominator})"
+
+
+def quantiles(values: DataFrame, keys: Sequence[str], levels: Sequence[Fraction]) -> DataFrame:
+    """Per group, the array `quantiles` of `value` at `levels`, linearly interpolated."""
     picks = ", ".join(
-        f"max(IF(level_no = {number}, low + (high - low) * (part / whole), NULL))"
-        for number in range(len(levels))
-    )
-    return (
-        order_statistics(counts, keys, levels)
-        .groupBy(*keys, "n_values")
-        .agg(F.expr(f"array({picks})").alias("quantiles"))
+        f"max(IF(level_no = {number}, low + (high - low) * (part / whole), NULL))" for number in range(len(levels))
     )
+    return order_statistics(values, keys, levels).groupBy(*keys).agg(F.expr(f"array({picks}) AS quantiles"))
 
 
-def medians(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per group, the exact median: the mean of the middle two for an even count."""
-    return order_statistics(counts, keys, [MEDIAN]).selectExpr(*keys, f"(low + high) / 2 AS {name}")
+def medians(values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per group, the exact median of `value`: the mean of the middle two for an even count."""
+    return order_statistics(values, keys, [MEDIAN]).selectExpr(*keys, f"(low + high) / 2 AS {name}")

@@ -63,7 +63,7 @@ def case_feedback_label_merge(spark: SparkSession, data_dir: str, *, output_dir:
     original = tables.distinct("payments", "label_fraud").selectExpr(
         "transaction_id", "label_fraud AS old_label", "label_fraud AS new_label", "bigint(NULL) AS case_id"
     )
-    labels.upsert(original, "initial")
+    labels.insert_new(original)
     stored = labels.read()
 
     deciding = materialize(cases.deciding_cases(cases.case_states(tables.raw("investigations"))))

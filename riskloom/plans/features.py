@@ -96,7 +96,7 @@ def incremental_velocity_update(
 
 def amount_deviation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each amount deviates from the account's previous ten payments."""
-    payments = Tables(spark, data_dir).payments("amount")
+    payments = materialize(Tables(spark, data_dir).payments("amount"))
     with_history, overall = concurrently(
         spark, partial(amounts.with_amount_history, payments), partial(amounts.overall_median, payments)
     )
@@ -108,7 +108,8 @@ def amount_deviation_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each amount with the exact median of its merchant category."""
     payments = Tables(spark, data_dir).payments("amount", "merchant_category")
-    return amounts.with_peer_ratio(payments, materialize(amounts.peer_medians(payments))).select(
+    payments = materialize(payments.select("transaction_id", "amount", "merchant_category"))
+    return amounts.with_peer_ratio(payments, amounts.peer_medians(payments)).select(
         "transaction_id", "merchant_category", "peer_median", "peer_amount_ratio"
     )
 

@@ -64,16 +64,41 @@ def table_csv_inventory(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def _column_inventory(rows: DataFrame, table: str) -> DataFrame:
-    def stock(column: str, kind: str) -> str:
-        text_length = f"coalesce(sum(length({column})), 0)" if kind == "string" else "bigint(NULL)"
-        return f"""struct(
-            '{table}' AS table_name, '{column}' AS column_name,
-            count(*) AS n_rows, {len(rows.columns)} AS n_columns, count(*) - count({column}) AS n_null,
-            count(DISTINCT {column}) AS n_distinct, {text_length} AS text_length
-        )"""
-
-    stocks = ", ".join(stock(*column) for column in rows.dtypes)
-    return rows.selectExpr(f"array({stocks}) AS stocks").select(F.inline("stocks"))
+    """Counts per column, from one pass that tallies every value of every column."""
+
+    def cell(number: int, column: str, kind: str) -> str:
+        slots = {"bigint": "NULL", "double": "NULL", "string": "NULL", "timestamp_ntz": "NULL"}
+        slots[{"int": "bigint", "date": "timestamp_ntz"}.get(kind, kind)] = column
+        values = ", ".join(f"CAST({value} AS {slot}) AS as_{slot}" for slot, value in slots.items())
+        return f"struct({number} AS column_no, {column} IS NULL AS is_null, {values})"
+
+    columns = [(number, *column) for number, column in enumerate(rows.dtypes)]
+    cells = rows.selectExpr(f"inline(array({', '.join(cell(*column) for column in columns)}))")
+    measured = (
+        cells.groupBy(*cells.columns)
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(IF(is_null, count, 0)) AS n_null"),
+            F.expr("count_if(NOT is_null) AS n_distinct"),
+            F.expr("sum(count * length(as_string)) AS text_length"),
+        )
+    )
+    names = literal_table(rows.sparkSession, columns, {"column_no": "int", "column_name": "string", "kind": "string"})
+    return (
+        names.join(measured, "column_no", "left")
+        .fillna(0)
+        .selectExpr(
+            f"'{table}' AS table_name",
+            "column_name",
+            "n_rows",
+            f"{len(columns)} AS n_columns",
+            "n_null",
+            "n_distinct",
+            "IF(kind = 'string', text_length, NULL) AS text_length",
+        )
+    )
 
 
 def payment_feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +133,7 @@ def payment_feed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
     unfed = ("'kept' AS merge_result", "bigint(NULL) AS line_id", "CAST(NULL AS TIMESTAMP_NTZ) AS landed_at")
     _, accepted = concurrently(
         spark,
-        lambda: stored.upsert(tables.distinct("payments").selectExpr("*", *unfed), "initial"),
+        lambda: stored.insert_new(tables.distinct("payments").selectExpr("*", *unfed)),
         lambda: materialize(
             parse_feed(tables.raw("payment_feed")).where("status = 'ok'").select("line_id", "landed_at", *FEED_COLUMNS)
         ),

@@ -113,7 +113,7 @@ def feature_summary_statistics(
         F.stddev_samp("value").alias("std_value"),
     )
     names = ("min_value", "p25", "p50", "p75", "max_value")
-    quartiles = quantiles(value_counts(values, keys), keys, [Fraction(step, 4) for step in range(5)])
+    quartiles = quantiles(values, keys, [Fraction(step, 4) for step in range(5)])
     named = quartiles.selectExpr(*keys, *(f"quantiles[{step}] AS {name}" for step, name in enumerate(names)))
     return moments.join(named, keys, "left")
 
@@ -193,9 +193,9 @@ def counterparty_billing_outliers(spark: SparkSession, data_dir: str, *, min_pay
         )
         billers = materialize(billers.where(F.col("n_payments") >= min_payments))
         charges = payments.join(billers, keys, "left_semi").withColumn("value", cents("amount"))
-        return materialize(billers.join(medians(value_counts(charges, keys), keys, "median_cents"), keys))
+        return materialize(billers.join(medians(charges, keys, "median_cents"), keys))
 
-    billers, peers = concurrently(spark, typical_charges, lambda: materialize(peer_medians(payments)))
+    billers, peers = concurrently(spark, typical_charges, lambda: peer_medians(payments))
     ranks = rank_descending(billers, ["merchant_category"], "median_cents", "peer_rank")
     return (
         lookup(billers, ranks, ["merchant_category", "median_cents"])

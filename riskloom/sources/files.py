@@ -12,9 +12,10 @@ from riskloom.sources import filesystem
 from riskloom.sources.schemas import SYNONYMS, ddl
 
 # RFC 4180 quoting with nothing trimmed, so that any text survives being written and read.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -35,7 +36,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV folder at `path` and return it as stored."""
     (
         rows.write.mode("overwrite")
-        .options(**_CSV_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .options(**CSV_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
     return _csv_reader(rows.sparkSession, "\n").schema(rows.schema).csv(path)
@@ -121,7 +122,7 @@ def _csv_reader(spark: SparkSession, line_end: str):
     # Spark reads a bare empty field as `nullValue`, and any field equal to it as null. A marker
     # that no file holds therefore keeps quoted empty text apart from null.
     return spark.read.options(
-        **_CSV_DIALECT,
+        **CSV_DIALECT,
         lineSep=line_end,
         multiLine="true",
         nullValue=uuid.uuid4().hex,

@@ -37,6 +37,12 @@ def touch(spark: SparkSession, path: str) -> None:
     write_bytes(spark, path, b"")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder in `parent` that is removed when this application ends."""
     system, location = _resolve(spark, f"{parent}/scratch-{uuid.uuid4().hex}")

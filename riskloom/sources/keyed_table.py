@@ -63,6 +63,10 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(folder)
         filesystem.touch(self.spark, f"{folder}/{_FINISHED}")
 
+    def insert_new(self, rows: DataFrame) -> None:
+        """Insert those of `rows` whose keys are not stored yet."""
+        self.upsert(rows.join(self.read().select(*self.key), self.key, "left_anti") if self.exists() else rows)
+
     def _folders(self) -> list[str]:
         markers = filesystem.glob(self.spark, f"{self.path}/*/{_FINISHED}")
         return [marker.split("/")[-2] for marker in markers]

@@ -19,6 +19,7 @@ def read_landing(
     spark: SparkSession, landing_dir: str, name: str, columns: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The Parquet files under `landing_dir/name` as a stream, with that table's declared schema."""
+    filesystem.make_folder(spark, f"{landing_dir}/{name}")
     reader = spark.readStream.schema(ddl(columns or TABLES[name].columns))
     return reader.option("recursiveFileLookup", "true").parquet(f"{landing_dir}/{name}")
 
