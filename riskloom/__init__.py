@@ -4,5 +4,3 @@
 assembled from DataFrame-in, DataFrame-out functions in `features`, `graph`, `decisions` and
 `models`, which in turn rest on the skew-safe building blocks in `operators`.
 """
-
-__version__ = "0.1.0"

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.profile import with_novelty_flags
 from riskloom.features.velocity import with_velocity
-from riskloom.functions.numeric import count_where, flag, ratio_or_zero
+from riskloom.functions.numeric import band, count_where, flag, ratio_or_zero
 from riskloom.settings import RuleSettings
 
 RULE_INPUTS = ("amount", "device_seen_before", "geo_seen_before", "num_linked_accounts")
@@ -18,6 +18,15 @@ RULE_INPUTS = ("amount", "device_seen_before", "geo_seen_before", "num_linked_ac
 REASON_CODES = ("HIGH_AMOUNT_NEW_DEVICE", "RAPID_ACTIVITY", "DEVICE_FANOUT", "GEO_NOVELTY")
 NO_RULE_CODE = "MODEL_ONLY"
 
+# Each code in words, for investigators.
+REASON_TEXTS = {
+    "HIGH_AMOUNT_NEW_DEVICE": "large amount from a device not seen before",
+    "RAPID_ACTIVITY": "many payments within an hour",
+    "DEVICE_FANOUT": "device shared by several accounts",
+    "GEO_NOVELTY": "place not seen before",
+    NO_RULE_CODE: "flagged by the models alone",
+}
+
 RULE_FLAGS = tuple(f"rule_{code.lower()}" for code in REASON_CODES)
 
 # A rule fires when its measure reaches its threshold.
@@ -49,17 +58,24 @@ def with_rules(features: DataFrame, settings: RuleSettings) -> DataFrame:
     )
 
 
+def reasons_in_words() -> Column:
+    """The `reason_codes` of a row as readable text."""
+    texts = F.map_from_arrays(F.lit(list(REASON_TEXTS)), F.lit(list(REASON_TEXTS.values())))
+    return F.array_join(F.transform(F.split("reason_codes", r"\|"), lambda code: texts[code]), "; ")
+
+
 def backtest_thresholds(features: DataFrame, candidates: Mapping[str, Sequence[int]]) -> DataFrame:
     """Hits, precision and recall of each reason code's rule at each of its candidate thresholds.
 
     Payments are first counted by the highest candidate that they reach for each rule, which leaves
     a few hundred rows to test every threshold against.
     """
-    reached = [
-        F.expr(f"CASE {' '.join(f'WHEN {_MEASURES[code]} >= {t} THEN {t}' for t in sorted(values, reverse=True))} END AS {code}")
-        for code, values in candidates.items()
-    ]
-    tallies = features.groupBy(*reached).agg(
+
+    def highest_reached(code: str) -> Column:
+        steps = [(threshold, threshold) for threshold in sorted(candidates[code], reverse=True)]
+        return band(F.expr(_MEASURES[code]), steps, otherwise=None).alias(code)
+
+    tallies = features.groupBy(*map(highest_reached, candidates)).agg(
         F.count("*").alias("n"),
         F.count("label_fraud").alias("labelled"),
         count_where("label_fraud = 1").alias("fraud"),

@@ -54,7 +54,7 @@ def wake_ups(payments: DataFrame, accounts: DataFrame, min_silent_days: int) ->
     end one. Each account thus shrinks to a few rows before anything is sorted.
     """
     silence = min_silent_days * DAY
-    timed = payments.withColumn("at", micros("event_time"))
+    timed = payments.withColumn("at", micros("event_time")).withColumn("day", floor_to(F.col("at"), DAY))
     stretches = timed.groupBy("account_id", floor_to(F.col("at"), silence)).agg(
         F.min("at").alias("woke_at"), F.max("at").alias("last_at")
     )
@@ -64,9 +64,10 @@ def wake_ups(payments: DataFrame, accounts: DataFrame, min_silent_days: int) ->
         .join(accounts.select("account_id", "dormant_flag"), "account_id", "left")
         .where(f"gap >= {silence} OR (gap IS NULL AND dormant_flag = 1)")
         .selectExpr("account_id", "woke_at", f"int(gap DIV {DAY}) AS silent_days")
+        .withColumn("day", F.explode(F.array(*(floor_to(F.col("woke_at") + lag, DAY) for lag in (0, DAY)))))
     )
     return (
-        lookup(timed, wakings, ["account_id"], "inner")
+        lookup(timed, materialize(wakings), ["account_id", "day"], "inner")
         .where(f"at >= woke_at AND at < woke_at + {DAY}")
         .groupBy("account_id", "woke_at", "silent_days")
         .agg(

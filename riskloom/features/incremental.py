@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from riskloom.features.velocity import VELOCITY_FEATURES, VELOCITY_INPUTS, with_velocity
 from riskloom.functions.time import before
-from riskloom.runtime import materialize, materialize_measured
+from riskloom.runtime import materialize, materialize_measured, scratch_scope
 from riskloom.sources.keyed_table import KeyedTable
 
 _PAYMENT_COLUMNS = ("transaction_id", "account_id", "event_time", *VELOCITY_INPUTS)
 
 
+@scratch_scope()
 def apply_load(table: KeyedTable, payments: DataFrame, load_no: int) -> None:
     """Add a load of distinct payments and revise the stored rows whose windows they fall in.
 

@@ -98,11 +98,10 @@ def payments_after_risky_logins(logins: DataFrame, payments: DataFrame, within:
         .agg(F.count("*").alias("n"), F.sum(cents("greatest(amount, 0)")).alias("cents"))
     )
     reached = Window.partitionBy(*side).orderBy("reach")
+    folds = {"n": F.sum, "cents": F.sum, "paid_at": F.min}
     return (
         union_all([halves, paid])
-        .withColumns(
-            {"n": F.sum("n").over(reached), "cents": F.sum("cents").over(reached), "paid_at": F.min("paid_at").over(reached)}
-        )
+        .withColumns({name: fold(name).over(reached) for name, fold in folds.items()})
         .where("login_id IS NOT NULL AND n > 0")
         .groupBy("login_id", "account_id", "login_time")
         .agg(

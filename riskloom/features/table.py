@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from riskloom.features.amounts import (
 from riskloom.features.profile import CUSTOMER_CONTEXT, with_basic_features, with_context
 from riskloom.features.velocity import with_velocity
 from riskloom.graph.features import graph_features, with_graph_features
+from riskloom.graph.links import LINK_INPUTS
 from riskloom.runtime import concurrently, materialize
 
 # The inputs of every payment model, in order, with their types.
@@ -76,6 +78,8 @@ class Baselines:
     Fitted on an earlier period and saved, they give later payments features free of leaks.
     """
 
+    INPUTS: ClassVar = ("amount", "merchant_category", *LINK_INPUTS)
+
     graph: DataFrame
     peers: DataFrame
     overall: DataFrame

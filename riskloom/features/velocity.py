@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import cents
@@ -37,9 +37,9 @@ def with_velocity(
         "txn_count_1h": Total(has_amount, HOUR),
         "txn_count_24h": Total(has_amount, DAY),
         "txn_amount_sum_1h": Total(cents("amount"), HOUR),
-        "unique_merchants_1h": Distinct(F.struct("merchant_category"), HOUR),
+        "unique_merchants_1h": Distinct(_null_as_a_value("merchant_category"), HOUR),
         "unique_devices_24h": Distinct(F.col("device_id"), DAY),
-        "unique_geos_24h": Distinct(F.struct("geo_hash"), DAY),
+        "unique_geos_24h": Distinct(_null_as_a_value("geo_hash"), DAY),
     }
     measured = trailing(
         payments,
@@ -52,3 +52,7 @@ def with_velocity(
     if "txn_amount_sum_1h" in features:
         return measured.withColumn("txn_amount_sum_1h", F.col("txn_amount_sum_1h") / 100)
     return measured
+
+
+def _null_as_a_value(text: str) -> Column:
+    return F.expr(f"coalesce(concat('=', {text}), '')")

@@ -33,7 +33,7 @@ def sigmoid(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 
 
-def band(value: Column, steps: Sequence[tuple[float, str]], otherwise: str) -> Column:
+def band(value: Column, steps: Sequence[tuple[float, str | float]], otherwise: str | None) -> Column:
     """The name of the first `(lowest value, name)` step that `value` reaches; null reaches none."""
     (lowest, name), *rest = steps
     result = F.when(value >= lowest, name)

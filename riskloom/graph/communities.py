@@ -47,6 +47,16 @@ def detect_communities(
     return membership
 
 
+def cohesion(edges: DataFrame, membership: DataFrame) -> DataFrame:
+    """Per `community`, the share of its nodes' edge weight that stays inside it."""
+    return (
+        _renamed(_renamed(edges, "src", membership), "dst", membership)
+        .selectExpr("explode(array(src, dst)) AS community", "weight", "IF(src = dst, weight, 0) AS inside")
+        .groupBy("community")
+        .agg(F.expr("sum(inside) / sum(weight) AS cohesion"))
+    )
+
+
 def _renamed(rows: DataFrame, column: str, communities: DataFrame) -> DataFrame:
     names = communities.selectExpr(f"node AS {column}", "community AS _community")
     return rows.join(names, column).withColumn(column, F.col("_community")).select(*rows.columns)

@@ -36,7 +36,8 @@ def passed_on(moves: DataFrame, min_percent: int = 80, within: int = DAY) -> Dat
     along the amounts, with the signs of both chosen per corner.
     """
     edges = [str(edge) for edge in _band_edges(min_percent)]
-    placed = with_bucket(moves, "band", F.col("cents") + 1, edges, "bigint").withColumn("day", floor_to(F.col("at"), within))
+    banded = with_bucket(moves, "band", F.col("cents") + 1, edges, "bigint")
+    placed = banded.withColumn("day", floor_to(F.col("at"), within))
     corners = placed.selectExpr("*", "stack(4, 1, 1, 1, -1, -1, 1, -1, -1) AS (time_sign, cents_sign)")
 
     outgoing = corners.selectExpr(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import flag
+from riskloom.operators.ordering import Ordering
+from riskloom.runtime import materialize
 
 ACCOUNT, DEVICE, COUNTERPARTY = "account", "device", "counterparty"
 NODE = ("node_type", "node_id")
@@ -73,3 +75,13 @@ def typed_edges(payments: DataFrame, logins: DataFrame) -> DataFrame:
             "weight",
         )
     )
+
+
+def numbered_network(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ends of `typed_edges` with a number `node` each, and the edges as `src`, `dst`, `weight`."""
+    ends = "stack(2, src_entity_type, src_entity_id, dst_entity_type, dst_entity_id) AS (node_type, node_id)"
+    nodes = materialize(Ordering(edges.selectExpr(ends).distinct(), [], NODE).numbered("node"))
+    for end in ("src", "dst"):
+        key = [f"{end}_entity_type", f"{end}_entity_id"]
+        edges = edges.join(nodes.toDF(*key, end), key)
+    return nodes, edges.select("src", "dst", "weight")

@@ -28,7 +28,7 @@ from riskloom.functions.numeric import sigmoid
 from riskloom.models import kernels
 from riskloom.models.ensemble import TreeEnsemble, as_matrix, feature_array
 from riskloom.models.training import TrainingSummary
-from riskloom.operators.ordering import one_in
+from riskloom.operators.sampling import one_in
 from riskloom.runtime import ship_library
 from riskloom.settings import BoostingSettings
 
@@ -89,7 +89,8 @@ class BoostedTrees(TreeEnsemble):
 
     def base_log_odds(self) -> float:
         """The mean log-odds of the rows that the trees were fitted on."""
-        return self.prior_log_odds + float(sum(tree.value @ tree.rows / (tree.rows.sum() or 1.0) for tree in self.trees))
+        means = (tree.value @ tree.rows / (tree.rows.sum() or 1.0) for tree in self.trees)
+        return self.prior_log_odds + float(sum(means))
 
     def contributions(self) -> Column:
         """An array of what each feature adds to `base_log_odds`: the model's exact Shapley values."""
@@ -203,7 +204,9 @@ def _one_pass(blocks: RDD, growing: list[kernels.Tree], n_bins: list[int]) -> tu
     return blocks.mapPartitions(summarise).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), fan_in_levels)
 
 
-def _deepened(tree: kernels.Tree, histograms: np.ndarray, n_bins: list[int], settings: BoostingSettings) -> kernels.Tree:
+def _deepened(
+    tree: kernels.Tree, histograms: np.ndarray, n_bins: list[int], settings: BoostingSettings
+) -> kernels.Tree:
     """The tree with each leaf split where that lowers the loss most, or left whole if nothing does."""
     per_feature = np.split(histograms, np.cumsum(n_bins)[:-1], axis=2)
     left = np.concatenate([own.cumsum(axis=2) for own in per_feature], axis=2)

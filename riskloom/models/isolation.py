@@ -15,12 +15,10 @@ from riskloom.models import kernels
 from riskloom.models.ensemble import TREE_COLUMNS, TreeEnsemble, as_matrix, as_trees, feature_array
 from riskloom.models.training import TrainingSummary
 from riskloom.operators.joins import first_per_key
+from riskloom.operators.sampling import one_in, safe_stride
 from riskloom.runtime import ship_library
 from riskloom.settings import IsolationSettings
 
-# Each tree is dealt this many times the rows it needs, so that it is certain to get enough.
-_SURPLUS = 2
-
 
 @dataclass(frozen=True, eq=False)
 class IsolationForest(TreeEnsemble):
@@ -70,11 +68,9 @@ def _dealt(rows: DataFrame, row_id: str, n_rows: int, per_tree: int, n_trees: in
 
     A pool large enough for all trees is drawn first, so only pool rows are repeated per tree.
     """
-    offered = _SURPLUS * per_tree + 32
-    pool_stride = max(n_rows // (offered * n_trees), 1)
-    tree_stride = max(n_rows // (pool_stride * offered), 1)
+    pool_stride = safe_stride(n_rows, per_tree * n_trees)
     return (
-        rows.where(f"pmod(xxhash64({row_id}, {seed}), {pool_stride}) = 0")
+        rows.where(one_in(pool_stride, row_id, str(seed)))
         .withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-        .where(f"pmod(xxhash64({row_id}, tree_no, {seed}), {tree_stride}) = 0")
+        .where(one_in(safe_stride(n_rows // pool_stride, per_tree), row_id, "tree_no", str(seed)))
     )

@@ -65,7 +65,8 @@ class LogisticModel:
 
     def score(self) -> Column:
         """The probability of the positive class."""
-        terms = (f"{weight!r}D * {value}" for weight, value in zip(self.coefficients, filled(self.features, self.means)))
+        values = filled(self.features, self.means)
+        terms = (f"{weight!r}D * {value}" for weight, value in zip(self.coefficients, values))
         return sigmoid(F.expr(" + ".join(terms)) + self.intercept)
 
     def importances(self) -> list[float]:

@@ -61,6 +61,11 @@ def save_models(spark: SparkSession, models: Models, model_dir: str) -> None:
     )
 
 
+def is_saved(spark: SparkSession, model_dir: str, score: str) -> bool:
+    """Whether `model_dir` holds the model for a score."""
+    return bool(filesystem.glob(spark, f"{model_dir}/{model_name(score)}/*.parquet"))
+
+
 def load_models(
     spark: SparkSession, model_dir: str, required: Sequence[str] = FRAUD_SCORES, optional: Sequence[str] = ()
 ) -> Models:
@@ -68,7 +73,7 @@ def load_models(
     loads = {}
     for score in (*required, *optional):
         name, kind = _STORED_AS[score]
-        if filesystem.exists(spark, f"{model_dir}/{name}"):
+        if is_saved(spark, model_dir, score):
             loads[score] = partial(kind.load, spark, f"{model_dir}/{name}")
         elif score in required:
             raise FileNotFoundError(f"No {name} model has been saved in {model_dir}")

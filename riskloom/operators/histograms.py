@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
+from riskloom.runtime import materialize
 
 
 def exact_histogram(counts: DataFrame, ranges: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
@@ -57,7 +58,7 @@ def with_bins(values: DataFrame, keys: Sequence[str], bins: int, tolerance: floa
 def _widened(ranges: DataFrame, half: str) -> DataFrame:
     """Give a range that is a single point the width 1."""
     margin = F.expr(f"IF(low = high, {half}, 0)")
-    return ranges.withColumns({"low": F.col("low") - margin, "high": F.col("high") + margin})
+    return materialize(ranges.withColumns({"low": F.col("low") - margin, "high": F.col("high") + margin}))
 
 
 def _edge(number: str, bins: int) -> str:

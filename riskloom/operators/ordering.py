@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.buckets import EXACT_JSON, constant_array, with_bucket
 from riskloom.operators.joins import first_per_key
+from riskloom.operators.sampling import one_in
 
 SLICE_ROWS_CONF = "spark.riskloom.sliceRows"
 
@@ -29,11 +30,6 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_CONF, str(_DEFAULT_SLICE_ROWS)))
 
 
-def one_in(stride: int, *columns: str) -> Column:
-    """A repeatable sampling filter. Unlike `sample`, it moves below a `distinct` to the scan."""
-    return F.pmod(F.xxhash64(*columns), F.lit(stride)) == 0
-
-
 class Ordering:
     """`rows` grouped by `keys` and sorted by the ascending `order` columns, nulls first.
 
@@ -90,7 +86,8 @@ class Ordering:
             raise ValueError(f"A slice is only certain to hold {_SAMPLES_PER_SLICE} rows, not {n}")
 
         def last_rows() -> DataFrame:
-            going_on = self._sliced.where("_goes_on").select("_slice", *dict.fromkeys([*self._keys, *self._order, column]))
+            needed = dict.fromkeys(["_slice", *self._keys, *self._order, column])
+            going_on = self._sliced.where("_goes_on").select(*needed)
             return first_per_key(going_on, ["_slice"], *map(F.desc_nulls_last, self._order), n=n)
 
         return self._evaluate(self._sliced, last_rows, results(self._within_slice))

@@ -14,11 +14,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize, materialize_measured
 
 MEDIAN = Fraction(1, 2)
 
-# Veltkamp's splitting rounds a value to its nine leading bits: 256 cells per doubling.
+# Veltkamp's splitting keeps the nine leading bits of a value: 256 cells per doubling.
 _SCALED = f"greatest(least(value, 1e290), -1e290) * {2**44 + 1}D"
 _FIRST_CELL = f"{_SCALED} - ({_SCALED} - greatest(least(value, 1e290), -1e290))"
 
@@ -56,11 +57,17 @@ def order_statistics(values: DataFrame, keys: Sequence[str], levels: Sequence[Fr
         if not found["mixed"]:
             break
         parents = cells.where("low < high").selectExpr(
-            *keys, "first_cell", "n_values", "up_to - n AS below", "n AS parent_rows", "low AS parent_low", "high AS parent_high"
+            *keys,
+            "first_cell",
+            "n_values",
+            "up_to - n AS below",
+            "n AS parent_rows",
+            "low AS parent_low",
+            "high AS parent_high",
         )
         within_parent = Window.partitionBy(*keys, "below").orderBy("low")
         cells = (
-            values.join(parents, [*keys, "first_cell"])
+            lookup(values, parents, [*keys, "first_cell"], "inner")
             .where("value BETWEEN parent_low AND parent_high")
             .groupBy(*keys, "first_cell", "n_values", "below", F.expr(_NEXT_CELL))
             .agg(*extent)

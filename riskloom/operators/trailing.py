@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import flag
 from riskloom.functions.time import DAY, floor_to
 from riskloom.operators.joins import lookup
-from riskloom.operators.ordering import Ordering, one_in, slice_rows
+from riskloom.operators.ordering import Ordering, slice_rows
 from riskloom.operators.reshape import union_all
+from riskloom.operators.sampling import one_in
 from riskloom.runtime import materialize
 
 _WEEK = 7 * DAY

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.decisions import rules
 from riskloom.decisions.capacity import calibrate_thresholds
 from riskloom.decisions.cases import CASE_RECOVERY_PERCENT, LOSS_PERCENT, case_states, leading_cases
-from riskloom.decisions.fusion import IS_ALERT, decide_by_split
+from riskloom.decisions.fusion import FRAUD_WEIGHTS, IS_ALERT, decide_by_split
 from riskloom.decisions.queue import most_urgent_first, ranked_queue
 from riskloom.decisions.scorecards import PAYMENT_FRAUD, PAYMENT_TAKEOVER, scored_to_base_rate
 from riskloom.functions.money import cents, money_sum
@@ -96,6 +96,17 @@ def score_fusion_actions(spark: SparkSession, data_dir: str, *, settings: Settin
     )
 
 
+def alert_score_breakdown(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show for each alert what the models and the rules add to its fraud score, and its reasons in words."""
+    parts = {f"{name.partition('_')[0]}_part": F.col(name) * weight for name, weight in FRAUD_WEIGHTS.items()}
+    return (
+        logged_decisions(Tables(spark, data_dir), settings)
+        .where(IS_ALERT)
+        .withColumns({**parts, "reasons": rules.reasons_in_words()})
+        .select("transaction_id", "recommended_action", "fraud_score", *parts, "reasons")
+    )
+
+
 def top_priority_alerts(
     spark: SparkSession, data_dir: str, *, size: int = 20, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -17,9 +17,8 @@ from riskloom.features.logins import LOGIN_INPUTS, LOGIN_SIGNALS, login_context,
 from riskloom.features.table import FEATURE_TABLE, Baselines, build_features
 from riskloom.features.velocity import VELOCITY_FEATURES, VELOCITY_INPUTS, with_velocity
 from riskloom.functions.time import HOLDOUT, TRAIN, before, in_split
-from riskloom.graph.links import LINK_INPUTS
 from riskloom.operators.reshape import union_all
-from riskloom.runtime import concurrently, materialize, output_folder
+from riskloom.runtime import concurrently, materialize, output_folder, scratch_scope
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.files import write_parquet
 from riskloom.sources.keyed_table import KeyedTable
@@ -47,7 +46,8 @@ def feature_store_build(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     payments = tables.distinct("payments")
     accounts, customers = tables.optional("accounts"), tables.optional("customers")
-    columns = dict.fromkeys([*FEATURE_TABLE, *(name for name in settings.protected_columns if name in CUSTOMERS.columns)])
+    protected = [name for name in settings.protected_columns if name in CUSTOMERS.columns]
+    columns = dict.fromkeys([*FEATURE_TABLE, *protected])
     customer_columns = [name for name in columns if name in CUSTOMERS.columns]
 
     def build(split: str) -> DataFrame:
@@ -59,8 +59,9 @@ def feature_store_build(
         rejected = write_parquet(payments.where("account_id IS NULL"), f"{folder}/rejected_payments")
         logger.info("Set aside %d payments without an account", rejected.count())
 
-    _, *built = concurrently(spark, set_aside, *(partial(build, split) for split in splits))
-    return write_parquet(union_all(built), f"{folder}/features", ["split"])
+    with scratch_scope():
+        _, *built = concurrently(spark, set_aside, *(partial(build, split) for split in splits))
+        return write_parquet(union_all(built), f"{folder}/features", ["split"])
 
 
 def basic_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def holdout_features_frozen(
 
     Those are saved in `output_dir/baselines` and applied from there.
     """
-    payments = materialize(Tables(spark, data_dir).payments("amount", "merchant_category", *LINK_INPUTS))
+    payments = materialize(Tables(spark, data_dir).payments(*Baselines.INPUTS))
     path = f"{output_folder(spark, output_dir)}/baselines"
     _, with_history = concurrently(
         spark,

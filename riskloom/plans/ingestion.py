@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import count_where
 from riskloom.functions.time import split_name
-from riskloom.operators.joins import first_per_key
 from riskloom.operators.ordering import Ordering
-from riskloom.operators.reshape import literal_table, union_all
+from riskloom.operators.reshape import union_all
 from riskloom.runtime import concurrently, materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
-from riskloom.sources.feed import FEED_COLUMNS, parse_feed
+from riskloom.sources.feed import FEED_COLUMNS, accepted_records, as_unfed, feed_changes, parse_feed
 from riskloom.sources.files import write_csv, write_parquet
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.quality import column_inventory, key_audit
 from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import Tables
 
@@ -57,71 +57,39 @@ def table_csv_inventory(spark: SparkSession, data_dir: str, *, output_dir: str |
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
 
     def exchange(name: str) -> DataFrame:
-        return _column_inventory(write_csv(tables.raw(name), f"{folder}/csv/{name}"), name)
+        read_back = write_csv(tables.raw(name), f"{folder}/csv/{name}")
+        return column_inventory(read_back).select(F.lit(name).alias("table_name"), "*")
 
     names = [name for name in TABLES if name != "payment_feed"]
     return union_all(concurrently(spark, *(partial(exchange, name) for name in names)))
 
 
-def _column_inventory(rows: DataFrame, table: str) -> DataFrame:
-    """Counts per column, from one pass that tallies every value of every column."""
-
-    def cell(number: int, column: str, kind: str) -> str:
-        slots = {"bigint": "NULL", "double": "NULL", "string": "NULL", "timestamp_ntz": "NULL"}
-        slots[{"int": "bigint", "date": "timestamp_ntz"}.get(kind, kind)] = column
-        values = ", ".join(f"CAST({value} AS {slot}) AS as_{slot}" for slot, value in slots.items())
-        return f"struct({number} AS column_no, {column} IS NULL AS is_null, {values})"
-
-    columns = [(number, *column) for number, column in enumerate(rows.dtypes)]
-    cells = rows.selectExpr(f"inline(array({', '.join(cell(*column) for column in columns)}))")
-    measured = (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy("column_no")
-        .agg(
-            F.expr("sum(count) AS n_rows"),
-            F.expr("sum(IF(is_null, count, 0)) AS n_null"),
-            F.expr("count_if(NOT is_null) AS n_distinct"),
-            F.expr("sum(count * length(as_string)) AS text_length"),
-        )
-    )
-    names = literal_table(rows.sparkSession, columns, {"column_no": "int", "column_name": "string", "kind": "string"})
-    return (
-        names.join(measured, "column_no", "left")
-        .fillna(0)
-        .selectExpr(
-            f"'{table}' AS table_name",
-            "column_name",
-            "n_rows",
-            f"{len(columns)} AS n_columns",
-            "n_null",
-            "n_distinct",
-            "IF(kind = 'string', text_length, NULL) AS text_length",
-        )
-    )
-
-
 def payment_feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Validate every line of the payment feed and return its status and parsed values.
 
     Writes the typed `accepted` records, the rejected lines in `quarantine`, and `file_counts`.
     """
     folder = f"{output_folder(spark, output_dir)}/payment_feed"
-    lines = materialize(parse_feed(Tables(spark, data_dir).raw("payment_feed")))
-    accepted = lines.where("status = 'ok'").select("line_id", "landed_at", *FEED_COLUMNS)
+    lines = materialize(_parsed_feed(Tables(spark, data_dir)))
     rejected = lines.where("status != 'ok'").select("line_id", "file_name", "line_no", "raw_line", "status")
     counts = lines.groupBy("file_name").agg(
         count_where("status = 'ok'").alias("n_accepted"), count_where("status != 'ok'").alias("n_rejected")
     )
     concurrently(
         spark,
-        partial(write_parquet, accepted, f"{folder}/accepted"),
+        partial(write_parquet, accepted_records(lines), f"{folder}/accepted"),
         partial(write_parquet, rejected, f"{folder}/quarantine"),
         partial(write_csv, counts, f"{folder}/file_counts"),
     )
     return lines.select("line_id", "status", *FEED_COLUMNS)
 
 
+def _parsed_feed(tables: Tables) -> DataFrame:
+    """Parsing a line costs far more than moving it, so the lines are first spread over all tasks."""
+    partitions = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    return parse_feed(tables.raw("payment_feed").repartition(partitions, "line_id"))
+
+
 def payment_feed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's good records into the stored payment table and return that table.
 
@@ -130,29 +98,12 @@ def payment_feed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     tables = Tables(spark, data_dir)
     stored = KeyedTable(spark, f"{output_folder(spark, output_dir)}/payment_table", ["transaction_id"])
-    unfed = ("'kept' AS merge_result", "bigint(NULL) AS line_id", "CAST(NULL AS TIMESTAMP_NTZ) AS landed_at")
-    _, accepted = concurrently(
+    _, records = concurrently(
         spark,
-        lambda: stored.insert_new(tables.distinct("payments").selectExpr("*", *unfed)),
-        lambda: materialize(
-            parse_feed(tables.raw("payment_feed")).where("status = 'ok'").select("line_id", "landed_at", *FEED_COLUMNS)
-        ),
-    )
-    first_landings = accepted.groupBy("transaction_id").agg(F.min("landed_at").alias("first_landed_at"))
-    current = stored.read().selectExpr("transaction_id", "struct(received_at, merge_result, landed_at, line_id) AS old")
-    stored.upsert(
-        first_per_key(accepted, ["transaction_id"], F.desc("landed_at"), F.desc("line_id"))
-        .join(first_landings, "transaction_id")
-        .join(current, "transaction_id", "left")
-        .where("old.line_id IS NULL OR (landed_at, line_id) > (old.landed_at, old.line_id)")
-        .selectExpr(
-            *FEED_COLUMNS,
-            "coalesce(old.received_at, first_landed_at) AS received_at",
-            "IF(old.merge_result != 'inserted', 'replaced', 'inserted') AS merge_result",
-            "line_id",
-            "landed_at",
-        )
+        lambda: stored.insert_new(as_unfed(tables.distinct("payments"))),
+        lambda: materialize(accepted_records(_parsed_feed(tables))),
     )
+    stored.upsert(feed_changes(stored.read(), records))
     return stored.read().select(
         "transaction_id",
         "account_id",
@@ -169,39 +120,7 @@ def payment_feed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated rows, missing keys and keys without a partner for every foreign key."""
-    tables = Tables(spark, data_dir)
-    sources, targets = list(FOREIGN_KEYS), sorted(set(FOREIGN_KEYS.values()))
-
-    def uses_in(table: str) -> DataFrame:
-        own = {source: source.split(".")[1] for source in sources if source.split(".")[0] == table}
-        entries = ", ".join(
-            f"{sources.index(source)}, {targets.index(FOREIGN_KEYS[source])}, {column}" for source, column in own.items()
-        )
-        copies = tables.raw(table).groupBy(*dict.fromkeys([*TABLES[table].key, *own.values()])).count()
-        return copies.selectExpr("count AS copies", f"stack({len(own)}, {entries}) AS (source_no, target_no, key)")
-
-    def keys_of(target: str) -> DataFrame:
-        table, column = target.split(".")
-        return tables.raw(table).selectExpr(f"{targets.index(target)} AS target_no", f"{column} AS key")
-
-    known = union_all(map(keys_of, targets)).distinct().withColumn("known", F.lit(True))
-    audited = (
-        union_all(map(uses_in, dict.fromkeys(source.split(".")[0] for source in sources)))
-        .groupBy("source_no", "target_no", "key")
-        .agg(F.count("*").alias("n"), F.sum("copies").alias("copies"))
-        .join(known, ["target_no", "key"], "left")
-        .withColumn("orphan", F.expr("key IS NOT NULL AND known IS NULL"))
-        .groupBy("source_no")
-        .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr("sum(copies - n) AS n_repeats"),
-            F.expr("sum(IF(key IS NULL, n, 0)) AS n_null"),
-            F.expr("sum(IF(orphan, n, 0)) AS n_orphan_rows"),
-            F.expr("count_if(orphan) AS n_orphan_keys"),
-        )
-    )
-    names = literal_table(spark, enumerate(sources), {"source_no": "int", "source_column": "string"})
-    return names.join(audited, "source_no", "left").drop("source_no").fillna(0)
+    return key_audit(Tables(spark, data_dir), FOREIGN_KEYS)
 
 
 def claims_domain_export(
@@ -210,8 +129,8 @@ def claims_domain_export(
     """Publish payments under the `names` of another domain, so the same detection can serve it."""
     tables = Tables(spark, data_dir)
     own_columns = [name for name in names if name in TABLES["payments"].columns]
-    payments = tables.distinct("payments", "account_id", *own_columns).join(tables.raw("accounts"), "account_id", "left")
-    renamed = payments.select(*names).toDF(*names.values())
+    payments = tables.distinct("payments", "account_id", *own_columns)
+    renamed = payments.join(tables.raw("accounts"), "account_id", "left").select(*names).toDF(*names.values())
     return write_parquet(renamed, f"{output_folder(spark, output_dir)}/claims")
 
 

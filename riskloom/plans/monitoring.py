@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.decisions.fairness import alert_parity, false_positive_rates, write_fairness_report
@@ -14,6 +14,7 @@ from riskloom.functions.time import HOLDOUT, TRAIN, in_split, month_start, split
 from riskloom.models.stack import FRAUD_SCORES, TAKEOVER
 from riskloom.operators.classification import class_counts, classification_metrics, curve_points, judged
 from riskloom.operators.reshape import by_split
+from riskloom.operators.score_summaries import summarise_scores, summarised_auc
 from riskloom.operators.stability import approximate_cuts, population_stability
 from riskloom.plans.decisions import logged_decisions
 from riskloom.plans.workspace import Workspace
@@ -68,48 +69,16 @@ def monthly_metric_trends(spark: SparkSession, data_dir: str, *, settings: Setti
 
 
 def approx_score_auc(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Track each logged fraud score's ROC-AUC per month and to date, from small stored summaries.
-
-    A month's summary counts both classes in cells 1/256 wide on the log-odds scale, which keeps
-    apart even scores that crowd against 0 or 1. Only pairs within one cell can be misjudged.
-    """
-    tables = Tables(spark, data_dir)
-    scored = tables.payments("label_fraud").join(tables.scores(*FRAUD_SCORES), "transaction_id")
-    cell = "int(floor(256 * (ln(greatest(score, 1e-16)) - ln(greatest(1 - score, 1e-16))))) AS cell"
-    summaries = write_parquet(
-        judged(scored, ["event_time"], "score_name", _AGAINST_FRAUD)
-        .where("score IS NOT NULL AND label IS NOT NULL")
-        .groupBy("score_name", month_start("event_time").alias("month_start"), F.expr(cell))
-        .agg(count_where("label = 1").alias("positives"), count_where("label = 0").alias("negatives")),
-        f"{output_folder(spark, output_dir)}/score_summaries",
-    )
-    months = summaries.groupBy("score_name").agg(F.collect_set("month_start").alias("months"))
-    cells = (
-        summaries.join(months, "score_name")
-        .withColumn("as_of", F.explode(F.expr("filter(months, month -> month >= month_start)")))
-        .groupBy("score_name", "as_of", "cell")
-        .agg(
-            *(F.expr(f"sum(IF(month_start = as_of, {n}, 0)) AS month_{n}") for n in ("positives", "negatives")),
-            *(F.expr(f"sum({n}) AS cumulative_{n}") for n in ("positives", "negatives")),
-        )
-    )
-    spans, downwards = ("month", "cumulative"), Window.partitionBy("score_name", "as_of").orderBy(F.desc("cell"))
-    areas = [
-        F.try_divide(
-            F.expr(f"sum({span}_negatives * ({span}_caught - {span}_positives / 2))"),
-            F.expr(f"double(sum({span}_positives)) * sum({span}_negatives)"),
-        ).alias(f"{span}_auc")
-        for span in spans
-    ]
-    return (
-        cells.withColumns({f"{span}_caught": F.sum(f"{span}_positives").over(downwards) for span in spans})
-        .groupBy("score_name", F.col("as_of").alias("month_start"))
-        .agg(
-            F.expr("sum(month_positives + month_negatives) AS n_labelled"),
-            F.expr("sum(month_positives) AS n_positive"),
-            *areas,
-        )
+    """Track each logged fraud score's ROC-AUC per month and to date, from small stored summaries."""
+    tables, keys = Tables(spark, data_dir), ("score_name", "month_start")
+    scored = (
+        tables.payments("label_fraud")
+        .join(tables.scores(*FRAUD_SCORES), "transaction_id")
+        .withColumn("month_start", month_start("event_time"))
     )
+    summaries = summarise_scores(judged(scored, ["month_start"], "score_name", _AGAINST_FRAUD), *keys)
+    stored = write_parquet(summaries, f"{output_folder(spark, output_dir)}/score_summaries")
+    return summarised_auc(stored, *keys).withColumnRenamed("period_auc", "month_auc")
 
 
 def score_drift_psi(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -139,7 +108,8 @@ def feature_drift_psi(
 def monthly_drift_heatmap(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show when each model input began to drift: its stability by month against the training period."""
     payments = Tables(spark, data_dir).payments(*STAMPED_INPUTS)
-    payments = materialize(payments.select("event_time", month_start("event_time").alias("month_start"), *STAMPED_INPUTS))
+    payments = materialize(payments.select("event_time", *STAMPED_INPUTS))
+    payments = payments.withColumn("month_start", month_start("event_time"))
     baseline = payments.where(in_split(TRAIN, settings.holdout_start))
     drift = population_stability(baseline, payments, STAMPED_INPUTS, settings.drift, by=["month_start"])
     return drift.selectExpr("name AS feature", "month_start", "n_values", *_DRIFT_COLUMNS)
@@ -174,7 +144,8 @@ def fairness_false_positive_rates(
 def alert_rate_parity_trend(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow by month whether some protected groups are alerted, or wrongly alerted, more than others."""
     decided = _decisions_with_customers(Tables(spark, data_dir), settings)
-    return alert_parity(decided.withColumn("month_start", month_start("event_time")), settings.protected_columns, "month_start")
+    monthly = decided.withColumn("month_start", month_start("event_time"))
+    return alert_parity(monthly, settings.protected_columns, "month_start")
 
 
 def _decisions_with_customers(tables: Tables, settings: Settings) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.decisions.cases import SUBSTANTIATED, alert_priority, case_states
 from riskloom.decisions.fusion import HIGH
 from riskloom.functions.numeric import count_where, ratio_or_zero
 from riskloom.graph import neighbours
-from riskloom.graph.communities import detect_communities
+from riskloom.graph.communities import cohesion, detect_communities
 from riskloom.graph.components import tied_accounts
 from riskloom.graph.features import account_components, graph_features, with_graph_features
 from riskloom.graph.flows import passed_on, transfers
@@ -21,10 +21,12 @@ from riskloom.graph.links import (
     device_users,
     entity_links,
     entity_uses,
+    numbered_network,
     typed_edges,
 )
 from riskloom.graph.pagerank import converged_pagerank
 from riskloom.operators.joins import lookup
+from riskloom.operators.sampling import uniform_sample
 from riskloom.runtime import materialize, materialize_measured, output_folder
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.files import write_csv, write_parquet
@@ -158,44 +160,42 @@ def network_community_detection(
     """Break the weighted network into dense communities and highlight those rich in fraud.
 
     One row per account and device; a counterparty is the account that was paid. An edge weighs the
-    logarithm of its use, so that one busy relationship does not drown all others. `community_id` is
-    the community's smallest account, and `cohesion` the share of its weight that stays inside.
+    logarithm of its use, so that one busy relationship does not drown all others. `cohesion` is the
+    share of a community's weight that stays inside it.
     `fraud_lift` compares the fraud rate of its accounts' labelled payments with that of all. It is
     `fraud_rich` from `rich_from_lift` on, provided that more than one of its accounts has fraud.
     """
     tables = Tables(spark, data_dir)
-    edges = materialize(
-        _typed_edges(tables).selectExpr(
-            "struct(src_entity_type AS node_type, src_entity_id AS node_id) AS src",
-            "struct(dst_entity_type AS node_type, dst_entity_id AS node_id) AS dst",
-            "1 + floor(log2(weight)) AS weight",
-        )
-    )
+    nodes, edges = numbered_network(materialize(_typed_edges(tables)))
+    edges = materialize(edges.withColumn("weight", F.expr("1 + floor(log2(weight))")))
     membership = materialize(detect_communities(edges, resolution=resolution))
-    activity = tables.payments("label_fraud").groupBy(
-        F.expr(f"struct('{ACCOUNT}' AS node_type, account_id AS node_id) AS node")
+    members = nodes.join(membership, "node")
+
+    activity = (
+        tables.payments("label_fraud")
+        .groupBy("account_id")
+        .agg(F.count("label_fraud").alias("labelled"), count_where("label_fraud = 1").alias("fraud"))
     )
-    activity = activity.agg(F.count("label_fraud").alias("labelled"), count_where("label_fraud = 1").alias("fraud"))
     communities, overall = materialize_measured(
-        membership.join(activity, "node", "left")
+        members.join(as_nodes(activity), list(NODE), "left")
         .groupBy("community")
         .agg(
-            F.expr("min(node).node_id AS community_id"),
+            F.min("node").alias("community_id"),
             F.count("*").alias("n_nodes"),
-            count_where(f"node.node_type = '{ACCOUNT}'").alias("n_accounts"),
+            count_where(f"node_type = '{ACCOUNT}'").alias("n_accounts"),
             count_where("fraud > 0").alias("n_fraud_accounts"),
             F.sum("fraud").alias("fraud"),
             F.sum("labelled").alias("labelled"),
         )
-        .join(_cohesion(edges, membership), "community"),
+        .join(cohesion(edges, membership), "community"),
         fraud_rate=F.expr("try_divide(sum(fraud), sum(labelled))"),
     )
     return (
-        membership.join(communities, "community")
+        members.join(communities, "community")
         .withColumn("fraud_rate", F.try_divide("fraud", "labelled"))
         .withColumn("fraud_lift", F.try_divide("fraud_rate", F.lit(overall["fraud_rate"])))
         .selectExpr(
-            "node.*",
+            *NODE,
             "community_id",
             "n_nodes",
             "n_accounts",
@@ -208,20 +208,6 @@ def network_community_detection(
     )
 
 
-def _cohesion(edges: DataFrame, membership: DataFrame) -> DataFrame:
-    return (
-        edges.join(membership.toDF("src", "src_community"), "src")
-        .join(membership.toDF("dst", "dst_community"), "dst")
-        .selectExpr(
-            "explode(array(src_community, dst_community)) AS community",
-            "weight",
-            "IF(src_community = dst_community, weight, 0) AS inside",
-        )
-        .groupBy("community")
-        .agg(F.expr("sum(inside) / sum(weight) AS cohesion"))
-    )
-
-
 def hops_to_confirmed_fraud(spark: SparkSession, data_dir: str, *, max_hops: int = 6) -> DataFrame:
     """Trace risk outward from accounts with a substantiated case, along shared devices."""
     tables = Tables(spark, data_dir)
@@ -285,10 +271,5 @@ def counterparty_edge_sample(
 ) -> DataFrame:
     """Draw a repeatable uniform sample of account-to-counterparty edges for a network view."""
     edges = Tables(spark, data_dir).raw("payments").select("account_id", "counterparty_account_id").dropna().distinct()
-    lottery = [F.xxhash64(*edges.columns, F.lit(settings.seed)), *edges.columns]
-    return (
-        edges.orderBy(*lottery)
-        .limit(size)
-        .withColumn("n_edges", edges.select(F.count("*")).scalar())
-        .select(F.row_number().over(Window.partitionBy("n_edges").orderBy(*lottery)).alias("sample_no"), "*")
-    )
+    n_edges = edges.count()
+    return uniform_sample(edges, size, n_edges, settings.seed).withColumn("n_edges", F.lit(n_edges).cast("bigint"))

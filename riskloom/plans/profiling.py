@@ -13,8 +13,9 @@ from riskloom.features.amounts import peer_medians
 from riskloom.features.table import MODEL_FEATURES
 from riskloom.features.velocity import VELOCITY_FEATURES, VELOCITY_INPUTS, with_velocity
 from riskloom.functions.money import cents
-from riskloom.functions.numeric import count_where
+from riskloom.functions.numeric import clip, count_where
 from riskloom.functions.time import TRAIN, in_split, split_name
+from riskloom.graph.features import GRAPH_FEATURES
 from riskloom.models.stack import BOOSTED, LOGISTIC
 from riskloom.operators.histograms import exact_histogram, with_bins
 from riskloom.operators.joins import lookup
@@ -34,6 +35,11 @@ PROFILED_CATEGORIES = {
     "login_events": ("label_ato",),
 }
 
+# The ranges within which the deviation features are shown.
+DISPLAY_RANGES = {"amount_z": (-5.0, 5.0), "peer_amount_ratio": (0.0, 5.0)}
+
+_EDGE_TOLERANCE = 1e-12
+
 
 def fraud_rate_by_dimension(
     spark: SparkSession, data_dir: str, *, dimensions: Sequence[str] = FRAUD_DIMENSIONS, settings: Settings = DEFAULTS
@@ -137,7 +143,7 @@ def velocity_histograms(spark: SparkSession, data_dir: str, *, bins: int = 30) -
     # In hundredths of a cent, a percentile that falls between two values is still an integer.
     values = melt(velocity, [], VELOCITY_FEATURES, "feature").withColumn("value", cents("value") * 100)
     counts = value_counts(values, ["feature"])
-    ranges = materialize(
+    ranges = (
         order_statistics(counts, ["feature"], [Fraction(0), Fraction(99, 100)])
         .groupBy("feature")
         .agg(
@@ -149,6 +155,33 @@ def velocity_histograms(spark: SparkSession, data_dir: str, *, bins: int = 30) -
     return exact_histogram(counts, ranges, ["feature"], bins).withColumnRenamed("n", "n_payments")
 
 
+def feature_histograms_by_label(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = (*DISPLAY_RANGES, *GRAPH_FEATURES),
+    bins: int = 30,
+    feature_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Compare the deviation and graph features of fraudulent and legitimate training payments.
+
+    A feature is clipped to its `DISPLAY_RANGES` entry or, if it has none, at its label's exact 99th
+    percentile. Only bins that hold payments are returned.
+    """
+    training = Workspace(spark, data_dir, feature_dir=feature_dir, settings=settings).features([TRAIN])
+    keys, values = ["feature", "label_fraud"], melt(training, ["label_fraud"], features, "feature").dropna()
+    clipped = F.least("value", F.col("quantiles")[0])
+    for feature, limits in DISPLAY_RANGES.items():
+        clipped = F.when(F.col("feature") == feature, clip(F.col("value"), *limits)).otherwise(clipped)
+    shown = lookup(values, quantiles(values, keys, [Fraction(99, 100)]), keys).withColumn("value", clipped)
+    return (
+        with_bins(shown, keys, bins, _EDGE_TOLERANCE)
+        .groupBy(*keys, "bin_no", "bin_low", "bin_high")
+        .agg(F.count("*").alias("n_payments"))
+    )
+
+
 def score_histograms(
     spark: SparkSession, data_dir: str, *, bins: int = 50, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -156,7 +189,7 @@ def score_histograms(
     decided = logged_decisions(Tables(spark, data_dir), settings)
     values = melt(decided, ["split", "label_fraud"], (LOGISTIC, BOOSTED, *FUSED_SCORES), "score_name")
     return (
-        with_bins(values.where("value IS NOT NULL"), ["score_name"], bins, tolerance=1e-12)
+        with_bins(values.where("value IS NOT NULL"), ["score_name"], bins, _EDGE_TOLERANCE)
         .groupBy("score_name", "split", "bin_no", "bin_low", "bin_high")
         .agg(
             F.count("*").alias("n_payments"),

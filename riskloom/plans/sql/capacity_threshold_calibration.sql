@@ -11,6 +11,7 @@ SELECT capacity_percent, capacity, threshold,
        count(*) FILTER (split = 'train' AND fraud_score >= threshold) AS train_alerts,
        count(*) FILTER (split = 'holdout' AND fraud_score >= threshold) AS holdout_alerts,
        coalesce(avg(label_fraud) FILTER (split = 'holdout' AND fraud_score >= threshold), 0) AS holdout_precision,
-       coalesce(avg(IF(fraud_score >= threshold, 1, 0)) FILTER (split = 'holdout' AND label_fraud = 1), 0) AS holdout_recall
+       coalesce(avg(IF(fraud_score >= threshold, 1, 0))
+           FILTER (split = 'holdout' AND label_fraud = 1), 0) AS holdout_recall
 FROM thresholds LEFT JOIN scored ON true
 GROUP BY capacity_percent, capacity, threshold

@@ -4,7 +4,8 @@ WITH signals AS (
            IF(success_flag = 0, 1, 0) AS is_failed,
            IF(device_seen_before = 0, 1, 0) AS is_new_device,
            IF(password_reset_recent = 1, 1, 0) AS is_reset,
-           IF(geo_hash <> lag(geo_hash) OVER (PARTITION BY account_id ORDER BY event_time, login_id), 1, 0) AS geo_changed,
+           IF(geo_hash <> lag(geo_hash) OVER (PARTITION BY account_id ORDER BY event_time, login_id),
+              1, 0) AS geo_changed,
            count(*) FILTER (success_flag = 0) OVER (
                PARTITION BY account_id ORDER BY event_time
                RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING

@@ -8,7 +8,8 @@ WITH scores AS (
     FROM scores GROUP BY score_name
 )
 SELECT score_name, split, bin_no, low + width * bin_no AS bin_low, low + width * (bin_no + 1) AS bin_high,
-       count(*) AS n_payments, count(*) FILTER (label_fraud = 1) AS n_fraud, count(*) FILTER (label_fraud = 0) AS n_legit
+       count(*) AS n_payments,
+       count(*) FILTER (label_fraud = 1) AS n_fraud, count(*) FILTER (label_fraud = 0) AS n_legit
 FROM scores JOIN ranges USING (score_name)
 WHERE score >= bin_low - 1e-12 AND (score < bin_high - 1e-12 OR bin_no = 49)
 GROUP BY score_name, split, bin_no, low, width

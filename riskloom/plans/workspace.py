@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.table import FEATURE_TABLE
 from riskloom.functions.time import HOLDOUT, TRAIN
-from riskloom.models.stack import Models, fit_models, load_models, save_models
+from riskloom.models.stack import Models, fit_models, is_saved, load_models, save_models
 from riskloom.operators.reshape import by_split
 from riskloom.plans.features import feature_store_build
 from riskloom.runtime import output_folder
@@ -31,9 +31,10 @@ class Options(TypedDict, total=False):
 class Workspace:
     """The folders of one job.
 
-    Given a `feature_dir` or a `model_dir`, the job reads what an earlier job stored there and
-    builds or fits nothing of that kind. Without, it first makes just the splits and models that it
-    needs, in `output_dir/features` and `output_dir/models`. Reports go to `output_dir/reports`.
+    Features are read from `feature_dir`. Without one, the job builds just the splits that it needs
+    in `output_dir/work`, where they cannot be mistaken for the shared table. Models are loaded from
+    `model_dir`. Without one they are those in `output_dir/models`, and any that are not there yet
+    are fitted first. Reports go to `output_dir/reports`.
     """
 
     def __init__(
@@ -49,8 +50,9 @@ class Workspace:
         self.tables = Tables(spark, data_dir)
         self.folder = output_folder(spark, output_dir)
         self.feature_dir = feature_dir
-        self.model_dir = model_dir
+        self.model_dir = model_dir or f"{self.folder}/models"
         self.settings = settings
+        self._may_fit = model_dir is None
 
     def report(self, name: str) -> str:
         """The path of the report called `name`."""
@@ -59,31 +61,38 @@ class Workspace:
     def features(self, splits: Sequence[str] = (TRAIN, HOLDOUT)) -> DataFrame:
         """The rows of the feature table that belong to `splits`."""
         if self.feature_dir is None:
-            return feature_store_build(
-                self.spark, self.tables.data_dir, output_dir=self.folder, settings=self.settings, splits=splits
-            )
+            data_dir, folder = self.tables.data_dir, f"{self.folder}/work"
+            return feature_store_build(self.spark, data_dir, output_dir=folder, settings=self.settings, splits=splits)
         stored = read_table(self.spark, self.feature_dir, FEATURE_TABLE, required=FEATURE_TABLE)
         return stored.where(F.col("split").isin(*splits))
 
-    def fit(self, training: DataFrame, scores: Sequence[str]) -> Models:
-        """Fit and save the models for `scores`, and return them as loaded from their files."""
-        model_dir = f"{self.folder}/models"
-        save_models(self.spark, fit_models(training, self.settings, scores), model_dir)
-        return load_models(self.spark, model_dir, scores)
-
-    def models(self, scores: Sequence[str], optional: Sequence[str] = ()) -> Models:
-        """The models for `scores`, and for the `optional` scores unless `model_dir` lacks them."""
-        if self.model_dir is None:
-            return self.fit(self.features([TRAIN]), [*scores, *optional])
-        return load_models(self.spark, self.model_dir, scores, optional)
-
     def features_and_models(
-        self, splits: Sequence[str], scores: Sequence[str], optional: Sequence[str] = ()
+        self, splits: Sequence[str], scores: Sequence[str], optional: Sequence[str] = (), refit: bool = False
     ) -> tuple[DataFrame, Models]:
-        """Both `features` and `models`, building the feature table at most once."""
-        if self.model_dir is not None:
-            models = self.models(scores, optional)
+        """The `features` of `splits` and the models for `scores`, building features at most once.
+
+        Models for the `optional` scores may be missing. With `refit`, models in `output_dir` are
+        replaced; those in a given `model_dir` never are.
+        """
+        if not self._needs_fit(scores, refit):
+            models = load_models(self.spark, self.model_dir, scores, optional)
             return self.features(splits), models
         features = self.features(sorted({TRAIN, *splits}))
         training, _ = by_split(features)
-        return features.where(F.col("split").isin(*splits)), self.fit(training, [*scores, *optional])
+        return features.where(F.col("split").isin(*splits)), self._fit(training, [*scores, *optional], refit)
+
+    def models(self, scores: Sequence[str]) -> Models:
+        """The models for `scores`, for a job that needs no feature rows."""
+        if self._needs_fit(scores, refit=False):
+            return self._fit(self.features([TRAIN]), scores, refit=False)
+        return load_models(self.spark, self.model_dir, scores)
+
+    def _needs_fit(self, scores: Sequence[str], refit: bool) -> list[str]:
+        if not self._may_fit:
+            return []
+        return [score for score in scores if refit or not is_saved(self.spark, self.model_dir, score)]
+
+    def _fit(self, training: DataFrame, scores: Sequence[str], refit: bool) -> Models:
+        """Fit and save what is needed, and return all the models as loaded from their files."""
+        save_models(self.spark, fit_models(training, self.settings, self._needs_fit(scores, refit)), self.model_dir)
+        return load_models(self.spark, self.model_dir, scores)

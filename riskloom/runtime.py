@@ -14,8 +14,10 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -27,6 +29,7 @@ from riskloom.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
+_scope: ContextVar[list[filesystem.TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 _shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
 
@@ -53,11 +56,29 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. The files go when the application ends."""
+    """Compute `rows` once and cut their lineage.
+
+    The files go at the end of the enclosing `scratch_scope`, or else when the application ends.
+    """
     spark = rows.sparkSession
-    path = filesystem.temporary_folder(spark, shared_folder(spark))
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is materialized inside the block, which must have stored its results elsewhere."""
+    folders: list[filesystem.TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -70,7 +91,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the small stages of one leave no cores idle."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 
@@ -83,7 +104,7 @@ def ship_library(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        path = f"{filesystem.temporary_folder(spark, shared_folder(spark))}/{__package__}-tasks.zip"
+        path = f"{filesystem.TemporaryFolder(spark, shared_folder(spark)).path}/{__package__}-tasks.zip"
         filesystem.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources import filesystem
@@ -28,23 +28,19 @@ def column_types(rows: DataFrame) -> dict[str, str]:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _replacing(rows).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV folder at `path` and return it as stored."""
-    (
-        rows.write.mode("overwrite")
-        .options(**CSV_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
+    _replacing(rows).options(**CSV_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
     return _csv_reader(rows.sparkSession, "\n").schema(rows.schema).csv(path)
 
 
 def write_json(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the folder of JSON lines at `path` and return it as stored."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).option("ignoreNullFields", "false").json(path)
+    _replacing(rows).partitionBy(*partition_by).option("ignoreNullFields", "false").json(path)
     return read_json(rows.sparkSession, path, column_types(rows))
 
 
@@ -92,6 +88,10 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def _declared_names(found: Sequence[str]) -> list[str]:
     return [name if SYNONYMS.get(name) in found else SYNONYMS.get(name, name) for name in found]
 
@@ -118,7 +118,7 @@ def _read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Dat
     return _csv_reader(spark, line_end).schema(ddl(types)).csv(path).toDF(*names)
 
 
-def _csv_reader(spark: SparkSession, line_end: str):
+def _csv_reader(spark: SparkSession, line_end: str) -> DataFrameReader:
     # Spark reads a bare empty field as `nullValue`, and any field equal to it as null. A marker
     # that no file holds therefore keeps quoted empty text apart from null.
     return spark.read.options(

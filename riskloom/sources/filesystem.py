@@ -43,9 +43,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder in `parent` that is removed when this application ends."""
-    system, location = _resolve(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class TemporaryFolder:
+    """A newly made folder in `parent`, removed when this application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._system, self._location = _resolve(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path: str = self._system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

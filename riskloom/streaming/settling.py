@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.functions.time import micros
 from riskloom.operators.reshape import union_all
-from riskloom.runtime import concurrently
+from riskloom.runtime import concurrently, scratch_scope
 from riskloom.sources import filesystem
 from riskloom.sources.files import write_parquet
 from riskloom.streaming.job import StreamJob
@@ -65,6 +65,7 @@ class SettlingStream(StreamJob):
         """The final results."""
         return self.spark.read.parquet(*self._finished_batches())
 
+    @scratch_scope()
     def flush(self) -> DataFrame:
         """Store the results beyond the horizon in `output_dir/pending`; they stand unless more arrives."""
         buffer, horizon = self._left_by(len(self._finished_batches()) - 1)
@@ -92,6 +93,7 @@ class SettlingStream(StreamJob):
             for source in self.inputs
         ).writeStream.foreachBatch(self._process)
 
+    @scratch_scope()
     def _process(self, arrived: DataFrame, batch_id: int) -> None:
         kept, start = self._left_by(batch_id - 1) if batch_id else (arrived.limit(0), _LONG_AGO)
         is_late = F.expr(f"clock - time > max_delay OR time < {start}")

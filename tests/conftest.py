@@ -13,7 +13,8 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("riskloom tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    session = build_session("riskloom tests", "local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -71,7 +71,8 @@ def stated(data_dir: str, name: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order; doubles to a relative `tolerance`."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
 
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
@@ -80,7 +81,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.schema.names:
         if name in inexact:
             assert actual[name].null_count == expected[name].null_count, name
-            np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance / 1000, err_msg=name)
+            np.testing.assert_allclose(actual[name], expected[name], tolerance, tolerance / 1000, err_msg=name)
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             found, wanted = next((a, b) for a, b in pairs if a[name] != b[name])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from riskloom.cli import build_parser, main
+from riskloom.cli import build_parser, jobs, main
 from riskloom.settings import DEFAULTS, Settings
 from tests.support import payment, write_tables
 
@@ -19,7 +20,8 @@ def test_the_example_settings_are_the_standard_ones():
 def test_a_settings_file_overrides_only_what_it_names(tmp_path):
     (tmp_path / "s.json").write_text('{"holdout_start": "2025-07-01", "thresholds": {"review": 0.3}}')
     settings = Settings.from_file(f"{tmp_path}/s.json")
-    assert (settings.holdout_start, settings.thresholds.review, settings.thresholds.challenge) == (date(2025, 7, 1), 0.3, 0.45)
+    assert settings.holdout_start == date(2025, 7, 1)
+    assert (settings.thresholds.review, settings.thresholds.challenge) == (0.3, 0.45)
 
 
 def test_a_misspelt_setting_is_an_error(tmp_path):
@@ -42,3 +44,8 @@ def test_a_job_offers_only_its_own_options():
     assert parser.parse_args(["top_priority_alerts", "data", "--size", "5"]).size == 5
     with pytest.raises(SystemExit):
         parser.parse_args(["velocity_features", "data", "--model-dir", "m"])
+
+
+def test_the_job_list_names_every_job():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == list(jobs())

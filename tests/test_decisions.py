@@ -69,7 +69,7 @@ def test_capacity_never_separates_tied_scores(spark):
 
 
 def test_fairness_skips_absent_columns(spark):
-    rows = [("train", 0, 0.3, "young"), ("train", 0, None, "young"), ("train", 1, 0.9, "young"), ("train", 0, 0.9, None)]
+    rows = [("train", *row) for row in [(0, 0.3, "young"), (0, None, "young"), (1, 0.9, "young"), (0, 0.9, None)]]
     decided = spark.createDataFrame(rows, "split string, label_fraud int, fraud_score double, age_band string")
     rates = false_positive_rates(decided, ["age_band", "star_sign"], 0.25)
     assert [tuple(row) for row in rates.collect()] == [("train", "age_band", "young", 1, 2, 0.5)]

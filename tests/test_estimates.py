@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from riskloom.plans import sql
+from riskloom.operators.score_summaries import summarise_scores, summarised_auc
 from riskloom.plans.monitoring import approx_feature_drift, approx_score_auc
 from riskloom.plans.network import approx_entity_fanout, approx_linked_account_reach, counterparty_edge_sample
 from riskloom.plans.profiling import approx_peer_amount_quantiles
@@ -24,7 +24,8 @@ def _assert_close_counts(estimates, exact, usual: tuple[float, int], worst: tupl
 
 
 def test_amount_quantiles_are_close_in_rank(spark, data_dir):
-    amounts = stated(data_dir, "account_payments").to_pandas().dropna(subset="amount").groupby("merchant_category").amount
+    payments = stated(data_dir, "account_payments").to_pandas()
+    amounts = payments.dropna(subset="amount").groupby("merchant_category").amount
     rows = approx_peer_amount_quantiles(spark, data_dir).collect()
     assert len(rows) == 4 * amounts.ngroups
     for category, percent, n, estimate in rows:
@@ -53,7 +54,8 @@ def test_reach_is_close_to_the_size_of_the_circle(spark, data_dir):
     payments = stated(data_dir, "account_payments").to_pylist()
     bit = {account: 1 << n for n, account in enumerate({row["account_id"] for row in payments})}
     frauds = sum(bit[account] for account in {row["account_id"] for row in payments if row["label_fraud"] == 1})
-    uses = {(row["account_id"], (end, row[end])) for row in payments for end in ("device_id", "counterparty_account_id") if row[end] is not None}
+    ends = ("device_id", "counterparty_account_id")
+    uses = {(row["account_id"], (end, row[end])) for row in payments for end in ends if row[end] is not None}
     users, circles = {}, dict(bit)
     for account, entity in uses:
         users[entity] = users.get(entity, 0) | bit[account]
@@ -72,13 +74,20 @@ def test_reach_is_close_to_the_size_of_the_circle(spark, data_dir):
 
 def test_sketched_drift_is_close_to_the_exact_index(spark):
     data_dir = sample_tables("sf0.1")
-    by_split = sql.statement("monthly_drift_heatmap").replace("strftime(event_time, '%Y-%m-01')", "IF(split = 'train', NULL, '2025-10-01')")
-    exact = {row["feature"]: row for row in duck(data_dir, by_split).to_pylist()}
+    payments = stated(data_dir, "account_payments").to_pandas()
     rows = approx_feature_drift(spark, data_dir).collect()
     assert len(rows) == 4
     for row in rows:
-        assert row.n_holdout == exact[row.feature]["n_values"]
-        assert abs(row.psi_estimate - exact[row.feature]["psi"]) <= 0.005 + 0.03 * exact[row.feature]["psi"]
+        train, holdout = (payments[row.feature][payments.split == split].dropna() for split in ("train", "holdout"))
+        cuts = np.unique(np.percentile(train, range(0, 101, 10)))
+        tallies = (
+            np.bincount(np.searchsorted(cuts[1:], values[values.between(cuts[0], cuts[-1])]), minlength=len(cuts))
+            for values in (train, holdout)
+        )
+        before, after = (tally / tally.sum() + 1e-6 for tally in tallies)
+        exact = (after - before) @ np.log(after / before)
+        assert (row.n_train, row.n_holdout) == (len(train), len(holdout))
+        assert abs(row.psi_estimate - exact) <= 0.005 + 0.03 * exact
 
 
 def test_summarised_auc_is_close_to_the_pairwise_one(spark, awkward_dir):
@@ -88,7 +97,8 @@ def test_summarised_auc_is_close_to_the_pairwise_one(spark, awkward_dir):
         rows = approx_score_auc(spark, data_dir).collect()
         assert sum(row.n_labelled for row in rows) == len(scores)
         for row in rows:
-            for estimate, months in ((row.month_auc, month == row.month_start), (row.cumulative_auc, month <= row.month_start)):
+            own_month, to_date = month == row.month_start, month <= row.month_start
+            for estimate, months in ((row.month_auc, own_month), (row.cumulative_auc, to_date)):
                 own = scores[months & (scores.score_name == row.score_name)]
                 exact = pairwise_auc(own.score, own.outcome) if own.outcome.nunique() == 2 else None
                 assert estimate == pytest.approx(exact, abs=0.002)
@@ -108,3 +118,12 @@ def test_edge_sample_is_uniform_and_repeatable(spark, tmp_path):
 
     reversed_twice = duck(data_dir, "FROM payments").to_pylist()[::-1] * 2
     assert_same_rows(counterparty_edge_sample(spark, write_tables(tmp_path, payments=reversed_twice)), drawn)
+
+
+def test_summarised_auc_keeps_its_bound_when_scores_crowd(spark):
+    rows = spark.range(30_000).selectExpr(
+        "'s' AS name", "id % 2 AS period", "int(id % 7 = 0) AS label", "0.5 + (rand(1) + label / 3) * 1e-12 AS score"
+    )
+    table = rows.toPandas()
+    last = summarised_auc(summarise_scores(rows, "name", "period"), "name", "period").where("period = 1").first()
+    assert last.cumulative_auc == pytest.approx(pairwise_auc(table.score, table.label), abs=0.0012)

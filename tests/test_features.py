@@ -20,14 +20,20 @@ def _column(frame, name):
 
 
 def test_features_of_two_small_accounts(spark, tmp_path):
-    stamps = dict.fromkeys(
-        ["merchant_risk", "channel_risk", "device_risk", "geo_distance_score", "shared_counterparty_risk"], 0.2
-    ) | dict.fromkeys(["failed_logins_24h", "new_payee_recent", "num_linked_accounts", "label_fraud"], 0)
+    risks = ("merchant_risk", "channel_risk", "device_risk", "geo_distance_score", "shared_counterparty_risk")
+    counts = ("failed_logins_24h", "new_payee_recent", "num_linked_accounts", "label_fraud")
+    stamps = {**dict.fromkeys(risks, 0.2), **dict.fromkeys(counts, 0), "counterparty_account_id": 9}
+
+    def paid(number, account, minute, amount, category):
+        at = START + timedelta(minutes=minute)
+        return payment(number, account, at, amount=amount, merchant_category=category, device_id=number, **stamps)
+
     payments = [
-        payment(number, account, START + timedelta(minutes=minute), amount=amount, merchant_category=category, device_id=number, counterparty_account_id=9, **stamps)
-        for number, (account, minute, amount, category) in enumerate(
-            [(1, 0, 100.0, "retail"), (1, 15, 200.0, "crypto"), (1, 30, 150.0, "retail"), (2, 0, 80.0, "grocery"), (2, 5, 300.0, "travel")]
-        )
+        paid(0, 1, 0, 100.0, "retail"),
+        paid(1, 1, 15, 200.0, "crypto"),
+        paid(2, 1, 30, 150.0, "retail"),
+        paid(3, 2, 0, 80.0, "grocery"),
+        paid(4, 2, 5, 300.0, "travel"),
     ]
     tables = Tables(spark, write_tables(tmp_path, payments=payments))
     accounts = spark.createDataFrame([(2, 2999.0)], "account_id long, avg_monthly_turnover double")
@@ -76,7 +82,8 @@ def test_frozen_features_ignore_holdout_labels_and_later_payments(spark, tmp_pat
 
     known = [paid(1, 3), paid(2, 4, label_fraud=1)]
     plain = write_tables(tmp_path / "plain", payments=[*known, paid(3, 10)])
-    altered = write_tables(tmp_path / "altered", payments=[*known, paid(3, 10, label_fraud=1), paid(5, 11, amount=9e6, device_id=8)])
+    later = [paid(3, 10, label_fraud=1), paid(5, 11, amount=9e6, device_id=8)]
+    altered = write_tables(tmp_path / "altered", payments=known + later)
     assert_same_rows(
         holdout_features_frozen(spark, altered).where("transaction_id = 3"), holdout_features_frozen(spark, plain)
     )

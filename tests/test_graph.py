@@ -39,7 +39,8 @@ def test_features_are_zero_without_a_linking_column(spark, absent):
 
 
 def test_ranks_are_zero_if_they_never_settle(spark):
-    links = spark.createDataFrame([(1, "device", 1), (1, "device", 2)], "account_id long, node_type string, node_id long")
+    star = [(1, "device", 1), (1, "device", 2)]
+    links = spark.createDataFrame(star, "account_id long, node_type string, node_id long")
     assert {row.pagerank for row in quick_pagerank(links, max_iterations=2).collect()} == {0.0}
 
 
@@ -95,7 +96,8 @@ def test_pass_through_equals_brute_force(spark, min_percent):
         number
         for number, payer, payee, at, cents in moves
         for _, sender, receiver, later, onward in moves
-        if sender == payee and receiver != payer and at < later <= at + DAY and min_percent * cents <= 100 * onward <= 100 * cents
+        if sender == payee and receiver != payer and at < later <= at + DAY
+        if min_percent * cents <= 100 * onward <= 100 * cents
     }
     assert 100 < len(expected) < 1100
     assert sorted(row.transaction_id for row in passed_on(frame, min_percent).collect()) == sorted(expected)
@@ -106,7 +108,8 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]
     edges += [(a[0], b[1], 1) for a, b in pairwise(cliques)] + [(999, node, 1) for node in range(80)]
     members = defaultdict(list)
-    for node, community in sorted(detect_communities(spark.createDataFrame(edges, "src long, dst long, weight long")).collect()):
+    found = detect_communities(spark.createDataFrame(edges, "src long, dst long, weight long"))
+    for node, community in sorted(found.collect()):
         if node != 999:
             members[community].append(node)
     assert sorted(members.values()) == [list(clique) for clique in cliques]

@@ -109,14 +109,16 @@ def test_alert_file_is_ordered_and_follows_its_own_scores(alerts):
 def test_drift_report_agrees_with_the_alert_file(data_dir, cycle, alerts):
     (report,) = _json_lines(cycle / "reports" / "drift")
     assert report["holdout_performance"]["roc_auc"] == pytest.approx(_auc(alerts, "fraud_score"))
-    assert report["holdout_actions"] == pytest.approx(dict(alerts.recommended_action.value_counts(normalize=True)), abs=5e-5)
+    shares = dict(alerts.recommended_action.value_counts(normalize=True))
+    assert report["holdout_actions"] == pytest.approx(shares, abs=5e-5)
     exact = {row["feature"]: row["psi"] for row in stated(data_dir, "feature_drift_psi").to_pylist()}
     assert {name: entry["psi"] for name, entry in report["feature_drift"].items()} == pytest.approx(exact, abs=5e-7)
 
 
 def test_scoring_runs_without_a_takeover_model(spark, data_dir, cycle, tmp_path):
     shutil.copytree(cycle / "models", tmp_path / "models", ignore=shutil.ignore_patterns("takeover"))
-    queue = lifecycle.score_alert_queue(spark, data_dir, feature_dir=f"{cycle}/features", model_dir=f"{tmp_path}/models")
+    folders = {"feature_dir": f"{cycle}/features", "model_dir": f"{tmp_path}/models"}
+    queue = lifecycle.score_alert_queue(spark, data_dir, **folders)
     assert {row.ato_score for row in queue.collect()} == {0.0}
 
 
@@ -169,21 +171,32 @@ def test_single_models_hold_up_on_the_holdout(spark, data_dir, stored, features,
 
 def test_comparison_reports_the_holdout_areas(spark, data_dir, stored, alerts, tmp_path):
     compared = models.baseline_model_comparison(spark, data_dir, output_dir=str(tmp_path), **stored)
-    expected = {name: _auc(alerts, score) for name, score in zip(["logistic", "boosted", "isolation_forest"], FRAUD_SCORES)}
+    names = ["logistic", "boosted", "isolation_forest"]
+    expected = {name: _auc(alerts, score) for name, score in zip(names, FRAUD_SCORES)}
     assert dict(compared.select("model", "roc_auc").collect()) == pytest.approx(expected)
     assert set(pd.read_parquet(tmp_path / "reports" / "model_curves").model) == set(expected)
 
 
+def test_leakage_audit_starts_from_the_reported_areas(spark, data_dir, stored, alerts):
+    audit = models.label_leakage_audit(spark, data_dir, **stored).toPandas().set_index("model")
+    assert list(audit.n_labelled) == [alerts.label_fraud.count()] * 3
+    assert audit.table_auc["logistic"] == pytest.approx(_auc(alerts, "logit_score"))
+    assert 0 < audit.auc_gap["logistic"] < 0.1
+    assert audit.frozen_auc.min() >= 0.70
+
+
 def test_importances_rank_all_features(spark, data_dir, stored):
     table = models.model_feature_importance(spark, data_dir, **stored).toPandas()
     assert table.query("model == 'boosted'").importance.sum() == pytest.approx(1)
     assert list(table.query("feature == 'graph_neighbor_fraud_ratio'").importance) == [0, 0]
     for _, own in table.groupby("model"):
-        assert list(own.sort_values(["importance", "feature"], ascending=[False, True]).importance_rank) == list(range(1, 29))
+        ordered = own.sort_values(["importance", "feature"], ascending=[False, True])
+        assert list(ordered.importance_rank) == list(range(1, 29))
 
 
 @pytest.mark.parametrize(
-    "job, score", [(models.logistic_score_contributions, "logit_score"), (models.boosted_shapley_explanations, "hgb_score")]
+    "job, score",
+    [(models.logistic_score_contributions, "logit_score"), (models.boosted_shapley_explanations, "hgb_score")],
 )
 def test_contributions_add_up_to_the_score(spark, data_dir, stored, alerts, job, score):
     explained = job(spark, data_dir, **stored).toPandas()

@@ -8,6 +8,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.models import kernels
 from riskloom.models.boosting import BoostedTrees
@@ -30,7 +31,8 @@ def rows(spark):
     table["y"] = (dice.random(8000) < 1 / (1 + np.exp(-log_odds))).astype(int)
     return (
         spark.createDataFrame(table)
-        .selectExpr("id", "IF(id % 50 = 0, NULL, 100 * linear) AS linear", *FEATURES[1:], "IF(id % 37 = 0, NULL, y) AS y")
+        .withColumn("linear", F.expr("IF(id % 50 = 0, NULL, 100 * linear)"))
+        .withColumn("y", F.expr("IF(id % 37 = 0, NULL, y)"))
         .cache()
     )
 
@@ -92,10 +94,11 @@ def test_every_leaf_is_a_newton_step_on_all_rows(training):
     assert len(model.trees) == 12
     for tree in model.trees:
         leaves, probability = kernels.leaves_of(tree, matrix), 1 / (1 + np.exp(-log_odds))
-        gradient, curvature = (np.bincount(leaves, w, 8) for w in (probability - table.y, probability * (1 - probability)))
+        gradient = np.bincount(leaves, probability - table.y, 8)
+        curvature = np.bincount(leaves, probability * (1 - probability), 8) + settings.l2_penalty
         assert list(tree.rows) == list(np.bincount(leaves, minlength=8))
         assert tree.rows[tree.rows > 0].min() >= settings.min_leaf_rows
-        assert tree.value == pytest.approx(-settings.learning_rate * gradient / (curvature + settings.l2_penalty), abs=1e-6)
+        assert tree.value == pytest.approx(-settings.learning_rate * gradient / curvature, abs=1e-6)
         log_odds += tree.value[leaves]
     assert model.base_log_odds() == pytest.approx(log_odds.mean())
 
@@ -165,7 +168,8 @@ def test_tree_shapley_values_equal_the_sum_over_all_coalitions(boosted):
 
 
 def test_shuffling_hurts_only_features_that_matter(rows, boosted):
-    drops = {row.feature: row.auc_drop for row in permutation_importance(rows.where("id >= 6000"), boosted, "y", "id", 1).collect()}
+    importances = permutation_importance(rows.where("id >= 6000"), boosted, "y", "id", seed=1)
+    drops = {row.feature: row.auc_drop for row in importances.collect()}
     assert min(drops["linear"], drops["left"], drops["right"]) > 0.03
     assert abs(drops["noise"]) < 0.01
     assert drops["constant"] == 0
