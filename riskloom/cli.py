@@ -15,7 +15,6 @@ from riskloom import plans
 from riskloom.plans.workspace import Options
 from riskloom.session import build_session
 from riskloom.settings import Settings
-from riskloom.sources.files import write_parquet
 
 Job = Callable[..., DataFrame]
 
@@ -47,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")
+        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         _add_job_options(command, job)
     return parser
 
@@ -75,6 +74,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = job(build_session(f"riskloom {job.__name__}"), **options)
     if save:
-        write_parquet(result, save)
+        result.write.parquet(save)
     else:
         result.show(50, truncate=40)

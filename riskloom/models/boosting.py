@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import sigmoid
 from riskloom.models import kernels
-from riskloom.models.ensemble import TreeEnsemble, as_matrix, feature_array
+from riskloom.models.ensemble import TreeEnsemble, as_matrix, feature_array, in_blocks
 from riskloom.models.training import TrainingSummary
 from riskloom.operators.sampling import one_in
 from riskloom.runtime import ship_library
@@ -35,7 +35,7 @@ from riskloom.settings import BoostingSettings
 logger = logging.getLogger(__name__)
 
 _ROWS_TO_CHOOSE_BINS = 20_000
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 2_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 20_000, 2_000_000
 _TREES_BETWEEN_CACHES = 8
 _LEAST_IMPROVEMENT = 1e-7
 
@@ -119,10 +119,10 @@ def _bin_edges(examples: DataFrame, n_features: int, n_rows: int, max_bins: int)
 
 
 def _binned_blocks(examples: DataFrame, edges: list[np.ndarray], prior: float, n_rows: int) -> RDD:
-    """The examples as `kernels.Block`s of one byte per value, in tasks of a size worth a pass."""
+    """The examples as `kernels.Block`s of one byte per value."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(pa.concat_batches, in_blocks(batches)):
             matrix = as_matrix(batch["values"], len(edges))
             bins = np.array([np.searchsorted(own, line) for own, line in zip(edges, matrix)], np.uint8)
             labels, held_back = batch["label"].to_numpy(), batch["held_back"].to_numpy(zero_copy_only=False)
@@ -138,10 +138,9 @@ def _binned_blocks(examples: DataFrame, edges: list[np.ndarray], prior: float, n
         bins = np.frombuffer(packed.bins, np.uint8).reshape(len(edges), len(labels))
         return kernels.Block(bins, labels, np.full(len(labels), prior), packed.held_back)
 
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK + 1), n_rows // _MAX_ROWS_PER_TASK)
-    packed = examples.repartition(tasks, "row_id").mapInArrow(pack, "bins binary, labels binary, held_back boolean")
-    return packed.rdd.map(unpack)
+    worthwhile = min(examples.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK + 2)
+    dealt = examples.repartition(max(worthwhile, n_rows // _MAX_ROWS_PER_TASK), "row_id")
+    return dealt.mapInArrow(pack, "bins binary, labels binary, held_back boolean").rdd.map(unpack)
 
 
 def _boost(blocks: RDD, n_bins: list[int], settings: BoostingSettings) -> list[kernels.Tree]:
@@ -169,7 +168,7 @@ def _boost(blocks: RDD, n_bins: list[int], settings: BoostingSettings) -> list[k
 
             own_leaves = pairwise(np.cumsum([0] + [2**tree.depth for tree in growing]))
             growing = [
-                _deepened(tree, histograms[:, start:end], n_bins, settings)
+                _deepened(tree, histograms[:, :, start:end].swapaxes(1, 2), n_bins, settings)
                 for tree, (start, end) in zip(growing, own_leaves)
             ]
             if growing[0].depth == settings.max_depth:
@@ -189,7 +188,7 @@ def _advanced(blocks: RDD, trees: list[kernels.Tree]) -> RDD:
 
 def _one_pass(blocks: RDD, growing: list[kernels.Tree], n_bins: list[int]) -> tuple[np.ndarray, float]:
     """The histograms of the fitted rows and the loss of the held-back ones."""
-    shape = (3, sum(2**tree.depth for tree in growing), sum(n_bins))
+    shape = (3, sum(n_bins), sum(2**tree.depth for tree in growing))
 
     def summarise(own_blocks: Iterator[kernels.Block]) -> Iterator[tuple[np.ndarray, float]]:
         histograms, loss = np.zeros(shape), 0.0

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -27,6 +28,12 @@ def feature_array(features: Sequence[str], means: Sequence[float]) -> Column:
     return F.expr(f"array({', '.join(f'float({value})' for value in filled(features, means))})")
 
 
+def in_blocks[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Iterator[tuple[Batch, ...]]:
+    """Spark's Arrow batches three at a time, and never more than `kernels.MAX_BLOCK_ROWS` rows."""
+    most = kernels.MAX_BLOCK_ROWS // 3
+    return batched((batch.slice(start, most) for batch in batches for start in range(0, len(batch), most)), 3)
+
+
 def as_matrix(arrays: pa.ListArray, n_features: int) -> np.ndarray:
     """A column of `feature_array`s as a matrix with one line per feature."""
     return np.ascontiguousarray(arrays.flatten().to_numpy().reshape(-1, n_features).T)
@@ -57,10 +64,12 @@ class TreeEnsemble:
         ship_library(SparkSession.active())
         n_features = len(self.features)
 
-        def trees(arrays: pa.Array) -> pa.Array:
-            return compute(as_matrix(arrays, n_features))
+        def trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for block in in_blocks(batches):
+                yield compute(as_matrix(pa.concat_arrays(block), n_features))
 
-        return F.arrow_udf(trees, result_type)(feature_array(self.features, self.means))
+        # Left deterministic, the call would be copied into every filter on the score, and run twice.
+        return F.arrow_udf(trees, result_type).asNondeterministic()(feature_array(self.features, self.means))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model stored at `path`."""

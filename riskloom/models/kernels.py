@@ -7,7 +7,8 @@ split. Rows come as a matrix with one line per feature.
 
 from __future__ import annotations
 
-from math import factorial
+from itertools import pairwise
+from math import factorial, isfinite
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,9 @@ import numpy as np
 # Gradients are multiples of this step, so their sums are exact in any order and fits repeatable.
 _GRADIENT_STEP = 2.0**-24
 
+# Blocks of about this many rows are fastest, and no larger ones keep `gradient_histograms` exact.
+MAX_BLOCK_ROWS = 2**15 - 1
+
 
 class Tree(NamedTuple):
     """Per inner node its `feature`, `threshold` and `gain`; per leaf its `value` and training `rows`."""
@@ -44,13 +48,31 @@ class Block(NamedTuple):
 
 
 def leaves_of(tree: Tree, matrix: np.ndarray) -> np.ndarray:
-    """The number of the leaf in which each row lands."""
-    n_rows = matrix.shape[1]
-    flat, rows, offsets = matrix.ravel(), np.arange(n_rows), tree.feature * n_rows
-    node = np.zeros(n_rows, np.intp)
-    for _ in range(tree.depth):
-        node = 2 * node + 1 + (flat.take(offsets.take(node) + rows) > tree.threshold.take(node))
-    return node - len(tree.feature)
+    """The number of the leaf in which each row lands.
+
+    Testing every split on all rows works on whole vectors of bytes, and is several times faster than
+    following each row down its own path.
+    """
+    first_leaf = np.zeros(matrix.shape[1], np.min_scalar_type(len(tree.feature)))
+    splits = [
+        (matrix[feature], matrix.dtype.type(threshold)) if isfinite(threshold) else None
+        for feature, threshold in zip(tree.feature.tolist(), tree.threshold.tolist())
+    ]
+    return _leaves_below(0, 2**tree.depth, splits, first_leaf).astype(np.intp)
+
+
+def _leaves_below(node: int, n_leaves: int, splits: list, first_leaf: np.ndarray) -> np.ndarray:
+    if n_leaves == 1:
+        return first_leaf
+    half = n_leaves // 2
+    left = _leaves_below(2 * node + 1, half, splits, first_leaf)
+    if splits[node] is None:
+        return left
+    goes_right = np.greater(*splits[node]).view(np.uint8)
+    if half == 1:
+        return goes_right
+    right = _leaves_below(2 * node + 2, half, splits, first_leaf) + first_leaf.dtype.type(half)
+    return np.maximum(left, goes_right * right)
 
 
 def sum_of_trees(trees: list[Tree], matrix: np.ndarray) -> np.ndarray:
@@ -72,20 +94,24 @@ def log_loss(block: Block) -> float:
 
 
 def gradient_histograms(block: Block, growing: list[Tree], n_bins: list[int]) -> np.ndarray:
-    """Sums of gradient, curvature and rows (axis 0) per leaf of the trees (1) and feature bin (2)."""
+    """Sums of gradient, curvature and rows (axis 0) per feature bin (1) and leaf of the trees (2)."""
     probability = 1 / (1 + np.exp(-block.log_odds))
     first_leaves = np.cumsum([0] + [2**tree.depth for tree in growing])
     leaves = np.stack([first + leaves_of(tree, block.bins) for first, tree in zip(first_leaves, growing)])
-    weights = [
-        np.tile(_snapped(values), len(growing))
-        for values in (probability - block.labels, probability * (1 - probability))
-    ]
-    parts = []
-    for bins, width in zip(block.bins, n_bins):
-        cells = (leaves * width + bins).ravel()
-        sums = [np.bincount(cells, weight, first_leaves[-1] * width) for weight in (*weights, None)]
-        parts.append(np.reshape(sums, (3, -1, width)))
-    return np.concatenate(parts, axis=2)
+    gradient = np.tile(_snapped(probability - block.labels), len(growing))
+    # One sum serves for both curvature and rows: a block's curvature never adds up to one `unit`.
+    unit = 2.0 ** (len(block.labels) // 4).bit_length()
+    packed = np.tile(_snapped(probability * (1 - probability)) + unit, len(growing))
+
+    n_leaves, starts = first_leaves[-1], np.cumsum([0, *n_bins])
+    sums, cells = np.empty((3, starts[-1] * n_leaves)), np.empty_like(leaves)
+    for bins, (start, end) in zip(block.bins, pairwise(starts * n_leaves)):
+        np.add(leaves, bins * n_leaves, out=cells)
+        sums[0, start:end] = np.bincount(cells.ravel(), gradient, end - start)
+        sums[1, start:end] = np.bincount(cells.ravel(), packed, end - start)
+    sums[2] = np.floor(sums[1] / unit)
+    sums[1] -= sums[2] * unit
+    return sums.reshape(3, -1, n_leaves)
 
 
 def _snapped(values: np.ndarray) -> np.ndarray:
@@ -110,7 +136,7 @@ def isolation_tree(matrix: np.ndarray, depth: int, random: np.random.Generator)
         varying = np.flatnonzero(low < high)
         if varying.size:
             feature[node] = chosen = random.choice(varying)
-            threshold[node] = random.uniform(low[chosen], high[chosen])
+            threshold[node] = matrix.dtype.type(random.uniform(low[chosen], high[chosen]))
         goes_right = rows[feature[node]] > threshold[node]
         members += [rows[:, ~goes_right], rows[:, goes_right]]
         n_splits += [n_splits[node] + bool(varying.size)] * 2

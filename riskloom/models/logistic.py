@@ -6,8 +6,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from riskloom.sources.files import one_file, write_parquet
 
 logger = logging.getLogger(__name__)
 
+_MAX_NEWTON_STEPS = 30
+_TINY_VALUE = 1e-4
+
 _STORED = {
     "features": "array<string>",
     "means": "array<double>",
@@ -50,18 +55,13 @@ class LogisticModel:
             logger.warning("%s has fewer than two classes; the model scores 0.5 throughout", label)
             return cls(list(features), summary.means, [0.0] * len(features), 0.0)
 
-        examples = labelled.select(
-            array_to_vector(F.expr(f"array({', '.join(filled(features, summary.means))})")).alias("features"),
-            F.col(label).alias("label"),
-            F.expr(f"{n}D / (2 * IF({label} = 1, {n_positive}D, {n - n_positive}D)) AS weight"),
+        examples = labelled.selectExpr(
+            f"array({', '.join(filled(features, summary.means))}) AS values",
+            f"double({label}) AS label",
+            f"{n}D / (2 * IF({label} = 1, {n_positive}D, {n - n_positive}D)) AS weight",
         )
-        fitted = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (settings.c * n),
-            standardization=False,
-            maxIter=settings.max_iterations,
-        ).fit(examples)
-        return cls(list(features), summary.means, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        *coefficients, intercept = _by_newton(examples, len(features), settings) or _by_descent(examples, n, settings)
+        return cls(list(features), summary.means, coefficients, intercept)
 
     def score(self) -> Column:
         """The probability of the positive class."""
@@ -93,3 +93,35 @@ class LogisticModel:
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
         """The model stored at `path`."""
         return cls(**spark.read.parquet(path).first().asDict())
+
+
+def _by_newton(examples: DataFrame, n_features: int, settings: LogisticSettings) -> list[float] | None:
+    """Coefficients and intercept from about ten passes of Newton's method, or None if it fails to settle.
+
+    This solver scales its own penalty anew in each step, so the penalty enters as one extra row per
+    feature instead: the loss of a row with label 1/2 and a single tiny value is a parabola in that
+    value's coefficient (Greenland, "Bayesian perspectives for epidemiological research II", 2007).
+    """
+    weight = 4 / (settings.c * _TINY_VALUE**2)
+    penalty = literal_table(
+        examples.sparkSession,
+        [(values, 0.5, weight) for values in _TINY_VALUE * np.eye(n_features, n_features + 1)],
+        {"values": "array<double>", "label": "double", "weight": "double"},
+    )
+    rows = examples.withColumn("values", F.array_append("values", 1.0)).unionByName(penalty).persist()
+    steps = min(settings.max_iterations, _MAX_NEWTON_STEPS)
+    solver = GeneralizedLinearRegression(family="binomial", fitIntercept=False, weightCol="weight", maxIter=steps)
+    try:
+        fitted = solver.fit(rows.withColumn("features", array_to_vector(F.col("values"))))
+    finally:
+        rows.unpersist()
+    return fitted.coefficients.toArray().tolist() if fitted.summary.numIterations < steps else None
+
+
+def _by_descent(examples: DataFrame, n_rows: int, settings: LogisticSettings) -> list[float]:
+    """The same by L-BFGS, which takes several times as many passes but cannot overshoot."""
+    solver = LogisticRegression(
+        weightCol="weight", regParam=1 / (settings.c * n_rows), standardization=False, maxIter=settings.max_iterations
+    )
+    fitted = solver.fit(examples.withColumn("features", array_to_vector(F.col("values"))))
+    return [*fitted.coefficients.toArray().tolist(), fitted.intercept]

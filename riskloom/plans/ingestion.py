@@ -85,9 +85,9 @@ def payment_feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def _parsed_feed(tables: Tables) -> DataFrame:
-    """Parsing a line costs far more than moving it, so the lines are first spread over all tasks."""
-    partitions = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-    return parse_feed(tables.raw("payment_feed").repartition(partitions, "line_id"))
+    """Parsing a line costs far more than moving it, so the lines are first spread over all cores."""
+    cores = tables.spark.sparkContext.defaultParallelism
+    return parse_feed(tables.raw("payment_feed").repartition(cores, "line_id"))
 
 
 def payment_feed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

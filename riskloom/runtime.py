@@ -104,7 +104,8 @@ def ship_library(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        path = f"{filesystem.TemporaryFolder(spark, shared_folder(spark)).path}/{__package__}-tasks.zip"
+        folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+        path = f"{folder.path}/{__package__}-{uuid.uuid4().hex}.zip"
         filesystem.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context)

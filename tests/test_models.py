@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, count
 from math import comb
 
 import numpy as np
@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import kernels
+from riskloom.models import boosting, kernels
 from riskloom.models.boosting import BoostedTrees
 from riskloom.models.explain import permutation_importance
 from riskloom.models.isolation import IsolationForest
@@ -61,14 +61,17 @@ def _scored(rows, model) -> pd.DataFrame:
     return rows.withColumn("score", model.score()).orderBy("id").toPandas()
 
 
-def test_logistic_fit_minimises_the_balanced_penalised_loss(training, logistic):
+@pytest.mark.parametrize("newton_steps, log_odds_error", [(30, 1e-7), (1, 0.01)], ids=["newton", "fallback"])
+def test_logistic_fit_minimises_the_balanced_penalised_loss(monkeypatch, training, newton_steps, log_odds_error):
+    monkeypatch.setattr("riskloom.models.logistic._MAX_NEWTON_STEPS", newton_steps)
+    logistic = LogisticModel.fit(training, FEATURES, "y", LogisticSettings(c=0.01))
     table = _scored(training, logistic).dropna(subset="y")
     inputs = table[FEATURES].fillna(table[FEATURES].mean()).assign(intercept=1.0).to_numpy()
     weights = len(table) / (2 * table.groupby("y").y.transform("size").to_numpy())
     penalty = np.array([1 / 0.01] * len(FEATURES) + [0.0])
     gradient = inputs.T @ (weights * (table.score - table.y)) + penalty * [*logistic.coefficients, 0.0]
     hessian = inputs.T * (weights * table.score * (1 - table.score)).to_numpy() @ inputs + np.diag(penalty)
-    assert np.abs(inputs @ np.linalg.solve(hessian, gradient)).max() < 0.01
+    assert np.abs(inputs @ np.linalg.solve(hessian, gradient)).max() < log_odds_error
     assert table.groupby("y").score.mean().sum() == pytest.approx(1, abs=0.001)
     assert logistic.coefficients[-1] == 0
 
@@ -116,6 +119,20 @@ def test_tree_fits_do_not_depend_on_the_order_of_rows(rows, training, boosted, f
     assert _scored(rows, again).score.equals(_scored(rows, forest).score)
 
 
+def test_boosting_rebuilds_lost_blocks(monkeypatch, rows, training, boosted):
+    advance, calls = boosting._advanced, count()
+
+    def lose_cache_then_advance(blocks, trees):
+        if next(calls) == 20:
+            blocks.unpersist(blocking=True)
+        return advance(blocks, trees)
+
+    monkeypatch.setattr(boosting, "_advanced", lose_cache_then_advance)
+    again = BoostedTrees.fit(training, FEATURES, "y", "id", BOOSTING, seed=1)
+    assert next(calls) > 20
+    assert _scored(rows, again).score.equals(_scored(rows, boosted).score)
+
+
 @pytest.mark.parametrize("kind", ["logistic", "boosted", "forest"])
 def test_a_loaded_model_gives_the_same_scores(request, spark, rows, tmp_path, kind):
     model = request.getfixturevalue(kind)
