@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import clip, flag
 from riskloom.operators.joins import first_per_key, lookup
-from riskloom.sources.files import conform
+from riskloom.runtime import materialize
+from riskloom.sources.files import conform, no_rows
 from riskloom.sources.schemas import ACCOUNTS, CUSTOMERS, TableSchema
 
 ACCOUNT_CONTEXT = ("customer_id", "product_type", "avg_monthly_turnover", "current_balance", "dormant_flag")
@@ -40,22 +41,25 @@ MERCHANT_RISK = {
 CHANNEL_RISK = {"card_present": 0.10, "mobile_app": 0.25, "ecommerce": 0.45, "bank_transfer": 0.55}
 
 
-def with_context(
-    payments: DataFrame,
+def account_context(
+    spark: SparkSession,
     accounts: DataFrame | None,
     customers: DataFrame | None,
     customer_columns: Sequence[str] = CUSTOMER_CONTEXT,
 ) -> DataFrame:
-    """Add the account's and its customer's columns; null where a row, column or table is absent."""
-    with_account = _joined(payments, accounts, ACCOUNTS, ACCOUNT_CONTEXT)
-    return _joined(with_account, customers, CUSTOMERS, customer_columns)
+    """Each account with its own and its customer's columns; null where a row, column or table is absent."""
 
+    def part(table: DataFrame | None, schema: TableSchema, names: Sequence[str]) -> DataFrame:
+        columns = {name: schema.columns[name] for name in (*schema.key, *names)}
+        return no_rows(spark, columns) if table is None else conform(table, columns)
 
-def _joined(rows: DataFrame, table: DataFrame | None, schema: TableSchema, names: Sequence[str]) -> DataFrame:
-    if table is None:
-        return rows.withColumns({name: F.lit(None).cast(schema.columns[name]) for name in names})
-    wanted = {name: schema.columns[name] for name in (*schema.key, *names)}
-    return rows.join(conform(table, wanted), list(schema.key), "left")
+    owners = part(customers, CUSTOMERS, customer_columns)
+    return part(accounts, ACCOUNTS, ACCOUNT_CONTEXT).join(owners, "customer_id", "left")
+
+
+def with_context(payments: DataFrame, context: DataFrame) -> DataFrame:
+    """Add the columns of a per-account table such as `account_context`, in a single join."""
+    return lookup(payments, materialize(context), ["account_id"])
 
 
 def with_novelty_flags(payments: DataFrame) -> DataFrame:

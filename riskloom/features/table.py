@@ -15,7 +15,7 @@ from riskloom.features.amounts import (
     with_amount_z,
     with_peer_ratio,
 )
-from riskloom.features.profile import CUSTOMER_CONTEXT, with_basic_features, with_context
+from riskloom.features.profile import CUSTOMER_CONTEXT, account_context, with_basic_features
 from riskloom.features.velocity import with_velocity
 from riskloom.graph.features import graph_features, with_graph_features
 from riskloom.graph.links import LINK_INPUTS
@@ -90,7 +90,7 @@ class Baselines:
         return cls(
             *concurrently(
                 payments.sparkSession,
-                lambda: materialize(graph_features(payments)),
+                lambda: graph_features(payments),
                 lambda: peer_medians(payments),
                 lambda: overall_median(payments),
             )
@@ -106,10 +106,14 @@ class Baselines:
         """The baselines stored at `path`."""
         return cls(*(spark.read.parquet(f"{path}/{part.name}") for part in fields(cls)))
 
-    def apply(self, payments: DataFrame) -> DataFrame:
-        """Add the graph features, `peer_amount_ratio` and `amount_z` to payments `with_amount_history`."""
+    def apply(self, payments: DataFrame, context: DataFrame | None = None) -> DataFrame:
+        """Add the graph features, `peer_amount_ratio` and `amount_z` to payments `with_amount_history`.
+
+        The columns of a per-account `context` come along in the same join as the graph features.
+        """
+        per_account = self.graph if context is None else materialize(self.graph.join(context, "account_id", "full"))
         compared = with_peer_ratio(with_amount_z(payments, self.overall), self.peers)
-        return with_graph_features(compared, self.graph)
+        return with_graph_features(compared, per_account)
 
 
 def build_features(
@@ -129,5 +133,5 @@ def build_features(
         lambda: baselines or Baselines.fit(payments),
         lambda: with_velocity(with_amount_history(payments), sized_by=payments),
     )
-    described = with_basic_features(with_context(windowed, accounts, customers, customer_columns))
-    return baselines.apply(described)
+    context = account_context(payments.sparkSession, accounts, customers, customer_columns)
+    return with_basic_features(baselines.apply(windowed, context))

@@ -6,16 +6,23 @@ Ranks are held times the number of nodes while iterating, so that every node sta
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.graph.links import ACCOUNT, NODE, as_nodes
-from riskloom.operators.joins import lookup
-from riskloom.runtime import materialize_measured
+from riskloom.operators.ordering import slice_rows
+from riskloom.runtime import materialize, materialize_measured
 
 DAMPING = 0.85
 
+_SLICES_OF_A_SMALL_GRAPH = 8
+
+# Puts the `share` of the nodes at one end of the links on each of their links, as `received`.
+Sender = Callable[[DataFrame], DataFrame]
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr(
@@ -81,36 +88,58 @@ def converged_pagerank(
     next_share = f"({teleport}D + {damping}D * sum(received)) / count(received)"
 
     # Each side holds a fixed part of all rank; starting from it removes the slowest error.
-    accounts = degrees.where(F.col("node_type") == ACCOUNT)
+    accounts = degrees.where(F.col("node_type") == ACCOUNT).selectExpr("node_id AS account_id", "degree")
     n_accounts, n_links = accounts.agg(F.count("*"), F.sum("degree")).first()
-    start = (n_accounts + damping * (n_nodes - n_accounts)) / (1 + damping) / n_links
-    accounts = accounts.selectExpr("node_id AS account_id", f"{start}D AS share", f"{start}D AS previous")
-
-    for _ in range(max_iterations):
-        entities = (
-            links.join(accounts.selectExpr("account_id", "share AS received"), "account_id")
-            .groupBy(*NODE)
-            .agg(F.count("*").alias("degree"), F.expr(f"{next_share} AS share"))
-        )
-        returned = lookup(links, entities.selectExpr(*NODE, "share AS received"), NODE, "inner")
-        accounts, measured = materialize_measured(
-            returned.select("account_id", "received")
-            .unionByName(accounts, allowMissingColumns=True)
-            .groupBy("account_id")
-            .agg(
-                F.expr("count(received) AS degree"),
-                F.expr("max(share) AS share"),
-                F.expr("max(previous) AS previous"),
-                F.expr(f"{next_share} - max(share) AS correction"),
-            ),
-            residual=F.expr("max(abs(correction) * degree)"),
-        )
-        if measured["residual"] <= relative_error * teleport:
-            nodes = as_nodes(accounts).select(*entities.columns).unionByName(entities)
-            return nodes.selectExpr(*NODE, "degree", f"share * degree / {n_nodes} AS pagerank")
-        accounts = accounts.selectExpr(
-            "account_id",
-            f"share + {step}D * correction + {momentum}D * (share - previous) AS share",
-            "share AS previous",
-        )
+    start = F.lit((n_accounts + damping * (n_nodes - n_accounts)) / (1 + damping) / n_links)
+    accounts = accounts.withColumns({"share": start, "previous": start})
+
+    sender = _broadcaster if n_nodes <= _SLICES_OF_A_SMALL_GRAPH * slice_rows(links.sparkSession) else _partitioner
+    with sender(links, accounts, ["account_id"]) as from_accounts, sender(links, degrees, NODE) as from_entities:
+        for _ in range(max_iterations):
+            entities = from_accounts(accounts).groupBy(*NODE)
+            entities = entities.agg(F.count("*").alias("degree"), F.expr(f"{next_share} AS share"))
+            accounts, measured = materialize_measured(
+                from_entities(entities)
+                .unionByName(accounts, allowMissingColumns=True)
+                .groupBy("account_id")
+                .agg(
+                    *(F.max(name).alias(name) for name in ("degree", "share", "previous")),
+                    F.expr(f"{next_share} - max(share) AS correction"),
+                ),
+                residual=F.expr("max(abs(correction) * degree)"),
+            )
+            if measured["residual"] <= relative_error * teleport:
+                nodes = as_nodes(accounts).select(*entities.columns).unionByName(entities)
+                return materialize(nodes.selectExpr(*NODE, "degree", f"share * degree / {n_nodes} AS pagerank"))
+            moved = F.expr(f"share + {step}D * correction + {momentum}D * (share - previous)")
+            accounts = accounts.withColumns({"share": moved, "previous": F.col("share")})
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
+
+
+@contextmanager
+def _broadcaster(links: DataFrame, degrees: DataFrame, end: Sequence[str]) -> Iterator[Sender]:
+    """Broadcasts the nodes, which have been counted to be a few megabytes at most."""
+    yield lambda nodes: links.join(F.broadcast(nodes.selectExpr(*end, "share AS received")), list(end))
+
+
+@contextmanager
+def _partitioner(links: DataFrame, degrees: DataFrame, end: Sequence[str]) -> Iterator[Sender]:
+    """Partitions the links by one `end` once, so that iterations shuffle only the nodes.
+
+    A hub's links are spread over several shards, each of which gets a copy of its share.
+    """
+    n_shards = f"degree DIV {slice_rows(links.sparkSession)} + 1"
+    hubs = degrees.selectExpr(*end, f"{n_shards} AS n_shards").where("n_shards > 1")
+    shard = F.pmod(F.xxhash64(*links.columns), F.coalesce("n_shards", F.lit(1))).alias("shard")
+    key = [*end, "shard"]
+    laid_out = links.join(hubs, list(end), "left").select(*links.columns, shard)
+    laid_out = laid_out.repartition(*key).sortWithinPartitions(*key).persist()
+
+    def send(nodes: DataFrame) -> DataFrame:
+        shares = nodes.selectExpr(*end, f"explode(sequence(0, {n_shards} - 1)) AS shard", "share AS received")
+        return laid_out.join(shares, key, "left").drop("shard")
+
+    try:
+        yield send
+    finally:
+        laid_out.unpersist()

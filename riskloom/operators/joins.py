@@ -12,12 +12,13 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     """Join a per-key aggregate back onto rows in which a key may be hot.
 
     Adaptive execution splits a skewed join partition only if both sides come straight out of a
-    shuffle and no later step relies on the join's partitioning. An aggregation on `keys` just before
-    or after the join breaks that, and would pin each hot key to a single task. Deriving the keys
-    afresh hides the partitioning. Spark still broadcasts a summary that it measures to be small.
+    shuffle and no later step relies on the join's partitioning. An aggregation or another join on
+    `keys` next to this one breaks that, and would pin each hot key to a single task. Deriving the
+    keys afresh hides the partitioning. Spark still broadcasts a summary that it measures to be small.
     """
     fresh_keys = {key: F.expr(f"greatest({key}, {key})") for key in keys}
-    return rows.join(summary.withColumns(fresh_keys), list(keys), how).withColumns(fresh_keys)
+    joined = rows.withColumns(fresh_keys).join(summary.withColumns(fresh_keys), list(keys), how)
+    return joined.withColumns(fresh_keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str, n: int = 1) -> DataFrame:

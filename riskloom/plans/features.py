@@ -68,8 +68,8 @@ def basic_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each payment its account and customer context and its time, amount and novelty features."""
     tables = Tables(spark, data_dir)
     payments = tables.payments("amount", "device_seen_before", "geo_seen_before")
-    described = profile.with_context(payments, tables.optional("accounts"), tables.optional("customers"))
-    return profile.with_basic_features(described).select(
+    context = profile.account_context(spark, tables.optional("accounts"), tables.optional("customers"))
+    return profile.with_basic_features(profile.with_context(payments, context)).select(
         "transaction_id", *profile.ACCOUNT_CONTEXT, *profile.CUSTOMER_CONTEXT, *profile.BASIC_FEATURES
     )
 

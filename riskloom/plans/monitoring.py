@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.decisions.fairness import alert_parity, false_positive_rates, write_fairness_report
 from riskloom.decisions.fusion import FUSED_SCORES, IS_ALERT, outcome_counts
-from riskloom.features.profile import with_context
+from riskloom.features.profile import account_context, with_context
 from riskloom.features.table import FEATURE_NOISE, MODEL_FEATURES
 from riskloom.functions.numeric import count_where
 from riskloom.functions.time import HOLDOUT, TRAIN, in_split, month_start, split_name
@@ -150,4 +150,5 @@ def alert_rate_parity_trend(spark: SparkSession, data_dir: str, *, settings: Set
 
 def _decisions_with_customers(tables: Tables, settings: Settings) -> DataFrame:
     known = [name for name in settings.protected_columns if name in CUSTOMERS.columns]
-    return with_context(logged_decisions(tables, settings), tables.raw("accounts"), tables.raw("customers"), known)
+    context = account_context(tables.spark, tables.raw("accounts"), tables.raw("customers"), known)
+    return with_context(logged_decisions(tables, settings), context.select("account_id", *known))

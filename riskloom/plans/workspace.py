@@ -74,7 +74,7 @@ class Workspace:
         Models for the `optional` scores may be missing. With `refit`, models in `output_dir` are
         replaced; those in a given `model_dir` never are.
         """
-        if not self._needs_fit(scores, refit):
+        if not self._to_fit(scores, refit):
             models = load_models(self.spark, self.model_dir, scores, optional)
             return self.features(splits), models
         features = self.features(sorted({TRAIN, *splits}))
@@ -83,16 +83,16 @@ class Workspace:
 
     def models(self, scores: Sequence[str]) -> Models:
         """The models for `scores`, for a job that needs no feature rows."""
-        if self._needs_fit(scores, refit=False):
+        if self._to_fit(scores, refit=False):
             return self._fit(self.features([TRAIN]), scores, refit=False)
         return load_models(self.spark, self.model_dir, scores)
 
-    def _needs_fit(self, scores: Sequence[str], refit: bool) -> list[str]:
+    def _to_fit(self, scores: Sequence[str], refit: bool) -> list[str]:
         if not self._may_fit:
             return []
         return [score for score in scores if refit or not is_saved(self.spark, self.model_dir, score)]
 
     def _fit(self, training: DataFrame, scores: Sequence[str], refit: bool) -> Models:
         """Fit and save what is needed, and return all the models as loaded from their files."""
-        save_models(self.spark, fit_models(training, self.settings, self._needs_fit(scores, refit)), self.model_dir)
+        save_models(self.spark, fit_models(training, self.settings, self._to_fit(scores, refit)), self.model_dir)
         return load_models(self.spark, self.model_dir, scores)

@@ -70,7 +70,7 @@ def read_table(
     elif path.endswith(".parquet") or filesystem.glob(spark, f"{path}/[^_.]*"):
         rows = _read_parquet(spark, path, columns)
     else:
-        rows = _no_rows(spark, columns)
+        rows = no_rows(spark, columns)
     missing = [name for name in required if name not in rows.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
@@ -88,6 +88,11 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table with the declared `columns`."""
+    return conform(spark.range(1).where("false").select(), columns)
+
+
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
@@ -96,10 +101,6 @@ def _declared_names(found: Sequence[str]) -> list[str]:
     return [name if SYNONYMS.get(name) in found else SYNONYMS.get(name, name) for name in found]
 
 
-def _no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    return conform(spark.range(0).select(), columns)
-
-
 def _read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     rows = spark.read.parquet(path)
     rows = rows.toDF(*_declared_names(rows.columns))
@@ -110,7 +111,7 @@ def _read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
 def _read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     first_line = spark.read.text(path, lineSep="\n").head()
     if first_line is None:
-        return _no_rows(spark, columns)
+        return no_rows(spark, columns)
     line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
     header = _csv_reader(spark, line_end).csv(path).columns
     names = _declared_names(header)

@@ -44,8 +44,8 @@ def test_ranks_are_zero_if_they_never_settle(spark):
     assert {row.pagerank for row in quick_pagerank(links, max_iterations=2).collect()} == {0.0}
 
 
-def test_converged_pagerank_solves_the_linear_system(spark, awkward_dir):
-    ranks = {(row.node_type, row.node_id): row for row in entity_pagerank_converged(spark, awkward_dir).collect()}
+def test_converged_pagerank_solves_the_linear_system(strained, awkward_dir):
+    ranks = {(row.node_type, row.node_id): row for row in entity_pagerank_converged(strained, awkward_dir).collect()}
     number = {node: position for position, node in enumerate(ranks)}
     adjacent = np.zeros((len(ranks), len(ranks)))
     for edge in stated(awkward_dir, "scoped_edges").to_pylist():
