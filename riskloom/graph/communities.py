@@ -17,7 +17,7 @@ from riskloom.runtime import materialize, materialize_measured
 
 
 def detect_communities(
-    edges: DataFrame, levels: int = 3, moves_per_level: int = 4, resolution: float = 1.0
+    edges: DataFrame, levels: int = 4, moves_per_level: int = 2, resolution: float = 1.0
 ) -> DataFrame:
     """`node` and `community` for both ends of undirected edges `src`, `dst` with integer `weight`.
 
@@ -32,8 +32,8 @@ def detect_communities(
         nodes = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
         nodes = materialize(nodes.withColumn("community", F.col("node")))
         settled = True
-        for move in range(moves_per_level if measured["total"] else 0):
-            moved = _moved(graph, nodes, resolution / measured["total"], seed=level * moves_per_level + move)
+        for _ in range(moves_per_level if measured["total"] else 0):
+            moved = _moved(graph, nodes, resolution / measured["total"])
             nodes, outcome = materialize_measured(moved, restless=count_where("restless"))
             if not outcome["restless"]:
                 break
@@ -62,11 +62,11 @@ def _renamed(rows: DataFrame, column: str, communities: DataFrame) -> DataFrame:
     return rows.join(names, column).withColumn(column, F.col("_community")).select(*rows.columns)
 
 
-def _moved(graph: DataFrame, nodes: DataFrame, chance: float, seed: int) -> DataFrame:
+def _moved(graph: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
     """Let nodes move at once; `restless` marks those that have a better community than their own.
 
-    Two neighbours that both moved would merely swap places. So each step draws a new order of the
-    communities, and nodes only move to a community that comes earlier than their own.
+    Two neighbours that both moved would merely swap places, so a node only moves to a community that
+    is heavier than its own.
     """
     totals = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("total"))
     neighbouring = graph.where("src != dst").join(nodes.selectExpr("node AS dst", "community AS option"), "dst")
@@ -80,11 +80,9 @@ def _moved(graph: DataFrame, nodes: DataFrame, chance: float, seed: int) -> Data
     best = (
         lookup(options.join(nodes, "node"), totals, ["option"], "inner")
         .groupBy("node", "strength", "community")
-        .agg(F.expr(f"max_by(option, ({gain}, option = community, ~xxhash64(option, {seed}))) AS best"))
-    )
-    return best.selectExpr(
-        "node",
-        "strength",
-        f"IF(xxhash64(best, {seed}) < xxhash64(community, {seed}), best, community) AS community",
-        "best != community AS restless",
+        .agg(
+            F.expr(f"max_by((total, option), ({gain}, option = community, option)) AS best"),
+            F.expr("max(IF(option = community, (total, option), NULL)) AS own"),
+        )
     )
+    return best.selectExpr("node", "strength", "greatest(best, own).option AS community", "best != own AS restless")

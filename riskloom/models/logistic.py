@@ -110,7 +110,10 @@ def _by_newton(examples: DataFrame, n_features: int, settings: LogisticSettings)
     )
     rows = examples.withColumn("values", F.array_append("values", 1.0)).unionByName(penalty).persist()
     steps = min(settings.max_iterations, _MAX_NEWTON_STEPS)
-    solver = GeneralizedLinearRegression(family="binomial", fitIntercept=False, weightCol="weight", maxIter=steps)
+    # The vanishing regParam only keeps the solver from warning that the model has no penalty.
+    solver = GeneralizedLinearRegression(
+        family="binomial", fitIntercept=False, weightCol="weight", maxIter=steps, regParam=1e-300
+    )
     try:
         fitted = solver.fit(rows.withColumn("features", array_to_vector(F.col("values"))))
     finally:

@@ -21,9 +21,10 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def strained(spark) -> SparkSession:
-    """A session in which a few dozen rows count as a hot group, in a zone with daylight saving."""
+    """A session that refuses cross joins, has daylight saving, and takes a few dozen rows for a hot group."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_CONF, "16")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 
