@@ -63,7 +63,7 @@ def save_models(spark: SparkSession, models: Models, model_dir: str) -> None:
 
 def is_saved(spark: SparkSession, model_dir: str, score: str) -> bool:
     """Whether `model_dir` holds the model for a score."""
-    return bool(filesystem.glob(spark, f"{model_dir}/{model_name(score)}/*.parquet"))
+    return filesystem.any_match(spark, f"{model_dir}/{model_name(score)}/*.parquet")
 
 
 def load_models(

@@ -65,9 +65,9 @@ def read_table(
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No file or folder at {path}")
-    if path.endswith((".csv", ".csv.gz")) or filesystem.glob(spark, f"{path}/*.csv{{,.gz}}"):
+    if path.endswith((".csv", ".csv.gz")) or filesystem.any_match(spark, f"{path}/*.csv{{,.gz}}"):
         rows = _read_csv(spark, path, columns)
-    elif path.endswith(".parquet") or filesystem.glob(spark, f"{path}/[^_.]*"):
+    elif path.endswith(".parquet") or filesystem.any_match(spark, f"{path}/[^_.]*"):
         rows = _read_parquet(spark, path, columns)
     else:
         rows = no_rows(spark, columns)
@@ -77,12 +77,12 @@ def read_table(
     return rows
 
 
-def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Exactly the declared `columns`, in their order; those that `rows` lack are null."""
-    present = set(rows.columns)
+def conform(rows: DataFrame, columns: Mapping[str, str], defaults: Mapping[str, str] | None = None) -> DataFrame:
+    """Exactly the declared `columns`, in order; those that `rows` lack get their SQL default or null."""
+    present, defaults = set(rows.columns), defaults or {}
     return rows.selectExpr(
         *(
-            name if name in present else f"CAST(NULL AS {kind}) AS {name}"
+            name if name in present else f"CAST({defaults.get(name, 'NULL')} AS {kind}) AS {name}"
             for name, kind in columns.items()
         )
     )

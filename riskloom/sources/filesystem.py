@@ -25,6 +25,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches `pattern`, without fetching their names."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = _resolve(spark, path)

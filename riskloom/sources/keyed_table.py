@@ -59,7 +59,8 @@ class KeyedTable:
         kind = _CHANGES if folders else _SNAPSHOT
         if len(self._live(folders)) > self.max_changes:
             kind, rows = _SNAPSHOT, self._merged(self.read(), rows)
-        folder = f"{self.path}/{len(folders):08d}-{kind}-{name or 'unnamed'}"
+        number = int(folders[-1].split("-")[0]) + 1 if folders else 0
+        folder = f"{self.path}/{number:08d}-{kind}-{name or 'unnamed'}"
         rows.write.mode("overwrite").parquet(folder)
         filesystem.touch(self.spark, f"{folder}/{_FINISHED}")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -15,12 +15,14 @@ def ddl(columns: Mapping[str, str]) -> str:
 class TableSchema:
     """Rows that agree in `key` are copies of each other.
 
-    A file must hold the key and the `required` columns; any other column it lacks reads as null.
+    A column that a file lacks takes its SQL expression in `defaults`. Without one it is an error if
+    the column is part of the key or `required`, and otherwise reads as null.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
 
 PAYMENTS = TableSchema(
@@ -50,6 +52,7 @@ PAYMENTS = TableSchema(
     },
     key=("transaction_id",),
     required=("account_id", "event_time", "amount"),
+    defaults={"received_at": "event_time"},
 )
 
 ACCOUNTS = TableSchema(
@@ -106,6 +109,7 @@ LOGIN_EVENTS = TableSchema(
     },
     key=("login_id",),
     required=("account_id", "event_time"),
+    defaults={"received_at": "event_time"},
 )
 
 SCORE_LOG = TableSchema(
@@ -119,7 +123,7 @@ SCORE_LOG = TableSchema(
         "ato_score": "double",
     },
     key=("transaction_id",),
-    required=("logit_score", "hgb_score", "anomaly_score"),
+    required=("scored_at", "model_version", "logit_score", "hgb_score", "anomaly_score"),
 )
 
 ALERTS = TableSchema(
@@ -149,6 +153,8 @@ INVESTIGATIONS = TableSchema(
     },
     key=("case_id", "updated_at"),
     required=("transaction_id",),
+    # A file without a history of updates holds each case once, as it was closed.
+    defaults={"case_status": "'closed'", "updated_at": "'1970-01-01'"},
 )
 
 PAYMENT_FEED = TableSchema(

@@ -32,8 +32,9 @@ class Tables:
             if path is None:
                 return None
             schema = TABLES[name]
-            rows = read_table(self.spark, path, schema.columns, schema.key + schema.required)
-            self._opened[name] = conform(rows, schema.columns)
+            required = [column for column in schema.key + schema.required if column not in schema.defaults]
+            rows = read_table(self.spark, path, schema.columns, required)
+            self._opened[name] = conform(rows, schema.columns, schema.defaults)
         return self._opened[name]
 
     def distinct(self, name: str, *columns: str) -> DataFrame:

@@ -63,12 +63,12 @@ class SettlingStream(StreamJob):
 
     def settled(self) -> DataFrame:
         """The final results."""
-        return self.spark.read.parquet(*self._finished_batches())
+        return self.spark.read.parquet(*map(self._settled_dir, self._finished_batches()))
 
     @scratch_scope()
     def flush(self) -> DataFrame:
         """Store the results beyond the horizon in `output_dir/pending`; they stand unless more arrives."""
-        buffer, horizon = self._left_by(len(self._finished_batches()) - 1)
+        buffer, horizon = self._left_by(self._finished_batches()[-1])
         return write_parquet(self._results(buffer, micros("result_time") >= horizon), f"{self.output_dir}/pending")
 
     def result(self) -> DataFrame:
@@ -123,11 +123,11 @@ class SettlingStream(StreamJob):
         (marker,) = filesystem.glob(self.spark, f"{self._settled_dir(batch_id)}/_HORIZON_*")
         return self.spark.read.parquet(self._buffer_dir(batch_id)), int(marker.rsplit("_", 1)[1])
 
-    def _finished_batches(self) -> list[str]:
+    def _finished_batches(self) -> list[int]:
         markers = filesystem.glob(self.spark, f"{self.output_dir}/settled/*/_HORIZON_*")
         if not markers:
             raise FileNotFoundError(f"No batch has finished in {self.output_dir}")
-        return [marker.rsplit("/", 1)[0] for marker in markers]
+        return [int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers]
 
     def _settled_dir(self, batch_id: int) -> str:
         return f"{self.output_dir}/settled/batch-{batch_id:08d}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ import pytest
 from riskloom.features.table import FEATURE_TABLE, MODEL_FEATURES
 from riskloom.models.stack import FRAUD_SCORES
 from riskloom.plans import lifecycle, models, streams
+from riskloom.plans.stages import run_stages
 from riskloom.settings import DEFAULTS
 from tests.support import assert_same_rows, pairwise_auc, sample_tables, stated
 
@@ -86,6 +88,17 @@ def test_cycle_does_not_resume_with_other_settings(spark, data_dir, cycle):
         lifecycle.full_model_cycle(spark, data_dir, output_dir=str(cycle), settings=replace(DEFAULTS, seed=1))
 
 
+def test_redoing_a_stage_makes_the_later_ones_due(spark, tmp_path):
+    def run(*names):
+        ran = []
+        run_stages(spark, str(tmp_path), "inputs", {name: partial(ran.append, name) for name in names})
+        return ran
+
+    assert (run("a", "b", "c"), run("a", "b", "c")) == (["a", "b", "c"], [])
+    next(tmp_path.glob("b.*")).unlink()
+    assert (run("a", "b"), run("a", "b", "c")) == (["b"], ["c"])
+
+
 def test_training_reports(cycle, features):
     training = features.query("split == 'train'")
     metrics = {row["model"]: row for row in _json_lines(cycle / "reports" / "metrics")}

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riskloom.plans.cases import case_feedback_label_merge
+from riskloom.plans.cases import case_feedback_label_merge, investigation_outcome_summary
 from riskloom.plans.features import basic_payment_features, velocity_features
 from riskloom.plans.ingestion import payment_feed_ingest, payment_feed_upsert, table_csv_inventory
 from riskloom.sources.feed import parse_feed
@@ -46,6 +47,13 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path, line_end):
     assert row.high_amount_vs_turnover == 0.5
 
 
+def test_cases_need_no_history_of_updates(spark, tmp_path):
+    lines = ["case_id,transaction_id,review_outcome,confirmed_loss", "1,5,substantiated,10", "2,6,substantiated,30"]
+    (tmp_path / "investigations.csv").write_text("\n".join(lines))
+    summary = investigation_outcome_summary(spark, str(tmp_path)).first()
+    assert (summary.n_cases, summary.mean_loss) == (2, 20.0)
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path):
     (tmp_path / "payments.csv").write_text("transaction_id,account_id,event_time\n")
     with pytest.raises(ValueError, match="amount"):
@@ -96,7 +104,12 @@ def test_keyed_table_applies_each_upsert_once_and_compacts(spark, tmp_path):
         table.upsert(spark.createDataFrame([(0, -1)], "key int, value int"), "step-0")
         expected |= rows
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+    assert [folder.name[:8] for folder in sorted(tmp_path.glob("*-snapshot-*"))] == ["00000000", "00000003"]
+
+    for superseded in tmp_path.glob("0000000[0-2]-*"):
+        shutil.rmtree(superseded)
+    table.upsert(spark.createDataFrame([(1, 99)], "key int, value int"))
+    assert dict(table.read().collect()) == expected | {1: 99}
 
 
 def test_a_stopped_upsert_leaves_the_table_readable(spark, tmp_path):

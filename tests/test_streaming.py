@@ -80,3 +80,17 @@ def test_velocity_forgets_old_rows_and_sets_aside_those_behind_the_horizon(spark
 
     assert (ids(job.settled()), ids(job.flush()), ids(job.late("payments"))) == ([0, 10, 20], [30], [1])
     assert ids(spark.read.parquet(f"{tmp_path}/buffer-0").select("payments.*")) == [20, 30]
+
+
+def test_a_started_stream_follows_its_landing_folder(spark, tmp_path):
+    job = HourlyAlertVolume(spark, f"{tmp_path}/landing", str(tmp_path))
+    query = job.start(every="100 milliseconds")
+    try:
+        for alert_id in (1, 2):
+            write_rows(tmp_path / "next.parquet", "alerts", [{"alert_id": alert_id, "event_time": START}])
+            (tmp_path / "next.parquet").rename(tmp_path / "landing" / "alerts" / f"{alert_id}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    job.catch_up()
+    assert [tuple(row) for row in job.result().collect()] == [(START, "approve", "low", 2)]
