@@ -53,7 +53,7 @@ def quick_pagerank(
     ranks = degrees.withColumn("rank", F.lit(1.0))
     for _ in range(max_iterations if n_nodes else 0):
         shares = ranks.selectExpr(*NODE, "CAST(rank / degree AS DECIMAL(38, 24)) AS share")
-        sent = edges.join(shares, list(NODE)).selectExpr("to_type AS node_type", "to_id AS node_id", "share")
+        sent = edges.join(shares, list(NODE), "left").selectExpr("to_type AS node_type", "to_id AS node_id", "share")
         ranks, measured = materialize_measured(
             sent.unionByName(ranks, allowMissingColumns=True)
             .groupBy(*NODE)

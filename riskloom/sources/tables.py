@@ -58,9 +58,12 @@ class Tables:
         return rows.where("account_id IS NOT NULL")
 
     def scores(self, *columns: str) -> DataFrame:
-        """The logged `columns` of each scored payment, partitioned for a join on its id."""
+        """The logged `columns` of each scored payment, partitioned for a join on its id.
+
+        The log grows with the payments, so the join is a merge: neither side is ever broadcast.
+        """
         rows = self.raw("score_log").select("transaction_id", *columns)
-        return rows.dropDuplicates(["transaction_id"])
+        return rows.dropDuplicates(["transaction_id"]).hint("merge")
 
     def payment_alerts(self, *columns: str) -> DataFrame:
         """Distinct alerts raised on payments: `alert_id`, `transaction_id` and `columns`."""

@@ -97,7 +97,7 @@ class SettlingStream(StreamJob):
     def _process(self, arrived: DataFrame, batch_id: int) -> None:
         kept, start = self._left_by(batch_id - 1) if batch_id else (arrived.limit(0), _LONG_AGO)
         is_late = F.expr(f"clock - time > max_delay OR time < {start}")
-        rows = kept.where(F.col("time") >= start - self.lookback).unionByName(arrived.where(~is_late)).distinct()
+        rows = kept.unionByName(arrived.where(~is_late)).distinct()
 
         clocks, lateness = Observation(), Observation()
         reached = (F.expr(f"max(IF({s.table} IS NULL, NULL, clock)) - {s.wait} AS {s.table}") for s in self.inputs)
@@ -119,9 +119,11 @@ class SettlingStream(StreamJob):
         return self._compute(tables).where(wanted).drop("result_time")
 
     def _left_by(self, batch_id: int) -> tuple[DataFrame, int]:
-        """The buffer and the horizon after a finished batch."""
+        """The rows that are still needed after a finished batch, and its horizon."""
         (marker,) = filesystem.glob(self.spark, f"{self._settled_dir(batch_id)}/_HORIZON_*")
-        return self.spark.read.parquet(self._buffer_dir(batch_id)), int(marker.rsplit("_", 1)[1])
+        horizon = int(marker.rsplit("_", 1)[1])
+        buffer = self.spark.read.parquet(self._buffer_dir(batch_id))
+        return buffer.where(F.col("time") >= horizon - self.lookback), horizon
 
     def _finished_batches(self) -> list[int]:
         markers = filesystem.glob(self.spark, f"{self.output_dir}/settled/*/_HORIZON_*")

@@ -73,7 +73,7 @@ class AlertQueue(SettlingStream):
     def _compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         scored = (
             with_rules(with_rule_features(tables["payments"]), self.settings.rules)
-            .join(tables["score_log"], "transaction_id")
+            .join(tables["score_log"].hint("merge"), "transaction_id")
             .where((micros("scored_at") - micros("event_time")).between(0, MAX_SCORE_DELAY))
             .withColumn("anomaly_score_norm", clip(min_max_scaled("anomaly_score", *self.anomaly_range), 0.0, 1.0))
         )
