@@ -23,8 +23,13 @@ MEDIAN = Fraction(1, 2)
 _SCALED = f"greatest(least(value, 1e290), -1e290) * {2**44 + 1}D"
 _FIRST_CELL = f"{_SCALED} - ({_SCALED} - greatest(least(value, 1e290), -1e290))"
 
-# A cell of few rows is split into its values, any other into equal parts.
-_NEXT_CELL = "IF(parent_rows <= 32768, value, floor((value - parent_low) / (parent_high - parent_low) * 4096))"
+# A cell of few rows is split into its values, any other into equal parts. Its two ends always split
+# off, so that even a cell with an infinite end gets narrower.
+_NEXT_CELL = (
+    "IF(parent_rows <= 32768, value, floor((value - parent_low) / (parent_high - parent_low) * 4096))",
+    "value = parent_low",
+    "value = parent_high",
+)
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -69,7 +74,7 @@ def order_statistics(values: DataFrame, keys: Sequence[str], levels: Sequence[Fr
         cells = (
             lookup(values, parents, [*keys, "first_cell"], "inner")
             .where("value BETWEEN parent_low AND parent_high")
-            .groupBy(*keys, "first_cell", "n_values", "below", F.expr(_NEXT_CELL))
+            .groupBy(*keys, "first_cell", "n_values", "below", *map(F.expr, _NEXT_CELL))
             .agg(*extent)
             .withColumn("up_to", F.col("below") + F.sum("n").over(within_parent))
             .select(*cells.columns)

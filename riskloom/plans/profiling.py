@@ -78,10 +78,15 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_label_separation(
-    spark: SparkSession, data_dir: str, *, feature_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    feature_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Show which features separate fraud from legitimate training payments."""
-    features = Workspace(spark, data_dir, feature_dir=feature_dir, settings=settings).features([TRAIN])
+    features = Workspace(spark, data_dir, output_dir, feature_dir, settings=settings).features([TRAIN])
     correlation = "covar_pop(value, label_fraud) / (stddev_pop(value) * stddev_pop(label_fraud))"
     both_vary = "min(value) < max(value) AND min(label_fraud) < max(label_fraud)"
     measured = (
@@ -107,10 +112,15 @@ def feature_label_separation(
 
 
 def feature_summary_statistics(
-    spark: SparkSession, data_dir: str, *, feature_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    feature_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Describe every model feature in each split: count, mean, spread, range and exact quartiles."""
-    features = Workspace(spark, data_dir, feature_dir=feature_dir, settings=settings).features()
+    features = Workspace(spark, data_dir, output_dir, feature_dir, settings=settings).features()
     keys, values = ["split", "feature"], melt(features, ["split"], MODEL_FEATURES, "feature")
     moments = values.groupBy(*keys).agg(
         F.count("value").alias("n_values"),
@@ -161,6 +171,7 @@ def feature_histograms_by_label(
     *,
     features: Sequence[str] = (*DISPLAY_RANGES, *GRAPH_FEATURES),
     bins: int = 30,
+    output_dir: str | None = None,
     feature_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -169,7 +180,7 @@ def feature_histograms_by_label(
     A feature is clipped to its `DISPLAY_RANGES` entry or, if it has none, at its label's exact 99th
     percentile. Only bins that hold payments are returned.
     """
-    training = Workspace(spark, data_dir, feature_dir=feature_dir, settings=settings).features([TRAIN])
+    training = Workspace(spark, data_dir, output_dir, feature_dir, settings=settings).features([TRAIN])
     keys, values = ["feature", "label_fraud"], melt(training, ["label_fraud"], features, "feature").dropna()
     clipped = F.least("value", F.col("quantiles")[0])
     for feature, limits in DISPLAY_RANGES.items():

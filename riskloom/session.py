@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Lets a boosting task return its histograms directly instead of through the block store.
+    "spark.task.maxDirectResultSize": "8m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,7 +7,9 @@ On a cluster, keep it on disk with the RocksDB state store provider.
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -56,7 +58,7 @@ class HourlyAlertVolume(Tally):
         return (
             self._landed("alerts")
             .select("alert_id", "event_time", "model_score")
-            .dropDuplicates(["alert_id"])
+            .transform(_each_once, ["alert_id"])
             .groupBy(
                 from_micros(floor_to(micros("event_time"), HOUR)).alias("hour_start"),
                 action(score, self.settings.thresholds).alias("recommended_action"),
@@ -77,7 +79,7 @@ class CaseStatus(Tally):
         )
         return (
             self._landed("investigations")
-            .dropDuplicates(["case_id", "updated_at"])
+            .transform(_each_once, ["case_id", "updated_at"])
             .groupBy("case_id")
             .agg(
                 F.max_by(state, "updated_at").alias("state"),
@@ -123,3 +125,17 @@ class DeviceFanout(Tally):
             self._devices().upsert(flagged, f"batch-{batch_id}")
         finally:
             changed.unpersist()
+
+
+def _each_once(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the copies of a row, whichever batch they come in.
+
+    Spark's streaming deduplication does nothing before its shuffle, so a row that is repeated without
+    end would flood one task. Copies that lie close together are therefore dropped first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
