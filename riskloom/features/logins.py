@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import cents
 from riskloom.functions.numeric import flag
-from riskloom.functions.time import DAY, SECOND, floor_to, micros
+from riskloom.functions.time import DAY, SECOND, floor_to, from_micros, micros
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import Ordering
 from riskloom.operators.reshape import union_all
 from riskloom.operators.trailing import Total, trailing
+from riskloom.runtime import materialize
 
 LOGIN_INPUTS = ("success_flag", "device_seen_before", "password_reset_recent", "geo_hash")
 LOGIN_SIGNALS = ("is_failed", "is_new_device", "is_reset", "geo_changed", "failed_prior_24h")
@@ -94,19 +95,18 @@ def payments_after_risky_logins(logins: DataFrame, payments: DataFrame, within:
         payments.withColumn("at", micros("event_time"))
         .select("*", stretch, F.explode(F.lit([-1, 1])).alias("direction"))
         .transform(lookup, halves.select(*side).distinct(), side, "left_semi")
-        .groupBy(*side, F.expr("direction * at AS reach"), F.col("event_time").alias("paid_at"))
+        .groupBy(*side, "at", F.expr("direction * at AS reach"))
         .agg(F.count("*").alias("n"), F.sum(cents("greatest(amount, 0)")).alias("cents"))
     )
-    reached = Window.partitionBy(*side).orderBy("reach")
-    folds = {"n": F.sum, "cents": F.sum, "paid_at": F.min}
+    # Having no login id, payments sort ahead of a login that just reaches them.
     return (
-        union_all([halves, paid])
-        .withColumns({name: fold(name).over(reached) for name, fold in folds.items()})
+        Ordering(materialize(union_all([halves, paid])), side, ["reach", "login_id"])
+        .running(sums={"n": F.col("n"), "cents": F.col("cents")}, maxima={"negated_first": -F.col("at")})
         .where("login_id IS NOT NULL AND n > 0")
         .groupBy("login_id", "account_id", "login_time")
         .agg(
             F.sum("n").alias("n_payments"),
-            F.min("paid_at").alias("first_payment_time"),
+            from_micros(-F.max("negated_first")).alias("first_payment_time"),
             (F.sum("cents") / 100).alias("amount_at_risk"),
         )
     )

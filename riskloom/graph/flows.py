@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import cents
 from riskloom.functions.time import DAY, floor_to, micros
 from riskloom.operators.buckets import with_bucket
 from riskloom.operators.joins import lookup
+from riskloom.operators.ordering import Ordering
 from riskloom.runtime import materialize
 
 _CELL = ("account_id", "day", "band")
@@ -66,7 +67,7 @@ def passed_on(moves: DataFrame, min_percent: int = 80, within: int = DAY) -> Dat
     paying_cells = placed.selectExpr("payer AS account_id", "day", "band").distinct()
     incoming = materialize(lookup(incoming, paying_cells, _CELL, "left_semi"))
     outgoing = lookup(outgoing, incoming.select(*_CELL).distinct(), _CELL, "left_semi")
-    return _matched(outgoing.unionByName(incoming))
+    return _matched(materialize(outgoing).unionByName(incoming))
 
 
 def _band_edges(min_percent: int) -> list[int]:
@@ -85,12 +86,11 @@ def _matched(rows: DataFrame) -> DataFrame:
     If the latest transfer goes back to the sender, the runner-up among the other partners decides.
     It is the best of the transfers that lost against, or were overtaken by, another partner's.
     """
-    along_amounts = Window.partitionBy(*_CELL, *_CORNER).orderBy("position", "incoming", "transaction_id")
-    earlier = along_amounts.rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.expr("IF(NOT incoming AND partner != latest.partner, least(time, latest.time), NULL)")
     return (
-        rows.withColumn("latest", F.expr("max(IF(incoming, NULL, struct(time, partner)))").over(earlier))
-        .withColumn("runner_up", F.max(beaten).over(earlier))
+        Ordering(rows, [*_CELL, *_CORNER], ["position", "incoming", "transaction_id"])
+        .with_earlier_maximum("latest", F.expr("IF(incoming, NULL, struct(time, partner))"))
+        .running(maxima={"runner_up": beaten})
         .where("incoming AND IF(latest.partner = partner, runner_up, latest.time) >= time")
         .select("transaction_id")
         .distinct()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ _DEFAULT_SLICE_ROWS = 32_768
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 32_768
+_BOOKKEEPING = ("_slice", "_goes_on")
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -33,18 +35,17 @@ def slice_rows(spark: SparkSession) -> int:
 class Ordering:
     """`rows` grouped by `keys` and sorted by the ascending `order` columns, nulls first.
 
-    Creating one runs two sampling jobs to choose the cuts, of which there are at most 32,768.
+    Creating one samples the rows to choose the cuts, of which there are at most 32,768.
     Cuts only affect balance, never results. Rows tied in `order` stay in one slice, so add an id
     to the order or aggregate ties first. `rows` are read more than once and must be repeatable.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._columns = rows.columns
         self._keys = list(keys)
         self._order = list(order)
 
         positions = rows.select(*keys, *order)
-        cuts, kind = _choose_cuts(positions), positions.schema.simpleString()
+        cuts, kind = _choose_cuts(positions, keys), positions.schema.simpleString()
         self._is_cut = bool(cuts)
         self._within_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
 
@@ -59,59 +60,69 @@ class Ordering:
         self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
     ) -> DataFrame:
         """Add sums and maxima over each row's group, up to and including the row and its ties."""
-        inputs = {**(sums or {}), **(maxima or {})}
-        fold = {name: F.sum if name in (sums or {}) else F.max for name in inputs}
-        rows = self._sliced.withColumns(inputs)
-
-        def totals_to_date() -> DataFrame:
-            """At most one row per slice, so this window is small even without keys."""
-            by_slice = Window.partitionBy("_goes_on", *self._keys).orderBy("_slice")
-            return (
-                rows.where("_goes_on")
-                .groupBy("_slice", "_goes_on", *self._keys)
-                .agg(*(fold[name](name).alias(name) for name in inputs))
-                .withColumns({name: fold[name](name).over(by_slice) for name in inputs})
-            )
-
-        results = {name: fold[name](name).over(self._within_slice) for name in inputs}
-        return self._evaluate(rows, totals_to_date, results)
+        folds = {name: (F.sum, value) for name, value in (sums or {}).items()}
+        folds |= {name: (F.max, value) for name, value in (maxima or {}).items()}
+        return self._folded(folds, self._within_slice).drop(*_BOOKKEEPING)
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's position in its group, from 1. The order must have no ties."""
         return self.running(sums={name: F.lit(1)})
 
+    def with_earlier_maximum(self, name: str, value: Column) -> Ordering:
+        """The same ordering with the maximum over all earlier rows added. The order must have no ties."""
+        earlier = self._within_slice.rowsBetween(Window.unboundedPreceding, -1)
+        extended = copy(self)
+        extended._sliced = self._folded({name: (F.max, value)}, earlier)
+        return extended
+
     def looking_back(self, n: int, column: str, results: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """Add window `results` that read `column` at most `n` rows back. The order must have no ties."""
         if n > _SAMPLES_PER_SLICE:
             raise ValueError(f"A slice is only certain to hold {_SAMPLES_PER_SLICE} rows, not {n}")
 
-        def last_rows() -> DataFrame:
-            needed = dict.fromkeys(["_slice", *self._keys, *self._order, column])
-            going_on = self._sliced.where("_goes_on").select(*needed)
-            return first_per_key(going_on, ["_slice"], *map(F.desc_nulls_last, self._order), n=n)
+        def last_rows(going_on: DataFrame) -> DataFrame:
+            needed = going_on.select(*dict.fromkeys(["_slice", *self._keys, *self._order, column]))
+            return first_per_key(needed, ["_slice"], *map(F.desc_nulls_last, self._order), n=n)
+
+        return self._evaluate(self._sliced, last_rows, results(self._within_slice)).drop(*_BOOKKEEPING)
+
+    def _folded(self, folds: Mapping[str, tuple[Callable[[str], Column], Column]], frame: WindowSpec) -> DataFrame:
+        """Add each `(aggregate, value)` over a `frame` that reaches back to the start of the group."""
+
+        def over(window: WindowSpec) -> dict[str, Column]:
+            return {name: fold(name).over(window) for name, (fold, _) in folds.items()}
+
+        def totals_to_date(going_on: DataFrame) -> DataFrame:
+            """At most one row per slice, so this window is small even without keys."""
+            return (
+                going_on.groupBy(*_BOOKKEEPING, *self._keys)
+                .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+                .withColumns(over(Window.partitionBy("_goes_on", *self._keys).orderBy("_slice")))
+            )
 
-        return self._evaluate(self._sliced, last_rows, results(self._within_slice))
+        rows = self._sliced.withColumns({name: value for name, (_, value) in folds.items()})
+        return self._evaluate(rows, totals_to_date, over(frame))
 
     def _evaluate(
-        self, rows: DataFrame, carry: Callable[[], DataFrame], results: dict[str, Column]
+        self, rows: DataFrame, carry: Callable[[DataFrame], DataFrame], results: dict[str, Column]
     ) -> DataFrame:
-        """Run the windows with each slice's carried rows placed at the start of the next one."""
+        """Run the windows with what each slice has to `carry` placed at the start of the next one."""
         rows = rows.withColumn("_carried", F.lit(False))
         if self._is_cut:
-            carried = carry().withColumns({"_slice": F.col("_slice") + 1, "_carried": F.lit(True)})
-            rows = rows.unionByName(carried, allowMissingColumns=True)
-        columns = dict.fromkeys([*self._columns, *results])
-        return rows.withColumns(results).where("NOT _carried").select(*columns)
+            onward = {"_slice": F.col("_slice") + 1, "_carried": F.lit(True)}
+            rows = rows.unionByName(carry(rows.where("_goes_on")).withColumns(onward), allowMissingColumns=True)
+        return rows.withColumns(results).where("NOT _carried").drop("_carried")
 
 
-def _choose_cuts(positions: DataFrame) -> list[str]:
-    """Evenly spaced rows of a sorted sample, as JSON."""
+def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Evenly spaced rows of a sorted sample, as JSON; none if every group fits in a slice."""
     spark, columns = positions.sparkSession, positions.columns
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = _SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     stride = max(slice_rows(spark) // _SAMPLES_PER_SLICE, 1)
-    sampled = positions.where(one_in(stride, *columns)).count()
-    if sampled < 2 * _SAMPLES_PER_SLICE:
+    sizes = positions.where(one_in(stride, *columns)).groupBy(*keys).count()
+    sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not sampled or largest <= _SAMPLES_PER_SLICE:
         return []
     return (
         positions.where(one_in(stride * math.ceil(sampled / wanted), *columns))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import SparkSession
 
+from riskloom.cli import jobs
 from riskloom.operators.ordering import SLICE_ROWS_CONF
 from riskloom.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import sample_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,9 +23,7 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture(scope="session")
-def strained(spark) -> SparkSession:
-    """A session that refuses cross joins, has daylight saving, and takes a few dozen rows for a hot group."""
+def _strained_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_CONF, "16")
     session.conf.set("spark.sql.crossJoin.enabled", "false")
@@ -29,6 +31,41 @@ def strained(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def strained(spark) -> SparkSession:
+    """A session that refuses cross joins, has daylight saving, and takes a few dozen rows for a hot group."""
+    return _strained_session(spark)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def job_inputs(spark, awkward_dir) -> dict[str, tuple[SparkSession, str]]:
+    """The sessions and data folders on which whole jobs are compared with their SQL."""
+    return {"sample": (spark.newSession(), sample_tables("sf0.01")), "awkward": (_strained_session(spark), awkward_dir)}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_results(request) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected jobs in the background, since no test is large enough to keep the cores busy."""
+    cases = [item.callspec.params for item in request.session.items if _compares_a_job(item)]
+    inputs, by_name = request.getfixturevalue("job_inputs") if cases else {}, jobs()
+
+    def run(name, tables):
+        return by_name[name](*inputs[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(3)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def _compares_a_job(item: pytest.Item) -> bool:
+    return "job_inputs" in item.fixturenames
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Look at the background jobs last."""
+    items.sort(key=_compares_a_job)

@@ -8,11 +8,13 @@ from datetime import datetime, timedelta
 import pytest
 
 from riskloom.features.incremental import apply_load
+from riskloom.features.logins import payments_after_risky_logins
 from riskloom.features.table import MODEL_FEATURES, build_features
+from riskloom.functions.time import HOUR
 from riskloom.plans.features import holdout_features_frozen, velocity_features
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import Tables
-from tests.support import START, assert_same_rows, payment, write_tables
+from tests.support import START, assert_same_rows, payment, stated, write_tables
 
 
 def _column(frame, name):
@@ -61,6 +63,17 @@ def test_windows_include_their_start_and_exclude_their_end(spark, tmp_path):
     assert list(velocity.unique_devices_24h) == [0] * 6
 
 
+def test_payments_after_risky_logins_in_one_crowded_hour(strained, tmp_path):
+    risky = {"account_id": 1, "success_flag": 1, "device_seen_before": 0, "password_reset_recent": 1}
+    times = [START + timedelta(seconds=10 * step) for step in range(900)]
+    logins = [{**risky, "login_id": n, "event_time": at, "received_at": at} for n, at in enumerate(times[::7])]
+    payments = [payment(number, at=at, amount=number % 9 - 2.5) for number, at in enumerate(times[400:] * 2)]
+    data_dir = write_tables(tmp_path, payments=payments, login_events=logins)
+    tables = Tables(strained, data_dir)
+    found = payments_after_risky_logins(tables.raw("login_events"), tables.raw("payments"), HOUR)
+    assert_same_rows(found, stated(data_dir, "stream_takeover_watch"))
+
+
 def test_a_load_writes_only_new_and_revised_rows(spark, tmp_path):
     def load(load_no, hours):
         rows = [payment(hour, at=START + timedelta(hours=hour)) for hour in hours]

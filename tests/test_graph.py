@@ -84,13 +84,7 @@ def test_linked_accounts_equal_brute_force(spark, leading):
         assert (n_linked, n_linked_fraud) == (len(linked), sum(other % 5 == 0 for other in linked))
 
 
-@pytest.mark.parametrize("min_percent", [80, 33])
-def test_pass_through_equals_brute_force(spark, min_percent):
-    dice = random.Random(min_percent)
-    moves = [
-        (number, *dice.sample(range(3), 2), dice.randint(-80, 80) * DAY // 4 + dice.choice([0, 1]), dice.randint(1, 40))
-        for number in range(1200)
-    ]
+def _assert_passed_on_as_by_brute_force(spark, moves, min_percent):
     frame = spark.createDataFrame(moves, "transaction_id long, payer long, payee long, at long, cents long")
     expected = {
         number
@@ -99,10 +93,29 @@ def test_pass_through_equals_brute_force(spark, min_percent):
         if sender == payee and receiver != payer and at < later <= at + DAY
         if min_percent * cents <= 100 * onward <= 100 * cents
     }
-    assert 100 < len(expected) < 1100
+    assert 100 < len(expected) < len(moves) - 100
     assert sorted(row.transaction_id for row in passed_on(frame, min_percent).collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("min_percent", [80, 33])
+def test_pass_through_equals_brute_force(spark, min_percent):
+    dice = random.Random(min_percent)
+    moves = [
+        (number, *dice.sample(range(3), 2), dice.randint(-80, 80) * DAY // 4 + dice.choice([0, 1]), dice.randint(1, 40))
+        for number in range(1200)
+    ]
+    _assert_passed_on_as_by_brute_force(spark, moves, min_percent)
+
+
+def test_pass_through_in_a_burst_of_like_amounts_sent_back_and_forth(strained):
+    dice = random.Random(6)
+    parties = [(0, 1), (1, 0)] * 40 + [(1, 2), (2, 1)]
+    moves = [
+        (number, *dice.choice(parties), dice.randrange(2 * DAY), dice.randint(900, 1200)) for number in range(1200)
+    ]
+    _assert_passed_on_as_by_brute_force(strained, moves, 80)
+
+
 def test_planted_communities_are_found_despite_a_hub(spark):
     cliques = [range(start, start + 8) for start in range(0, 80, 8)]
     edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]
