@@ -88,9 +88,12 @@ def _final_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _union_find(batches: Sequence[pa.RecordBatch]) -> list[np.ndarray]:
-    """The nodes of the edges in `batches`, and the smallest node that each is connected to."""
-    table = pa.Table.from_batches(batches)
-    nodes, ends = np.unique(np.concatenate([end.to_numpy() for end in table.columns]), return_inverse=True)
+    return smallest_connected(*(end.to_numpy() for end in pa.Table.from_batches(batches).columns))
+
+
+def smallest_connected(src: np.ndarray, dst: np.ndarray) -> list[np.ndarray]:
+    """The nodes of a batch of edges, and the smallest node that each is connected to by them."""
+    nodes, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
     ends = ends.reshape(2, -1)
     parent = np.arange(len(nodes))
     while ends.size:

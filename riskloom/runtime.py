@@ -81,6 +81,28 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class Successive:
+    """The state of a loop: storing a new version frees the one before, which must not be read again."""
+
+    def __init__(self) -> None:
+        self._current: list[filesystem.TemporaryFolder] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """What is materialized inside the block replaces what the previous step materialized."""
+        outer, made = _scope.get(), []
+        token = _scope.set(made)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+            if outer is not None:
+                outer.extend(made)
+        for folder in self._current:
+            folder.remove()
+        self._current = made
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, taking aggregates over the rows in the same pass."""
     observation = Observation()
@@ -88,6 +110,11 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the small stages of one leave no cores idle."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
