@@ -30,6 +30,7 @@ from riskloom.sources import filesystem
 logger = logging.getLogger(__name__)
 
 _scope: ContextVar[list[filesystem.TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: weakref.WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = weakref.WeakKeyDictionary()
 _shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
 
@@ -58,14 +59,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
-    The files go at the end of the enclosing `scratch_scope`, or else when the application ends.
+    The files go on `release`, at the end of the enclosing `scratch_scope`, or when the application ends.
     """
     spark = rows.sparkSession
     folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[stored] = folder
+    return stored
 
 
 @contextmanager
@@ -81,26 +84,10 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-class Successive:
-    """The state of a loop: storing a new version frees the one before, which must not be read again."""
-
-    def __init__(self) -> None:
-        self._current: list[filesystem.TemporaryFolder] = []
-
-    @contextmanager
-    def step(self) -> Iterator[None]:
-        """What is materialized inside the block replaces what the previous step materialized."""
-        outer, made = _scope.get(), []
-        token = _scope.set(made)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
-            if outer is not None:
-                outer.extend(made)
-        for folder in self._current:
-            folder.remove()
-        self._current = made
+def release(stored: DataFrame) -> None:
+    """Free the files behind a result of `materialize` that nothing will read again. Other frames are ignored."""
+    if folder := _folders.pop(stored, None):
+        folder.remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
