@@ -59,13 +59,14 @@ def placements(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         ).alias("side", "half"),
     )
 
-    def within(radius: int, visitor: bool) -> DataFrame:
-        flips = constant_array(list(map(json.dumps, _flips_to_codewords(radius))), "array<bigint>")
+    def sent(flips_by_syndrome: list[list[int]], visitor: bool) -> DataFrame:
+        flips = constant_array(list(map(json.dumps, flips_by_syndrome)), "array<bigint>")
         anchor = F.shiftleft(F.col("side").cast("long"), _HALF_BITS) + F.col("half").bitwiseXOR(F.col("flip"))
         reached = halves.withColumn("flip", F.explode(F.get(flips, _syndrome(F.col("half")))))
         return reached.select("fingerprint", anchor.alias("anchor"), F.lit(visitor).alias("visitor"))
 
-    return within(COVERING_RADIUS, False).union(within(COVERING_RADIUS + max_distance // 2, True))
+    within_reach = _flips_to_codewords(COVERING_RADIUS + max_distance // 2)
+    return sent([flips[:1] for flips in within_reach], visitor=False).union(sent(within_reach, visitor=True))
 
 
 def _syndrome(half: Column) -> Column:
@@ -76,7 +77,7 @@ def _syndrome(half: Column) -> Column:
 
 
 def _flips_to_codewords(radius: int) -> list[list[int]]:
-    """By syndrome, the masks of at most `radius` bits that turn a half into a codeword."""
+    """By syndrome, the masks of at most `radius` bits that turn a half into a codeword, nearest first."""
     flips: list[list[int]] = [[] for _ in range(_HALF_BITS)]
     for weight in range(radius + 1):
         for positions in combinations(range(_HALF_BITS), weight):

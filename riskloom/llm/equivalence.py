@@ -13,21 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
-from riskloom.runtime import Successive, materialize, materialize_measured
+from riskloom.runtime import materialize, materialize_measured, release
 
 
 def equivalence_classes(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node connected to it, for the ends of edges `src` != `dst`."""
-    versions = Successive()
-    with versions.step():
-        edges = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-        edges = materialize(edges.distinct())
+    edges = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
+    edges = materialize(edges.distinct())
 
     steps, quiet_steps = cycle([_large_star, _small_star]), 0
     while quiet_steps < 2:
-        with versions.step():
-            rewired = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-            edges, measured = materialize_measured(rewired, moved=F.count_if("moved"))
+        earlier, rewired = edges, next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        edges, measured = materialize_measured(rewired, moved=F.count_if("moved"))
+        release(earlier)
         quiet_steps = 0 if measured["moved"] else quiet_steps + 1
 
     roots = edges.selectExpr("low AS node", "low AS root").distinct()

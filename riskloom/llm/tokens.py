@@ -25,7 +25,7 @@ from riskloom.runtime import ship_library
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Unicode's White_Space characters.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No piece reaches from other characters into white space, so such stretches can be counted apart.
 _STRETCH = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 
