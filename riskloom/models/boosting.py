@@ -1,10 +1,8 @@
-"""Histogram gradient boosting for a 0/1 label, at one pass over the data per tree.
+"""Histogram gradient boosting for a 0/1 label.
 
-Spark ML's boosted trees take a pass for every level of every tree and use first-order steps only,
-which comes to about a thousand passes for this model. Here each pass sums gradients into
-histograms for a whole staircase of unfinished trees: it starts a new tree, deepens the others by a
-level, and finishes the oldest. A tree's upper splits are thus chosen from gradients a few small
-steps old, while its last splits and its Newton leaf values use the exact gradients of all rows.
+Spark ML's boosted trees use first-order steps only. Here every split and leaf is a Newton step on
+the current gradients of all rows. A tree takes one pass per level, in which only the smaller child
+of each split is summed: its sibling's histogram is what is left of the parent's.
 
 Tasks keep their rows as binned arrays between passes, and only the histograms, whose size is set
 by depth and bins, travel. That calls for `treeReduce`, hence the one RDD in this library.
@@ -16,7 +14,6 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +25,13 @@ from riskloom.functions.numeric import sigmoid
 from riskloom.models import kernels
 from riskloom.models.ensemble import TreeEnsemble, as_matrix, feature_array, in_blocks
 from riskloom.models.training import TrainingSummary
-from riskloom.operators.sampling import one_in
-from riskloom.runtime import ship_library
+from riskloom.operators.ordering import Ordering
+from riskloom.operators.quantiles import value_counts
+from riskloom.runtime import release, ship_library
 from riskloom.settings import BoostingSettings
 
 logger = logging.getLogger(__name__)
 
-_ROWS_TO_CHOOSE_BINS = 20_000
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 20_000, 2_000_000
 _TREES_BETWEEN_CACHES = 8
 _LEAST_IMPROVEMENT = 1e-7
@@ -104,18 +101,21 @@ class BoostedTrees(TreeEnsemble):
 
 
 def _bin_edges(examples: DataFrame, n_features: int, n_rows: int, max_bins: int) -> list[np.ndarray]:
-    """Per feature, the upper edges of all bins but the last: its values if few, else its quantiles."""
-    quantiles = f"transform(sequence(1, {max_bins - 1}), k -> sorted[int(k * size(sorted) / {max_bins})])"
+    """Per feature, the upper edges of all bins but the last: its values if few, else its quantiles.
+
+    Both are exact and cover all rows, so a rare value keeps its own bin however large the data grows.
+    """
+    counts = value_counts(examples.select(F.posexplode("values").alias("feature", "value")), ["feature"])
+    ranked = Ordering(counts, ["feature"], ["value"]).running(sums={"up_to": F.col("n"), "value_no": F.lit(1)})
+    ends_quantile = f"up_to * {max_bins} DIV {n_rows} > (up_to - n) * {max_bins} DIV {n_rows}"
     found = dict(
-        examples.where(one_in(n_rows // _ROWS_TO_CHOOSE_BINS + 1, "row_id"))
-        .select(F.posexplode("values"))
-        .groupBy("pos")
-        .agg(F.expr("sort_array(collect_list(col)) AS sorted"))
-        .selectExpr("pos", f"IF(size(array_distinct(sorted)) < {max_bins}, sorted, {quantiles}) AS edges")
-        .select("pos", F.array_distinct("edges"))
+        ranked.where(f"up_to < {n_rows} AND (value_no <= {max_bins} OR {ends_quantile})")
+        .groupBy("feature")
+        .agg(F.expr(f"IF(count(*) < {max_bins}, collect_list(value), collect_list(IF({ends_quantile}, value, NULL)))"))
         .collect()
     )
-    return [np.array(found.get(feature, []), np.float32) for feature in range(n_features)]
+    release(counts)
+    return [np.sort(np.array(found.get(feature, []), np.float32)) for feature in range(n_features)]
 
 
 def _binned_blocks(examples: DataFrame, edges: list[np.ndarray], prior: float, n_rows: int) -> RDD:
@@ -149,35 +149,40 @@ def _boost(blocks: RDD, n_bins: list[int], settings: BoostingSettings) -> list[k
     The log-odds are cached anew every few trees. Blocks lost with an executor are rebuilt from the
     source rows and the finished trees, and come out the same.
     """
-    finished, growing, losses = [], [], []
+    finished, losses = [], []
     cached, n_cached = blocks.persist(StorageLevel.MEMORY_AND_DISK), 0
     try:
-        while len(finished) < settings.max_trees and not _stalled(losses, settings.patience):
+        while len(finished) < settings.max_trees:
             stale = None
             if len(finished) - n_cached == _TREES_BETWEEN_CACHES:
                 stale, cached = cached, _advanced(cached, finished[n_cached:]).persist(StorageLevel.MEMORY_AND_DISK)
                 n_cached = len(finished)
-            if len(finished) + len(growing) < settings.max_trees:
-                growing.append(_SEEDLING)
-
-            histograms, loss = _one_pass(_advanced(cached, finished[n_cached:]), growing, n_bins)
+            current = _advanced(cached, finished[n_cached:])
+            root, loss = _one_pass(current, _SEEDLING, np.zeros(1, np.intp), n_bins)
             if stale:
                 stale.unpersist()
             if finished and loss:
                 losses.append(loss)
-
-            own_leaves = pairwise(np.cumsum([0] + [2**tree.depth for tree in growing]))
-            growing = [
-                _deepened(tree, histograms[:, :, start:end].swapaxes(1, 2), n_bins, settings)
-                for tree, (start, end) in zip(growing, own_leaves)
-            ]
-            if growing[0].depth == settings.max_depth:
-                finished.append(growing.pop(0))
+            if _stalled(losses, settings.patience):
+                break
+            finished.append(_grown(current, root, n_bins, settings))
     finally:
         cached.unpersist()
     return finished
 
 
+def _grown(blocks: RDD, histograms: np.ndarray, n_bins: list[int], settings: BoostingSettings) -> kernels.Tree:
+    """A whole tree, grown level by level from the `histograms` of its root."""
+    tree = _deepened(_SEEDLING, histograms, n_bins, settings)
+    while tree.depth < settings.max_depth:
+        smaller = np.arange(0, len(tree.rows), 2) + tree.rows.reshape(-1, 2).argmin(axis=1)
+        summed, _ = _one_pass(blocks, tree, smaller, n_bins)
+        histograms = np.repeat(histograms - summed, 2, axis=1)
+        histograms[:, smaller] = summed
+        tree = _deepened(tree, histograms, n_bins, settings)
+    return tree
+
+
 def _stalled(losses: list[float], patience: int) -> bool:
     return len(losses) > patience and min(losses[-patience:]) > losses[-patience - 1] * (1 - _LEAST_IMPROVEMENT)
 
@@ -186,17 +191,16 @@ def _advanced(blocks: RDD, trees: list[kernels.Tree]) -> RDD:
     return blocks.map(lambda block: kernels.advanced(block, trees))
 
 
-def _one_pass(blocks: RDD, growing: list[kernels.Tree], n_bins: list[int]) -> tuple[np.ndarray, float]:
-    """The histograms of the fitted rows and the loss of the held-back ones."""
-    shape = (3, sum(n_bins), sum(2**tree.depth for tree in growing))
+def _one_pass(blocks: RDD, tree: kernels.Tree, leaves: np.ndarray, n_bins: list[int]) -> tuple[np.ndarray, float]:
+    """The histograms of the fitted rows in some `leaves` of a tree, and the loss of the held-back rows."""
 
     def summarise(own_blocks: Iterator[kernels.Block]) -> Iterator[tuple[np.ndarray, float]]:
-        histograms, loss = np.zeros(shape), 0.0
+        histograms, loss = np.zeros((3, len(leaves), sum(n_bins))), 0.0
         for block in own_blocks:
             if block.held_back:
                 loss += kernels.log_loss(block)
             else:
-                histograms += kernels.gradient_histograms(block, growing, n_bins)
+                histograms += kernels.gradient_histograms(block, tree, leaves, n_bins)
         yield histograms, loss
 
     fan_in_levels = math.ceil(math.log(blocks.getNumPartitions() + 1, 32))

@@ -93,25 +93,27 @@ def log_loss(block: Block) -> float:
     return _snapped(np.logaddexp(0, block.log_odds) - block.labels * block.log_odds).sum()
 
 
-def gradient_histograms(block: Block, growing: list[Tree], n_bins: list[int]) -> np.ndarray:
-    """Sums of gradient, curvature and rows (axis 0) per feature bin (1) and leaf of the trees (2)."""
-    probability = 1 / (1 + np.exp(-block.log_odds))
-    first_leaves = np.cumsum([0] + [2**tree.depth for tree in growing])
-    leaves = np.stack([first + leaves_of(tree, block.bins) for first, tree in zip(first_leaves, growing)])
-    gradient = np.tile(_snapped(probability - block.labels), len(growing))
+def gradient_histograms(block: Block, tree: Tree, leaves: np.ndarray, n_bins: list[int]) -> np.ndarray:
+    """Sums of gradient, curvature and rows (axis 0) for some `leaves` of a tree (1), per feature bin (2)."""
+    slot_of = np.full(2**tree.depth, -1)
+    slot_of[leaves] = np.arange(len(leaves))
+    slots = slot_of.take(leaves_of(tree, block.bins))
+    rows = np.flatnonzero(slots >= 0)
+    slots, probability = slots.take(rows), 1 / (1 + np.exp(-block.log_odds.take(rows)))
+    gradient = _snapped(probability - block.labels.take(rows))
     # One sum serves for both curvature and rows: a block's curvature never adds up to one `unit`.
-    unit = 2.0 ** (len(block.labels) // 4).bit_length()
-    packed = np.tile(_snapped(probability * (1 - probability)) + unit, len(growing))
-
-    n_leaves, starts = first_leaves[-1], np.cumsum([0, *n_bins])
-    sums, cells = np.empty((3, starts[-1] * n_leaves)), np.empty_like(leaves)
-    for bins, (start, end) in zip(block.bins, pairwise(starts * n_leaves)):
-        np.add(leaves, bins * n_leaves, out=cells)
-        sums[0, start:end] = np.bincount(cells.ravel(), gradient, end - start)
-        sums[1, start:end] = np.bincount(cells.ravel(), packed, end - start)
+    unit = 2.0 ** (len(rows) // 4).bit_length()
+    packed = _snapped(probability * (1 - probability)) + unit
+
+    starts = np.cumsum([0, *n_bins])
+    sums = np.empty((3, len(leaves), starts[-1]))
+    for bins, (start, end) in zip(block.bins, pairwise(starts)):
+        cells = slots * (end - start) + bins.take(rows)
+        for own, weights in zip(sums, (gradient, packed)):
+            own[:, start:end] = np.bincount(cells, weights, len(leaves) * (end - start)).reshape(len(leaves), -1)
     sums[2] = np.floor(sums[1] / unit)
     sums[1] -= sums[2] * unit
-    return sums.reshape(3, -1, n_leaves)
+    return sums
 
 
 def _snapped(values: np.ndarray) -> np.ndarray:

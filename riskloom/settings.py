@@ -45,7 +45,7 @@ class BoostingSettings:
     learning_rate: float = 0.07
     max_depth: int = 6
     max_trees: int = 200
-    max_bins: int = 64
+    max_bins: int = 255
     min_leaf_rows: int = 20
     l2_penalty: float = 1.0
     held_back_percent: int = 10

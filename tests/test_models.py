@@ -106,6 +106,38 @@ def test_every_leaf_is_a_newton_step_on_all_rows(training):
     assert model.base_log_odds() == pytest.approx(log_odds.mean())
 
 
+def test_every_split_is_the_best_one_on_the_current_gradients(training):
+    rounded = training.where("y IS NOT NULL").withColumns({name: F.round(name, 1) for name in ("left", "right", "noise")})
+    features, settings = ["left", "right", "noise"], BoostingSettings(0.5, max_depth=3, max_trees=5, held_back_percent=0)
+    model, table = BoostedTrees.fit(rounded, features, "y", "id", settings, seed=1), rounded.toPandas()
+    matrix, log_odds = table[features].to_numpy(np.float32).T.copy(), np.full(len(table), model.prior_log_odds)
+
+    def gain(node_rows, goes_right):
+        probability = 1 / (1 + np.exp(-log_odds))
+        gradient, curvature = probability - table.y.to_numpy(), probability * (1 - probability)
+        sides = [node_rows & ~goes_right, node_rows & goes_right, node_rows]
+        left, right, whole = (gradient[own].sum() ** 2 / (curvature[own].sum() + settings.l2_penalty) for own in sides)
+        return left + right - whole if min(own.sum() for own in sides) >= settings.min_leaf_rows else 0
+
+    for tree in model.trees:
+        members = [np.ones(len(table), bool)]
+        for node, (feature, threshold) in enumerate(zip(tree.feature, tree.threshold)):
+            best = max(gain(members[node], line > value) for line in matrix for value in np.unique(line))
+            goes_right = matrix[feature] > threshold
+            assert gain(members[node], goes_right) == pytest.approx(best, abs=1e-4)
+            members += [members[node] & ~goes_right, members[node] & goes_right]
+        log_odds += tree.value[kernels.leaves_of(tree, matrix)]
+
+
+def test_bins_keep_rare_values_apart_and_are_exact_quantiles_among_many_rows(spark):
+    values = "array(IF(id < 3, id + 1, 0), IF(id < 254, id + 1, 0), id DIV 100)"
+    examples = spark.range(510_000).selectExpr(f"CAST({values} AS ARRAY<FLOAT>) AS `values`")
+    rare, just_few_enough, even = boosting._bin_edges(examples, 3, 510_000, BoostingSettings().max_bins)
+    assert list(rare) == [0, 1, 2]
+    assert list(just_few_enough) == list(range(254))
+    assert list(even) == list(range(19, 5099, 20))
+
+
 def test_boosting_stops_once_held_back_rows_stop_improving(training):
     model = BoostedTrees.fit(training, ["noise"], "y", "id", BoostingSettings(patience=3), seed=1)
     assert len(model.trees) < 30
