@@ -8,43 +8,56 @@ by chance, which keeps billers and kiosks from gluing the whole network into one
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import count_where
 from riskloom.operators.joins import lookup
-from riskloom.runtime import materialize, materialize_measured
+from riskloom.runtime import materialize, materialize_measured, release
+
+logger = logging.getLogger(__name__)
+
+TOLERANCE = 0.002
+
+
+@dataclass(frozen=True)
+class _Partition:
+    """Stored `nodes` with their `community` and the `better` one that each would move to.
+
+    `promise` is the modularity that those moves would add if they did not interfere with each other.
+    """
+
+    nodes: DataFrame
+    modularity: float
+    promise: float
 
 
-def detect_communities(
-    edges: DataFrame, levels: int = 4, moves_per_level: int = 2, resolution: float = 1.0
-) -> DataFrame:
+def detect_communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = TOLERANCE) -> DataFrame:
     """`node` and `community` for both ends of undirected edges `src`, `dst` with integer `weight`.
 
-    A higher `resolution` gives smaller communities. The result depends on the edges alone.
+    There is no limit on steps: sweeps, and then levels, go on until one adds less than `tolerance`
+    to the modularity. A higher `resolution` gives smaller communities. The result depends on the
+    edges alone.
     """
-    graph = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    membership = None
-    for level in range(levels):
-        graph, measured = materialize_measured(
-            graph.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), total=F.sum("weight")
-        )
-        nodes = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-        nodes = materialize(nodes.withColumn("community", F.col("node")))
-        settled = True
-        for _ in range(moves_per_level if measured["total"] else 0):
-            moved = _moved(graph, nodes, resolution / measured["total"])
-            nodes, outcome = materialize_measured(moved, restless=count_where("restless"))
-            if not outcome["restless"]:
-                break
-            settled = False
-
-        found = nodes.select("node", "community")
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive")
+    links = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    membership, spent = None, []
+    while True:
+        merged = links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        graph, measured = materialize_measured(merged, total=F.sum("weight"))
+        for stored in spent:
+            release(stored)
+        found, gain = _settled(graph, measured["total"] or 1, resolution, tolerance)
+        spent = [graph, found] if membership is None else [graph, found, membership]
         membership = found if membership is None else _renamed(membership, "community", found)
-        if settled:
-            break
-        graph = _renamed(_renamed(graph, "src", found), "dst", found)
-    return membership
+        membership = materialize(membership.select("node", "community"))
+        if gain < tolerance:
+            return membership
+        links = _renamed(_renamed(graph, "src", found), "dst", found)
 
 
 def cohesion(edges: DataFrame, membership: DataFrame) -> DataFrame:
@@ -62,12 +75,36 @@ def _renamed(rows: DataFrame, column: str, communities: DataFrame) -> DataFrame:
     return rows.join(names, column).withColumn(column, F.col("_community")).select(*rows.columns)
 
 
-def _moved(graph: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
-    """Let nodes move at once; `restless` marks those that have a better community than their own.
+def _settled(graph: DataFrame, total: int, resolution: float, tolerance: float) -> tuple[DataFrame, float]:
+    """The nodes of one level in their communities, and the modularity that their moves have added.
+
+    Nodes move at once, and may spoil each other's gain. A sweep that does not raise the modularity is
+    therefore undone, and from then on only half as many nodes move.
+    """
+    nodes = graph.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("strength"), F.expr("sum(IF(src = dst, weight, 0)) AS loops")
+    )
+    first = kept = _assessed(graph, nodes.withColumn("community", F.col("node")), total, resolution)
+    sweeps, stride, gain = count(), 1, tolerance
+    while gain >= tolerance and kept.promise / stride >= tolerance:
+        moved = F.expr(f"IF(pmod(xxhash64(node, {next(sweeps)}), {stride}) = 0, better, community)")
+        trial = _assessed(graph, kept.nodes.withColumn("community", moved), total, resolution)
+        if trial.modularity > kept.modularity:
+            gain, kept, trial = trial.modularity - kept.modularity, trial, kept
+            logger.info("Modularity rose to %f", kept.modularity)
+        else:
+            stride *= 2
+        release(trial.nodes)
+    return kept.nodes, kept.modularity - first.modularity
+
+
+def _assessed(graph: DataFrame, nodes: DataFrame, total: int, resolution: float) -> _Partition:
+    """Measure the modularity of a partition, and find each node's best move, in one pass.
 
     Two neighbours that both moved would merely swap places, so a node only moves to a community that
-    is heavier than its own.
+    is heavier than its own. Sums are decimal, so that they do not depend on the order of the rows.
     """
+    nodes = nodes.select("node", "strength", "loops", "community")
     totals = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("total"))
     neighbouring = graph.where("src != dst").join(nodes.selectExpr("node AS dst", "community AS option"), "dst")
     options = (
@@ -76,13 +113,24 @@ def _moved(graph: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
-    gain = f"weight - {chance}D * strength * (total - IF(option = community, strength, 0))"
+    chance = f"{resolution / total}D * strength"
+    choice = "(total, option, worth)"
     best = (
-        lookup(options.join(nodes, "node"), totals, ["option"], "inner")
-        .groupBy("node", "strength", "community")
+        lookup(lookup(options, nodes, ["node"], "inner"), totals, ["option"], "inner")
+        .withColumn("worth", F.expr(f"weight - {chance} * (total - IF(option = community, strength, 0))"))
+        .groupBy(*nodes.columns)
         .agg(
-            F.expr(f"max_by((total, option), ({gain}, option = community, option)) AS best"),
-            F.expr("max(IF(option = community, (total, option), NULL)) AS own"),
+            F.expr(f"max_by({choice}, (worth, option = community, option)) AS best"),
+            F.expr(f"max(IF(option = community, {choice}, NULL)) AS own"),
         )
     )
-    return best.selectExpr("node", "strength", "greatest(best, own).option AS community", "best != own AS restless")
+    assessed, sums = materialize_measured(
+        best.selectExpr(
+            *nodes.columns,
+            "greatest(best, own).option AS better",
+            f"own.worth + loops - {chance} * strength AS modularity",
+            "2 * (greatest(best, own).worth - own.worth) AS promise",
+        ),
+        **{name: F.zeroifnull(F.sum(F.col(name).cast("decimal(28, 9)"))) for name in ("modularity", "promise")},
+    )
+    return _Partition(assessed, float(sums["modularity"] / total), float(sums["promise"] / total))

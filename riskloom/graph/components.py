@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
-from riskloom.runtime import materialize, materialize_measured, ship_library
+from riskloom.runtime import materialize, materialize_measured, release, ship_library
 
 # The most edges, 4 MB of ids, that are ever gathered in one task.
 FEW_EDGES = 250_000
@@ -43,13 +43,17 @@ def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFr
     while size > few_edges:
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
+        earlier = edges
         edges, size = _simplified(_relabelled(_relabelled(edges, "src", leaders), "dst", leaders))
+        release(earlier)
 
     labels = edges.repartition(1).mapInArrow(_final_labels, "node bigint, label bigint")
     if not contractions:
         return materialize(labels.toDF("node", "component"))
     for leaders in reversed(contractions):
-        labels = materialize(_relabelled(leaders, "label", labels))
+        earlier, labels = labels, materialize(_relabelled(leaders, "label", labels))
+        release(earlier)
+        release(leaders)
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return materialize(lookup(labels, smallest, ["label"]).select("node", "component"))
 

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.graph.links import NODE
 from riskloom.operators.joins import first_per_key, lookup
-from riskloom.runtime import materialize, materialize_measured
+from riskloom.operators.ordering import slice_rows
+from riskloom.operators.reshape import union_all
+from riskloom.runtime import materialize, materialize_measured, shuffle_partitions
 
 # 2^12 registers give a standard error of 1.6% in at most 4 kB; small sets are counted exactly.
 SKETCH_PRECISION = 12
+# An entity with more users than this is a hub; a smaller one's sketches take a few hundred bytes.
+HUB_USERS = 64
+
+_SKETCHES = ("users", "frauds")
+# So many hubs have at most 64 MB of sketches.
+_BROADCAST_HUBS = 8_000
+_SLICES_PER_SALT = 8
 
 
 def entity_fraud_ratio(links: DataFrame, status: DataFrame) -> DataFrame:
@@ -26,61 +35,91 @@ def entity_fraud_ratio(links: DataFrame, status: DataFrame) -> DataFrame:
 def linked_accounts(users: DataFrame, status: DataFrame, leading: int = 8) -> DataFrame:
     """Per account of `status`, the exact number of other accounts on its devices, and of fraud ones.
 
-    The users of an account's `leading` most widely shared devices are counted by inclusion and
-    exclusion, from the number of accounts that hold each subset of those devices. That takes at
-    most 2^leading rows per account, however many accounts a kiosk serves. Only the further, less
-    shared devices of the few accounts that have any are followed to their users one by one.
+    Devices with the same users count as one, and accounts with the same devices form one weighted
+    group, so a device farm shrinks to a few rows. The users of a group's `leading` most widely shared
+    devices are counted by inclusion and exclusion, from the groups that hold each subset of those
+    devices. Only further devices are followed to their groups one by one.
     """
-    sizes = users.groupBy("device_id").agg(F.count("*").alias("n_users")).where("n_users > 1")
-    shared = materialize(lookup(users, sizes, ["device_id"], "inner"))
+    devices = users.groupBy("device_id").agg(F.count("*").alias("n"), _set_digest("account_id").alias("user_set"))
+    telling = devices.where("n > 1").groupBy("user_set").agg(F.min("device_id").alias("device_id"))
+    uses = materialize(lookup(users, telling, ["device_id"], "left_semi"))
+    device_sets = uses.groupBy("account_id").agg(_set_digest("device_id").alias("device_set"))
+    accounts = materialize(status.join(device_sets, "account_id", "left"))
+    groups = materialize(
+        accounts.where("device_set IS NOT NULL")
+        .groupBy("device_set")
+        .agg(F.min("account_id").alias("group_id"), F.count("*").alias("n"), F.sum("is_fraud").alias("n_fraud"))
+    )
+
+    held = uses.withColumnRenamed("account_id", "group_id").join(groups, "group_id", "left_semi")
+    spread = held.groupBy("device_id").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
+    shared = materialize(lookup(held, spread, ["device_id"], "inner"))
     holders = materialize(
-        first_per_key(shared, ["account_id"], F.desc("n_users"), "device_id", n=leading)
-        .groupBy("account_id")
+        first_per_key(shared, ["group_id"], F.desc("n_groups"), "device_id", n=leading)
+        .groupBy("group_id")
         .agg(F.sort_array(F.collect_list("device_id")).alias("devices"))
-        .join(status, "account_id")
+        .join(groups.drop("device_set"), "group_id")
     )
-    nobody = status.selectExpr("account_id", "0L AS n_linked", "0L AS n_linked_fraud")
-    return (
-        nobody.unionByName(_through_leading_devices(holders))
-        .unionByName(_through_further_devices(shared, holders))
-        .groupBy("account_id")
-        .agg(F.sum("n_linked").alias("n_linked"), F.sum("n_linked_fraud").alias("n_linked_fraud"))
+    circles = (
+        union_all([groups, _through_leading_devices(holders), _through_further_devices(shared, holders)])
+        .groupBy("group_id")
+        .agg(F.max("device_set").alias("device_set"), F.sum("n").alias("n"), F.sum("n_fraud").alias("n_fraud"))
+    )
+    return lookup(accounts, circles, ["device_set"]).selectExpr(
+        "account_id", "zeroifnull(n - 1) AS n_linked", "zeroifnull(n_fraud - is_fraud) AS n_linked_fraud"
     )
 
 
+def _set_digest(*members: str, among: str = "true") -> Column:
+    """An aggregate of 128 bits that is equal for equal sets of distinct rows, without gathering one."""
+    hashes = {half: F.when(F.expr(among), F.xxhash64(F.lit(half), *members)) for half in ("high", "low")}
+    return F.struct(*(F.bit_xor(value).alias(half) for half, value in hashes.items()))
+
+
 def _through_leading_devices(holders: DataFrame) -> DataFrame:
-    """Signed terms that add up to the other accounts with a leading device in common."""
+    """Signed terms that add up to the accounts of other groups with a leading device in common."""
     masks = holders.selectExpr("*", "explode(sequence(1, shiftleft(1, size(devices)) - 1)) AS mask")
     subsets = masks.selectExpr(
-        "account_id",
-        "is_fraud",
+        "group_id",
+        "n",
+        "n_fraud",
         "filter(devices, (_, i) -> getbit(mask, i) = 1) AS subset",
         "IF(bit_count(mask) % 2 = 1, 1, -1) AS sign",
     )
     in_common = (
         subsets.groupBy("subset")
-        .agg(F.count("*").alias("n"), F.sum("is_fraud").alias("n_fraud"))
-        .where("n > 1")
+        .agg(F.count("*").alias("n_groups"), F.sum("n").alias("all_n"), F.sum("n_fraud").alias("all_fraud"))
+        .where("n_groups > 1")
     )
     return lookup(subsets, in_common, ["subset"], "inner").selectExpr(
-        "account_id", "sign * (n - 1) AS n_linked", "sign * (n_fraud - is_fraud) AS n_linked_fraud"
+        "group_id", "sign * (all_n - n) AS n", "sign * (all_fraud - n_fraud) AS n_fraud"
     )
 
 
 def _through_further_devices(shared: DataFrame, holders: DataFrame) -> DataFrame:
-    """One row for each side of every link that no common leading device accounts for."""
-    uses = shared.join(holders, "account_id")
-    further = uses.where("NOT array_contains(devices, device_id)")
-    others = uses.selectExpr(
-        "device_id", "account_id AS other_id", "devices AS other_devices", "is_fraud AS other_is_fraud"
-    )
-    both_sides = "stack(2, account_id, other_id, other_is_fraud, other_id, account_id, is_fraud)"
+    """One row for each side of every link between groups that no common leading device accounts for.
+
+    Adaptive execution sees only the input of this join, so a device is salted by the size of its output.
+    """
+    uses, spark = shared.join(holders, "group_id"), shared.sparkSession
+    further = materialize(uses.where("NOT array_contains(devices, device_id)"))
+    n_salts = f"least(count(*) * max(n_groups) DIV {slice_rows(spark) * _SLICES_PER_SALT} + 1, count(*)) AS n_salts"
+    salts = materialize(further.groupBy("device_id").agg(F.expr(n_salts)))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        rows = lookup(rows, salts, ["device_id"], "inner").withColumn("salt", F.expr(salt))
+        return rows.repartition(shuffle_partitions(spark), "device_id", "salt")
+
+    others = salted(uses, "explode(sequence(0, n_salts - 1))")
+    others = others.selectExpr("device_id", "salt", "struct(group_id, devices, n, n_fraud) AS other")
+    both_sides = "stack(2, group_id, other.group_id, other.n, other.n_fraud, other.group_id, group_id, n, n_fraud)"
     return (
-        further.join(others, "device_id")
-        .where("NOT arrays_overlap(devices, other_devices)")
-        .selectExpr(f"{both_sides} AS (account_id, other_id, other_is_fraud)")
+        salted(further, "pmod(xxhash64(group_id), n_salts)")
+        .join(others, ["device_id", "salt"])
+        .where("NOT arrays_overlap(devices, other.devices)")
+        .selectExpr(f"{both_sides} AS (group_id, other_id, n, n_fraud)")
         .distinct()
-        .selectExpr("account_id", "1L AS n_linked", "bigint(other_is_fraud) AS n_linked_fraud")
+        .drop("other_id")
     )
 
 
@@ -88,9 +127,11 @@ def estimated_reach(links: DataFrame, status: DataFrame) -> DataFrame:
     """Per account of `status`, estimates of the accounts and fraud accounts on any of its entities.
 
     The account itself is included. Each entity's users form a HyperLogLog sketch, and an account
-    takes the union of the sketches of its entities.
+    takes the union of the sketches of its entities. The large sketches of hubs are not sent along
+    every link: they are united once for each set of hubs that occurs.
     """
-    sketches = (
+    links = materialize(links)
+    sketches, measured = materialize_measured(
         lookup(links, status, ["account_id"], "inner")
         .groupBy(*NODE)
         .agg(
@@ -99,19 +140,33 @@ def estimated_reach(links: DataFrame, status: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.expr("IF(is_fraud = 1, account_id, NULL)"), SKETCH_PRECISION).alias("frauds"),
         )
         .where("n_users > 1")
+        .withColumn("is_hub", F.col("n_users") > HUB_USERS),
+        hubs=F.count_if("is_hub"),
     )
-    circles = (
-        lookup(links, sketches, NODE, "inner")
+    small = sketches.withColumns({name: F.when(~F.col("is_hub"), F.col(name)) for name in _SKETCHES})
+    accounts = materialize(
+        lookup(links, small, NODE, "inner")
         .groupBy("account_id")
-        .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("reach"),
-            F.hll_sketch_estimate(F.hll_union_agg("frauds")).alias("fraud_reach"),
-        )
+        .agg(_set_digest(*NODE, among="is_hub").alias("hub_set"), *(F.hll_union_agg(n).alias(n) for n in _SKETCHES))
+    )
+
+    # Repartitioning first keeps a broadcast sketch from being shuffled: it is united where it is joined.
+    delegates = accounts.groupBy("hub_set").agg(F.min("account_id").alias("account_id"))
+    hub_links, hubs = links.join(delegates, "account_id"), sketches.where("is_hub")
+    if measured["hubs"] <= _BROADCAST_HUBS:
+        hubs = F.broadcast(hubs)
+        hub_links = hub_links.join(hubs, list(NODE), "left_semi").repartition("hub_set")
+    united = (
+        hub_links.join(hubs, list(NODE))
+        .groupBy("hub_set")
+        .agg(*(F.hll_union_agg(name).alias(f"hub_{name}") for name in _SKETCHES))
     )
-    return status.join(circles, "account_id", "left").selectExpr(
+    reach, fraud_reach = (F.hll_sketch_estimate(F.hll_union(n, F.coalesce(f"hub_{n}", n))) for n in _SKETCHES)
+    circles = lookup(status.join(accounts, "account_id", "left"), united, ["hub_set"])
+    return circles.select(
         "account_id",
-        "coalesce(reach, 1) AS reach_estimate",
-        "coalesce(least(fraud_reach, reach), is_fraud) AS fraud_reach_estimate",
+        F.coalesce(reach, F.lit(1)).alias("reach_estimate"),
+        F.coalesce(F.least(fraud_reach, reach), "is_fraud").alias("fraud_reach_estimate"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.graph.links import ACCOUNT, NODE, as_nodes
 from riskloom.operators.ordering import slice_rows
-from riskloom.runtime import materialize, materialize_measured
+from riskloom.runtime import materialize, materialize_measured, release
 
 DAMPING = 0.85
 
@@ -54,6 +54,7 @@ def quick_pagerank(
     for _ in range(max_iterations if n_nodes else 0):
         shares = ranks.selectExpr(*NODE, "CAST(rank / degree AS DECIMAL(38, 24)) AS share")
         sent = edges.join(shares, list(NODE), "left").selectExpr("to_type AS node_type", "to_id AS node_id", "share")
+        earlier = ranks
         ranks, measured = materialize_measured(
             sent.unionByName(ranks, allowMissingColumns=True)
             .groupBy(*NODE)
@@ -64,6 +65,7 @@ def quick_pagerank(
             ),
             change=F.expr(f"sum(abs(rank - previous)) / {n_nodes}"),
         )
+        release(earlier)
         if measured["change"] < n_nodes * tolerance:
             return ranks.selectExpr(*NODE, "degree", f"rank / {n_nodes} AS pagerank")
     return degrees.withColumn("pagerank", F.lit(0.0))
@@ -93,6 +95,7 @@ def converged_pagerank(
     start = F.lit((n_accounts + damping * (n_nodes - n_accounts)) / (1 + damping) / n_links)
     accounts = accounts.withColumns({"share": start, "previous": start})
 
+    earlier = accounts
     sender = _broadcaster if n_nodes <= _SLICES_OF_A_SMALL_GRAPH * slice_rows(links.sparkSession) else _partitioner
     with sender(links, accounts, ["account_id"]) as from_accounts, sender(links, degrees, NODE) as from_entities:
         for _ in range(max_iterations):
@@ -111,6 +114,8 @@ def converged_pagerank(
             if measured["residual"] <= relative_error * teleport:
                 nodes = as_nodes(accounts).select(*entities.columns).unionByName(entities)
                 return materialize(nodes.selectExpr(*NODE, "degree", f"share * degree / {n_nodes} AS pagerank"))
+            release(earlier)
+            earlier = accounts
             moved = F.expr(f"share + {step}D * correction + {momentum}D * (share - previous)")
             accounts = accounts.withColumns({"share": moved, "previous": F.col("share")})
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")

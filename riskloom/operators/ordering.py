@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.buckets import EXACT_JSON, constant_array, with_bucket
 from riskloom.operators.joins import first_per_key
 from riskloom.operators.sampling import one_in
+from riskloom.runtime import shuffle_partitions
 
 SLICE_ROWS_CONF = "spark.riskloom.sliceRows"
 
@@ -117,8 +118,7 @@ class Ordering:
 def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> list[str]:
     """Evenly spaced rows of a sorted sample, as JSON; none if every group fits in a slice."""
     spark, columns = positions.sparkSession, positions.columns
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = _SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    wanted = _SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
     stride = max(slice_rows(spark) // _SAMPLES_PER_SLICE, 1)
     sizes = positions.where(one_in(stride, *columns)).groupBy(*keys).count()
     sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
-from riskloom.runtime import materialize, materialize_measured
+from riskloom.runtime import materialize, materialize_measured, release
 
 MEDIAN = Fraction(1, 2)
 
@@ -57,8 +57,11 @@ def order_statistics(values: DataFrame, keys: Sequence[str], levels: Sequence[Fr
         .agg(*extent)
         .withColumns({"n_values": F.sum("n").over(group), "up_to": F.sum("n").over(group.orderBy("low"))})
     )
+    coarser = cells
     while True:
         cells, found = materialize_measured(cells.where(holds_a_position), mixed=F.expr("count_if(low < high)"))
+        release(coarser)
+        coarser = cells
         if not found["mixed"]:
             break
         parents = cells.where("low < high").selectExpr(

@@ -9,7 +9,7 @@ from riskloom.decisions.cases import SUBSTANTIATED, alert_priority, case_states
 from riskloom.decisions.fusion import HIGH
 from riskloom.functions.numeric import count_where, ratio_or_zero
 from riskloom.graph import neighbours
-from riskloom.graph.communities import cohesion, detect_communities
+from riskloom.graph.communities import TOLERANCE, cohesion, detect_communities
 from riskloom.graph.components import tied_accounts
 from riskloom.graph.features import account_components, graph_features, with_graph_features
 from riskloom.graph.flows import passed_on, transfers
@@ -155,20 +155,26 @@ def device_sharing_rings(spark: SparkSession, data_dir: str, *, min_size: int =
 
 
 def network_community_detection(
-    spark: SparkSession, data_dir: str, *, resolution: float = 1.0, rich_from_lift: float = 2.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    resolution: float = 1.0,
+    tolerance: float = TOLERANCE,
+    rich_from_lift: float = 2.0,
 ) -> DataFrame:
     """Break the weighted network into dense communities and highlight those rich in fraud.
 
     One row per account and device; a counterparty is the account that was paid. An edge weighs the
     logarithm of its use, so that one busy relationship does not drown all others. `cohesion` is the
-    share of a community's weight that stays inside it.
+    share of a community's weight that stays inside it. The search ends when a step adds less than
+    `tolerance` to the modularity.
     `fraud_lift` compares the fraud rate of its accounts' labelled payments with that of all. It is
     `fraud_rich` from `rich_from_lift` on, provided that more than one of its accounts has fraud.
     """
     tables = Tables(spark, data_dir)
     nodes, edges = numbered_network(materialize(_typed_edges(tables)))
     edges = materialize(edges.withColumn("weight", F.expr("1 + floor(log2(weight))")))
-    membership = materialize(detect_communities(edges, resolution=resolution))
+    membership = materialize(detect_communities(edges, resolution, tolerance))
     members = nodes.join(membership, "node")
 
     activity = (

@@ -128,22 +128,64 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert sorted(members.values()) == [list(clique) for clique in cliques]
 
 
-def test_communities_break_up_the_giant_component(spark):
-    data_dir = sample_tables("sf0.01")
-    nodes = network_community_detection(spark, data_dir).collect()
+def _weighted_network(data_dir: str) -> dict[tuple, Counter]:
+    """Each node's neighbours, with the weight that community detection gives to their edges."""
+    network = defaultdict(Counter)
+    for edge in sorted(stated(data_dir, "link_edge_export").to_pylist(), key=repr):
+        src, dst = ((edge[f"{end}_entity_type"], edge[f"{end}_entity_id"]) for end in ("src", "dst"))
+        network[src][dst] += edge["weight"].bit_length()
+        network[dst][src] += edge["weight"].bit_length()
+    return network
+
+
+def _contracted(network: dict, community: dict) -> dict:
+    merged = defaultdict(Counter)
+    for node, neighbours in network.items():
+        for other, weight in neighbours.items():
+            merged[community[node]][community[other]] += weight
+    return merged
+
+
+def _modularity(communities: dict) -> float:
+    total = sum(neighbours.total() for neighbours in communities.values())
+    return sum(own[node] / total - (own.total() / total) ** 2 for node, own in communities.items())
+
+
+def _serial_louvain(network: dict) -> dict:
+    """Move one node at a time until none gains, contract, and start again."""
+    strength = {node: neighbours.total() for node, neighbours in network.items()}
+    community, totals, total, moving = dict(zip(network, network)), dict(strength), sum(strength.values()), True
+    while moving:
+        moving = False
+        for node, neighbours in network.items():
+            home = community[node]
+            ties = defaultdict(int, {home: -neighbours[node]})
+            for other, weight in neighbours.items():
+                ties[community[other]] += weight
+            totals[home] -= strength[node]
+            community[node] = max(ties, key=lambda option: ties[option] * total - strength[node] * totals[option])
+            totals[community[node]] += strength[node]
+            moving |= community[node] != home
+    merged = _contracted(network, community)
+    return merged if len(merged) == len(network) else _serial_louvain(merged)
+
+
+def test_communities_come_close_to_serial_louvain_and_never_get_worse(spark, caplog):
+    data_dir = sample_tables("sf0.1")
+    with caplog.at_level("INFO", "riskloom.graph.communities"):
+        nodes = network_community_detection(spark, data_dir).collect()
     community = {(row.node_type, row.node_id): row.community_id for row in nodes}
-    inside, strength, ends = 0, Counter(), set()
-    for edge in stated(data_dir, "link_edge_export").to_pylist():
-        pair = [(edge[f"{end}_entity_type"], edge[f"{end}_entity_id"]) for end in ("src", "dst")]
-        ends.update(pair)
-        inside += 2 * edge["weight"] * (community[pair[0]] == community[pair[1]])
-        for node in pair:
-            strength[community[node]] += edge["weight"]
-    total, sizes = strength.total(), Counter(community.values())
-    modularity = inside / total - sum((weight / total) ** 2 for weight in strength.values())
-
-    assert len(nodes) == len(ends)
-    assert modularity > 0.5
+    network, sizes = _weighted_network(data_dir), Counter(community.values())
+    kept = [record.args[0] for record in caplog.records if record.name == "riskloom.graph.communities"]
+
+    assert len(nodes) == len(network)
+    assert kept == sorted(kept)
+    assert kept[-1] == pytest.approx(_modularity(_contracted(network, community)))
+    assert kept[-1] > 0.95 * _modularity(_serial_louvain(network))
     assert max(sizes.values()) < len(nodes) / 4
     assert all(row.n_nodes == sizes[row.community_id] for row in nodes)
     assert {row.fraud_rich for row in nodes} == {True, False}
+
+
+def test_a_graph_without_edges_has_no_communities(spark):
+    assert detect_communities(spark.createDataFrame([], "src long, dst long, weight long")).isEmpty()
