@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.velocity import VELOCITY_FEATURES, VELOCITY_INPUTS, with_velocity
-from riskloom.functions.time import before
+from riskloom.functions.numeric import flag
+from riskloom.functions.time import DAY, before, micros
+from riskloom.operators.trailing import Total, trailing
 from riskloom.runtime import materialize, materialize_measured, scratch_scope
+from riskloom.sources.fingerprints import checksum
 from riskloom.sources.keyed_table import KeyedTable
 
 _PAYMENT_COLUMNS = ("transaction_id", "account_id", "event_time", *VELOCITY_INPUTS)
@@ -20,21 +23,23 @@ def apply_load(table: KeyedTable, payments: DataFrame, load_no: int) -> None:
     """Add a load of distinct payments and revise the stored rows whose windows they fall in.
 
     Only stored payments of the same account and a neighbouring day take part, and only new and
-    changed rows are written. `first_txn_count_24h` keeps the count that a payment had when it was
-    loaded. A load that has finished before is skipped, as are payments that are already stored.
+    changed rows are written. `first_txn_count_24h` counts only payments of a row's own and earlier loads.
+
+    A load is recorded with a checksum of its payments. Given again unchanged, it is skipped; if it has
+    grown, the payments that are not stored yet are added as if they had been part of it all along.
     """
-    name = f"load-{load_no}"
+    name = f"load-{load_no}-{payments.agg(checksum(payments.select('transaction_id'))).first()[0]}"
     if table.has_applied(name):
         return
     loaded = payments.select(*_PAYMENT_COLUMNS).withColumn("load_no", F.lit(load_no))
     if table.exists():
-        changed = _new_and_revised(table.read(), materialize(loaded))
+        changed = _new_and_revised(table.read(), materialize(loaded), load_no)
     else:
         changed = with_velocity(loaded).withColumn("first_txn_count_24h", F.col("txn_count_24h"))
     table.upsert(changed, name)
 
 
-def _new_and_revised(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+def _new_and_revised(stored: DataFrame, loaded: DataFrame, load_no: int) -> DataFrame:
     # A payment can change those of its own day and the next; the day before is only context.
     days, span = materialize_measured(
         loaded.selectExpr("account_id", "event_time", "explode(array(-1, 0, 1)) AS shift")
@@ -46,18 +51,31 @@ def _new_and_revised(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     if span["first"] is None:
         return stored.limit(0)
 
-    values = F.struct(*VELOCITY_FEATURES)
+    values = F.struct(*VELOCITY_FEATURES, "first_txn_count_24h")
     in_span = ~before("event_time", span["first"]) & before("event_time", span["last"] + timedelta(days=1))
-    nearby = materialize(
+    nearby, found = materialize_measured(
         stored.where(in_span)
         .withColumn("day", F.col("event_time").cast("date"))
         .join(days, ["account_id", "day"])
-        .select(*loaded.columns, "first_txn_count_24h", "revisable", values.alias("stored_values"))
+        .select(*loaded.columns, "first_txn_count_24h", "revisable", values.alias("stored_values")),
+        last_load=F.greatest(F.max("load_no"), F.lit(load_no)),
     )
     new = loaded.join(nearby.select("transaction_id"), "transaction_id", "left_anti")
+    measured = with_velocity(nearby.unionByName(new, allowMissingColumns=True))
     return (
-        with_velocity(nearby.unionByName(new, allowMissingColumns=True))
+        _with_first_counts(measured, load_no, found["last_load"])
         .where(F.isnull("stored_values") | (F.col("revisable") & (values != F.col("stored_values"))))
-        .withColumn("first_txn_count_24h", F.coalesce("first_txn_count_24h", "txn_count_24h"))
         .select(*stored.columns)
     )
+
+
+def _with_first_counts(measured: DataFrame, load_no: int, last_load: int) -> DataFrame:
+    """Renew `first_txn_count_24h` for the loads from `load_no` on. Only before the last does it take a count."""
+    as_of = {
+        f"as_of_{number}": Total(flag(f"amount IS NOT NULL AND load_no <= {number}"), DAY)
+        for number in range(load_no, last_load)
+    }
+    if as_of:
+        measured = trailing(measured, ["account_id"], micros("event_time"), as_of, ["transaction_id"])
+    renewed = F.get(F.array(*as_of, "txn_count_24h"), F.col("load_no") - load_no)
+    return measured.withColumn("first_txn_count_24h", F.coalesce(renewed, "first_txn_count_24h"))

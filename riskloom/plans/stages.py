@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Mapping
@@ -10,6 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import SparkSession
 
 from riskloom.sources import filesystem
+from riskloom.sources.fingerprints import claim
 
 logger = logging.getLogger(__name__)
 
@@ -20,12 +20,7 @@ def run_stages(spark: SparkSession, folder: str, inputs: str, stages: Mapping[st
     A marker names the run of the stage before it, so redoing a stage makes all later ones due again.
     `inputs` describes what the job runs on; a folder begun with other inputs is refused.
     """
-    basis = hashlib.sha256(inputs.encode()).hexdigest()[:16]
-    claim = f"{folder}/inputs.{basis}"
-    if filesystem.any_match(spark, f"{folder}/inputs.*") and not filesystem.exists(spark, claim):
-        raise ValueError(f"{folder} belongs to a run with other data or settings; choose a new output_dir")
-    filesystem.touch(spark, claim)
-
+    basis = claim(spark, folder, inputs)
     for name, run in stages.items():
         if finished := filesystem.glob(spark, f"{folder}/{name}.{basis}.*"):
             logger.info("Stage %s has finished before", name)

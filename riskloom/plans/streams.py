@@ -1,8 +1,9 @@
 """Jobs that backfill a stream: they replay stored tables through it and return its stored result.
 
 The tables are landed in several `deliveries`, and the stream is started afresh from its checkpoint
-after each. To follow live data instead, `start` the same class of `riskloom.streaming` on the real
-landing folder.
+after each. Run again with the same `output_dir`, a job takes in the rows that have arrived since; it
+refuses if earlier rows or the settings have changed. To follow live data instead, `start` the same
+class of `riskloom.streaming` on the real landing folder.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from riskloom.functions.time import HOLDOUT, before
 from riskloom.models.stack import FRAUD_SCORES
 from riskloom.plans.workspace import Options, Workspace
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources.fingerprints import claim
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.landing import replay
 from riskloom.streaming.scoring import ModelScoring
@@ -26,6 +28,9 @@ from riskloom.streaming.watches import AlertQueue, TakeoverWatch, Velocity
 
 DELIVERIES = 3
 
+# A delivery spans weeks or months, so partitions of a single day would only make small files.
+PARTITION_DAYS = 14
+
 # The column that tells when a table's rows arrive.
 ARRIVAL_COLUMNS = {
     "payments": "received_at",
@@ -38,14 +43,25 @@ ARRIVAL_COLUMNS = {
 
 
 def _backfill(
-    work: Workspace, name: str, make: Callable[..., StreamJob], inputs: Mapping[str, DataFrame], deliveries: int
-) -> DataFrame:
+    work: Workspace,
+    name: str,
+    make: Callable[..., StreamJob],
+    inputs: Mapping[str, DataFrame],
+    deliveries: int,
+    constants: object = None,
+) -> StreamJob:
+    """Replay `inputs` through a stream, which must have been begun with the same settings and `constants`."""
     folder = f"{work.folder}/{name}"
-    job = make(work.spark, f"{folder}/landing", folder, work.settings)
-    sources = {table: (rows, ARRIVAL_COLUMNS[table]) for table, rows in inputs.items()}
-    for _ in replay(sources, job.landing_dir, deliveries):
+    claim(work.spark, folder, repr((work.settings, constants)))
+    # The files of a delivery have no order, so it must be one batch; `replay` bounds its size.
+    job = make(work.spark, f"{folder}/landing", folder, work.settings, max_batch_bytes=None)
+    sources = {
+        table: (inputs[table].select(*dict.fromkeys([*columns, ARRIVAL_COLUMNS[table]])), ARRIVAL_COLUMNS[table])
+        for table, columns in job.columns_read().items()
+    }
+    for _ in replay(sources, job.landing_dir, deliveries, may_grow=not job.is_closed()):
         job.catch_up()
-    return job.result()
+    return job
 
 
 def _delivered(work: Workspace, *tables: str) -> dict[str, DataFrame]:
@@ -58,7 +74,8 @@ def stream_model_scoring(
     """Score the holdout feature rows with the saved fraud models and the rules as they arrive."""
     work = Workspace(spark, data_dir, **options)
     holdout, models = work.features_and_models([HOLDOUT], FRAUD_SCORES)
-    return _backfill(work, "model_scoring", partial(ModelScoring, models=models), {"features": holdout}, deliveries)
+    make = partial(ModelScoring, models=models)
+    return _backfill(work, "model_scoring", make, {"features": holdout}, deliveries).result()
 
 
 def stream_velocity_features(
@@ -66,7 +83,8 @@ def stream_velocity_features(
 ) -> DataFrame:
     """Keep each account's velocity on a payment stream with repeated, out-of-order and late rows."""
     work = Workspace(spark, data_dir, output_dir)
-    return _backfill(work, "velocity", Velocity, _delivered(work, "payments"), deliveries)
+    make = partial(Velocity, partition_days=PARTITION_DAYS)
+    return _backfill(work, "velocity", make, _delivered(work, "payments"), deliveries).result()
 
 
 def stream_alert_queue(
@@ -75,17 +93,23 @@ def stream_alert_queue(
     *,
     output_dir: str | None = None,
     deliveries: int = DELIVERIES,
+    keep_open: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Join the payment and score streams, apply rules and fusion, and feed the alert queue.
 
-    The anomaly score is scaled to the range that was logged before the holdout period.
+    The anomaly score is scaled to the range that was logged before the holdout period. At the end of
+    the tables the remaining alerts are queued and the queue is closed to further input. With
+    `keep_open` they wait instead for a later run on grown tables.
     """
     work = Workspace(spark, data_dir, output_dir, settings=settings)
     earlier = work.tables.raw("score_log").where(before("scored_at", settings.holdout_start))
     anomaly_range = tuple(earlier.agg(F.min("anomaly_score"), F.max("anomaly_score")).first())
-    make = partial(AlertQueue, anomaly_range=anomaly_range)
-    return _backfill(work, "alert_queue", make, _delivered(work, "payments", "score_log"), deliveries)
+    make = partial(AlertQueue, anomaly_range=anomaly_range, partition_days=PARTITION_DAYS)
+    queue = _backfill(work, "alert_queue", make, _delivered(work, "payments", "score_log"), deliveries, anomaly_range)
+    if not keep_open:
+        queue.close()
+    return queue.result()
 
 
 def stream_takeover_watch(
@@ -93,7 +117,8 @@ def stream_takeover_watch(
 ) -> DataFrame:
     """Watch the login and payment streams for money leaving an account right after a risky login."""
     work = Workspace(spark, data_dir, output_dir)
-    return _backfill(work, "takeover_watch", TakeoverWatch, _delivered(work, "login_events", "payments"), deliveries)
+    make = partial(TakeoverWatch, partition_days=PARTITION_DAYS)
+    return _backfill(work, "takeover_watch", make, _delivered(work, "login_events", "payments"), deliveries).result()
 
 
 def stream_hourly_alert_volume(
@@ -106,7 +131,7 @@ def stream_hourly_alert_volume(
 ) -> DataFrame:
     """Keep hourly counts of incoming alerts by action and priority."""
     work = Workspace(spark, data_dir, output_dir, settings=settings)
-    return _backfill(work, "hourly_alert_volume", HourlyAlertVolume, _delivered(work, "alerts"), deliveries)
+    return _backfill(work, "hourly_alert_volume", HourlyAlertVolume, _delivered(work, "alerts"), deliveries).result()
 
 
 def stream_device_fanout(
@@ -119,7 +144,7 @@ def stream_device_fanout(
 ) -> DataFrame:
     """Count the accounts paying from each device, and list the devices that reach the fan-out limit."""
     work = Workspace(spark, data_dir, output_dir, settings=settings)
-    return _backfill(work, "device_fanout", DeviceFanout, _delivered(work, "payments"), deliveries)
+    return _backfill(work, "device_fanout", DeviceFanout, _delivered(work, "payments"), deliveries).result()
 
 
 def stream_case_status(
@@ -127,4 +152,4 @@ def stream_case_status(
 ) -> DataFrame:
     """Keep the current state of every case from updates that come repeated and out of order."""
     work = Workspace(spark, data_dir, output_dir)
-    return _backfill(work, "case_status", CaseStatus, _delivered(work, "investigations"), deliveries)
+    return _backfill(work, "case_status", CaseStatus, _delivered(work, "investigations"), deliveries).result()

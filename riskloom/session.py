@@ -6,8 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Streaming state that may never be dropped belongs on disk, and is checkpointed by its changes.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results do not depend on any of these, so the jobs also run in a session made elsewhere.
 RECOMMENDED_CONF = {
+    **STATE_STORE_CONF,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

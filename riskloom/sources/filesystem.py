@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,25 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def count_numbered(spark: SparkSession, prefix: str) -> int:
+    """How many files are named `prefix` and a number, counting from 0 without gaps. Nothing is listed."""
+
+    def missing(number: int) -> bool:
+        return not exists(spark, f"{prefix}{number}")
+
+    bound = 1
+    while not missing(bound - 1):
+        bound *= 2
+    return bisect_left(range(bound), True, lo=bound // 2, key=missing)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = _resolve(spark, path)

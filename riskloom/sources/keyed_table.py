@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from riskloom.operators.joins import first_per_key
 from riskloom.sources import filesystem
 
-_FINISHED = "_FINISHED"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_FINISHED = "/_FINISHED."
 
 
 class KeyedTable:
-    """One row per `key`, stored as a snapshot folder followed by folders of changed rows.
+    """One row per `key`, stored in generations: a snapshot folder followed by folders of changed rows.
 
     An upsert writes only its own rows, to a new folder that counts once its marker file exists.
     A stopped upsert therefore leaves the table as it was, and one that is repeated under the
-    same name is skipped. After `max_changes` upserts the next one writes a fresh snapshot, which
-    bounds the work of a read; older folders are left to the storage's retention policy.
-    One writer at a time is assumed.
+    same name is skipped. After `max_changes` upserts the next one starts a new generation, and only
+    the latest is ever listed or read; older ones are left to the storage's retention policy, which
+    must keep `_log`. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 24):
@@ -32,18 +31,17 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
-        return bool(self._folders())
+        return self._generations() > 0
 
     def has_applied(self, name: str) -> bool:
         """Whether the upsert called `name` has finished."""
-        return any(folder.split("-", 2)[2] == name for folder in self._folders())
+        return name in self._live().values() or filesystem.exists(self.spark, f"{self.path}/_log/applied-{name}")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = self._live(self._folders())
-        if not folders:
+        if not (live := self._live()):
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        snapshot, *changes = (f"{self.path}/{folder}" for folder in folders)
+        snapshot, *changes = live
         stored = self.spark.read.parquet(snapshot)
         if not changes:
             return stored
@@ -55,27 +53,31 @@ class KeyedTable:
         """Insert or replace `rows`, which hold each key once, unless `name` was applied before."""
         if name and self.has_applied(name):
             return
-        folders = self._folders()
-        kind = _CHANGES if folders else _SNAPSHOT
-        if len(self._live(folders)) > self.max_changes:
-            kind, rows = _SNAPSHOT, self._merged(self.read(), rows)
-        number = int(folders[-1].split("-")[0]) + 1 if folders else 0
-        folder = f"{self.path}/{number:08d}-{kind}-{name or 'unnamed'}"
-        rows.write.mode("overwrite").parquet(folder)
-        filesystem.touch(self.spark, f"{folder}/{_FINISHED}")
+        generations, live = self._generations(), self._live()
+        if 0 < len(live) <= self.max_changes:
+            self._write(rows, generations - 1, len(live), name)
+            return
+        for applied in set(live.values()):
+            filesystem.touch(self.spark, f"{self.path}/_log/applied-{applied}")
+        self._write(self._merged(self.read(), rows) if live else rows, generations, 0, name)
+        filesystem.touch(self.spark, f"{self.path}/_log/generation-{generations}")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Insert those of `rows` whose keys are not stored yet."""
         self.upsert(rows.join(self.read().select(*self.key), self.key, "left_anti") if self.exists() else rows)
 
-    def _folders(self) -> list[str]:
-        markers = filesystem.glob(self.spark, f"{self.path}/*/{_FINISHED}")
-        return [marker.split("/")[-2] for marker in markers]
+    def _write(self, rows: DataFrame, generation: int, number: int, name: str | None) -> None:
+        folder = f"{self.path}/{generation:08d}/{number:06d}"
+        rows.write.mode("overwrite").parquet(folder)
+        filesystem.touch(self.spark, f"{folder}{_FINISHED}{name or 'unnamed'}")
+
+    def _generations(self) -> int:
+        return filesystem.count_numbered(self.spark, f"{self.path}/_log/generation-")
 
-    @staticmethod
-    def _live(folders: list[str]) -> list[str]:
-        snapshots = [i for i, folder in enumerate(folders) if folder.split("-")[1] == _SNAPSHOT]
-        return folders[max(snapshots, default=0) :]
+    def _live(self) -> dict[str, str]:
+        """The finished folders of the latest generation, in order, with the names of their upserts."""
+        markers = filesystem.glob(self.spark, f"{self.path}/{self._generations() - 1:08d}/*{_FINISHED}*")
+        return dict(marker.rsplit(_FINISHED, 1) for marker in markers)
 
     def _merged(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         kept = stored.join(changed.select(*self.key), self.key, "left_anti")

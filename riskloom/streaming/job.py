@@ -3,29 +3,41 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom.session import STATE_STORE_CONF
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources.schemas import TABLES
 from riskloom.streaming.landing import read_landing
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream from `landing_dir` whose checkpoint and outputs live in `output_dir`.
 
     A job holds no state of its own. One made again with the same folders goes on where the last
-    one stopped, and a batch that is run twice has the effect of running it once.
+    one stopped, and a batch that is run twice has the effect of running it once. A backlog is worked
+    off in batches of at most `max_batch_bytes` of each input, oldest files first.
     """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str, settings: Settings = DEFAULTS):
-        self.spark = spark
-        self.landing_dir = landing_dir
-        self.output_dir = output_dir
-        self.settings = settings
+    spark: SparkSession
+    landing_dir: str
+    output_dir: str
+    settings: Settings = DEFAULTS
+    _: KW_ONLY
+    max_batch_bytes: int | None = 8 * 2**30
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch `every` interval, such as '1 minute'; without one, stop when caught up."""
+        """Run a batch `every` interval, such as '1 minute'; without one, stop when caught up.
+
+        Unless the session has chosen a state store, state goes to RocksDB rather than onto the heap.
+        """
+        for key, value in STATE_STORE_CONF.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, value))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self._writer().option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger).start()
 
@@ -33,6 +45,14 @@ class StreamJob(ABC):
         """Process everything that has landed."""
         self.start().awaitTermination()
 
+    def is_closed(self) -> bool:
+        """Whether the input has been declared complete."""
+        return False
+
+    @abstractmethod
+    def columns_read(self) -> Mapping[str, Sequence[str]]:
+        """The columns that the stream needs of each landed table."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result for all input processed so far."""
@@ -42,4 +62,5 @@ class StreamJob(ABC):
         """The stream and its sink."""
 
     def _landed(self, table: str) -> DataFrame:
-        return read_landing(self.spark, self.landing_dir, table)
+        columns = {name: TABLES[table].columns[name] for name in self.columns_read()[table]}
+        return read_landing(self.spark, f"{self.landing_dir}/{table}", columns, self.max_batch_bytes)

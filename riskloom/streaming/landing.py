@@ -4,48 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.time import from_micros, micros
-from riskloom.operators.reshape import union_all
 from riskloom.runtime import concurrently
 from riskloom.sources import filesystem
-from riskloom.sources.schemas import TABLES, ddl
+from riskloom.sources.fingerprints import checksum
+from riskloom.sources.schemas import ddl
 
+ROWS_PER_DELIVERY = 200_000_000
 
-def read_landing(
-    spark: SparkSession, landing_dir: str, name: str, columns: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The Parquet files under `landing_dir/name` as a stream, with that table's declared schema."""
-    filesystem.make_folder(spark, f"{landing_dir}/{name}")
-    reader = spark.readStream.schema(ddl(columns or TABLES[name].columns))
-    return reader.option("recursiveFileLookup", "true").parquet(f"{landing_dir}/{name}")
 
+def read_landing(spark: SparkSession, folder: str, columns: Mapping[str, str], max_batch_bytes: int | None) -> DataFrame:
+    """The declared `columns` of the Parquet files under `folder`, as a stream."""
+    filesystem.make_folder(spark, folder)
+    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true")
+    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
 
-def replay(sources: Mapping[str, tuple[DataFrame, str]], landing_dir: str, deliveries: int) -> Iterator[int]:
+
+def replay(
+    sources: Mapping[str, tuple[DataFrame, str]], landing_dir: str, deliveries: int, may_grow: bool = True
+) -> Iterator[None]:
     """Land stored tables one stretch of time after another, to backfill or rehearse a stream.
 
-    `sources` maps each name to its rows and their column of arrival time. Yields after each
-    delivery, for the stream to catch up. Deliveries that an earlier run landed are left as they are.
+    `sources` maps each name to its rows and their column of arrival time. There are `deliveries`
+    stretches, or more if they would average over `ROWS_PER_DELIVERY`. Yields after each, and at least
+    once, for the stream to catch up.
+
+    Each delivery is recorded with its end and checksum. A later run lands only what has arrived since.
+    It refuses if the rows before that have changed, or if there are new ones but not `may_grow`.
     """
-    arrivals = union_all(rows.select(F.col(column).alias("at")) for rows, column in sources.values())
-    spark = arrivals.sparkSession
-    span = arrivals.selectExpr("min(at) AS first", "max(at) AS last").select(micros("first"), micros("last"))
-    first, last = (time or 0 for time in span.first())
-
-    def start_of(delivery: int) -> Column:
-        return from_micros(F.lit(first + (last + 1 - first) * delivery // deliveries))
-
-    def land(name: str, delivery: int) -> None:
-        rows, column = sources[name]
-        folder = f"{landing_dir}/{name}/delivery-{delivery:05d}"
-        if not filesystem.exists(spark, f"{folder}/_LANDED"):
-            due = (F.col(column) >= start_of(delivery)) & (F.col(column) < start_of(delivery + 1))
-            rows.where(due).write.mode("overwrite").parquet(folder)
-            filesystem.touch(spark, f"{folder}/_LANDED")
-
-    for delivery in range(deliveries):
-        concurrently(spark, *(partial(land, name, delivery) for name in sources))
-        yield delivery
+    spark = next(iter(sources.values()))[0].sparkSession
+    receipts = [path.rsplit("_", 2)[1:] for path in filesystem.glob(spark, f"{landing_dir}/receipts/*")]
+    landed_until = int(receipts[-1][0]) if receipts else None
+
+    def arrived_before(column: str, end: int | None) -> Column:
+        return F.lit(False) if end is None else F.col(column) < from_micros(F.lit(end))
+
+    def take_stock(rows: DataFrame, column: str) -> tuple:
+        landed = arrived_before(column, landed_until)
+        new = rows.where(~landed).selectExpr("count(*) AS n", f"min({column}) AS first", f"max({column}) AS last")
+        earlier = int(rows.where(landed).agg(checksum(rows)).first()[0]) if receipts else 0
+        return earlier, *new.select("n", micros("first"), micros("last")).first()
+
+    def land(name: str, number: int, start: int, end: int) -> int:
+        (rows, column), seen = sources[name], Observation()
+        due = rows.where(~arrived_before(column, start) & arrived_before(column, end))
+        folder = f"{landing_dir}/{name}/delivery-{number:08d}"
+        due.observe(seen, checksum(rows).alias("checksum")).write.mode("overwrite").parquet(folder)
+        return int(seen.get["checksum"])
+
+    stocks = concurrently(spark, *(partial(take_stock, *source) for source in sources.values()))
+    earlier, counts, firsts, lasts = zip(*stocks)
+    if sum(earlier) != sum(int(recorded) for _, recorded in receipts):
+        raise ValueError(f"Rows that were replayed into {landing_dir} have changed since; choose a new output_dir")
+    if not any(counts):
+        # Without any file, a stream would run no batch and so store no result, not even an empty one.
+        for name, (rows, _) in sources.items() if not receipts else ():
+            rows.limit(0).write.mode("ignore").parquet(f"{landing_dir}/{name}/empty")
+        yield
+        return
+    if not may_grow:
+        raise ValueError(f"The stream behind {landing_dir} is closed, but there are new rows; choose a new output_dir")
+
+    first, last = min(time for time in firsts if time is not None), max(time for time in lasts if time is not None)
+    deliveries = max(deliveries, sum(counts) // ROWS_PER_DELIVERY + 1)
+    bounds = sorted({first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)})
+    for number, (start, end) in enumerate(pairwise(bounds), start=len(receipts)):
+        checksums = concurrently(spark, *(partial(land, name, number, start, end) for name in sources))
+        filesystem.touch(spark, f"{landing_dir}/receipts/{number:08d}_{end}_{sum(checksums)}")
+        yield

@@ -1,31 +1,40 @@
 """Streams whose results are final once no row still to come can change them.
 
 Spark's keyed state would hold all of a pooled account in one task, and its stream joins would pair
-all of that account's rows. These streams instead keep their recent input as a small table and run
-the skew-safe batch operators on it, so a stream and its batch twin share one definition.
+all of that account's rows. These streams are incremental batch jobs instead. Each batch appends its
+rows to a table partitioned by day, and runs the skew-safe batch operators on just the days that
+have become final, so a stream and its batch twin share one definition.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.functions.time import micros
+from riskloom.functions.time import DAY, floor_to, micros
 from riskloom.operators.reshape import union_all
 from riskloom.runtime import concurrently, scratch_scope
 from riskloom.sources import filesystem
-from riskloom.sources.files import write_parquet
+from riskloom.sources.files import no_rows, write_parquet
+from riskloom.sources.schemas import TABLES, ddl
 from riskloom.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-_LONG_AGO = -(2**62)
+_LONG_AGO, _FAR_AHEAD = -(2**62), 2**62
+
+# From a time up to, but excluding, another.
+Span = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -33,51 +42,89 @@ class Input:
     """A landed table that arrives in order of its `clock` column.
 
     Its rows count for the moment in their `time` column, and are late if they arrive more than
-    `max_delay` after it. A result can be changed by rows that arrive up to `wait` after its own time.
+    `max_delay` after it. A result draws on the rows from `before` its own time until `after` it.
+
+    Results wait until an `awaited` input has moved past them. Another input holds nothing up: a
+    result that needs one of its rows is simply written in the batch that brings this row.
     """
 
     table: str
     columns: Sequence[str]
-    wait: int
     max_delay: int
+    before: int = 0
+    after: int = 0
+    awaited: bool = True
     time: str = "event_time"
     clock: str = "received_at"
     keep: str = "true"
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """After a batch: the latest clock of each input, and the day partitions that are still needed."""
+
+    clocks: dict[str, int] = field(default_factory=dict)
+    days: list[int] = field(default_factory=list)
+
+    def complete_before(self, inputs: Sequence[Input]) -> int:
+        """The time before which results can expect nothing more from `inputs`."""
+        return min(self.clocks.get(source.table, _LONG_AGO) - source.max_delay - source.after for source in inputs)
+
+
+@dataclass(kw_only=True)
 class SettlingStream(StreamJob):
-    """Appends each result to `output_dir/settled` once, when all inputs have moved past its time.
+    """Appends each result once to the table `output_dir/settled`, when it can no longer change.
 
-    That moment is the *horizon*. Input older than `lookback` before it is forgotten. Late rows, and
-    rows that break the order of arrival by turning up behind the horizon, go to `output_dir/late`.
-    A batch reads the buffer that the one before it left and writes its own to the other of two
-    folders, so it can be run again after a failure.
+    Input is appended to `output_dir/input`, `partition_days` days to a partition, and never rewritten.
+    A batch reads only the partitions that it settles, so its work does not grow while an input is
+    silent. Partitions that no result can need any more are forgotten, and may be expired by the storage.
+    Late rows, and rows that break the order of arrival by turning up for a settled time, go to
+    `output_dir/late`. Each batch writes to folders of its own, so it can be run again after a failure.
     """
 
-    inputs: Sequence[Input]
-    lookback: int
+    inputs: ClassVar[Sequence[Input]]
+    partition_days: int = 1
 
     @abstractmethod
     def _compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """The results for distinct input rows, each with the `result_time` that it belongs to."""
+        """The results for distinct input rows, each with the `result_time` that it belongs to.
+
+        Rows of an input that is not awaited have the `batch` that first brought them, to be passed on.
+        """
+
+    def columns_read(self) -> Mapping[str, Sequence[str]]:
+        return {source.table: source.columns for source in self.inputs}
 
     def settled(self) -> DataFrame:
         """The final results."""
-        return self.spark.read.parquet(*map(self._settled_dir, self._finished_batches()))
+        written = self._finished_batches() + self.is_closed()
+        if not written:
+            raise FileNotFoundError(f"No batch has finished in {self.output_dir}")
+        return self.spark.read.parquet(f"{self.output_dir}/settled").where(F.col("batch") < written).drop("batch")
 
     @scratch_scope()
     def flush(self) -> DataFrame:
-        """Store the results beyond the horizon in `output_dir/pending`; they stand unless more arrives."""
-        buffer, horizon = self._left_by(self._finished_batches()[-1])
-        return write_parquet(self._results(buffer, micros("result_time") >= horizon), f"{self.output_dir}/pending")
+        """Store the results that are not yet final in `output_dir/pending`; they stand unless more arrives."""
+        return write_parquet(self._unsettled(), f"{self.output_dir}/pending")
+
+    @scratch_scope()
+    def close(self) -> None:
+        """Declare the input complete, and append all remaining results. No more input is accepted."""
+        if not self.is_closed():
+            self.catch_up()
+            write_parquet(self._unsettled(), f"{self.output_dir}/settled/batch={self._finished_batches()}")
+            filesystem.touch(self.spark, f"{self.output_dir}/progress/closed")
+
+    def is_closed(self) -> bool:
+        return filesystem.exists(self.spark, f"{self.output_dir}/progress/closed")
 
     def result(self) -> DataFrame:
-        return self.settled().unionByName(self.flush())
+        return self.settled() if self.is_closed() else self.settled().unionByName(self.flush())
 
     def late(self, table: str) -> DataFrame:
         """The distinct rows of an input that were set aside."""
-        rows = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.output_dir}/late")
-        return _rows_of(rows, table).distinct()
+        rows = self.spark.read.parquet(f"{self.output_dir}/late")
+        return rows.where(F.isnotnull(table)).select(f"{table}.*").distinct()
 
     def _writer(self) -> DataStreamWriter:
         """All inputs as one stream, with a struct column for each."""
@@ -88,55 +135,115 @@ class SettlingStream(StreamJob):
                 F.struct(*source.columns).alias(source.table),
                 micros(source.time).alias("time"),
                 micros(source.clock).alias("clock"),
-                F.lit(source.max_delay).cast("bigint").alias("max_delay"),
             )
             for source in self.inputs
         ).writeStream.foreachBatch(self._process)
 
     @scratch_scope()
     def _process(self, arrived: DataFrame, batch_id: int) -> None:
-        kept, start = self._left_by(batch_id - 1) if batch_id else (arrived.limit(0), _LONG_AGO)
-        is_late = F.expr(f"clock - time > max_delay OR time < {start}")
-        rows = kept.unionByName(arrived.where(~is_late)).distinct()
-
-        clocks, lateness = Observation(), Observation()
-        reached = (F.expr(f"max(IF({s.table} IS NULL, NULL, clock)) - {s.wait} AS {s.table}") for s in self.inputs)
+        if batch_id < self._finished_batches():
+            return
+        if self.is_closed():
+            raise ValueError(f"The stream in {self.output_dir} is closed, but more input has landed")
+        earlier = self._progress(batch_id - 1)
+        settled_before, forgotten_before = self._horizon(earlier), earlier.complete_before(self.inputs)
+        seen = self._append(arrived, batch_id, settled_before, forgotten_before)
+
+        active = [source for source in self.inputs if seen[source.table].clock is not None]
+        clocks = {s.table: max(seen[s.table].clock, earlier.clocks.get(s.table, _LONG_AGO)) for s in active}
+        progress = _Progress(earlier.clocks | clocks, sorted({*earlier.days, *seen["days"]}))
+        completed = [
+            (max(seen[s.table].first - s.after, forgotten_before), min(seen[s.table].last + s.before + 1, settled_before))
+            for s in active
+            if not s.awaited
+        ]
+        results = self._results(progress, batch_id, (settled_before, self._horizon(progress)), completed)
+        write_parquet(results, f"{self.output_dir}/settled/batch={batch_id}")
+
+        needed_from = progress.complete_before(self.inputs) - max(source.before for source in self.inputs)
+        kept = _Progress(progress.clocks, self._days_within(progress, [(needed_from, _FAR_AHEAD)]))
+        filesystem.write_bytes(self.spark, self._progress_file(batch_id), json.dumps(asdict(kept)).encode())
+        filesystem.touch(self.spark, f"{self.output_dir}/progress/finished-{batch_id}")
+
+    def _append(self, arrived: DataFrame, batch_id: int, settled_before: int, forgotten_before: int) -> dict:
+        """Store a batch's rows. Returns its `days`, and per input its last `clock` and `first` and `last` time."""
+
+        def overdue(source: Input) -> Column:
+            too_old = F.col("time") < (settled_before if source.awaited else forgotten_before)
+            return F.isnotnull(source.table) & (too_old | (F.col("clock") - F.col("time") > source.max_delay))
+
+        def extent(source: Input) -> Column:
+            clock, time = (F.when(F.isnotnull(source.table), F.col(name)) for name in ("clock", "time"))
+            ends = F.struct(F.max(clock).alias("clock"), F.min(time).alias("first"), F.max(time).alias("last"))
+            return ends.alias(source.table)
+
+        is_late, seen, lateness = reduce(or_, map(overdue, self.inputs)), Observation(), Observation()
+        day = (floor_to(F.col("time"), self.partition_days * DAY) / DAY).cast("int")
+        timely = arrived.where(~is_late).withColumns({"batch": F.lit(batch_id), "day": day, "part": F.lit(batch_id)})
+        timely = timely.observe(seen, F.collect_set("day").alias("days"), *map(extent, self.inputs))
+        appender = timely.write.partitionBy("day", "part").mode("overwrite").option("partitionOverwriteMode", "dynamic")
         late = arrived.where(is_late).distinct().observe(lateness, F.count("*").alias("n"))
-        buffer, _ = concurrently(
+        concurrently(
             arrived.sparkSession,
-            lambda: write_parquet(rows.observe(clocks, *reached), self._buffer_dir(batch_id)),
-            lambda: write_parquet(late, f"{self.output_dir}/late/batch-{batch_id:08d}"),
+            lambda: appender.parquet(f"{self.output_dir}/input"),
+            lambda: write_parquet(late, f"{self.output_dir}/late/batch={batch_id}"),
         )
         logger.info("Batch %d set aside %d late rows", batch_id, lateness.get["n"])
-
-        horizon = max(start, min(_LONG_AGO if time is None else time for time in clocks.get.values()))
-        folder = self._settled_dir(batch_id)
-        write_parquet(self._results(buffer, micros("result_time").between(start, horizon - 1)), folder)
-        filesystem.touch(self.spark, f"{folder}/_HORIZON_{horizon}")
-
-    def _results(self, buffer: DataFrame, wanted: Column) -> DataFrame:
-        tables = {source.table: _rows_of(buffer, source.table) for source in self.inputs}
-        return self._compute(tables).where(wanted).drop("result_time")
-
-    def _left_by(self, batch_id: int) -> tuple[DataFrame, int]:
-        """The rows that are still needed after a finished batch, and its horizon."""
-        (marker,) = filesystem.glob(self.spark, f"{self._settled_dir(batch_id)}/_HORIZON_*")
-        horizon = int(marker.rsplit("_", 1)[1])
-        buffer = self.spark.read.parquet(self._buffer_dir(batch_id))
-        return buffer.where(F.col("time") >= horizon - self.lookback), horizon
-
-    def _finished_batches(self) -> list[int]:
-        markers = filesystem.glob(self.spark, f"{self.output_dir}/settled/*/_HORIZON_*")
-        if not markers:
-            raise FileNotFoundError(f"No batch has finished in {self.output_dir}")
-        return [int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers]
-
-    def _settled_dir(self, batch_id: int) -> str:
-        return f"{self.output_dir}/settled/batch-{batch_id:08d}"
-
-    def _buffer_dir(self, batch_id: int) -> str:
-        return f"{self.output_dir}/buffer-{batch_id % 2}"
-
-
-def _rows_of(mixed: DataFrame, table: str) -> DataFrame:
-    return mixed.where(F.isnotnull(table)).select(f"{table}.*")
+        return seen.get
+
+    def _unsettled(self) -> DataFrame:
+        batch_id = self._finished_batches() - 1
+        progress = self._progress(batch_id)
+        return self._results(progress, batch_id, (self._horizon(progress), _FAR_AHEAD))
+
+    def _results(self, progress: _Progress, batch_id: int, due: Span, completed: Sequence[Span] = ()) -> DataFrame:
+        """All results that are `due`, and those of the `completed` spans that this batch made possible."""
+        spans = [(start, end) for start, end in (due, *completed) if start < end]
+        needed = {s.table: [(start - s.before, end + s.after) for start, end in spans] for s in self.inputs}
+        stored = self._stored(self._days_within(progress, sum(needed.values(), []))).where(F.col("batch") <= batch_id)
+
+        def distinct_rows(source: Input) -> DataFrame:
+            rows = stored.where(F.isnotnull(source.table) & _within(F.col("time"), needed[source.table]))
+            rows = rows.select(f"{source.table}.*", "batch").groupBy(*source.columns).agg(F.min("batch").alias("batch"))
+            return rows.drop("batch") if source.awaited else rows
+
+        wanted = _within(micros("result_time"), [due])
+        if completed:
+            wanted |= _within(micros("result_time"), completed) & (F.col("batch") == batch_id)
+        results = self._compute({source.table: distinct_rows(source) for source in self.inputs})
+        return results.where(wanted).drop("result_time", "batch")
+
+    def _stored(self, days: Sequence[int]) -> DataFrame:
+        columns = {"time": "bigint", "batch": "int"}
+        for source in self.inputs:
+            types = {name: TABLES[source.table].columns[name] for name in source.columns}
+            columns[source.table] = f"struct<{ddl(types)}>"
+        if not days:
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self.output_dir}/input/day={day}" for day in days))
+
+    def _days_within(self, progress: _Progress, spans: Sequence[Span]) -> list[int]:
+        return [
+            day
+            for day in progress.days
+            if any(day * DAY < end and start < (day + self.partition_days) * DAY for start, end in spans)
+        ]
+
+    def _horizon(self, progress: _Progress) -> int:
+        return progress.complete_before([source for source in self.inputs if source.awaited])
+
+    def _progress(self, batch_id: int) -> _Progress:
+        if batch_id < 0:
+            return _Progress()
+        return _Progress(**json.loads(filesystem.read_bytes(self.spark, self._progress_file(batch_id))))
+
+    def _progress_file(self, batch_id: int) -> str:
+        return f"{self.output_dir}/progress/{batch_id}.json"
+
+    def _finished_batches(self) -> int:
+        return filesystem.count_numbered(self.spark, f"{self.output_dir}/progress/finished-")
+
+
+def _within(time: Column, spans: Sequence[Span]) -> Column:
+    return reduce(or_, (time.between(start, end - 1) for start, end in spans), F.lit(False))

@@ -1,13 +1,13 @@
 """Streams that keep a stored table current from rows arriving in any order, however late.
 
 As no row may be dropped, there is no watermark, and Spark's state grows with the number of ids.
-On a cluster, keep it on disk with the RocksDB state store provider.
+It is kept on disk, in RocksDB.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,13 +17,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.decisions.cases import alert_priority
 from riskloom.decisions.fusion import action
 from riskloom.functions.time import HOUR, floor_to, from_micros, micros
-from riskloom.operators.joins import first_per_key, lookup
+from riskloom.operators.joins import first_per_key
+from riskloom.runtime import materialize, scratch_scope
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.schemas import TABLES
 from riskloom.streaming.job import StreamJob
 
 
 class Tally(StreamJob):
-    """A streaming aggregation by `key` whose changed rows are upserted into `output_dir/table`."""
+    """A streaming aggregation whose changed rows keep `output_dir/table` current, one row per `key`."""
 
     key: tuple[str, ...]
 
@@ -45,7 +47,10 @@ class Tally(StreamJob):
             # Spark commits a batch's state only if all of its rows are computed.
             changed.write.format("noop").mode("append").save()
         else:
-            self._table().upsert(changed, f"batch-{batch_id}")
+            self._apply(changed, f"batch-{batch_id}")
+
+    def _apply(self, changed: DataFrame, name: str) -> None:
+        self._table().upsert(changed, name)
 
 
 class HourlyAlertVolume(Tally):
@@ -53,11 +58,13 @@ class HourlyAlertVolume(Tally):
 
     key = ("hour_start", "recommended_action", "alert_priority")
 
+    def columns_read(self) -> Mapping[str, Sequence[str]]:
+        return {"alerts": ("alert_id", "event_time", "model_score")}
+
     def _aggregated(self) -> DataFrame:
         score = F.col("model_score")
         return (
             self._landed("alerts")
-            .select("alert_id", "event_time", "model_score")
             .transform(_each_once, ["alert_id"])
             .groupBy(
                 from_micros(floor_to(micros("event_time"), HOUR)).alias("hour_start"),
@@ -73,6 +80,9 @@ class CaseStatus(Tally):
 
     key = ("case_id",)
 
+    def columns_read(self) -> Mapping[str, Sequence[str]]:
+        return {"investigations": [name for name in TABLES["investigations"].columns if name != "account_id"]}
+
     def _aggregated(self) -> DataFrame:
         state = F.struct(
             "transaction_id", "case_status", "review_outcome", "investigator_team", "confirmed_loss", "recovery_amount"
@@ -95,36 +105,49 @@ class DeviceFanout(Tally):
     """The devices that enough accounts pay from to fire the fan-out rule, in `output_dir/devices`.
 
     State is kept per device and account, so a kiosk is spread over all tasks like any other rows.
+    The table has just a count and the few earliest uses per device, updated from the changed pairs.
     """
 
-    key = ("device_id", "account_id")
+    key = ("device_id",)
+
+    def columns_read(self) -> Mapping[str, Sequence[str]]:
+        return {"payments": ("device_id", "account_id", "event_time")}
 
     def result(self) -> DataFrame:
         return self._devices().read()
 
     def _devices(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/devices", ["device_id"])
+        return KeyedTable(self.spark, f"{self.output_dir}/devices", self.key)
 
     def _aggregated(self) -> DataFrame:
-        uses = self._landed("payments").dropna(subset=list(self.key))
-        return uses.groupBy(*self.key).agg(F.min("event_time").alias("first_use"))
+        # In a stream the current time is that of the batch, and stays so when the batch is run again.
+        uses = self._landed("payments").dropna().withColumn("batch_time", F.current_timestamp())
+        return uses.groupBy("device_id", "account_id").agg(
+            F.min("event_time").alias("first_use"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        )
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        threshold = self.settings.rules.linked_accounts
-        changed.persist()
-        try:
-            super()._store(changed, batch_id)
-            uses = lookup(self._table().read(), changed.select("device_id").distinct(), ["device_id"], "left_semi")
-            sizes = uses.groupBy("device_id").agg(F.count("*").alias("n_accounts"))
-            times = (
-                first_per_key(uses, ["device_id"], "first_use", n=threshold)
-                .groupBy("device_id")
-                .agg(F.min("first_use").alias("first_used"), F.max("first_use").alias("fanout_time"))
-            )
-            flagged = sizes.where(F.col("n_accounts") >= threshold).join(times, "device_id")
-            self._devices().upsert(flagged, f"batch-{batch_id}")
-        finally:
-            changed.unpersist()
+    @scratch_scope()
+    def _apply(self, changed: DataFrame, name: str) -> None:
+        """The table is written last, so that a batch that is run again starts from the same counts."""
+        threshold, changed = self.settings.rules.linked_accounts, materialize(changed)
+        counts, uses = changed.selectExpr("device_id", "bigint(is_new) AS n_accounts"), changed.drop("is_new")
+        if self._table().exists():
+            known = materialize(self._table().read().join(changed.select("device_id").distinct(), "device_id"))
+            counts = known.select(*counts.columns).union(counts)
+            uses = known.select("device_id", F.inline("earliest")).unionByName(uses)
+
+        uses = uses.groupBy("device_id", "account_id").agg(F.min("first_use").alias("first_use"))
+        earliest = (
+            first_per_key(uses, self.key, "first_use", "account_id", n=threshold)
+            .groupBy("device_id")
+            .agg(F.collect_list(F.struct("account_id", "first_use")).alias("earliest"))
+        )
+        updated = counts.groupBy("device_id").agg(F.sum("n_accounts").alias("n_accounts")).join(earliest, "device_id")
+        updated = materialize(updated)
+        times = ("array_min(earliest.first_use) AS first_used", "array_max(earliest.first_use) AS fanout_time")
+        flagged = updated.where(F.col("n_accounts") >= threshold).selectExpr("device_id", "n_accounts", *times)
+        self._devices().upsert(flagged, name)
+        self._table().upsert(updated, name)
 
 
 def _each_once(stream: DataFrame, key: list[str]) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.decisions.fusion import FUSED_SCORES, IS_ALERT, min_max_scaled, with_decisions
@@ -15,7 +15,6 @@ from riskloom.features.velocity import VELOCITY_FEATURES, VELOCITY_INPUTS, with_
 from riskloom.functions.numeric import clip
 from riskloom.functions.time import DAY, HOUR, micros
 from riskloom.models.stack import FRAUD_SCORES
-from riskloom.settings import DEFAULTS, Settings
 from riskloom.streaming.settling import Input, SettlingStream
 
 # How long after the event a payment or login may arrive, and its model scores.
@@ -23,52 +22,48 @@ MAX_DELAY = DAY
 MAX_SCORE_DELAY = 2 * DAY
 
 
-def _events(table: str, *columns: str) -> Input:
+def _events(table: str, *columns: str, before: int = 0, after: int = 0) -> Input:
     columns = ("account_id", "event_time", "received_at", *columns)
-    return Input(table, columns, wait=MAX_DELAY, max_delay=MAX_DELAY, keep="account_id IS NOT NULL")
+    return Input(table, columns, MAX_DELAY, before, after, keep="account_id IS NOT NULL")
 
 
 class Velocity(SettlingStream):
     """The velocity features of every payment that arrives in time."""
 
-    inputs = (_events("payments", "transaction_id", *VELOCITY_INPUTS),)
-    lookback = DAY
+    inputs = (_events("payments", "transaction_id", *VELOCITY_INPUTS, before=DAY),)
 
     def _compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         measured = with_velocity(tables["payments"])
         return measured.selectExpr("transaction_id", "account_id", *VELOCITY_FEATURES, "event_time AS result_time")
 
 
+@dataclass(kw_only=True)
 class AlertQueue(SettlingStream):
     """Payments joined with their model scores, ruled and fused; those not approved are queued.
 
-    A stream has no batch to scale the anomaly score to, so its `anomaly_range` is fixed beforehand.
+    An alert is appended as soon as its score is there and its velocity is final, so an outage of
+    the scores holds up only the payments that lack one. A stream has no batch to scale the anomaly
+    score to, so its `anomaly_range` is fixed beforehand.
     """
 
+    anomaly_range: tuple[float | None, float | None]
+
     inputs = (
-        _events("payments", "transaction_id", *RULE_INPUTS),
+        _events("payments", "transaction_id", *RULE_INPUTS, before=HOUR),
         Input(
             "score_log",
             ("transaction_id", "scored_at", *FRAUD_SCORES),
-            wait=MAX_SCORE_DELAY,
             max_delay=0,
+            after=MAX_SCORE_DELAY,
+            awaited=False,
             time="scored_at",
             clock="scored_at",
         ),
     )
-    lookback = HOUR
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        landing_dir: str,
-        output_dir: str,
-        settings: Settings = DEFAULTS,
-        *,
-        anomaly_range: tuple[float | None, float | None],
-    ):
-        super().__init__(spark, landing_dir, output_dir, settings)
-        self.anomaly_range = anomaly_range
+
+    def result(self) -> DataFrame:
+        """The stored queue. It has the last day's alerts too once it is closed."""
+        return self.settled()
 
     def _compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         scored = (
@@ -87,6 +82,7 @@ class AlertQueue(SettlingStream):
                 "recommended_action",
                 "priority_band",
                 "reason_codes",
+                "batch",
                 F.col("event_time").alias("result_time"),
             )
         )
@@ -97,9 +93,8 @@ class TakeoverWatch(SettlingStream):
 
     inputs = (
         _events("login_events", "login_id", "success_flag", "device_seen_before", "password_reset_recent"),
-        replace(_events("payments", "transaction_id", "amount"), wait=MAX_DELAY + HOUR),
+        _events("payments", "transaction_id", "amount", after=HOUR),
     )
-    lookback = 0
 
     def _compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         findings = payments_after_risky_logins(tables["login_events"], tables["payments"], within=HOUR)

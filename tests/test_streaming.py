@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from riskloom.plans import streams
+from riskloom.streaming.settling import SettlingStream
 from riskloom.streaming.tallies import CaseStatus, DeviceFanout, HourlyAlertVolume
-from riskloom.streaming.watches import TakeoverWatch, Velocity
-from tests.support import START, assert_same_rows, duck, payment, stated, write_rows
+from riskloom.streaming.watches import AlertQueue, TakeoverWatch, Velocity
+from tests.support import START, assert_same_rows, duck, payment, stated, write_rows, write_tables
 
 
 def _lose_last_commit(folder):
@@ -38,6 +42,7 @@ def test_tallies_take_any_order_repeats_and_a_crash(spark, awkward_dir, tmp_path
         if delivery == 1:
             _lose_last_commit(tmp_path)
     assert_same_rows(job.result(), stated(awkward_dir, statement))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def _in_arrival_order(data_dir, table, parts):
@@ -79,7 +84,95 @@ def test_velocity_forgets_old_rows_and_sets_aside_those_behind_the_horizon(spark
         return sorted(row.transaction_id for row in rows.collect())
 
     assert (ids(job.settled()), ids(job.flush()), ids(job.late("payments"))) == ([0, 10, 20], [30], [1])
-    assert ids(spark.read.parquet(f"{tmp_path}/buffer-0").select("payments.*")) == [20, 30]
+
+    for expired in sorted(tmp_path.glob("input/day=*"))[:-1]:
+        shutil.rmtree(expired)
+    job.close()
+    assert ids(job.result()) == [0, 10, 20, 30]
+
+
+def _hours(count):
+    return START + timedelta(hours=count)
+
+
+def _score(transaction_id, hour):
+    high = {"logit_score": 0.9, "hgb_score": 0.9, "anomaly_score": 0.5}
+    return {"transaction_id": transaction_id, "scored_at": _hours(hour), **high}
+
+
+@pytest.fixture
+def days_read(monkeypatch):
+    """How many day partitions of its input each batch has opened."""
+    counts, read = [], SettlingStream._stored
+
+    def counting(job, days):
+        counts.append(len(days))
+        return read(job, days)
+
+    monkeypatch.setattr(SettlingStream, "_stored", counting)
+    return counts
+
+
+def test_alerts_are_queued_once_and_promptly_through_a_score_outage_and_crashes(spark, tmp_path, days_read):
+    queue = AlertQueue(spark, f"{tmp_path}/landing", str(tmp_path), anomaly_range=(0.0, 1.0))
+
+    def deliver(hour, *scores):
+        write_rows(tmp_path / "landing" / "payments" / f"{hour}.parquet", "payments", [payment(hour, at=_hours(hour))])
+        write_rows(tmp_path / "landing" / "score_log" / f"{hour}.parquet", "score_log", scores)
+        queue.catch_up()
+        return sorted(row.transaction_id for row in queue.result().collect())
+
+    assert deliver(0, _score(0, 0)) == []
+    assert deliver(25) == [0]
+    _lose_last_commit(tmp_path)
+    assert [deliver(hour) for hour in (100, 200, 300)] == [[0]] * 3
+    assert days_read[-2:] == [2, 2]
+
+    assert deliver(400, _score(0, 0), _score(25, 73), _score(100, 149), _score(200, 200)) == [0, 25, 200]
+    _lose_last_commit(tmp_path)
+    (tmp_path / "progress" / "finished-5").unlink()
+    assert deliver(401, _score(200, 200), _score(400, 400)) == [0, 25, 200]
+    queue.close()
+    queue.close()
+    assert sorted(row.transaction_id for row in spark.read.parquet(f"{tmp_path}/settled").collect()) == [0, 25, 200, 400]
+    with pytest.raises(StreamingQueryException, match="is closed"):
+        deliver(402)
+
+
+def test_a_backlog_is_taken_in_bounded_batches_that_read_nothing_while_an_input_is_silent(spark, tmp_path, days_read):
+    for day in range(3):
+        write_rows(tmp_path / "landing" / "payments" / f"{day}.parquet", "payments", [payment(day, at=_hours(48 * day))])
+    TakeoverWatch(spark, f"{tmp_path}/landing", str(tmp_path), max_batch_bytes=1).catch_up()
+    assert days_read == [0, 0, 0]
+
+
+@pytest.mark.parametrize("job", [streams.stream_device_fanout, streams.stream_velocity_features])
+def test_a_rerun_takes_in_new_rows_and_refuses_changed_ones(spark, awkward_dir, tmp_path, job):
+    earlier = duck(awkward_dir, "FROM payments WHERE received_at < '2025-06-07'").to_pylist()
+    fewer = write_tables(tmp_path / "fewer", payments=earlier)
+    for data_dir in (fewer, fewer, awkward_dir):
+        result = job(spark, data_dir, output_dir=str(tmp_path), deliveries=1)
+    assert_same_rows(result, stated(awkward_dir, job.__name__))
+    with pytest.raises(ValueError, match="have changed"):
+        job(spark, fewer, output_dir=str(tmp_path))
+
+
+def test_an_alert_queue_takes_in_new_rows_until_it_is_closed(spark, tmp_path):
+    def run(hours, keep_open):
+        payments, scores = [payment(hour, at=_hours(hour)) for hour in hours], [_score(hour, hour) for hour in hours]
+        data_dir = write_tables(tmp_path / str(len(hours)), payments=payments, score_log=scores)
+        queue = streams.stream_alert_queue(spark, data_dir, output_dir=str(tmp_path), deliveries=1, keep_open=keep_open)
+        return sorted(row.transaction_id for row in queue.collect())
+
+    assert run([0, 50], keep_open=True) == [0]
+    assert run([0, 50, 51], keep_open=False) == [0, 50, 51]
+    with pytest.raises(ValueError, match="is closed"):
+        run([0, 50, 51, 52], keep_open=False)
+
+
+@pytest.mark.parametrize("job", [streams.stream_device_fanout, streams.stream_alert_queue])
+def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path, payments=[], score_log=[])).isEmpty()
 
 
 def test_a_started_stream_follows_its_landing_folder(spark, tmp_path):
