@@ -7,7 +7,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,38 +17,49 @@ from riskloom import plans
 from riskloom.plans.workspace import Options
 from riskloom.session import build_session
 from riskloom.settings import Settings
+from riskloom.sources.files import SPLIT_CSV_CONF
+from riskloom.sources.tables import TablePaths
 
 Job = Callable[..., DataFrame]
 
 _PATH_OPTIONS = {
     "output_dir": "folder for what the job writes",
     "feature_dir": "a stored feature table to use instead of building one",
-    "model_dir": "saved models to use instead of fitting them",
+    "model_dir": "saved models; by default those in the output folder",
     "feature_files": "folder of CSV files with ready features",
+    "payment_file": "CSV or Parquet file or folder of raw payments",
+    "baseline_dir": "saved baselines of the training period",
+    "tokenizer_file": "definition of a tokenizer, as JSON",
 }
 
 
-def jobs() -> dict[str, Job]:
-    """Every function of `riskloom.plans` that takes `(spark, data_dir)`, by name."""
-    found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every function of `modules` that takes `(spark, data_dir)`, by name."""
+    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    found = {name: job for name, job in functions if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]}
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, with options for its folders, its settings and its numeric arguments."""
-    parser = argparse.ArgumentParser(prog="riskloom", description="Fraud and payment-integrity analytics on Spark.")
+def jobs() -> dict[str, Job]:
+    """The jobs of `riskloom.plans`."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(*(importlib.import_module(module.name) for module in modules))
+
+
+def build_parser(offered: Mapping[str, Job] | None = None, program: str = __package__) -> argparse.ArgumentParser:
+    """A subcommand per job, with options for its folders, its settings and its plain arguments."""
+    parser = argparse.ArgumentParser(prog=program, description=importlib.import_module(program).__doc__.splitlines()[0])
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        if offered is None:
+            command.add_argument("--table", nargs=2, metavar=("NAME", "PATH"), action="append", help="a table elsewhere")
+            command.add_argument("--split-csv", action="store_true", help="CSV input has no line breaks inside fields")
         _add_job_options(command, job)
     return parser
 
@@ -61,18 +74,26 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option, metavar="PATH", help=_PATH_OPTIONS[name])
         elif name == "settings":
             command.add_argument(option, metavar="FILE", type=Settings.from_file, help="TOML or JSON settings")
-        elif isinstance(default, int | float):
-            command.add_argument(option, type=type(default), help=f"default: {default}")
+        elif name == "fit_missing":
+            command.add_argument(option, action="store_true", default=False, help="fit what has not been saved yet")
+        elif default is False:
+            command.add_argument(option, action="store_true")
+        elif isinstance(default, int | float | str | date):
+            parse = date.fromisoformat if isinstance(default, date) else type(default)
+            command.add_argument(option, type=parse, help=f"default: {default}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that `arguments` name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save = options.pop("job"), options.pop("save", None)
+    options = vars((parser or build_parser()).parse_args(arguments))
+    job, save, data_dir = options.pop("job"), options.pop("save", None), options.pop("data_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = job(build_session(f"riskloom {job.__name__}"), **options)
+    if "table" in options:
+        data_dir = TablePaths(dict(options.pop("table")), data_dir)
+    conf = {SPLIT_CSV_CONF: "true"} if options.pop("split_csv", False) else {}
+    result = job(build_session(f"riskloom {job.__name__}", conf=conf), data_dir, **options)
     if save:
         result.write.parquet(save)
     else:

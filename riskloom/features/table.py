@@ -16,10 +16,13 @@ from riskloom.features.amounts import (
     with_peer_ratio,
 )
 from riskloom.features.profile import CUSTOMER_CONTEXT, account_context, with_basic_features
-from riskloom.features.velocity import with_velocity
+from riskloom.features.velocity import VELOCITY_INPUTS, with_velocity
 from riskloom.graph.features import graph_features, with_graph_features
 from riskloom.graph.links import LINK_INPUTS
 from riskloom.runtime import concurrently, materialize
+from riskloom.sources import filesystem
+from riskloom.sources.files import require_columns
+from riskloom.sources.schemas import PAYMENTS
 
 # The inputs of every payment model, in order, with their types.
 MODEL_FEATURE_TYPES = {
@@ -54,6 +57,17 @@ MODEL_FEATURE_TYPES = {
 }
 MODEL_FEATURES = tuple(MODEL_FEATURE_TYPES)
 
+# The payment columns from which the features are made; the graph also uses payees and labels, if there.
+FEATURE_INPUTS = (
+    "transaction_id",
+    "account_id",
+    "event_time",
+    *VELOCITY_INPUTS,
+    "device_seen_before",
+    "geo_seen_before",
+    *(name for name in MODEL_FEATURES if name in PAYMENTS.columns and name not in VELOCITY_INPUTS),
+)
+
 # Feature values within this relative distance differ only by floating-point noise.
 FEATURE_NOISE = 1e-12
 
@@ -101,9 +115,16 @@ class Baselines:
         for part in fields(self):
             getattr(self, part.name).write.mode("overwrite").parquet(f"{path}/{part.name}")
 
+    @classmethod
+    def missing(cls, spark: SparkSession, path: str) -> list[str]:
+        """The parts that have not been saved at `path`."""
+        return [part.name for part in fields(cls) if not filesystem.any_match(spark, f"{path}/{part.name}/*.parquet")]
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Baselines:
         """The baselines stored at `path`."""
+        if missing := cls.missing(spark, path):
+            raise FileNotFoundError(f"The baselines {missing} have not been saved in {path}")
         return cls(*(spark.read.parquet(f"{path}/{part.name}") for part in fields(cls)))
 
     def apply(self, payments: DataFrame, context: DataFrame | None = None) -> DataFrame:
@@ -125,8 +146,9 @@ def build_features(
 ) -> DataFrame:
     """Add context and all `MODEL_FEATURES` to distinct payments that have an account.
 
-    Without `baselines`, they are fitted on these payments.
+    Without `baselines`, they are fitted on these payments. Lacking one of the `FEATURE_INPUTS` is an error.
     """
+    require_columns(payments, FEATURE_INPUTS, "The payment table")
     payments = materialize(payments)
     baselines, windowed = concurrently(
         payments.sparkSession,

@@ -27,19 +27,28 @@ BACKTEST_THRESHOLDS = {
 }
 
 
-def ruled_payments(tables: Tables, settings: Settings) -> DataFrame:
-    """Every payment that has an account, with its split, fraud label and rule results."""
-    features = rules.with_rule_features(tables.payments(*rules.RULE_INPUTS, "label_fraud"))
-    return rules.with_rules(features, settings.rules).withColumn("split", split_name(settings.holdout_start))
+def ruled_payments(tables: Tables, settings: Settings, holdout_only: bool = False) -> DataFrame:
+    """Every payment that has an account, with its split, fraud label and rule results.
 
+    For the holdout alone, just the hour before it is read as well, since no rule looks further back.
+    """
+    payments = tables.payments(*rules.RULE_INPUTS, "label_fraud")
+    if holdout_only:
+        payments = payments.where(f"event_time >= TIMESTAMP_NTZ '{settings.holdout_start}' - INTERVAL 1 HOUR")
+    ruled = rules.with_rules(rules.with_rule_features(payments), settings.rules)
+    ruled = ruled.withColumn("split", split_name(settings.holdout_start))
+    return ruled.where(F.col("split") == HOLDOUT) if holdout_only else ruled
 
-def logged_decisions(tables: Tables, settings: Settings, *score_columns: str) -> DataFrame:
-    """`ruled_payments` that the score log knows, with their fused scores, action and priority."""
-    scores = tables.scores(*FRAUD_SCORES, *score_columns)
-    payments = ruled_payments(tables, settings).select(
-        "transaction_id", "account_id", "event_time", "amount", "label_fraud", "split", "rule_score", "reason_codes"
-    )
-    return decide_by_split(payments.join(scores, "transaction_id"), settings.thresholds)
+
+def logged_decisions(tables: Tables, settings: Settings, *columns: str, holdout_only: bool = False) -> DataFrame:
+    """`ruled_payments` that the score log knows, with their fused scores, action and priority.
+
+    The rows are stored on the way, with only what fusion needs and the named `columns` of either table.
+    """
+    kept = ("split", "amount", "rule_score", *FRAUD_SCORES, *columns)
+    payments = ruled_payments(tables, settings, holdout_only)
+    scores = tables.scores(*(name for name in kept if name not in payments.columns))
+    return decide_by_split(payments.join(scores, "transaction_id").select(*kept), settings.thresholds)
 
 
 def rule_engine_reason_codes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,7 +92,7 @@ def base_rate_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_fusion_actions(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fuse logged model scores and rule hits into a fraud score, an action and a priority."""
-    return logged_decisions(Tables(spark, data_dir), settings).select(
+    return logged_decisions(Tables(spark, data_dir), settings, "transaction_id", "reason_codes").select(
         "transaction_id",
         "split",
         "rule_score",
@@ -100,7 +109,7 @@ def alert_score_breakdown(spark: SparkSession, data_dir: str, *, settings: Setti
     """Show for each alert what the models and the rules add to its fraud score, and its reasons in words."""
     parts = {f"{name.partition('_')[0]}_part": F.col(name) * weight for name, weight in FRAUD_WEIGHTS.items()}
     return (
-        logged_decisions(Tables(spark, data_dir), settings)
+        logged_decisions(Tables(spark, data_dir), settings, "transaction_id", "reason_codes")
         .where(IS_ALERT)
         .withColumns({**parts, "reasons": rules.reasons_in_words()})
         .select("transaction_id", "recommended_action", "fraud_score", *parts, "reasons")
@@ -111,7 +120,8 @@ def top_priority_alerts(
     spark: SparkSession, data_dir: str, *, size: int = 20, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the holdout payments that investigators should look at first."""
-    holdout = logged_decisions(Tables(spark, data_dir), settings).where(F.col("split") == HOLDOUT)
+    shown = ("transaction_id", "account_id", "reason_codes")
+    holdout = logged_decisions(Tables(spark, data_dir), settings, *shown, holdout_only=True)
     position = F.row_number().over(Window.partitionBy("split").orderBy(*most_urgent_first()))
     return (
         holdout.orderBy(*most_urgent_first())
@@ -133,7 +143,7 @@ def top_priority_alerts(
 def investigation_queue(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank all alerted payments, route them to a queue, and show the status of their cases."""
     tables = Tables(spark, data_dir)
-    decided = logged_decisions(tables, settings).select(
+    decided = logged_decisions(tables, settings, "transaction_id").select(
         "transaction_id", "recommended_action", "investigation_priority_score", "priority_band"
     )
     cases = leading_cases(case_states(tables.raw("investigations")))
@@ -165,7 +175,7 @@ def queue_expected_loss(spark: SparkSession, data_dir: str, *, settings: Setting
     at_stake = "greatest(amount, 0)"
     expected = F.expr(f"coalesce(sum(fraud_score * {at_stake}), 0)")
     return (
-        logged_decisions(tables, settings)
+        logged_decisions(tables, settings, "transaction_id")
         .join(cases, "transaction_id", "left")
         .groupBy("recommended_action", "priority_band")
         .agg(
@@ -187,7 +197,7 @@ def capacity_threshold_calibration(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Set alert thresholds from investigator capacity, and see their load and catch on the holdout."""
-    return calibrate_thresholds(logged_decisions(Tables(spark, data_dir), settings), capacity_percents)
+    return calibrate_thresholds(logged_decisions(Tables(spark, data_dir), settings, "label_fraud"), capacity_percents)
 
 
 def customer_risk_rollup(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -195,7 +205,7 @@ def customer_risk_rollup(spark: SparkSession, data_dir: str, *, settings: Settin
     tables = Tables(spark, data_dir)
     # Complementing the id makes the lowest one win among equal scores.
     per_account = (
-        logged_decisions(tables, settings)
+        logged_decisions(tables, settings, "transaction_id", "account_id")
         .groupBy("account_id")
         .agg(
             F.count("*").alias("n_payments"),

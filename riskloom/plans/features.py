@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from riskloom.decisions.scorecards import LOGIN_TAKEOVER, scored_to_base_rate
 from riskloom.features import amounts, history, profile
+from riskloom.features.behaviour import SHIFTS, behaviour_shifts
+from riskloom.features.episodes import probing_episodes
 from riskloom.features.incremental import apply_load
 from riskloom.features.logins import LOGIN_INPUTS, LOGIN_SIGNALS, login_context, with_login_signals
-from riskloom.features.table import FEATURE_TABLE, Baselines, build_features
+from riskloom.features.reviews import PARTIES, prior_reviews
+from riskloom.features.table import FEATURE_INPUTS, FEATURE_TABLE, Baselines, build_features
 from riskloom.features.velocity import VELOCITY_FEATURES, VELOCITY_INPUTS, with_velocity
 from riskloom.functions.time import HOLDOUT, TRAIN, before, in_split
 from riskloom.operators.reshape import union_all
@@ -44,19 +47,19 @@ def feature_store_build(
     without an account are counted and set aside in `output_dir/rejected_payments`.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    payments = tables.distinct("payments")
+    payments = tables.payments(*FEATURE_INPUTS, *Baselines.INPUTS, "label_ato")
     accounts, customers = tables.optional("accounts"), tables.optional("customers")
     protected = [name for name in settings.protected_columns if name in CUSTOMERS.columns]
     columns = dict.fromkeys([*FEATURE_TABLE, *protected])
     customer_columns = [name for name in columns if name in CUSTOMERS.columns]
 
     def build(split: str) -> DataFrame:
-        own = payments.where("account_id IS NOT NULL").where(in_split(split, settings.holdout_start))
+        own = payments.where(in_split(split, settings.holdout_start))
         features = build_features(own, accounts, customers, customer_columns=customer_columns)
         return features.withColumn("split", F.lit(split)).select(*columns)
 
     def set_aside() -> None:
-        rejected = write_parquet(payments.where("account_id IS NULL"), f"{folder}/rejected_payments")
+        rejected = write_parquet(tables.distinct("payments").where("account_id IS NULL"), f"{folder}/rejected_payments")
         logger.info("Set aside %d payments without an account", rejected.count())
 
     with scratch_scope():
@@ -85,7 +88,8 @@ def incremental_velocity_update(
 ) -> DataFrame:
     """Keep a stored velocity table current over loads of payments, cut by their time of arrival.
 
-    Late payments revise the stored rows that they affect. A rerun resumes at the first unfinished load.
+    Late payments revise the stored rows that they affect. A rerun skips the loads that are finished
+    and unchanged, and takes in whatever has arrived since.
     """
     payments = Tables(spark, data_dir).payments(*VELOCITY_INPUTS, "received_at")
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/velocity_table", ["transaction_id"])
@@ -176,6 +180,28 @@ def dormant_account_activation(spark: SparkSession, data_dir: str, *, min_silent
     )
 
 
+def prior_case_outcome_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each payment the review record of its account, device and payee as known at that moment."""
+    tables = Tables(spark, data_dir)
+    updates = tables.distinct("investigations", "transaction_id", "case_status", "review_outcome")
+    return prior_reviews(tables.distinct("payments", "event_time", *PARTIES.values()), updates)
+
+
+def account_behaviour_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each account's monthly spending and habits with its own past, and its spending with peers."""
+    tables = Tables(spark, data_dir)
+    segments = profile.account_context(spark, tables.raw("accounts"), tables.raw("customers"), ["customer_segment"])
+    return behaviour_shifts(tables.payments("amount", *SHIFTS.values()), segments)
+
+
+def card_testing_episodes(
+    spark: SparkSession, data_dir: str, *, probe_below: float = 10.0, min_probes: int = 6
+) -> DataFrame:
+    """Find bursts of tiny payments from one account, each with the larger payments that follow it."""
+    payments = Tables(spark, data_dir).payments("amount", "counterparty_account_id", "label_fraud")
+    return probing_episodes(payments, probe_below, min_probes)
+
+
 def login_context_for_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each payment its account's recent failed logins and last successful login."""
     tables = Tables(spark, data_dir)

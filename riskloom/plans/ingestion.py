@@ -70,7 +70,7 @@ def payment_feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
     Writes the typed `accepted` records, the rejected lines in `quarantine`, and `file_counts`.
     """
     folder = f"{output_folder(spark, output_dir)}/payment_feed"
-    lines = materialize(_parsed_feed(Tables(spark, data_dir)))
+    lines = materialize(parse_feed(Tables(spark, data_dir).raw("payment_feed")))
     rejected = lines.where("status != 'ok'").select("line_id", "file_name", "line_no", "raw_line", "status")
     counts = lines.groupBy("file_name").agg(
         count_where("status = 'ok'").alias("n_accepted"), count_where("status != 'ok'").alias("n_rejected")
@@ -84,12 +84,6 @@ def payment_feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
     return lines.select("line_id", "status", *FEED_COLUMNS)
 
 
-def _parsed_feed(tables: Tables) -> DataFrame:
-    """Parsing a line costs far more than moving it, so the lines are first spread over all cores."""
-    cores = tables.spark.sparkContext.defaultParallelism
-    return parse_feed(tables.raw("payment_feed").repartition(cores, "line_id"))
-
-
 def payment_feed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's good records into the stored payment table and return that table.
 
@@ -101,7 +95,7 @@ def payment_feed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
     _, records = concurrently(
         spark,
         lambda: stored.insert_new(as_unfed(tables.distinct("payments"))),
-        lambda: materialize(accepted_records(_parsed_feed(tables))),
+        lambda: materialize(accepted_records(parse_feed(tables.raw("payment_feed")))),
     )
     stored.upsert(feed_changes(stored.read(), records))
     return stored.read().select(

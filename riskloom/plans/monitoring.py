@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from riskloom.decisions.fusion import FUSED_SCORES, IS_ALERT, outcome_counts
 from riskloom.features.profile import account_context, with_context
 from riskloom.features.table import FEATURE_NOISE, MODEL_FEATURES
 from riskloom.functions.numeric import count_where
-from riskloom.functions.time import HOLDOUT, TRAIN, in_split, month_start, split_name
-from riskloom.models.stack import FRAUD_SCORES, TAKEOVER
-from riskloom.operators.classification import class_counts, classification_metrics, curve_points, judged
+from riskloom.functions.time import HOLDOUT, TRAIN, before, in_split, month_start, split_name
+from riskloom.models.stack import BOOSTED, FRAUD_SCORES, LOGISTIC, TAKEOVER
+from riskloom.operators.classification import auc_with_error, class_counts, classification_metrics, curve_points, judged
 from riskloom.operators.reshape import by_split
 from riskloom.operators.score_summaries import summarise_scores, summarised_auc
 from riskloom.operators.stability import approximate_cuts, population_stability
@@ -34,6 +36,9 @@ STAMPED_INPUTS = (
     "num_linked_accounts",
 )
 
+# The z-score beyond which a difference is significant at 5%, two-sided.
+SIGNIFICANT_Z = 1.96
+
 _AGAINST_FRAUD = {score: (score, "label_fraud") for score in FRAUD_SCORES}
 _DRIFT_COLUMNS = ("psi", "drift_flag", "n_out_of_range")
 
@@ -61,13 +66,37 @@ def roc_pr_curves(spark: SparkSession, data_dir: str, *, settings: Settings = DE
 def monthly_metric_trends(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Track the fused score's quality and alert volume by month and serving model version."""
     keys = ["month_start", "model_version"]
-    decided = logged_decisions(Tables(spark, data_dir), settings, "model_version").withColumns(
+    decided = logged_decisions(Tables(spark, data_dir), settings, "event_time", "label_fraud", "model_version")
+    decided = decided.withColumns(
         {"month_start": month_start("event_time"), "score": F.col("fraud_score"), "label": F.col("label_fraud")}
     )
     volumes = decided.groupBy(*keys).agg(F.count("*").alias("n_scored"), count_where(IS_ALERT).alias("n_alerts"))
     return classification_metrics(class_counts(decided, keys), keys, settings.thresholds.review, groups=volumes)
 
 
+def model_ab_evaluation(
+    spark: SparkSession, data_dir: str, *, champion: str = "m1", trial_start: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Decide whether a challenger model version ranks fraud better than the champion by more than chance."""
+    tables, arm, scores = Tables(spark, data_dir), ["score_name", "model_version"], (LOGISTIC, BOOSTED)
+    trial = tables.payments("label_fraud").where(~before("event_time", trial_start))
+    trial = trial.join(tables.scores(*scores, "model_version"), "transaction_id")
+    rows = judged(trial, ["model_version"], "score_name", {score: _AGAINST_FRAUD[score] for score in scores})
+    arms = materialize(auc_with_error(class_counts(rows, arm), arm))
+
+    is_champion = F.col("model_version") == champion
+    champions = arms.where(is_champion).selectExpr("score_name", "roc_auc AS to_beat", "auc_std_error AS its_error")
+    z_score = F.when(~is_champion, F.expr("try_divide(roc_auc - to_beat, hypot(auc_std_error, its_error))"))
+    verdict = (
+        F.when(is_champion, "champion")
+        .when(z_score > SIGNIFICANT_Z, "better")
+        .when(z_score < -SIGNIFICANT_Z, "worse")
+        .otherwise("undecided")
+    )
+    compared = arms.join(champions, "score_name", "left")
+    return compared.select(*arms.columns, z_score.alias("z_score"), verdict.alias("verdict"))
+
+
 def approx_score_auc(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Track each logged fraud score's ROC-AUC per month and to date, from small stored summaries."""
     tables, keys = Tables(spark, data_dir), ("score_name", "month_start")
@@ -143,12 +172,13 @@ def fairness_false_positive_rates(
 
 def alert_rate_parity_trend(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow by month whether some protected groups are alerted, or wrongly alerted, more than others."""
-    decided = _decisions_with_customers(Tables(spark, data_dir), settings)
+    decided = _decisions_with_customers(Tables(spark, data_dir), settings, "event_time")
     monthly = decided.withColumn("month_start", month_start("event_time"))
     return alert_parity(monthly, settings.protected_columns, "month_start")
 
 
-def _decisions_with_customers(tables: Tables, settings: Settings) -> DataFrame:
+def _decisions_with_customers(tables: Tables, settings: Settings, *columns: str) -> DataFrame:
     known = [name for name in settings.protected_columns if name in CUSTOMERS.columns]
     context = account_context(tables.spark, tables.raw("accounts"), tables.raw("customers"), known)
-    return with_context(logged_decisions(tables, settings), context.select("account_id", *known))
+    decided = logged_decisions(tables, settings, "account_id", "label_fraud", *columns)
+    return with_context(decided, context.select("account_id", *known))

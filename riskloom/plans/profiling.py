@@ -197,7 +197,7 @@ def score_histograms(
     spark: SparkSession, data_dir: str, *, bins: int = 50, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the distributions of the logged and fused scores, by split and true label."""
-    decided = logged_decisions(Tables(spark, data_dir), settings)
+    decided = logged_decisions(Tables(spark, data_dir), settings, "label_fraud")
     values = melt(decided, ["split", "label_fraud"], (LOGISTIC, BOOSTED, *FUSED_SCORES), "score_name")
     return (
         with_bins(values.where("value IS NOT NULL"), ["score_name"], bins, _EDGE_TOLERANCE)

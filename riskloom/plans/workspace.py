@@ -8,12 +8,12 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.table import FEATURE_TABLE
-from riskloom.functions.time import HOLDOUT, TRAIN
+from riskloom.features.table import FEATURE_TABLE, Baselines
+from riskloom.functions.time import HOLDOUT, TRAIN, in_split
 from riskloom.models.stack import Models, fit_models, is_saved, load_models, save_models
 from riskloom.operators.reshape import by_split
 from riskloom.plans.features import feature_store_build
-from riskloom.runtime import output_folder
+from riskloom.runtime import materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.files import read_table
 from riskloom.sources.tables import Tables
@@ -26,6 +26,7 @@ class Options(TypedDict, total=False):
     feature_dir: str | None
     model_dir: str | None
     settings: Settings
+    fit_missing: bool
 
 
 class Workspace:
@@ -34,7 +35,7 @@ class Workspace:
     Features are read from `feature_dir`. Without one, the job builds just the splits that it needs
     in `output_dir/work`, where they cannot be mistaken for the shared table. Models are loaded from
     `model_dir`. Without one they are those in `output_dir/models`, and any that are not there yet
-    are fitted first. Reports go to `output_dir/reports`.
+    are fitted first if `fit_missing`; otherwise their absence is an error. Reports go to `output_dir/reports`.
     """
 
     def __init__(
@@ -45,6 +46,7 @@ class Workspace:
         feature_dir: str | None = None,
         model_dir: str | None = None,
         settings: Settings = DEFAULTS,
+        fit_missing: bool = True,
     ):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
@@ -53,6 +55,7 @@ class Workspace:
         self.model_dir = model_dir or f"{self.folder}/models"
         self.settings = settings
         self._may_fit = model_dir is None
+        self._fit_missing = fit_missing
 
     def report(self, name: str) -> str:
         """The path of the report called `name`."""
@@ -81,14 +84,22 @@ class Workspace:
         training, _ = by_split(features)
         return features.where(F.col("split").isin(*splits)), self._fit(training, [*scores, *optional], refit)
 
-    def models(self, scores: Sequence[str]) -> Models:
-        """The models for `scores`, for a job that needs no feature rows."""
+    def models(self, scores: Sequence[str], optional: Sequence[str] = ()) -> Models:
+        """The models for `scores` and those `optional` ones that exist, for a job that needs no feature rows."""
         if self._to_fit(scores, refit=False):
-            return self._fit(self.features([TRAIN]), scores, refit=False)
-        return load_models(self.spark, self.model_dir, scores)
+            return self._fit(self.features([TRAIN]), [*scores, *optional], refit=False)
+        return load_models(self.spark, self.model_dir, scores, optional)
+
+    def baseline_dir(self) -> str:
+        """`output_dir/baselines`, after freezing the training period's there if they are missing and may be fitted."""
+        path = f"{self.folder}/baselines"
+        if self._fit_missing and Baselines.missing(self.spark, path):
+            training = self.tables.payments(*Baselines.INPUTS).where(in_split(TRAIN, self.settings.holdout_start))
+            Baselines.fit(materialize(training)).save(path)
+        return path
 
     def _to_fit(self, scores: Sequence[str], refit: bool) -> list[str]:
-        if not self._may_fit:
+        if not (self._may_fit and (refit or self._fit_missing)):
             return []
         return [score for score in scores if refit or not is_saved(self.spark, self.model_dir, score)]
 

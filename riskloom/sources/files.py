@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from riskloom.sources import filesystem
 from riskloom.sources.schemas import SYNONYMS, ddl
 
+# Set this to true where no CSV field holds a line break, and a large file is read by many tasks.
+SPLIT_CSV_CONF = "spark.riskloom.splitCsv"
+
 # RFC 4180 quoting with nothing trimmed, so that any text survives being written and read.
 CSV_DIALECT = {
     "header": "true",
@@ -56,27 +59,36 @@ def read_json(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Dat
 
 
 def read_table(
-    spark: SparkSession, path: str, columns: Mapping[str, str], required: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    required: Collection[str] = (),
+    damaged: str | None = None,
 ) -> DataFrame:
     """Read a CSV or Parquet file or folder, giving the declared `columns` their types.
 
     Columns are matched by name. Undeclared ones pass through, from CSV as text. A missing
-    `required` column is an error.
+    `required` column is an error. So is a CSV line that does not fit its types, unless `damaged`
+    names a column to hold such lines.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No file or folder at {path}")
     if path.endswith((".csv", ".csv.gz")) or filesystem.any_match(spark, f"{path}/*.csv{{,.gz}}"):
-        rows = _read_csv(spark, path, columns)
+        rows = _read_csv(spark, path, columns, damaged)
     elif path.endswith(".parquet") or filesystem.any_match(spark, f"{path}/[^_.]*"):
         rows = _read_parquet(spark, path, columns)
     else:
         rows = no_rows(spark, columns)
-    missing = [name for name in required if name not in rows.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
+    require_columns(rows, required, path)
     return rows
 
 
+def require_columns(rows: DataFrame, required: Collection[str], source: str) -> None:
+    """Fail, naming them all, if `rows` from `source` lack any of the `required` columns."""
+    if missing := [name for name in required if name not in rows.columns]:
+        raise ValueError(f"{source} lacks the columns {missing}")
+
+
 def conform(rows: DataFrame, columns: Mapping[str, str], defaults: Mapping[str, str] | None = None) -> DataFrame:
     """Exactly the declared `columns`, in order; those that `rows` lack get their SQL default or null."""
     present, defaults = set(rows.columns), defaults or {}
@@ -108,7 +120,7 @@ def _read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
     return rows.withColumns({name: F.col(name).cast(columns[name]) for name in differing})
 
 
-def _read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], damaged: str | None) -> DataFrame:
     first_line = spark.read.text(path, lineSep="\n").head()
     if first_line is None:
         return no_rows(spark, columns)
@@ -116,7 +128,13 @@ def _read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Dat
     header = _csv_reader(spark, line_end).csv(path).columns
     names = _declared_names(header)
     types = {found: columns.get(name, "string") for found, name in zip(header, names)}
-    return _csv_reader(spark, line_end).schema(ddl(types)).csv(path).toDF(*names)
+    reader = _csv_reader(spark, line_end)
+    if spark.conf.get(SPLIT_CSV_CONF, "false").lower() == "true":
+        reader = reader.option("multiLine", "false")
+    if damaged:
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=damaged)
+        types, names = {**types, damaged: "string"}, [*names, damaged]
+    return reader.schema(ddl(types)).csv(path).toDF(*names)
 
 
 def _csv_reader(spark: SparkSession, line_end: str) -> DataFrameReader:

@@ -1,7 +1,10 @@
-"""The input tables of one data folder."""
+"""The input tables: those of one data folder, or each at a path of its own."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources import filesystem
@@ -9,27 +12,44 @@ from riskloom.sources.files import conform, read_table
 from riskloom.sources.schemas import TABLES
 
 
+@dataclass(frozen=True)
+class TablePaths:
+    """Can stand for the `data_dir` of any job: the `paths` of some tables, and the `folder` of the others."""
+
+    paths: Mapping[str, str] = field(default_factory=dict)
+    folder: str | None = None
+
+    def __post_init__(self):
+        if unknown := sorted(set(self.paths) - set(TABLES)):
+            raise ValueError(f"There are no tables named {unknown}; the tables are {list(TABLES)}")
+
+
 class Tables:
     """Reads the table NAME from `NAME.parquet`, `NAME.csv` or the folder `NAME` in `data_dir`."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | TablePaths):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        self.data_dir = data_dir if isinstance(data_dir, TablePaths) else TablePaths(folder=str(data_dir).rstrip("/"))
         self._opened: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str | None:
+        """Where the table is, or None if there is none."""
+        if name in self.data_dir.paths or self.data_dir.folder is None:
+            return self.data_dir.paths.get(name)
+        candidates = (f"{self.data_dir.folder}/{name}{suffix}" for suffix in (".parquet", ".csv", ""))
+        return next((path for path in candidates if filesystem.exists(self.spark, path)), None)
+
     def raw(self, name: str) -> DataFrame:
         """The table as delivered, repeated rows included."""
         rows = self.optional(name)
         if rows is None:
-            raise FileNotFoundError(f"No table named {name} in {self.data_dir}")
+            raise FileNotFoundError(f"No table named {name} in {self.data_dir.folder or 'the given paths'}")
         return rows
 
     def optional(self, name: str) -> DataFrame | None:
         """The table as delivered, or None if the folder lacks it."""
         if name not in self._opened:
-            candidates = (f"{self.data_dir}/{name}{suffix}" for suffix in (".parquet", ".csv", ""))
-            path = next((path for path in candidates if filesystem.exists(self.spark, path)), None)
-            if path is None:
+            if (path := self.path(name)) is None:
                 return None
             schema = TABLES[name]
             required = [column for column in schema.key + schema.required if column not in schema.defaults]

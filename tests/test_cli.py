@@ -37,6 +37,19 @@ def test_a_job_runs_with_its_settings(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").first().reason_codes == "HIGH_AMOUNT_NEW_DEVICE"
 
 
+def test_a_table_can_lie_elsewhere(spark, tmp_path):
+    elsewhere = f"{write_tables(tmp_path / 'elsewhere', payments=[payment(7)])}/payments.parquet"
+    main(["velocity_features", str(tmp_path), "--table", "payments", elsewhere, "--save", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").first().transaction_id == 7
+
+
+@pytest.mark.parametrize("job", ["score_alert_queue", "drift_monitoring_report", "score_new_payments"])
+def test_scoring_fits_no_model_unless_asked_to(spark, awkward_dir, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="No logistic model"):
+        main([job, awkward_dir, "--output-dir", str(tmp_path)])
+    assert build_parser().parse_args([job, awkward_dir, "--fit-missing"]).fit_missing
+
+
 def test_a_job_offers_only_its_own_options():
     parser = build_parser()
     assert "train_fraud_stack" in parser.format_help()

@@ -11,10 +11,10 @@ from riskloom.features.incremental import apply_load
 from riskloom.features.logins import payments_after_risky_logins
 from riskloom.features.table import MODEL_FEATURES, build_features
 from riskloom.functions.time import HOUR
-from riskloom.plans.features import holdout_features_frozen, velocity_features
+from riskloom.plans.features import holdout_features_frozen, incremental_velocity_update, velocity_features
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import Tables
-from tests.support import START, assert_same_rows, payment, stated, write_tables
+from tests.support import START, assert_same_rows, duck, payment, stated, write_tables
 
 
 def _column(frame, name):
@@ -82,10 +82,24 @@ def test_a_load_writes_only_new_and_revised_rows(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/table", ["transaction_id"])
     load(1, [20, 40, 60, 70, 200])
     load(2, [39, 200])
-    load(2, [38])
-    assert _column(spark.read.parquet(f"{tmp_path}/table/*-load-2"), "transaction_id") == [39, 40, 60]
+    load(2, [39, 200])
+    assert _column(spark.read.parquet(f"{tmp_path}/table/*/000001"), "transaction_id") == [39, 40, 60]
     assert _column(table.read(), "txn_count_24h") == [0, 1, 2, 2, 1, 0]
     assert _column(table.read(), "first_txn_count_24h") == [0, 1, 1, 1, 1, 0]
+    assert len(list(tmp_path.glob("table/0*/*"))) == 2
+
+
+@pytest.mark.parametrize("at_first", ["received_at < '2025-10-02'", "transaction_id % 3 != 0"])
+def test_a_rerun_on_grown_payments_equals_a_fresh_run(spark, awkward_dir, tmp_path, at_first):
+    fewer = write_tables(tmp_path / "fewer", payments=duck(awkward_dir, f"FROM payments WHERE {at_first}").to_pylist())
+    incremental_velocity_update(spark, fewer, output_dir=str(tmp_path))
+    again = incremental_velocity_update(spark, awkward_dir, output_dir=str(tmp_path))
+    assert_same_rows(again, stated(awkward_dir, "incremental_velocity_update"))
+
+
+def test_missing_payment_columns_are_named(spark, awkward_dir):
+    with pytest.raises(ValueError, match="transaction_id.*device_risk"):
+        build_features(Tables(spark, awkward_dir).raw("payments").drop("transaction_id", "device_risk"))
 
 
 def test_frozen_features_ignore_holdout_labels_and_later_payments(spark, tmp_path):

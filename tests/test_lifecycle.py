@@ -17,7 +17,9 @@ from riskloom.models.stack import FRAUD_SCORES
 from riskloom.plans import lifecycle, models, streams
 from riskloom.plans.stages import run_stages
 from riskloom.settings import DEFAULTS
-from tests.support import assert_same_rows, pairwise_auc, sample_tables, stated
+from riskloom.sources.feed import FEED_COLUMNS
+from riskloom.sources.tables import TablePaths
+from tests.support import assert_same_rows, duck, pairwise_auc, payment, sample_tables, stated
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +90,17 @@ def test_cycle_does_not_resume_with_other_settings(spark, data_dir, cycle):
         lifecycle.full_model_cycle(spark, data_dir, output_dir=str(cycle), settings=replace(DEFAULTS, seed=1))
 
 
+def test_cycle_does_not_resume_when_a_file_has_changed_in_place(spark, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(lifecycle, "feature_store_build", stop)
+    with pytest.raises(InterruptedError):
+        lifecycle.full_model_cycle(spark, write_tables(tmp_path, payments=[payment(1)]), output_dir=f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="other data or settings"):
+        lifecycle.full_model_cycle(spark, write_tables(tmp_path, payments=[payment(2)]), output_dir=f"{tmp_path}/out")
+
+
 def test_redoing_a_stage_makes_the_later_ones_due(spark, tmp_path):
     def run(*names):
         ran = []
@@ -145,6 +158,50 @@ def test_files_and_streams_get_the_scores_of_the_alert_file(spark, data_dir, sto
     assert found.reason_codes.equals(expected.reason_codes)
 
 
+@pytest.fixture(scope="module")
+def scored_feed(spark, data_dir, cycle) -> pd.DataFrame:
+    return lifecycle.score_new_payments(spark, data_dir, output_dir=str(cycle)).orderBy("transaction_id").toPandas()
+
+
+@pytest.fixture(scope="module")
+def fed(data_dir) -> pd.DataFrame:
+    """The latest good feed line of each payment."""
+    lines = duck(data_dir, "SELECT line_id, landed_at FROM payment_feed").to_pandas()
+    good = stated(data_dir, "payment_feed_ingest").to_pandas(types_mapper=pd.ArrowDtype).query("status == 'ok'")
+    latest = good.merge(lines).sort_values(["transaction_id", "landed_at", "line_id"]).groupby("transaction_id").tail(1)
+    return latest[list(FEED_COLUMNS)].reset_index(drop=True)
+
+
+def test_the_feed_is_scored_against_the_training_medians(data_dir, scored_feed, fed):
+    training = stated(data_dir, "account_payments").to_pandas().query("split == 'train'")
+    retail = (fed.merchant_category == "retail").to_numpy(bool, na_value=False)
+    median = training.query("merchant_category == 'retail'").amount.median()
+    assert list(scored_feed.transaction_id) == list(fed.transaction_id)
+    np.testing.assert_allclose(scored_feed.amount, fed.amount.to_numpy(float, na_value=np.nan))
+    np.testing.assert_allclose(scored_feed.peer_amount_ratio[retail], scored_feed.amount[retail] / (median + 1))
+    assert scored_feed[[*FRAUD_SCORES, "ato_score"]].apply(lambda score: score.between(1e-12, 1)).all(axis=None)
+
+
+def test_a_raw_file_anywhere_is_scored_without_fitting_or_labels(spark, data_dir, cycle, scored_feed, fed, tmp_path):
+    def score(payments, baseline_dir=f"{cycle}/baselines"):
+        # The last line is damaged on purpose.
+        (tmp_path / "new.csv").write_text(payments.to_csv(index=False) + "oops" + "," * (payments.shape[1] - 1) + "\n")
+        tables = TablePaths({name: f"{data_dir}/{name}.parquet" for name in ("accounts", "customers")})
+        saved = {"model_dir": f"{cycle}/models", "baseline_dir": baseline_dir, "output_dir": str(tmp_path)}
+        return lifecycle.score_new_payments(spark, tables, payment_file=f"{tmp_path}/new.csv", **saved)
+
+    unlabelled = pd.concat([fed, fed[:3], fed[:1].assign(transaction_id=-1).drop(columns="account_id")])
+    scored = score(unlabelled.drop(columns=["label_fraud", "label_ato"])).orderBy("transaction_id").toPandas()
+    np.testing.assert_allclose(scored.fraud_score, scored_feed.fraud_score)
+    assert sorted(pd.read_parquet(tmp_path / "new_payments" / "rejected_lines").status) == ["bad_value", "missing_key"]
+    written = pd.concat(pd.read_csv(file) for file in sorted(tmp_path.glob("new_payments/alerts_scored/*.csv")))
+    assert (tuple(written.columns), len(written)) == (lifecycle.ALERT_COLUMNS, len(fed))
+    with pytest.raises(ValueError, match="device_risk"):
+        score(fed.drop(columns="device_risk"))
+    with pytest.raises(FileNotFoundError, match="graph"):
+        score(fed, baseline_dir=str(tmp_path))
+
+
 def test_file_scoring_fails_clearly_and_passes_empty_input(spark, cycle, tmp_path):
     def score(columns, model_dir=f"{cycle}/models"):
         (tmp_path / "in.csv").write_text(",".join(columns) + "\n")

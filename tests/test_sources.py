@@ -104,10 +104,10 @@ def test_keyed_table_applies_each_upsert_once_and_compacts(spark, tmp_path):
         table.upsert(spark.createDataFrame([(0, -1)], "key int, value int"), "step-0")
         expected |= rows
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert [folder.name[:8] for folder in sorted(tmp_path.glob("*-snapshot-*"))] == ["00000000", "00000003"]
+    assert [len(list(generation.iterdir())) for generation in sorted(tmp_path.glob("0*"))] == [3, 3]
 
-    for superseded in tmp_path.glob("0000000[0-2]-*"):
-        shutil.rmtree(superseded)
+    shutil.rmtree(tmp_path / "00000000")
+    assert table.has_applied("step-0")
     table.upsert(spark.createDataFrame([(1, 99)], "key int, value int"))
     assert dict(table.read().collect()) == expected | {1: 99}
 
