@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -104,6 +105,33 @@ def spark_conf(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[dict[int, list[dict]]]:
+    """Write an event log to `folder` during a block; afterwards, the result has each stage's task metrics."""
+    context, jvm, stages = spark._jsc.sc(), spark._jvm, {}
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    folder.mkdir(exist_ok=True)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    spark.sparkContext.addJobTag(folder.name)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.removeJobTag(folder.name)
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().split("\n")[:-1]):
+        if folder.name in event.get("Properties", {}).get("spark.job.tags", "") and "Stage Info" in event:
+            stages[event["Stage Info"]["Stage ID"]] = []
+        elif "Task Metrics" in event and event["Stage ID"] in stages:
+            stages[event["Stage ID"]].append(event["Task Metrics"])
+
+
 def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
     """ROC-AUC by its definition: the share of well-ordered pairs, ties counting half."""
     scores, labels = np.asarray(scores), np.asarray(labels)

@@ -7,17 +7,19 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.features.table import build_features
+from riskloom.graph.neighbours import estimated_reach, linked_accounts
 from riskloom.operators.ordering import SLICE_ROWS_CONF
-from riskloom.plans.decisions import rule_engine_reason_codes
+from riskloom.plans.decisions import rule_engine_reason_codes, ruled_payments
 from riskloom.plans.features import amount_deviation_features, novelty_from_history, velocity_features
 from riskloom.plans.ingestion import ordered_payment_numbering
-from riskloom.runtime import concurrently, materialize, scratch_scope
+from riskloom.runtime import concurrently, materialize, release, scratch_scope
+from riskloom.settings import DEFAULTS
 from riskloom.sources import filesystem
+from riskloom.sources.files import SPLIT_CSV_CONF, read_table
 from riskloom.sources.tables import Tables
-from tests.support import START, payment, spark_conf, write_tables
+from tests.support import START, assert_same_rows, logged_tasks, payment, spark_conf, write_tables
 
 # Thresholds scaled down so that a few thousand rows are planned like a table too large to broadcast.
 LIKE_A_CLUSTER = {
@@ -49,6 +51,22 @@ def test_rules_read_only_their_columns_and_push_their_filter(spark, awkward_dir,
     assert not re.search(r"ReadSchema: .*(merchant|channel|geo_hash)", plan)
 
 
+def test_the_holdout_is_ruled_from_a_scan_of_its_own_hours(spark, awkward_dir, capsys):
+    plan = _plan(ruled_payments(Tables(spark, awkward_dir), DEFAULTS, holdout_only=True), capsys)
+    assert "GreaterThanOrEqual(event_time,2025-09-30T23:00)" in plan
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_csv_file_without_inner_line_breaks_can_be_read_by_many_tasks(spark, tmp_path, line_end):
+    lines = ["id,note", '0,""', "1,", *(f'{number},"a, ""b"" {number}"' for number in range(2, 2000)), ""]
+    (tmp_path / "large.csv").write_bytes(line_end.join(lines).encode())
+    whole = read_table(spark, f"{tmp_path}/large.csv", {"id": "int"})
+    with spark_conf(spark, {SPLIT_CSV_CONF: True, "spark.sql.files.maxPartitionBytes": "4k"}):
+        split = read_table(spark, f"{tmp_path}/large.csv", {"id": "int"})
+        assert split.rdd.getNumPartitions() >= 8
+        assert_same_rows(split, whole)
+
+
 @pytest.fixture(scope="module")
 def pooled_dir(tmp_path_factory):
     """Half of all payments come from one account on one device; the rest are all different."""
@@ -70,11 +88,47 @@ def _all_features(spark, data_dir):
     "job",
     [velocity_features, amount_deviation_features, novelty_from_history, ordered_payment_numbering, _all_features],
 )
-def test_no_task_gets_the_whole_pooled_account(spark, pooled_dir, job):
-    with spark_conf(spark, LIKE_A_CLUSTER):
-        tasks = job(spark, pooled_dir).withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
-    assert len(tasks) == 16_000
-    assert tasks.value_counts().max() < 4_000
+def test_no_task_of_any_stage_gets_the_whole_pooled_account(spark, pooled_dir, tmp_path, job):
+    with spark_conf(spark, LIKE_A_CLUSTER), logged_tasks(spark, tmp_path) as stages:
+        assert job(spark, pooled_dir).toArrow().num_rows == 16_000
+    rows_read = [[task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks] for tasks in stages.values()]
+    large = [rows for rows in rows_read if sum(rows) >= 8_000]
+    assert large
+    assert all(max(rows) < sum(rows) / 4 for rows in large)
+
+
+def _shuffled(stages, what: str) -> int:
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {what} Written"] for tasks in stages.values() for task in tasks)
+
+
+def test_a_device_farm_costs_in_proportion_to_its_accounts(spark, tmp_path):
+    def shuffled_rows(accounts: int) -> int:
+        status = spark.range(accounts).selectExpr("id AS account_id", "int(id % 10 = 0) AS is_fraud")
+        users = status.selectExpr("account_id", "explode(sequence(0L, 11L)) AS device_id")
+        with logged_tasks(spark, tmp_path / f"farm-{accounts}") as stages:
+            linked = linked_accounts(users.where("device_id != account_id % 13"), status).toPandas()
+        assert set(linked.n_linked) == {accounts - 1}
+        assert linked.n_linked_fraud.sum() == (accounts - 1) * accounts // 10
+        return _shuffled(stages, "Records")
+
+    assert shuffled_rows(100_000) < 11 * shuffled_rows(10_000)
+
+
+def test_the_sketches_of_hubs_do_not_travel_with_their_links(spark, tmp_path):
+    status = spark.range(10_000).selectExpr("id AS account_id", "int(id % 2) AS is_fraud")
+    links = status.selectExpr("account_id", "'device' AS node_type", "explode(array(-1, account_id % 3)) AS node_id")
+    with spark_conf(spark, LIKE_A_CLUSTER), logged_tasks(spark, tmp_path) as stages:
+        reach = estimated_reach(links, status).toPandas()
+    assert reach.reach_estimate.between(9_500, 10_500).all()
+    assert _shuffled(stages, "Bytes") < 100 * 20_000
+
+
+def test_a_loop_can_free_its_earlier_tables(spark):
+    earlier = materialize(spark.range(3))
+    files, later = earlier.inputFiles(), materialize(earlier)
+    release(earlier)
+    assert not any(filesystem.exists(spark, path) for path in files)
+    assert later.count() == 3
 
 
 def test_a_scope_frees_only_what_was_materialized_inside(spark):
