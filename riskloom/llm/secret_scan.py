@@ -27,7 +27,7 @@ RANDOM = "random"
 
 @dataclass(frozen=True)
 class Shape:
-    """A secret is the `group` that closes a match of `pattern`, if it has at least `min_length` characters."""
+    """A match of `pattern` is a secret if its `group` has at least `min_length` characters."""
 
     pattern: str
     min_length: int

@@ -29,20 +29,19 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 
 def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """`start`, exclusive `end` and `value` of each match's `group`, which must close the match.
+    """The `start` and exclusive `end` of each match, and the `value` of its `group`.
 
     Spark does not say where a match lies, so the offsets, in code points, are the running lengths
     of the matches and of the gaps between them.
     """
 
+    def described(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, pattern, group) if group else match
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), value.alias("value"))
+
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-        located = F.zip_with(
-            ends,
-            matches(text, pattern, group) if group else found,
-            lambda end, value: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")),
-        )
-        return F.when(F.size(found) > 0, located).otherwise(F.array())
+        return F.when(F.size(found) > 0, F.zip_with(found, ends, described)).otherwise(F.array())
 
     return let(matches(text, pattern), locate)

@@ -32,7 +32,7 @@ def test_matches_are_located_in_code_points(spark):
     texts = ["", "k=1", "\U0001f600k=22 é k=333k=4", "none"]
     found = spark.createDataFrame(zip(texts), "text string").select("text", located_matches(F.col("text"), r"k=(\d+)", 1))
     for text, located in found.collect():
-        assert list(map(tuple, located)) == [(*match.span(1), match[1]) for match in re.finditer(r"k=(\d+)", text)]
+        assert list(map(tuple, located)) == [(*match.span(), match[1]) for match in re.finditer(r"k=(\d+)", text)]
 
 
 def test_positions_are_gapless_and_do_not_depend_on_the_partitions(spark):

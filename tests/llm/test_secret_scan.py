@@ -41,7 +41,7 @@ ORDINARY = [
 
 def _shaped(text: str | None) -> tuple:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
