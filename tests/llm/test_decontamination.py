@@ -51,7 +51,8 @@ def corpus() -> tuple[list[dict], list[tuple]]:
     items += [(50, " ".join(passage)), (50, " ".join(passage)), (51, " ".join(passage[5:20])), (52, "again " * 12)]
     items += [(60, None), (61, "?!"), (62, "école"), (63, "two words"), (None, "one"), (64, prose(-1, 40_000)[-90:])]
     rows = odd_documents() + [doc(n, babble(dice.randrange(40))) for n in range(150)]
-    rows += [doc(200 + n, f"{prose(n, n % 7)} {'-'.join(passage[n : n + 9 + n % 3])} {prose(n, n % 2)}") for n in range(28)]
+    quotes = ["-".join(passage[n : n + 9 + n % 3]) for n in range(28)]
+    rows += [doc(200 + n, f"{prose(n, n % 7)} {quote} {prose(n, n % 2)}") for n, quote in enumerate(quotes)]
     return [*rows, rows[-1], doc(None, " ".join(passage).upper())], items
 
 
@@ -82,9 +83,12 @@ def test_empty_tables_give_no_rows_or_no_hits(spark):
 
 
 def test_the_job_equals_brute_force(spark):
+    def digest(ids):
+        return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
     items = [tuple(item.values()) for item in sample_rows("benchmark")]
     expected = [
-        (key, n_words, len(hit), len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hit))
+        (key, n_words, len(hit), len(ids), digest(ids), bool(hit))
         for key, n_words, hit, ids in _brute_force(sample_rows("documents"), items)
     ]
     assert tally(jobs.benchmark_contamination(spark, sample_tables("sf0.01")), "*") == Counter(expected)

@@ -30,8 +30,8 @@ def test_positions_become_maximal_spans(spark):
 
 def test_matches_are_located_in_code_points(spark):
     texts = ["", "k=1", "\U0001f600k=22 é k=333k=4", "none"]
-    found = spark.createDataFrame(zip(texts), "text string").select("text", located_matches(F.col("text"), r"k=(\d+)", 1))
-    for text, located in found.collect():
+    rows = spark.createDataFrame(zip(texts), "text string")
+    for text, located in rows.select("text", located_matches(F.col("text"), r"k=(\d+)", 1)).collect():
         assert list(map(tuple, located)) == [(*match.span(), match[1]) for match in re.finditer(r"k=(\d+)", text)]
 
 
@@ -50,7 +50,7 @@ def test_positions_are_gapless_and_do_not_depend_on_the_partitions(spark):
 def test_sketches_merge_exactly_and_keep_their_relative_error(spark):
     dice = random.Random(1)
     values = sorted(dice.lognormvariate(0, 3) for _ in range(3000))
-    rows = spark.createDataFrame([("all", n % 5, value) for n, value in enumerate(values)], "k string, part int, x double")
+    rows = spark.createDataFrame([("all", n % 5, x) for n, x in enumerate(values)], "k string, part int, x double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["k", "part"], "x"), ["k"])
     assert sorted(merged.collect()) == sorted(quantile_sketch.sketch(rows, ["k"], "x").collect())
 

@@ -81,7 +81,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_job_agrees_with_brute_force_and_the_quality_labels(spark):
     judged = {row.doc_id: row for row in jobs.quality_rules(spark, sample_tables("sf0.01")).collect()}
-    assert {key: row[1:7] for key, row in judged.items()} == {r["doc_id"]: _base(r["text"]) for r in sample_rows("documents")}
+    expected = {row["doc_id"]: _base(row["text"]) for row in sample_rows("documents")}
+    assert {key: row[1:7] for key, row in judged.items()} == expected
     labels = [label for label in sample_rows("labels") if not judged[label["doc_id"]].base_failed]
     outcomes = Counter((label["quality"], judged[label["doc_id"]].kept) for label in labels)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]

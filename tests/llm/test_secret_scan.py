@@ -60,10 +60,11 @@ def _keys(count: int) -> list[tuple[str, str]]:
 
 def test_known_shapes_equal_brute_force(spark):
     dice = random.Random(0)
-    parts = ["Token", "API_KEY", "apikey", "passwd", "secret", "=", " : ", '"', " ", "\n", "AKIA", "ABC123", "é\U0001f600"]
-    parts += ["0123456789abcdef", "abcdef012345678", "x.y", "to\N{KELVIN SIGN}en=", "password="]
+    parts = ["Token", "API_KEY", "apikey", "passwd", "secret", "=", " : ", '"', " ", "\n", "AKIA", "ABC123"]
+    parts += ["é\U0001f600", "0123456789abcdef", "abcdef012345678", "x.y", "to\N{KELVIN SIGN}en=", "password="]
     rows = odd_documents() + [doc(n, "".join(dice.choices(parts, k=40))) for n in range(400)]
-    rows += [doc(500, "token=secret = abcdefgh"), doc(501, f"AKIA{'B' * 11} AKIA{'B' * 12}"), doc(502, "token=12345678 " * 3000)]
+    rows += [doc(500, "token=secret = abcdefgh"), doc(501, f"AKIA{'B' * 11} AKIA{'B' * 12}")]
+    rows += [doc(502, "token=12345678 " * 3000)]
     found = [
         (row.doc_id, tuple(tuple(span) for span in row.spans if span.kind != RANDOM))
         for row in find_secrets(frame(spark, rows)).collect()

@@ -41,8 +41,8 @@ def _components(values: list[int], max_distance: int = 3) -> list[int]:
 def _expected(rows: list[dict]) -> list[tuple]:
     prints = [_fingerprint(row["text"]) for row in rows]
     labels = _components(prints)
-    named = sorted(((row["doc_id"], label) for row, label in zip(rows, labels) if row["doc_id"] is not None), reverse=True)
-    smallest = {label: doc_id for doc_id, label in named}
+    named = sorted((row["doc_id"], label) for row, label in zip(rows, labels) if row["doc_id"] is not None)
+    smallest = {label: doc_id for doc_id, label in reversed(named)}
     return [(row["doc_id"], value, smallest.get(label)) for row, value, label in zip(rows, prints, labels)]
 
 

@@ -35,8 +35,9 @@ def _canonical(target: str) -> str:
 
 
 def test_rules_equal_brute_force_on_odd_rows(spark):
-    urls = [None, "", "example.net/x", "://", "https://NET/", "http://a.b.Example.net/en/1?q#f", "http://example.net/en"]
-    urls += ["http://badexample.net/en/", "http://example.net:80/", "http://ÉX.example.com/de/\n", "http://inter.net./"]
+    urls = [None, "", "example.net/x", "://", "https://NET/", "http://a.b.Example.net/en/1?q#f"]
+    urls += ["http://example.net/en", "http://inter.net./"]
+    urls += ["http://badexample.net/en/", "http://example.net:80/", "http://ÉX.example.com/de/\n"]
     urls += ["http://example.com/DE/", "x?to=ftp://example.org/fr/", f"http://{'a.' * 5000}net/{'b' * 50_000}"]
     rows = [(n, url, None if n % 2 else "<p>" * 50_000) for n, url in enumerate(urls)]
     rows += [rows[4], (None, urls[5], "")]
@@ -69,7 +70,8 @@ def test_blocks_reach_aliases_and_explicit_allows_prevail(spark):
     judged = judge_urls(pages, rule_table(spark, rules), spark.createDataFrame(hops, "url string, target string"))
     rows = judged.orderBy("page_id").collect()
     assert [row.verdict for row in rows] == ["block"] * len(blocked) + ["allow"] * len(allowed)
-    assert [row.blocked_alias for row in rows] == ["http://bad.test/page?a=1&b=2"] * 5 + ["http://bad.test/"] + [None] * 7
+    causes = ["http://bad.test/page?a=1&b=2"] * 5 + ["http://bad.test/"] + [None] * 7
+    assert [row.blocked_alias for row in rows] == causes
 
 
 def test_classes_span_a_long_chain_a_hub_and_a_cycle(spark):
@@ -82,9 +84,10 @@ def test_classes_span_a_long_chain_a_hub_and_a_cycle(spark):
 
 
 def test_links_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g/", "/g", "//h/g", "?y", "#s", "g?y/../z", "..", "../..", "../../../g", "/./g/.", "https://h/"]
+    references = "g ./g/ /g //h/g ?y #s g?y/../z .. ../.. ../../../g /./g/. https://h/".split()
     links = [(base, reference) for base in ("http://a/b/c/d?q", "https://a") for reference in references]
-    resolved = spark.createDataFrame(links, "base string, link string").select("*", resolve(F.col("link"), F.col("base")))
+    rows = spark.createDataFrame(links, "base string, link string")
+    resolved = rows.select("*", resolve(F.col("link"), F.col("base")))
     assert all(target == urljoin(base, reference) for base, reference, target in resolved.collect())
 
 

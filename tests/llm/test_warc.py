@@ -43,9 +43,12 @@ def _digest(payload: bytes) -> str:
 
 def _expected(rows: list[tuple]) -> list[tuple]:
     """Each page's id, payload, record type and the id that it refers to."""
-    largest = {html or "": key for key, _, html in sorted((row for row in rows if row[0] is not None), key=lambda r: r[0])}
-    kinds = [("response", None) if key == largest.get(html or "") else ("revisit", largest[html or ""]) for key, _, html in rows]
-    return [(key, (html or "").encode(), *kind) for (key, _, html), kind in zip(rows, kinds)]
+    pages = [(key, (html or "").encode()) for key, _, html in rows]
+    largest = {payload: key for key, payload in sorted(page for page in pages if page[0] is not None)}
+    return [
+        (key, payload, "response", None) if key == largest.get(payload) else (key, payload, "revisit", largest[payload])
+        for key, payload in pages
+    ]
 
 
 def _read_in_sequence(file: Path) -> Iterator[tuple[dict, bytes]]:
@@ -81,7 +84,8 @@ def test_the_files_are_valid_without_the_index(folder):
     for fields, block in records:
         head, payload = responses[fields.get("WARC-Refers-To", fields["WARC-Record-ID"])].split(b"\r\n\r\n", 1)
         assert block == head + b"\r\n\r\n" + payload * (fields["WARC-Type"] == "response")
-        assert (fields["WARC-Payload-Digest"], fields["WARC-Date"]) == (f"sha1:{_digest(payload)}", "2025-03-01T00:00:00Z")
+        assert fields["WARC-Payload-Digest"] == f"sha1:{_digest(payload)}"
+        assert fields["WARC-Date"] == "2025-03-01T00:00:00Z"
 
 
 def test_the_index_is_sorted_by_reversed_host_in_small_blocks(folder):
