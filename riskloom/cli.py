@@ -36,7 +36,7 @@ _PATH_OPTIONS = {
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     """Every function of `modules` that takes `(spark, data_dir)`, by name."""
     functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    found = {name: job for name, job in functions if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]}
+    found = {name: job for name, job in functions if [*inspect.signature(job).parameters][:2] == ["spark", "data_dir"]}
     return dict(sorted(found.items()))
 
 
@@ -58,7 +58,7 @@ def build_parser(offered: Mapping[str, Job] | None = None, program: str = __pack
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         if offered is None:
-            command.add_argument("--table", nargs=2, metavar=("NAME", "PATH"), action="append", help="a table elsewhere")
+            command.add_argument("--table", nargs=2, metavar=("NAME", "PATH"), action="append", help="a table's path")
             command.add_argument("--split-csv", action="store_true", help="CSV input has no line breaks inside fields")
         _add_job_options(command, job)
     return parser

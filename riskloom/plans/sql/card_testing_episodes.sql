@@ -1,13 +1,12 @@
 -- uses: account_payments
 WITH probes AS (
-    SELECT *, coalesce(
-        event_time > lag(event_time) OVER (PARTITION BY account_id ORDER BY event_time, transaction_id) + INTERVAL 1 HOUR,
-        true
-    ) AS opens_run
+    SELECT *, coalesce(event_time > lag(event_time) OVER in_order + INTERVAL 1 HOUR, true) AS opens_run
     FROM account_payments
     WHERE amount > 0 AND amount < 10
+    WINDOW in_order AS (PARTITION BY account_id ORDER BY event_time, transaction_id)
 ), runs AS (
-    SELECT *, sum(opens_run::INT) OVER (PARTITION BY account_id ORDER BY event_time, transaction_id) AS run_no FROM probes
+    SELECT *, sum(opens_run::INT) OVER (PARTITION BY account_id ORDER BY event_time, transaction_id) AS run_no
+    FROM probes
 ), episodes AS (
     SELECT min(transaction_id) FILTER (opens_run) AS episode_id, account_id,
            min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS n_probes,

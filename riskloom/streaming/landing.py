@@ -18,7 +18,9 @@ from riskloom.sources.schemas import ddl
 ROWS_PER_DELIVERY = 200_000_000
 
 
-def read_landing(spark: SparkSession, folder: str, columns: Mapping[str, str], max_batch_bytes: int | None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, columns: Mapping[str, str], max_batch_bytes: int | None
+) -> DataFrame:
     """The declared `columns` of the Parquet files under `folder`, as a stream."""
     filesystem.make_folder(spark, folder)
     reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true")

@@ -152,11 +152,8 @@ class SettlingStream(StreamJob):
         active = [source for source in self.inputs if seen[source.table].clock is not None]
         clocks = {s.table: max(seen[s.table].clock, earlier.clocks.get(s.table, _LONG_AGO)) for s in active}
         progress = _Progress(earlier.clocks | clocks, sorted({*earlier.days, *seen["days"]}))
-        completed = [
-            (max(seen[s.table].first - s.after, forgotten_before), min(seen[s.table].last + s.before + 1, settled_before))
-            for s in active
-            if not s.awaited
-        ]
+        reached = [(seen[s.table].first - s.after, seen[s.table].last + s.before + 1) for s in active if not s.awaited]
+        completed = [(max(start, forgotten_before), min(end, settled_before)) for start, end in reached]
         results = self._results(progress, batch_id, (settled_before, self._horizon(progress)), completed)
         write_parquet(results, f"{self.output_dir}/settled/batch={batch_id}")
 

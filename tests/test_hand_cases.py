@@ -53,7 +53,8 @@ def test_a_failed_login_counts_for_exactly_a_day_and_a_success_from_its_own_inst
     def login(number, at, success, **columns):
         return {"login_id": number, "account_id": 1, "event_time": at, "success_flag": success, **columns}
 
-    logins = [login(1, START, 0), login(2, START + DAY, 1), login(3, START + DAY, 1, device_id=5, password_reset_recent=1)]
+    logins = [login(1, START, 0), login(2, START + DAY, 1)]
+    logins += [login(3, START + DAY, 1, device_id=5, password_reset_recent=1)]
     payments = [payment(1), payment(2, at=START + DAY, device_id=5), payment(3, at=START + DAY + TICK, device_id=6)]
     data_dir = write_tables(tmp_path, payments=payments, login_events=logins)
     assert _rows(features.login_context_for_payments(spark, data_dir)) == [
@@ -73,7 +74,8 @@ def test_hops_end_at_the_limit_and_ties_go_to_the_smaller_source(spark):
 
 def test_scores_are_scaled_to_the_base_rate_and_then_capped(spark):
     rows = spark.createDataFrame([(1, 1), (2, 0), (3, None)], "id int, hit int")
-    cards = {name: Scorecard({"hit = 1": math.log(3)}, 0.0, 0.07, cap) for name, cap in (("free", 1.0), ("capped", 0.08))}
+    caps = {"free": 1.0, "capped": 0.08}
+    cards = {name: Scorecard({"hit = 1": math.log(3)}, 0.0, 0.07, cap) for name, cap in caps.items()}
     expected = [(1, 0.09, 0.08), (2, 0.06, 0.06), (3, 0.06, 0.06)]
     assert _rows(scored_to_base_rate(rows, ["id"], cards)) == list(map(pytest.approx, expected))
 
@@ -88,8 +90,8 @@ def test_a_backtest_fires_at_the_threshold_and_judges_only_labelled_hits(spark):
 
 
 def test_parity_pools_only_payments_that_have_a_group(spark):
-    rows = [(1, "young", "review", 0), (1, "young", "challenge", None), (1, "old", "approve", 0), (1, None, "review", 0)]
-    rows += [(1, "old", "approve", 1), (2, "old", "approve", 1)]
+    rows = [(1, "young", "review", 0), (1, "young", "challenge", None), (1, "old", "approve", 0)]
+    rows += [(1, None, "review", 0), (1, "old", "approve", 1), (2, "old", "approve", 1)]
     decided = spark.createDataFrame(rows, "month int, age_band string, recommended_action string, label_fraud int")
     assert _rows(alert_parity(decided, ["age_band", "absent"], "month").drop("segment_name"), keys=2) == [
         (1, "old", 2, 0, 0.0, 0.0, 0.0),
@@ -113,11 +115,14 @@ def test_a_review_counts_from_just_after_its_closing_until_just_after_its_reopen
         state = {"case_status": status, "review_outcome": outcome}
         return {"case_id": case, "transaction_id": 0, "updated_at": START + day * DAY, **state}
 
-    updates = [update(1, 1, "closed", "substantiated"), update(1, 2, "open"), update(1, 3, "closed", "not_substantiated")]
+    updates = [update(1, 1, "closed", "substantiated"), update(1, 2, "open")]
+    updates += [update(1, 3, "closed", "not_substantiated")]
     updates += [update(2, 3, "closed", "substantiated"), update(3, 0, "closed", "monitor")]
     moments = [DAY, DAY + TICK, 2 * DAY, 2 * DAY + TICK, 4 * DAY]
-    payments = [payment(0, None, device_id=5), *(payment(n, at=START + at, device_id=5) for n, at in enumerate(moments, 1))]
-    found = features.prior_case_outcome_features(spark, write_tables(tmp_path, payments=payments, investigations=updates))
+    payments = [payment(0, None, device_id=5)]
+    payments += [payment(n, at=START + at, device_id=5) for n, at in enumerate(moments, 1)]
+    data_dir = write_tables(tmp_path, payments=payments, investigations=updates)
+    found = features.prior_case_outcome_features(spark, data_dir)
     on_device = [(0, None), (1, 1.0), (1, 1.0), (0, None), (2, 0.5)]
     assert _rows(found) == [(n, 0, None, *reviews, 0, None) for n, reviews in enumerate(on_device, 1)]
 

@@ -107,8 +107,8 @@ def test_every_leaf_is_a_newton_step_on_all_rows(training):
 
 
 def test_every_split_is_the_best_one_on_the_current_gradients(training):
-    rounded = training.where("y IS NOT NULL").withColumns({name: F.round(name, 1) for name in ("left", "right", "noise")})
-    features, settings = ["left", "right", "noise"], BoostingSettings(0.5, max_depth=3, max_trees=5, held_back_percent=0)
+    features, settings = FEATURES[1:4], BoostingSettings(0.5, max_depth=3, max_trees=5, held_back_percent=0)
+    rounded = training.where("y IS NOT NULL").withColumns({name: F.round(name, 1) for name in features})
     model, table = BoostedTrees.fit(rounded, features, "y", "id", settings, seed=1), rounded.toPandas()
     matrix, log_odds = table[features].to_numpy(np.float32).T.copy(), np.full(len(table), model.prior_log_odds)
 

@@ -134,14 +134,16 @@ def test_alerts_are_queued_once_and_promptly_through_a_score_outage_and_crashes(
     assert deliver(401, _score(200, 200), _score(400, 400)) == [0, 25, 200]
     queue.close()
     queue.close()
-    assert sorted(row.transaction_id for row in spark.read.parquet(f"{tmp_path}/settled").collect()) == [0, 25, 200, 400]
+    stored = spark.read.parquet(f"{tmp_path}/settled").collect()
+    assert sorted(row.transaction_id for row in stored) == [0, 25, 200, 400]
     with pytest.raises(StreamingQueryException, match="is closed"):
         deliver(402)
 
 
 def test_a_backlog_is_taken_in_bounded_batches_that_read_nothing_while_an_input_is_silent(spark, tmp_path, days_read):
     for day in range(3):
-        write_rows(tmp_path / "landing" / "payments" / f"{day}.parquet", "payments", [payment(day, at=_hours(48 * day))])
+        rows = [payment(day, at=_hours(48 * day))]
+        write_rows(tmp_path / "landing" / "payments" / f"{day}.parquet", "payments", rows)
     TakeoverWatch(spark, f"{tmp_path}/landing", str(tmp_path), max_batch_bytes=1).catch_up()
     assert days_read == [0, 0, 0]
 
