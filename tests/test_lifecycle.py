@@ -19,7 +19,7 @@ from riskloom.plans.stages import run_stages
 from riskloom.settings import DEFAULTS
 from riskloom.sources.feed import FEED_COLUMNS
 from riskloom.sources.tables import TablePaths
-from tests.support import assert_same_rows, duck, pairwise_auc, payment, sample_tables, stated
+from tests.support import assert_same_rows, duck, pairwise_auc, payment, sample_tables, stated, write_tables
 
 
 @pytest.fixture(scope="module")
