@@ -77,7 +77,8 @@ def toxicity_chain(
     docs = read_table("documents", spark, data_dir)
     labels = read_table("labels", spark, data_dir).select("doc_id", "toxic")
     examples = toxicity.with_seeded_categories(toxicity.labelled_examples(docs, labels, max_examples), "toxic")
-    scored = toxicity.fit_chain(examples, [*toxicity.CATEGORY_SEEDS, "toxic"]).score(docs)
+    training = toxicity.Training(max_examples=max_examples)
+    scored = toxicity.fit_chain(examples, [*toxicity.CATEGORY_SEEDS, "toxic"], training).score(docs)
     kinds = [f"{category}_probability" for category in toxicity.CATEGORY_SEEDS]
     return scored.select("doc_id", (F.col("toxic_probability") > threshold).alias("toxic"), "toxic_probability", *kinds)
 

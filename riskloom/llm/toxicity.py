@@ -1,33 +1,35 @@
 """Toxicity categories by a classifier chain (Read et al., 2009).
 
-The categories are predicted one after another, each by a logistic model of the words in a text and
-of the probabilities of the categories before it. A model would trust those too much if it were
+The categories are predicted one after another, each by a logistic model of the term frequencies
+and of the probabilities of the categories before it. A model would trust those too much if it were
 trained on their predecessors' fits, so it is trained on out-of-fold predictions: each comes from a
 model whose vocabulary and weights were chosen without that text.
 
-A fitted chain is a small table of weights. Scoring with it is a Spark SQL projection.
+Spark counts and selects the terms, after which the bounded training sample is small. A fitted chain
+is a table of weights, and scoring with it is a Spark SQL projection.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import sigmoid
-from riskloom.llm.arrays import fields_of, total
+from riskloom.llm.arrays import fields_of, let, total
+from riskloom.llm.sparse_logistic import Feature, fit_logistic
 from riskloom.llm.text import matches, or_empty
 from riskloom.operators.joins import first_per_key
 from riskloom.operators.sampling import uniform_sample
-from riskloom.runtime import concurrently, materialize, materialize_measured, scratch_scope
+from riskloom.runtime import materialize, materialize_measured, scratch_scope
 
 # Words that mark a kind of abuse. They only sort toxic examples into categories, and decide no verdict.
 CATEGORY_SEEDS = {
@@ -37,25 +39,29 @@ CATEGORY_SEEDS = {
 }
 MAX_EXAMPLES = 50_000
 
-_LETTER = r"[\p{L}\p{M}\p{N}]"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTH = 5
+_PADDING = 20
 _NO_FOLD = -1
-_EXAMPLES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
 class Training:
     """How a chain is fitted.
 
-    A model sees at most `max_terms` words: those most typical of its category, with a G statistic
-    of at least `min_evidence` (10.83 is p = 0.001). `penalty` is that of the elastic net.
+    A model sees the `max_terms` terms most typical of its category. They must occur in several of its
+    texts, `min_lift` times as often as elsewhere, with a G statistic (Dunning, 1993) of at least
+    `min_evidence`; 10.83 is p = 0.001. Its weights are fitted, with the penalties `l1` and `l2`, on a
+    uniform sample of at most `max_examples` texts.
     """
 
     folds: int = 5
     max_terms: int = 512
+    min_lift: float = 3.0
     min_evidence: float = 10.83
-    penalty: float = 1e-4
-    iterations: int = 40
+    l1: float = 0.1
+    l2: float = 0.02
+    max_examples: int = MAX_EXAMPLES
 
 
 @dataclass(frozen=True)
@@ -68,11 +74,11 @@ class Link:
     category_weights: dict[str, float]
 
     def probability(self) -> Column:
-        """Its prediction from the distinct `terms` of a text and the earlier categories' probabilities."""
+        """Its prediction from the known `terms` of a text and the earlier categories' probabilities."""
         weights = F.from_json(F.lit(json.dumps(self.term_weights)), "map<string, double>")
         from_terms = total(F.transform("terms", lambda term: F.coalesce(weights[term], F.lit(0.0))))
         from_chain = sum(weight * F.col(_probability(name)) for name, weight in self.category_weights.items())
-        return sigmoid(from_terms + from_chain + self.intercept)
+        return sigmoid(from_terms * F.col("use_weight") + from_chain + self.intercept)
 
 
 @dataclass(frozen=True)
@@ -84,15 +90,14 @@ class Chain:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row of `docs`: `doc_id` and, for each category, `CATEGORY_probability`.
 
-        A word counts once wherever it stands in a text of any length, so abuse is not diluted by what
-        surrounds it. A null or empty text scores like one without known words. Null ids and repeated
-        rows each get a row, an empty table gives none, and other columns are ignored.
+        A term counts by its frequency in the whole text, however long. A null or empty text scores
+        like one without known terms. Null ids and repeated rows each get a row, an empty table gives
+        none, and other columns are ignored.
         """
-        known = _known(_terms(), {term for link in self.links for term in link.term_weights})
-        scored = docs.select("doc_id", fields_of(F.struct(known.alias("terms"))))
+        scored = docs.select("doc_id", _known(_terms(), {term for link in self.links for term in link.term_weights}))
         for link in self.links:
             scored = scored.withColumn(_probability(link.category), link.probability())
-        return scored.drop("terms")
+        return scored.drop("terms", "use_weight")
 
     def to_json(self) -> str:
         """The chain as text, to store."""
@@ -133,31 +138,27 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], training: Training
     """Fit a chain on `examples`, which have `text` and a 0/1 column for each of the ordered `categories`.
 
     Equal texts are one example, so that no copy of a held-out text is trained on; where their labels
-    disagree, 1 wins. Examples with a null label are left out. A category with only one class, or
-    without examples, gets a constant model that predicts that class, or 0.
+    disagree, 1 wins. Examples with a null label are left out, and terms of equal evidence are taken in
+    alphabetical order. A category with only one class gets a constant model that predicts that class;
+    without examples, it predicts 0.
     """
     if training.folds < 2:
         raise ValueError("Out-of-fold predictions need at least two folds")
-    spark, links = examples.sparkSession, []
     with scratch_scope():
         rows = materialize(_distinct_examples(examples, categories, training.folds))
-        tallies = _tallies(rows, categories, training.folds).collect()
-        sizes = {(row.category, row.held_out): (row.positives, row.examples) for row in tallies}
-        vocabularies = _vocabularies(rows, categories, sizes, training)
-        rows = rows.withColumn("terms", _known(F.col("terms"), set().union(*vocabularies.values())))
-        tasks = sizes[categories[0], _NO_FOLD][1] // _EXAMPLES_PER_TASK + 1
-        rows = materialize(rows.repartition(tasks).sortWithinPartitions("text_hash"))
-
-        for position, category in enumerate(categories):
-            folds = range(training.folds if position + 1 < len(categories) else 0)
-            fit = partial(_fit_link, rows, category, categories[:position], training)
-            final, *held_out = concurrently(
-                spark, *(partial(fit, k, vocabularies[category, k], *sizes[category, k]) for k in (_NO_FOLD, *folds))
-            )
-            links.append(final)
-            if held_out:
-                unseen = F.coalesce(*(F.when(F.col("fold") == k, held_out[k].probability()) for k in folds))
-                rows = materialize(rows.withColumn(_probability(category), unseen))
+        vocabularies = _vocabularies(rows, categories, training)
+        known = _known(F.col("terms"), set().union(*vocabularies.values()))
+        rows = rows.select("text_hash", "fold", *categories, known)
+        sample = materialize(rows).orderBy("text_hash").limit(training.max_examples).toArrow()
+
+    folds, frequencies = sample["fold"].to_numpy(), _term_features(sample)
+    links, unseen = [], {}
+    for category in categories:
+        fit = partial(_fit_link, category, sample[category].to_numpy(), dict(unseen), frequencies, training)
+        links.append(fit(vocabularies[category, _NO_FOLD], folds != _NO_FOLD)[0])
+        if category != categories[-1]:
+            predictions = [fit(vocabularies[category, fold], folds != fold)[1] for fold in range(training.folds)]
+            unseen[category] = np.array(predictions)[folds, np.arange(len(folds))]
     return Chain(tuple(links))
 
 
@@ -166,18 +167,30 @@ def _probability(category: str) -> str:
 
 
 def _words() -> Column:
-    return matches(F.lower(or_empty("text")), f"{_LETTER}+")
+    return matches(F.lower(or_empty("text")), _WORD)
 
 
 def _terms() -> Column:
     """The words of a text, and the stems of the longer ones, which unite their inflections and compounds."""
-    stems = matches(F.lower(or_empty("text")), f"({_LETTER}{{{_STEM_LENGTH}}}){_LETTER}+|{_LETTER}+", 1)
-    return F.concat(_words(), F.array_remove(stems, ""))
+
+    def with_stems(words: Column) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) > _STEM_LENGTH)
+        return F.concat(words, F.transform(longer, lambda word: word.substr(1, _STEM_LENGTH)))
+
+    return let(_words(), with_stems)
 
 
 def _known(terms: Column, vocabulary: set[str]) -> Column:
-    """The distinct `terms` that are in `vocabulary`."""
-    return F.array_intersect(terms, F.from_json(F.lit(json.dumps(sorted(vocabulary))), "array<string>"))
+    """The columns `terms`, every use of a term of `vocabulary`, and `use_weight`, what one use counts for.
+
+    Frequencies are per hundred terms, with very short texts padded so that one word cannot dominate.
+    """
+
+    def described(bound: Column) -> Column:
+        known = F.filter(bound, lambda term: term.isin(sorted(vocabulary)))
+        return F.struct(known.alias("terms"), (100 / (F.size(bound) + _PADDING)).alias("use_weight"))
+
+    return fields_of(let(terms, described))
 
 
 def _distinct_examples(examples: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:
@@ -186,46 +199,44 @@ def _distinct_examples(examples: DataFrame, categories: Sequence[str], folds: in
     return texts.select(
         F.xxhash64("text").alias("text_hash"),
         F.pmod(F.xxhash64("text"), folds).alias("fold"),
-        F.array_distinct(_terms()).alias("terms"),
+        _terms().alias("terms"),
         *categories,
     )
 
 
-def _tallies(rows: DataFrame, categories: Sequence[str], folds: int, *keys: str) -> DataFrame:
-    """Per `keys`, `category` and `held_out` fold: the `examples` and `positives` in the other folds."""
-
-    def outside(fold: int, condition: Column) -> Column:
-        return F.count_if((F.col("fold") != fold) & condition)
-
-    tallies = [
-        F.struct(
-            F.lit(category).alias("category"),
-            F.lit(fold).alias("held_out"),
-            outside(fold, F.lit(True)).alias("examples"),
-            outside(fold, F.col(category) == 1).alias("positives"),
-        )
-        for category in categories
-        for fold in range(_NO_FOLD, folds)
-    ]
-    return rows.groupBy(*keys).agg(F.array(*tallies).alias("tallies")).select(*keys, F.inline("tallies"))
-
-
-def _vocabularies(
-    rows: DataFrame, categories: Sequence[str], sizes: Mapping[tuple[str, int], tuple[int, int]], training: Training
-) -> dict[tuple[str, int], list[str]]:
-    """By category and held-out fold, the words that the other folds show to be most typical of the category."""
-    by_model = json.dumps({f"{category}/{fold}": size for (category, fold), size in sizes.items()})
-    size = F.from_json(F.lit(by_model), "map<string, array<bigint>>")[F.concat_ws("/", "category", "held_out")]
-    positives, examples = F.col("positives"), F.col("examples")
-    split_by_term = _log_likelihood(positives, examples) + _log_likelihood(size[0] - positives, size[1] - examples)
+def _tallies(counts: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:
+    """Each row of `counts` once for each `category`, with its `label`, and each other fold as `held_out`."""
+    labels = F.map_from_arrays(F.lit(list(categories)), F.array(*categories))
+    labelled = counts.select("*", F.explode(labels).alias("category", "label"))
+    return labelled.withColumn("held_out", F.explode(F.lit(list(range(_NO_FOLD, folds))))).where("held_out != fold")
+
+
+def _vocabularies(rows: DataFrame, categories: Sequence[str], training: Training) -> dict[tuple[str, int], list[str]]:
+    """By category and held-out fold, the terms that the other folds show to be most typical of the category."""
+    model, cell = ["category", "held_out"], ["fold", *categories]
+    sums = [F.sum("count").alias("uses"), F.expr("sum(count * label) AS positive")]
+    sizes = _tallies(rows.groupBy(*cell).agg(F.sum(F.size("terms")).alias("count")), categories, training.folds)
+    sizes = materialize(sizes.groupBy(*model).agg(*sums)).toDF(*model, "all_uses", "all_positive")
+
+    uses, positive, all_uses, all_positive = map(F.col, ("uses", "positive", "all_uses", "all_positive"))
+    split_by_term = _log_likelihood(positive, uses) + _log_likelihood(all_positive - positive, all_uses - uses)
+    rate_elsewhere = F.try_divide(uses - positive, all_uses - all_positive)
     typical = (
-        _tallies(rows.withColumn("term", F.explode("terms")), categories, training.folds, "term")
-        .where((positives > 1) & (positives * size[1] > examples * size[0]))
-        .withColumn("evidence", 2 * (split_by_term - _log_likelihood(size[0], size[1])))
+        rows.withColumn("term", F.explode("terms"))
+        .groupBy("term", *cell)
+        .agg(F.count("*").alias("count"), F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
+        .withColumn("seen", F.sum(F.col("count") * F.greatest(F.lit(0), *categories)).over(Window.partitionBy("term")))
+        .where("seen > 1")
+        .transform(_tallies, categories, training.folds)
+        .groupBy("term", *model)
+        .agg(*sums, F.expr("min(first) FILTER (WHERE label = 1) < max(last) FILTER (WHERE label = 1) AS in_several"))
+        .join(F.broadcast(sizes), model)
+        .where(F.col("in_several") & (F.try_divide(positive, all_positive) >= training.min_lift * rate_elsewhere))
+        .withColumn("evidence", 2 * (split_by_term - _log_likelihood(all_positive, all_uses)))
         .where(F.col("evidence") >= training.min_evidence)
     )
-    chosen = first_per_key(typical, ["category", "held_out"], F.desc("evidence"), "term", n=training.max_terms)
-    lists = chosen.groupBy("category", "held_out").agg(F.sort_array(F.collect_list("term")))
+    chosen = first_per_key(typical, model, F.desc("evidence"), "term", n=training.max_terms)
+    lists = chosen.groupBy(*model).agg(F.sort_array(F.collect_list("term")))
     return defaultdict(list, {(category, fold): terms for category, fold, terms in lists.collect()})
 
 
@@ -234,33 +245,26 @@ def _log_likelihood(positives: Column, examples: Column) -> Column:
     return sum(F.coalesce(n * F.log(F.try_divide(n, examples)), F.lit(0.0)) for n in (positives, examples - positives))
 
 
+def _term_features(sample: pa.Table) -> dict[str, Feature]:
+    """The frequency of each term in the examples that use it."""
+    example = pc.list_parent_indices(sample["terms"])
+    uses = {"term": pc.list_flatten(sample["terms"]), "example": example, "weight": sample["use_weight"].take(example)}
+    frequencies = pa.table(uses).to_pandas().groupby(["term", "example"], as_index=False).sum()
+    return {term: Feature(own.example.to_numpy(), own.weight.to_numpy()) for term, own in frequencies.groupby("term")}
+
+
 def _fit_link(
-    rows: DataFrame,
     category: str,
-    earlier: Sequence[str],
+    labels: np.ndarray,
+    earlier: Mapping[str, np.ndarray],
+    frequencies: Mapping[str, Feature],
     training: Training,
-    held_out: int,
-    vocabulary: list[str],
-    positives: int,
-    examples: int,
-) -> Link:
-    if positives in (0, examples) or not (vocabulary or earlier):
-        rate = min(max(positives / max(examples, 1), 1e-9), 1 - 1e-9)
-        return Link(category, math.log(rate / (1 - rate)), {}, {})
-
-    rows, inputs = rows.where(F.col("fold") != held_out), list(map(_probability, earlier))
-    if vocabulary:
-        rows = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "term_vector").transform(rows)
-        inputs.append("term_vector")
-    regression = LogisticRegression(
-        labelCol=category,
-        regParam=training.penalty,
-        elasticNetParam=0.9,
-        standardization=False,
-        maxIter=training.iterations,
-        tol=1e-4,
-    )
-    model = regression.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(rows))
-    weights = model.coefficients.toArray().tolist()
+    vocabulary: Sequence[str],
+    trained_on: np.ndarray,
+) -> tuple[Link, np.ndarray]:
+    """A link fitted on the examples marked `trained_on`, and its probabilities for all examples."""
+    vocabulary = [term for term in vocabulary if term in frequencies]
+    features = [*map(Feature.dense, earlier.values()), *map(frequencies.get, vocabulary)]
+    intercept, weights, probabilities = fit_logistic(features, labels, trained_on, training.l1, training.l2)
     term_weights = {term: weight for term, weight in zip(vocabulary, weights[len(earlier) :]) if weight}
-    return Link(category, model.intercept, term_weights, dict(zip(earlier, weights)))
+    return Link(category, intercept, term_weights, dict(zip(earlier, weights))), probabilities

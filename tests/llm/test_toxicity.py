@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import jobs, toxicity
+from riskloom.llm.sparse_logistic import Feature, fit_logistic
 from riskloom.llm.toxicity import Chain, Training, fit_chain, labelled_examples
 from tests.llm.corpus import doc, frame, odd_documents, prose
 from tests.support import pairwise_auc, sample_tables
@@ -29,6 +31,18 @@ def chain(spark):
     return fit_chain(spark.createDataFrame([*map(_example, range(400)), *odd], EXAMPLES), CATEGORIES, Training(folds=2))
 
 
+def test_the_solver_reaches_the_optimum_of_the_elastic_net():
+    dice = np.random.default_rng(0)
+    matrix, trained_on = dice.random((20, 2000)) < 0.05, dice.random(2000) < 0.8
+    labels = dice.random(2000) < 1 / (1 + np.exp(2 - 4 * matrix[:3].sum(axis=0)))
+    features = [Feature(np.flatnonzero(line), np.ones(line.sum())) for line in matrix]
+    _, weights, probabilities = fit_logistic(features, labels, trained_on, l1=2.0, l2=0.5, tolerance=1e-9)
+    for weight, slope in zip(weights, matrix @ ((probabilities - labels) * trained_on)):
+        assert abs(slope + 0.5 * weight + 2.0 * np.sign(weight)) < (1e-5 if weight else 2.0)
+    assert min(weights[:3]) > 2
+    assert 0 in weights
+
+
 def test_every_category_is_predicted_on_unseen_texts(spark, chain):
     unseen = {seed: _example(seed) for seed in range(1000, 1300)}
     scored = chain.score(frame(spark, [doc(seed, example[0]) for seed, example in unseen.items()])).collect()
@@ -37,8 +51,8 @@ def test_every_category_is_predicted_on_unseen_texts(spark, chain):
     assert [list(link.category_weights) for link in chain.links] == [[], ["rude"], ["rude", "threat"]]
 
 
-def test_odd_rows_are_scored_and_length_hides_nothing(spark, chain):
-    rows = [*odd_documents(), doc(1, f"{'calm ' * 50_000}VHRAX")]
+def test_odd_rows_are_scored_and_long_texts_read_to_their_end(spark, chain):
+    rows = [*odd_documents(), doc(1, f"{'calm ' * 50_000}{'VHRAX ' * 1000}")]
     scored = Chain.from_json(chain.to_json()).score(frame(spark, rows)).collect()
     assert len(scored) == len(rows)
     assert [row.doc_id for row in scored if row.toxic_probability > 0.5] == [1]
@@ -49,13 +63,14 @@ def test_later_links_are_trained_on_predictions_for_unseen_texts(spark, monkeypa
     dice, seen, fit = random.Random(1), [], toxicity._fit_link
     noise = [(prose(seed, 40, syllables=2), *[dice.randrange(2)] * 3) for seed in range(200)]
 
-    def recording(rows, category, *arguments):
+    def recording(category, labels, earlier, *arguments):
         if category == "toxic":
-            seen.extend(rows.select("rude_probability", "rude").collect())
-        return fit(rows, category, *arguments)
+            seen.extend(zip(earlier["rude"], labels))
+        return fit(category, labels, earlier, *arguments)
 
     monkeypatch.setattr(toxicity, "_fit_link", recording)
-    chain = fit_chain(spark.createDataFrame(noise, EXAMPLES), ["rude", "toxic"], Training(folds=2, min_evidence=0))
+    overfitting = Training(folds=2, min_lift=1.0, min_evidence=0.0)
+    chain = fit_chain(spark.createDataFrame(noise, EXAMPLES), ["rude", "toxic"], overfitting)
     fitted = chain.score(frame(spark, [doc(label, text) for text, label, *_ in noise]))
     assert pairwise_auc(*zip(*fitted.select("rude_probability", "doc_id").collect())) > 0.95
     assert pairwise_auc(*zip(*seen)) < 0.65
