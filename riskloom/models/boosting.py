@@ -32,7 +32,7 @@ from riskloom.settings import BoostingSettings
 
 logger = logging.getLogger(__name__)
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 20_000, 2_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
 _TREES_BETWEEN_CACHES = 8
 _LEAST_IMPROVEMENT = 1e-7
 
