@@ -59,9 +59,13 @@ def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFr
 
 
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Fewer edges with the same components: each task reduces its own edges to a forest."""
+    """Fewer edges with the same components: each task reduces its own edges to a forest.
+
+    The edges are sorted first, so that a task that is run again yields the same forest. Parts of two
+    different forests, read by different tasks of the next stage, might not connect everything.
+    """
     forests = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst").where("src != dst")
-    forests = forests.mapInArrow(_local_labels, "src bigint, dst bigint")
+    forests = forests.sortWithinPartitions("src", "dst").mapInArrow(_local_labels, "src bigint, dst bigint")
     forests, measured = materialize_measured(forests.where("src != dst").distinct(), size=F.count("*"))
     return forests, measured["size"]
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from riskloom.features.table import build_features
 from riskloom.graph.neighbours import estimated_reach, linked_accounts
-from riskloom.operators.ordering import SLICE_ROWS_CONF
 from riskloom.plans.decisions import rule_engine_reason_codes, ruled_payments
 from riskloom.plans.features import amount_deviation_features, novelty_from_history, velocity_features
 from riskloom.plans.ingestion import ordered_payment_numbering
@@ -19,19 +18,7 @@ from riskloom.settings import DEFAULTS
 from riskloom.sources import filesystem
 from riskloom.sources.files import SPLIT_CSV_CONF, read_table
 from riskloom.sources.tables import Tables
-from tests.support import START, assert_same_rows, logged_tasks, payment, spark_conf, write_tables
-
-# Thresholds scaled down so that a few thousand rows are planned like a table too large to broadcast.
-LIKE_A_CLUSTER = {
-    SLICE_ROWS_CONF: 256,
-    "spark.sql.shuffle.partitions": 16,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-}
+from tests.support import LIKE_A_CLUSTER, START, assert_same_rows, logged_tasks, payment, spark_conf, write_tables
 
 
 def _plan(rows: DataFrame, capsys) -> str:
