@@ -26,8 +26,6 @@ from riskloom.runtime import materialize, materialize_measured
 # A word is a run of digits, lower-case letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_LONGEST_RUN = 64
-
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -41,6 +39,11 @@ class Winnowing:
     gram: int = 5
     broadcast_fingerprints: int = 4_000_000
 
+    @property
+    def reach(self) -> int:
+        """In how many consecutive windows one k-gram lies."""
+        return max(self.window - self.gram, 0) + 1
+
     def guarantee(self, length: Column) -> Column:
         """Of how many leading words the fingerprint is taken, for a window of `length` words.
 
@@ -103,26 +106,19 @@ def _shared_windows(docs: DataFrame, windows: DataFrame, winnowing: Winnowing) -
     windows = windows.select("words", winnowing.guarantee(F.size("words")).alias("guarantee"))
     guarantees = windows.agg(F.collect_set("guarantee")).first()[0] or [winnowing.window]
 
-    def all_runs(words: Column) -> Column:
-        runs = F.concat(*(_winnowed(words, guarantee, winnowing) for guarantee in sorted(guarantees)))
-        return F.struct(F.size(words).cast("long").alias("n_words"), runs.alias("runs"))
-
-    # Each row's first run is kept even without a hit, to carry the row's word count.
-    is_first, is_hit = F.coalesce("run_no", F.lit(0)) == 0, F.isnotnull("lengths")
+    # Each row's first fingerprint is kept even without a hit, to carry the row's word count.
+    is_hit = F.isnotnull("lengths")
     found = materialize(
-        docs.select(document_key().alias("key"), "text")
-        .select("key", fields_of(let(_words(), all_runs)))
-        .select("key", "n_words", F.posexplode_outer("runs").alias("run_no", "run"))
-        .select("key", "n_words", "run_no", "run.*")
+        _winnowed(docs, guarantees, winnowing)
         .join(_benchmark_fingerprints(windows, guarantees, winnowing), "fingerprint", "left")
-        .where(is_first | is_hit)
-        .withColumns({"is_first": is_first, "passage": F.when(is_hit, F.col("passage"))})
-        .drop("fingerprint", "run_no")
+        .where(F.col("is_first") | is_hit)
+        .withColumn("passage", F.when(is_hit, F.col("passage")))
+        .drop("fingerprint")
     )
     start = F.col("start") + F.col("offset")
     extended = (
         found.withColumn("length", F.explode("lengths"))
-        .withColumn("offset", F.explode(indices(F.col("n_windows"))))
+        .withColumn("offset", F.explode(indices(F.lit(winnowing.reach))))
         .where(F.col("offset") + F.col("length") <= F.size("passage"))
         .select(
             "key",
@@ -160,28 +156,33 @@ def _window_minima(words: Column, window: int, gram: int) -> Column:
     return let(gram_hashes, lambda hashes: sliding(hashes, window - gram + 1, F.least))
 
 
-def _winnowed(words: Column, guarantee: int, winnowing: Winnowing) -> Column:
-    """The runs of windows with one `fingerprint`: their `start`, `n_windows`, and the `passage` they may extend to.
+def _winnowed(docs: DataFrame, guarantees: list[int], winnowing: Winnowing) -> DataFrame:
+    """Each `fingerprint` that a text selects, the `start` of its first window, and the `passage` of its windows.
 
-    A text that repeats itself can keep one fingerprint for ever, so long runs are cut.
+    A text that repeats itself can keep one fingerprint beyond its reach; it is then selected again.
+    The steps after the minima have no lambda, so Spark compiles them together with the join, and cuts
+    out a passage only for a hit.
     """
 
-    def runs(minima: Column) -> Column:
-        def begins_run(i: Column) -> Column:
-            return (i % _LONGEST_RUN == 0) | (F.get(minima, i) != F.get(minima, i - 1))
-
-        def described(starts: Column) -> Column:
-            def run(start: Column, i: Column) -> Column:
-                n_windows = F.coalesce(F.get(starts, i + 1), F.size(minima)) - start
-                return F.struct(
-                    F.get(minima, start).alias("fingerprint"),
-                    start.alias("start"),
-                    n_windows.alias("n_windows"),
-                    F.slice(words, start + 1, n_windows + (winnowing.window - 1)).alias("passage"),
-                )
-
-            return F.transform(starts, run)
+    def hashed(words: Column) -> Column:
+        minima = (_window_minima(words, guarantee, winnowing.gram) for guarantee in guarantees)
+        return F.struct(words.alias("words"), F.array(*minima).alias("passes"))
 
-        return let(F.filter(indices(F.size(minima)), begins_run), described)
-
-    return let(_window_minima(words, guarantee, winnowing.gram), runs)
+    start, fingerprint = F.col("start"), F.col("fingerprint")
+    changes = ~fingerprint.eqNullSafe(F.get("minima", start - 1))
+    persists = fingerprint.eqNullSafe(F.get("minima", start - winnowing.reach))
+    return (
+        docs.select(document_key().alias("key"), "text")
+        .select("key", fields_of(let(_words(), hashed)))
+        .select("key", "words", F.posexplode("passes").alias("pass_no", "minima"))
+        .select("*", F.posexplode_outer("minima").alias("start", "fingerprint"))
+        .where(changes | persists)
+        .select(
+            "key",
+            F.size("words").cast("long").alias("n_words"),
+            (F.col("pass_no") + F.zeroifnull(start) == 0).alias("is_first"),
+            "fingerprint",
+            "start",
+            F.slice("words", start + 1, winnowing.reach + winnowing.window - 1).alias("passage"),
+        )
+    )
