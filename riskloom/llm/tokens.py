@@ -1,7 +1,8 @@
 """Token counts under a byte-level BPE tokenizer, without producing any token.
 
 A piece of text starts as one symbol per byte, and each merge makes one symbol of two. Its token
-count is therefore its bytes minus its merges. Nothing is shuffled: each task counts its own texts.
+count is therefore its bytes minus its merges. Spark cuts the texts into stretches of about a word,
+and each task works out every different stretch only once. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -9,28 +10,27 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from riskloom.llm.text import or_empty
+from riskloom.llm.text import matches, or_empty
 from riskloom.runtime import ship_library
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Unicode's White_Space characters.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No piece reaches from other characters into white space, so such stretches can be counted apart.
-_STRETCH = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_LATIN_LETTER = r"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]"
+_ONE_PIECE = re.compile(f" ?{_LATIN_LETTER}+")
+# No piece reaches into white space from other characters, nor into punctuation from a letter.
+_STRETCH = rf"(?U)\s*+(?:{_LATIN_LETTER}++(?=[\s.,;:!?])|\S+)|\s+"
 
-_REMEMBERED_TEXTS = 600_000
-_REMEMBERED_LENGTH = 32
+_REMEMBERED_STRETCHES, _REMEMBERED_LENGTH = 1_300_000, 32
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -44,88 +44,103 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     first. Null ids and repeated rows each get a row, an empty table gives none, and other columns
     are ignored.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
     path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    counter = spark.sparkContext.broadcast(TokenCounter(json.loads(path.read_bytes())))
+    definition, text = json.loads(path.read_bytes()), or_empty("text")
+    _check_supported(definition)
+    ship_library(docs.sparkSession)
+    counts = docs.sparkSession.sparkContext.broadcast(_StretchCounts(MergeTable(_byte_pairs(definition))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [counter.value.count(text.as_py()) for text in batch["text"]]
-            yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts, pa.int64()))
-
-    text = or_empty("text")
-    n_bytes = F.octet_length(text).cast("long")
-    texts = docs.select(F.col("doc_id").cast("long"), n_bytes.alias("n_bytes"), text.alias("text"))
-    return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
-
-
-def count_merges(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
-    """How many merges BPE makes in `piece`, whose characters are the initial symbols.
-
-    The symbols form a doubly linked list, and a heap holds the adjacent pairs by rank. A pair that
-    a neighbouring merge has outdated is skipped when it comes up, so n symbols take n log n steps.
-    """
-    symbols = [*piece, ""]
-    following, preceding = list(range(1, len(piece) + 2)), list(range(-1, len(piece)))
-    heap = [(ranks[pair], left, pair) for left, pair in enumerate(pairwise(piece)) if pair in ranks]
-    heapify(heap)
-    merges = 0
-    while heap:
-        _, left, (first, second) = heappop(heap)
-        right = following[left]
-        if symbols[left] != first or symbols[right] != second:
-            continue
-        merged, before, after = first + second, preceding[left], following[right]
-        symbols[left], symbols[right] = merged, ""
-        following[left], preceding[after] = after, left
-        merges += 1
-        if (pair := (symbols[before], merged)) in ranks:
-            heappush(heap, (ranks[pair], before, pair))
-        if (pair := (merged, symbols[after])) in ranks:
-            heappush(heap, (ranks[pair], left, pair))
-    return merges
-
-
-class TokenCounter:
-    """Counts tokens by the merge table in the `definition` of a byte-level BPE tokenizer."""
-
-    def __init__(self, definition: Mapping):
-        _check_supported(definition)
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        longest_first = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+            stretches = batch["stretches"].flatten().dictionary_encode()
+            each = np.fromiter(map(counts.value.__getitem__, stretches.dictionary.to_numpy(False)), np.int64)
+            running = np.cumulative_sum(each[stretches.indices], include_initial=True)
+            bounds = np.cumulative_sum(batch["stretches"].value_lengths().to_numpy(), include_initial=True)
+            n_tokens = np.diff(running[bounds]) + batch["n_special"].to_numpy()
+            yield batch.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(n_tokens))
+
+    parts = _between_special_tokens(text, definition)
+    return docs.select(
+        F.col("doc_id").cast("long"),
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        (F.size(parts) - 1).alias("n_special"),
+        F.flatten(F.transform(parts, lambda part: matches(part, _STRETCH))).alias("stretches"),
+    ).mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+
+
+class MergeTable:
+    """The merges of a tokenizer, from pairs of byte strings in order of rank."""
+
+    def __init__(self, pairs: Iterable[tuple[bytes, bytes]]):
+        pairs, symbols = list(pairs), {bytes([byte]): byte for byte in range(256)}
+        self._merged = [symbols.setdefault(first + second, len(symbols)) for first, second in pairs]
+        # Per symbol, the rank of merging it with each following one. The last entry is for no symbol.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(len(symbols) + 1)]
+        for rank, (first, second) in enumerate(pairs):
+            self._ranks[symbols[first]][symbols[second]] = rank
+
+    def count_merges(self, piece: bytes) -> int:
+        """How many merges BPE makes in `piece`.
+
+        The symbols form a doubly linked list, and a heap holds the adjacent pairs by rank. A pair that
+        a neighbouring merge has outdated is skipped when it comes up, so n bytes take n log n steps.
+        """
+        ranks, length, symbols, merges = self._ranks, len(piece), [*piece, -1], 0
+        following, preceding = list(range(1, length + 1)), list(range(-1, length))
+        heap = [(rank, at) for at in range(length) if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None]
+        heapify(heap)
+        while heap:
+            rank, left = heappop(heap)
+            right = following[left]
+            if ranks[symbols[left]].get(symbols[right]) != rank:
+                continue
+            merged, before, after = self._merged[rank], preceding[left], following[right]
+            symbols[left], symbols[right] = merged, -1
+            following[left], preceding[after] = after, left
+            merges += 1
+            if (rank := ranks[symbols[before]].get(merged)) is not None:
+                heappush(heap, (rank, before))
+            if (rank := ranks[merged].get(symbols[after])) is not None:
+                heappush(heap, (rank, left))
+        return merges
+
+
+class _StretchCounts(dict):
+    """The tokens in each stretch, worked out on demand. It starts afresh when full, which bounds its memory."""
+
+    def __init__(self, table: MergeTable):
+        super().__init__()
+        self._table = table
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._stretches = _Memo(self._count_stretch)
-        self._pieces = _Memo(self._count_piece)
 
-    def count(self, text: str) -> int:
-        """The number of tokens in `text`."""
-        parts = self._special.split(text)
-        return len(parts) - 1 + sum(sum(map(self._stretches.__getitem__, _STRETCH.findall(part))) for part in parts)
+    def __missing__(self, stretch: str) -> int:
+        if _ONE_PIECE.fullmatch(stretch):
+            count = self._in_piece(stretch.encode())
+        else:
+            offsets = (offset for _, offset in self._splitter.pre_tokenize_str(stretch))
+            count = sum(self._in_piece(stretch[start:end].encode()) for start, end in offsets)
+        if len(self) >= _REMEMBERED_STRETCHES:
+            self.clear()
+        if len(stretch) <= _REMEMBERED_LENGTH:
+            self[stretch] = count
+        return count
 
-    def _count_stretch(self, stretch: str) -> int:
-        return sum([self._pieces[piece] for piece, _ in self._splitter.pre_tokenize_str(stretch)])
+    def _in_piece(self, piece: bytes) -> int:
+        return len(piece) - self._table.count_merges(piece)
 
-    def _count_piece(self, piece: str) -> int:
-        return len(piece) - count_merges(piece, self._ranks)
 
+def _between_special_tokens(text: Column, definition: Mapping) -> Column:
+    longest_first = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
+    return F.split(text, "|".join(map(re.escape, longest_first))) if longest_first else F.array(text)
 
-class _Memo(dict):
-    """The results of `compute` for short texts. It starts afresh when full, which bounds its memory."""
 
-    def __init__(self, compute: Callable[[str], int]):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, text: str) -> int:
-        result = self._compute(text)
-        if len(self) >= _REMEMBERED_TEXTS:
-            self.clear()
-        if len(text) <= _REMEMBERED_LENGTH:
-            self[text] = result
-        return result
+def _byte_pairs(definition: Mapping) -> Iterator[tuple[bytes, bytes]]:
+    """The merges as bytes. The file writes a printable byte as itself, and the others from U+0100 on."""
+    unprintable = (byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
+    stand_ins = dict(enumerate(unprintable, start=256))
+    for merge in definition["model"]["merges"]:
+        first, second = merge.split(" ") if isinstance(merge, str) else merge
+        yield first.translate(stand_ins).encode("latin-1"), second.translate(stand_ins).encode("latin-1")
 
 
 def _check_supported(definition: Mapping) -> None:

@@ -2,52 +2,45 @@
 
 from __future__ import annotations
 
-import json
 import os
+import random
 from collections import Counter
-from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from riskloom.llm import jobs
-from riskloom.llm.tokens import DEFAULT_TOKENIZER, TokenCounter, count_merges, count_tokens
+from riskloom.llm.tokens import DEFAULT_TOKENIZER, MergeTable, count_tokens
 from tests.llm.corpus import doc, frame, odd_documents, sample_rows, tally
 from tests.support import sample_tables
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'LL", "a", "12", "!", "<|endoftext|>", "<|endof"]
+FRAGMENTS = [" ", "  ", "\n", "'", "'s", "'LL", "a", "the", "Été", "12", ".", ",", "!", "<|endoftext|>", "<|endof"]
 
 
 @pytest.fixture(scope="module")
-def definition() -> str:
-    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text(encoding="utf-8")
-
-
-@pytest.fixture(scope="module")
-def library_count(definition):
-    tokenizer = Tokenizer.from_str(definition)
+def library_count():
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}")
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
-    assert count_merges("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
-    assert count_merges("aaa", {("a", "a"): 0, ("aa", "a"): 1}) == 2
-    assert count_merges("aaa", {("a", "a"): 0, ("a", "aa"): 1}) == 1
-    assert count_merges("", {}) == 0
+    assert MergeTable([(b"b", b"c"), (b"a", b"b"), (b"ab", b"c")]).count_merges(b"abc") == 1
+    assert MergeTable([(b"a", b"a"), (b"aa", b"a")]).count_merges(b"aaa") == 2
+    assert MergeTable([(b"a", b"a"), (b"a", b"aa")]).count_merges(b"aaa") == 1
+    assert MergeTable([]).count_merges(b"") == 0
 
 
-def test_any_text_counts_as_in_the_library(definition, library_count, monkeypatch):
-    monkeypatch.setattr("riskloom.llm.tokens._REMEMBERED_TEXTS", 50)
-    counter = TokenCounter(json.loads(definition))
+def test_random_mixes_of_any_characters_count_as_in_the_library(spark, library_count):
+    dice = random.Random(0)
+    spaces = [character for character in map(chr, range(0x3100)) if character.isspace()]
 
-    @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
-    @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6), max_size=12).map("".join))
-    def counts_agree(text):
-        assert counter.count(text) == library_count(text)
+    def fragment() -> str:
+        codes = (dice.randrange(256), dice.randrange(0xD800), dice.randrange(0xE000, 0x32000))
+        return dice.choice([*dice.sample(FRAGMENTS, 6), dice.choice(spaces), *map(chr, codes)])
 
-    counts_agree()
+    texts = ["".join(fragment() for _ in range(dice.randrange(25))) for _ in range(10_000)]
+    found = count_tokens(frame(spark, [doc(*numbered) for numbered in enumerate(texts)]))
+    assert [texts[row.doc_id] for row in found.collect() if row.n_tokens != library_count(texts[row.doc_id])] == []
 
 
 def test_odd_rows_count_as_in_the_library(spark, library_count):
