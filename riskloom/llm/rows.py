@@ -17,8 +17,14 @@ def document_key() -> Column:
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """The caller's columns as one struct `row`, where no name can clash with the working `columns`."""
-    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))
+    """The caller's columns as one struct `row`, where no name can clash with the working `columns`.
+
+    Those get the nullable types that stored tables have. Otherwise a join with one would cast its key,
+    which hides the partitioning from the next step and shuffles the rows a second time.
+    """
+    rows = rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))
+    as_stored = rows.schema.toNullable()
+    return rows.withColumns({name: F.col(name).cast(as_stored[name].dataType) for name in columns})
 
 
 def unpacked(rows: DataFrame, *added: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import STAGES, mix
 from riskloom.llm import jobs
 from tests.llm.corpus import BENCHMARK, PAGES, doc, frame, prose
 from tests.support import LIKE_A_CLUSTER, logged_tasks, spark_conf
@@ -37,3 +38,12 @@ def test_no_task_gets_the_whole_hot_group(spark, skewed_dir, tmp_path, job):
     assert [rows for rows in rows_read if max(rows) >= max(ROWS / 3, sum(rows) / 4)] == []
     if job in WITHOUT_PYTHON:
         assert not re.search(r'"nodeName":"[^"]*(Python|Pandas|Arrow|RDD)', (tmp_path / "events").read_text())
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in STAGES[1:]])
+def test_a_stage_shuffles_its_texts_at_most_once(spark, skewed_dir, capsys, stage):
+    result = stage(spark, frame(spark, [doc(1, "text")]), skewed_dir)
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m" if stage is mix else -1}):
+        result.explain("formatted")
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput .*\b(row|valueSet)#", capsys.readouterr().out, re.MULTILINE)
+    assert len(shuffles) == 1
