@@ -15,7 +15,7 @@ from riskloom.llm.arrays import fields_of
 from riskloom.llm.text import or_empty
 from riskloom.llm.warc import index, records
 from riskloom.llm.warc.members import Folder, Location, MemberWriter
-from riskloom.llm.warc.tasks import map_rows
+from riskloom.llm.warc.tasks import map_rows, spread
 from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize, scratch_scope
 from riskloom.sources import filesystem
@@ -57,7 +57,7 @@ class Archive:
 
     def _fetch(self, ranges: DataFrame) -> DataFrame:
         captures = index.find_captures(ranges, self.uri, self.index_files).select("record.*", "original")
-        in_file_order = captures.repartition("file", F.floor(F.col("offset") / _READ_STRETCH))
+        in_file_order = spread(captures, "file", F.floor(F.col("offset") / _READ_STRETCH))
         read = map_rows(
             in_file_order.sortWithinPartitions("file", "offset"),
             partial(_read_records, archive=self.uri),
@@ -115,9 +115,8 @@ def _records(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
     """The URI, digest, revisit flag and bytes of each page's record."""
     payload = or_empty("html").cast("binary")
     page = F.struct(F.col("page_id").cast("long").alias("page_id"), records.target_uri(or_empty("url")).alias("uri"))
-    pages = pages.select(
-        payload.alias("payload"), fields_of(F.struct(page.alias("page"), records.payload_digest(payload).alias("digest")))
-    )
+    described = F.struct(page.alias("page"), records.payload_digest(payload).alias("digest"))
+    pages = pages.select(payload.alias("payload"), fields_of(described))
     repeated = (
         pages.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")

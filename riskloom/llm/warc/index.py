@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.text import ascii_lower
 from riskloom.llm.urls import host_of, path_of, query_of
 from riskloom.llm.warc.members import Folder, Location, MemberWriter
-from riskloom.llm.warc.tasks import map_rows
+from riskloom.llm.warc.tasks import map_rows, spread
 
 BLOCK_LINES = 1_000
 LOCATION = "struct<file: string, offset: bigint, length: bigint>"
@@ -66,7 +66,7 @@ def find_blocks(ranges: DataFrame, archive: str, files: DataFrame) -> DataFrame:
 
 def find_captures(ranges: DataFrame, archive: str, files: DataFrame) -> DataFrame:
     """The captures whose key lies in any of the `ranges`, each once. No block is read twice."""
-    blocks = find_blocks(ranges, archive, files).repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)
+    blocks = spread(find_blocks(ranges, archive, files), *_BLOCK).sortWithinPartitions(*_BLOCK)
     found = map_rows(blocks, partial(_search_blocks, archive=archive), details=pa.string())
     return found.select(F.from_json("details", _CAPTURE).alias("capture")).select("capture.*")
 

@@ -5,15 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskloom.runtime import ship_library
+from riskloom.runtime import ship_library, shuffle_partitions
 
 _BATCH_ROWS = 10_000
 _BATCH_PAYLOAD_BYTES = 2**23
 
 
+def spread(requests: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition read requests by `keys`.
+
+    A request is far smaller than what it fetches, so adaptive execution must not merge these partitions.
+    """
+    return requests.repartition(shuffle_partitions(requests.sparkSession), *keys)
+
+
 def map_rows(rows: DataFrame, step: Callable[[Iterable[tuple]], Iterable[tuple]], **columns: pa.DataType) -> DataFrame:
     """Pass each partition's rows, as tuples, through the generator `step`, which yields `columns`."""
     ship_library(rows.sparkSession)
