@@ -62,7 +62,8 @@ def judge_urls(
     aliases = equivalence_classes(_alias_edges(pages, redirects, mirrors))
     aliases = aliases.select(F.col("node").alias("address"), "root", *_place(F.col("node")))
     places = pages.select("host", "path").union(aliases.select("host", "path")).distinct()
-    ruled = materialize(_deciding_rules(places, rules))
+    # Addresses compress so well that Spark would take this table, which grows with the crawl, for a small one.
+    ruled = materialize(_deciding_rules(places, rules)).hint("merge")
 
     blocked_classes = (
         lookup(aliases, ruled, ["host", "path"], "inner")
