@@ -7,8 +7,6 @@ number, and even a long chain needs only logarithmically many steps.
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,31 +16,29 @@ from riskloom.runtime import materialize, materialize_measured, release
 
 def equivalence_classes(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node connected to it, for the ends of edges `src` != `dst`."""
-    edges = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-    edges = materialize(edges.distinct())
-
-    steps, quiet_steps = cycle([_large_star, _small_star]), 0
-    while quiet_steps < 2:
-        earlier, rewired = edges, next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, measured = materialize_measured(rewired, moved=F.count_if("moved"))
-        release(earlier)
-        quiet_steps = 0 if measured["moved"] else quiet_steps + 1
-
-    roots = edges.selectExpr("low AS node", "low AS root").distinct()
-    return edges.selectExpr("high AS node", "low AS root").union(roots)
+    edges = materialize(edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low"))
+    while True:
+        nodes, measured = materialize_measured(_nodes(edges), misplaced=F.count_if("misplaced"))
+        if not measured["misplaced"]:
+            return nodes.selectExpr("node", "lowest AS root")
+        halfway = materialize(_large_star(edges, nodes))
+        spent, edges = (edges, nodes, halfway), materialize(_small_star(halfway))
+        for stored in spent:
+            release(stored)
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", node)
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node with the `lowest` of itself and its neighbours. In a star, all its edges have that low end."""
+    ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
+    return ends.groupBy("node").agg(F.min("low").alias("lowest"), F.expr("min(low) != max(low) AS misplaced"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours over to its lowest one."""
-    joined = lookup(edges, _lowest_neighbours(edges, "low"), ["low"])
-    return joined.selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
+    return lookup(edges, nodes.selectExpr("node AS low", "lowest"), ["low"]).selectExpr("high", "lowest AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node hands its other lower neighbours over to its lowest one."""
-    joined = lookup(edges, _lowest_neighbours(edges, "high"), ["high"])
-    return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved")
+    joined = lookup(edges, edges.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
+    return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()

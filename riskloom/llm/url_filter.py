@@ -71,7 +71,7 @@ def judge_urls(
         .agg(F.every(F.col("verdict") == BLOCK).alias("blocked"), F.min("address").alias("blocked_alias"))
         .where("blocked")
     )
-    inherited = lookup(aliases, blocked_classes, ["root"], "inner").select("address", "blocked_alias")
+    inherited = lookup(aliases, blocked_classes.hint("merge"), ["root"], "inner").select("address", "blocked_alias")
     judged = lookup(lookup(pages, ruled, ["host", "path"]), inherited, ["address"])
     verdict = F.coalesce("verdict", F.when(F.isnull("blocked_alias"), ALLOW), F.lit(BLOCK))
     blocked_alias = F.when(F.isnull("rule"), F.col("blocked_alias")).alias("blocked_alias")
