@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import indices, let
-from riskloom.llm.rows import document_key, hash_range, packed, unpacked
+from riskloom.llm.rows import document_key, hash_range, packed, unpacked, with_repeat_no
 from riskloom.llm.text import or_empty
 from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize_measured, shuffle_partitions
@@ -22,6 +22,8 @@ from riskloom.runtime import materialize_measured, shuffle_partitions
 TEMPERATURE = 2.0
 MIXING_COLUMNS = ("target_weight", "repetition_rate", "copy", "shuffle_key")
 
+_BROADCAST_IDS = 1_000_000
+
 
 def mixing_plan(
     docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = TEMPERATURE, epochs: float = 1.0
@@ -58,14 +60,14 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 42, explained: boo
     `shuffle_key` restores the order. Otherwise the columns are unchanged, whatever their names.
 
     A draw depends only on the seed, `doc_id` and text, any of which may be null or of any length.
-    Repeated rows thus get the same count, and tie in the order. A source that `plan` lacks is left
-    out, and an empty table gives no rows.
+    Rows equal in those and in source each get a further draw, in any order among themselves. A source
+    that `plan` lacks is left out, and an empty table gives no rows.
     """
     rates = plan.select(F.array("source").alias("origin"), "target_weight", "repetition_rate")
     rows = packed(docs, origin=F.array(F.col("source").cast("string")), lot=F.xxhash64(F.lit(seed), document_key()))
     uniform = (F.shiftrightunsigned("lot", 12) + 0.5) / 2**52
     copies = (
-        lookup(rows, rates, ["origin"], "inner")
+        lookup(_with_own_lots(rows), rates, ["origin"], "inner")
         .withColumn("copy", F.explode(let(poisson_quantile(uniform, F.col("repetition_rate")), indices)))
         .withColumn("shuffle_key", F.xxhash64("lot", "copy"))
     )
@@ -92,3 +94,26 @@ def poisson_quantile(share: Column, mean: Column) -> Column:
 
     counts = F.sequence(F.lit(1), F.ceil(mean + 10 * F.sqrt(mean)) + 10)
     return F.aggregate(counts, state(F.lit(0), -mean, F.exp(-mean)), advance, lambda last: last["count"])
+
+
+def _with_own_lots(rows: DataFrame) -> DataFrame:
+    """Give each repeat of a row a `lot` of its own.
+
+    With a common one they would vanish or multiply together, taking their source far from its weight,
+    and all meet in one task of the shuffle. Where no id occurs twice, only the ids are read.
+    """
+    keyed = rows.withColumn("id", F.struct("row.doc_id"))
+    shared_ids, measured = materialize_measured(keyed.groupBy("id").count().where("count > 1"), ids=F.count("*"))
+    if not measured["ids"]:
+        return rows
+    if measured["ids"] > _BROADCAST_IDS:
+        return _redrawn(rows)
+    suspects, others = (keyed.join(F.broadcast(shared_ids), "id", how).drop("id") for how in ("left_semi", "left_anti"))
+    return others.unionByName(_redrawn(suspects))
+
+
+def _redrawn(rows: DataFrame) -> DataFrame:
+    """The first row of each `lot` and `origin` keeps its lot, and the others derive new ones from it."""
+    numbered = with_repeat_no(rows.withColumn("draw", F.struct("lot", "origin")), "draw")
+    own_lot = F.when(F.col("repeat_no") > 0, F.xxhash64("draw", "repeat_no")).otherwise(F.col("lot"))
+    return numbered.withColumn("lot", own_lot).select(*rows.columns)

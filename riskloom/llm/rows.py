@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.text import or_empty
-from riskloom.runtime import shuffle_partitions
+from riskloom.runtime import materialize, shuffle_partitions
 
 
 def document_key() -> Column:
@@ -56,3 +56,13 @@ def with_position(rows: DataFrame, name: str, within: str, identity: Sequence[st
     offsets = ranges.select(within, "_range", widths_before("_range", partition=[within]).alias("_offset"))
     position = F.col("_offset") + widths_before(lot, *identity, partition=[within, "_range"])
     return rows.join(offsets, [within, "_range"]).withColumn(name, position).drop("_width", "_range", "_offset")
+
+
+def with_repeat_no(rows: DataFrame, key: str) -> DataFrame:
+    """Add `repeat_no`, which counts the rows of each `key` from 0, however many there are.
+
+    Equal rows have nothing to be dealt out by, so they are first stored with a serial number. Once
+    stored, it is the same for a task that is run again.
+    """
+    stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    return with_position(stored, "repeat_no", key, ["_serial"], F.lit(1)).drop("_serial")

@@ -23,15 +23,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskloom.llm.rows import packed, unpacked, with_position
+from riskloom.llm.rows import packed, unpacked, with_position, with_repeat_no
 from riskloom.llm.text import or_empty
 from riskloom.operators.joins import lookup
-from riskloom.runtime import materialize, ship_library
+from riskloom.runtime import materialize, materialize_measured, ship_library
 
 SHARDS = 24
 # The length prefix with which a record is stored.
 RECORD_OVERHEAD = 8
 
+# Rows equal in id and group are a crowd if they exceed both this number and one in so many of all rows.
+_FEW_REPEATS, _MOST_CROWDS = 1_000, 100_000
 _QUOTAS = pa.schema({"size": pa.int64(), "shards": pa.list_(pa.int32()), "ends": pa.list_(pa.int64())})
 
 
@@ -66,13 +68,16 @@ def assign_shards(
     rows = packed(docs, member=F.struct("doc_id", group.alias("group")), size=size)
 
     members = rows.groupBy("member").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
-    members = materialize(members).withColumn("group", F.col("member.group"))
+    members, measured = materialize_measured(members, n_rows=F.sum("copies"), most_copies=F.max("copies"))
+    members = members.withColumn("group", F.col("member.group"))
     groups = materialize(members.groupBy("group").agg(F.sum("size").alias("size")))
     placed = materialize(lookup(members, _scheduled(groups, shards), ["group"]).select("member", "copies", "shard"))
     slots = with_position(placed, "first_slot", "shard", ["member"], F.col("copies"))
 
-    copy = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
-    return unpacked(rows.join(slots, "member").withColumn("slot", F.col("first_slot") + copy), "shard", "slot")
+    few = max(_FEW_REPEATS, (measured["n_rows"] or 0) // _MOST_CROWDS)
+    has_crowds = (measured["most_copies"] or 0) > few
+    numbered = _numbered_around_crowds(rows, slots, few) if has_crowds else _numbered(rows, slots)
+    return unpacked(numbered.withColumn("slot", F.col("first_slot") + F.col("repeat_no")), "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -102,6 +107,23 @@ def deal(loads: list[tuple[int, int]], size: int, count: int) -> Counter[int]:
     return taken
 
 
+def _numbered(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each row with the `slots` of its `member`, and its `repeat_no` among that member's few rows."""
+    repeat_no = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
+    return rows.join(slots, "member").withColumn("repeat_no", repeat_no)
+
+
+def _numbered_around_crowds(rows: DataFrame, slots: DataFrame, few: int) -> DataFrame:
+    """Like `_numbered`, but members with more than `few` rows are spread over all tasks.
+
+    Repeats compress so well that adaptive execution overlooks their skew, so they are picked out
+    without a shuffle. There can be no more than `_MOST_CROWDS` such members.
+    """
+    crowded = F.broadcast(materialize(slots.where(F.col("copies") > few)))
+    crowds = with_repeat_no(rows.join(crowded, "member"), "member")
+    return _numbered(rows.join(crowded, "member", "left_anti"), slots).unionByName(crowds)
+
+
 def _scheduled(groups: DataFrame, shards: int) -> DataFrame:
     """The `shard` of each `group`."""
     ship_library(groups.sparkSession)

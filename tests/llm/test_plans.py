@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
@@ -30,16 +31,28 @@ def skewed_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def _lopsided_stages(spark, job, data_dir, log_dir) -> list[list[int]]:
+    """The rows read by each task, for the stages of a job in which one task gets the hot group."""
+    with spark_conf(spark, LIKE_A_CLUSTER), logged_tasks(spark, log_dir) as stages:
+        job(spark, data_dir).write.format("noop").mode("overwrite").save()
+    rows_read = [[task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks] for tasks in stages.values()]
+    return [rows for rows in rows_read if max(rows) >= max(ROWS / 3, sum(rows) / 4)]
+
+
 @pytest.mark.parametrize("job", WITHOUT_PYTHON + OTHERS)
 def test_no_task_gets_the_whole_hot_group(spark, skewed_dir, tmp_path, job):
-    with spark_conf(spark, LIKE_A_CLUSTER), logged_tasks(spark, tmp_path) as stages:
-        job(spark, skewed_dir).write.format("noop").mode("overwrite").save()
-    rows_read = [[task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks] for tasks in stages.values()]
-    assert [rows for rows in rows_read if max(rows) >= max(ROWS / 3, sum(rows) / 4)] == []
+    assert _lopsided_stages(spark, job, skewed_dir, tmp_path) == []
     if job in WITHOUT_PYTHON:
         assert not re.search(r'"nodeName":"[^"]*(Python|Pandas|Arrow|RDD)', (tmp_path / "events").read_text())
 
 
+@pytest.mark.parametrize("job", [jobs.balanced_shards, partial(jobs.source_mix, epochs=9.0)], ids=["shards", "mix"])
+def test_no_task_gets_all_repeats_of_one_row(spark, tmp_path, job):
+    docs = [doc(number, prose(number, 5)) if number % 3 else doc(None, prose(0, 5)) for number in range(ROWS)]
+    frame(spark, docs).repartition(8).write.parquet(f"{tmp_path}/documents.parquet")
+    assert _lopsided_stages(spark, job, str(tmp_path), tmp_path) == []
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in STAGES[1:]])
 def test_a_stage_shuffles_its_texts_at_most_once(spark, skewed_dir, capsys, stage):
     result = stage(spark, frame(spark, [doc(1, "text")]), skewed_dir)

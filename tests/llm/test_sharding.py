@@ -60,6 +60,14 @@ def test_odd_rows_and_a_hot_group_are_scheduled_exactly(spark, shards):
     _assert_scheduled([(row.text, row.shard, row.slot) for row in rows], shards)
 
 
+def test_thousands_of_repeats_of_a_row_each_get_a_slot(spark):
+    repeats = [doc(None, None)] * 1500 + [doc(1, "echo", source=f"s{n % 3}") for n in range(2500)]
+    docs = frame(spark, repeats + [doc(2, "echo")] * 3 + [doc(n, prose(n, 90)) for n in range(200)])
+    rows = assign_shards(docs, 3).collect()
+    assert Counter(row[:-2] for row in rows) == Counter(map(tuple, docs.collect()))
+    _assert_scheduled([(row.text, row.shard, row.slot) for row in rows], 3)
+
+
 def test_any_grouping_can_be_kept_together_and_written(spark, tmp_path):
     docs = frame(spark, [doc(n, prose(n, 5), source=[None, "a", "a", "b"][n % 4]) for n in range(40)])
     placed = assign_shards(docs, 2, group=F.col("source"), size=F.lit(None))
