@@ -1,21 +1,28 @@
-"""The corpus operators as jobs. Each takes `(spark, data_dir)` and reports on a whole table there."""
+"""The corpus operators as jobs. Each takes `(spark, data_dir)` and reports on a whole table there.
+
+The two jobs that need the `tokenizers` package import it when they run, so the others work without it.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import sharding, toxicity
 from riskloom.llm.decontamination import find_contamination
+from riskloom.llm.hard_negatives import mine_hard_negatives
 from riskloom.llm.mixing import TEMPERATURE, mix_sources, mixing_plan
 from riskloom.llm.quality import judge_quality
 from riskloom.llm.secret_scan import SHAPES, find_secrets
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.text import ascii_lower, or_empty
-from riskloom.llm.tokens import count_tokens
 from riskloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from riskloom.llm.vector_codes import compress_vectors
 from riskloom.llm.warc.archive import write_archive
 from riskloom.llm.warc.records import payload_digest
+from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize, output_folder
 
 URL_RULES = (
@@ -62,6 +69,8 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = sharding.S
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_file: str | None = None) -> DataFrame:
     """Count the tokens of every document, and flag those that exceed a context of `limit` tokens."""
+    from riskloom.llm.tokens import count_tokens
+
     counts = count_tokens(read_table("documents", spark, data_dir), tokenizer_file)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
@@ -139,3 +148,45 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
         "record_type",
         "refers_to",
     )
+
+
+def token_record_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    end_id: int = 0,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Write the token ids of all documents as indexed binary records, and describe each record read back.
+
+    `start` counts the ids of all documents before it. `ids_crc32` is over its ids as 32-bit integers.
+    """
+    from riskloom.llm.token_records.dataset import write_token_records
+
+    docs, path = read_table("documents", spark, data_dir), f"{output_folder(spark, output_dir)}/token_records"
+    read_back = write_token_records(docs, path, end_id, tokenizer_file).read(packed=True)
+    return read_back.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to a byte per part, and give the error of each and of its whole label.
+
+    Null labels count as one label. `codebooks_sha256` is a digest of the codebooks that the codes refer to.
+    """
+    codes, codebooks = compress_vectors(read_table("embeddings", spark, data_dir))
+    codes = materialize(codes.withColumn("label", F.array("label")))
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup(codes, materialize(by_label), ["label"]).select(
+        "vec_id",
+        ascii_lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+        "evaluations",
+    )
+
+
+def hard_negative_triplets(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Find positives and hard negatives among all embeddings for those whose id is a multiple of `anchor_every`."""
+    return mine_hard_negatives(read_table("embeddings", spark, data_dir), F.col("vec_id") % anchor_every == 0)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,13 @@ from tests.support import sample_tables
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     *("row", "key", "scope", "kept", "n_words", "fingerprint", "size", "group", "member", "copy", "lot"),
     *("terms", "spans", "words", "host", "verdict", "payload", "digest", "count", "dotted.name"),
+    *("vector", "code", "error", "score", "rank", "serial", "start", "file", "offset", "ids", "is_anchor"),
 )
 
 
@@ -73,3 +77,20 @@ def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
 def tally(rows: DataFrame, *columns: str) -> Counter[tuple]:
     """How often each combination of values of `columns` occurs."""
     return Counter(map(tuple, rows.select(*columns).collect()))
+
+
+def usable_vectors(rows: Iterable[Sequence], scale: int) -> list[tuple]:
+    """The id, scaled integer vector and label of the rows of `EMBEDDINGS` whose components are all finite."""
+    return [
+        (vec_id, [math.floor(scale * float(np.float32(x))) for x in vector], label)
+        for vec_id, vector, label in rows
+        if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+
+
+def odd_embeddings(length: int) -> list[tuple]:
+    """Nulls in every column, components that are no numbers, short and empty vectors, and repeated rows and ids."""
+    plain = [0.25] * length
+    rows = [(-9 + n, [*plain[1:], x], 1) for n, x in enumerate([None, math.nan, math.inf, -math.inf])]
+    rows += [(-1, None, 1), (None, plain, 2), (None, None, None), (900, plain, None), (901, [], 0), (902, [-0.0, 1], 1)]
+    return [*rows, (905, plain, 0), (905, plain, 0), (905, [-0.3] * length, 0), (-(2**63), plain, 2)]
