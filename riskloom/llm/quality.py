@@ -1,9 +1,12 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 What is normal differs between corpora: German has longer words than English, and a forum more
-symbols than a newspaper. So instead of fixed cutoffs, each signal gets fences around the quartiles
+symbols than a newspaper. So instead of fixed cutoffs, each signal gets fences around two quantiles
 of the document's own language and source. Unlike trimming a percentile, fences reject nothing from
-a source that is clean. Everything runs as Spark SQL expressions, and no text is shuffled.
+a source that is clean. Everything runs as Spark SQL expressions, and no text is shuffled to be judged.
+
+A few texts say little about their source. Its quantiles are therefore blended with those of its language,
+and those with the corpus's, by a weight that grows smoothly with the number of texts.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import quantile_sketch
 from riskloom.llm.arrays import covered, fields_of, indices, let, span, with_equal_neighbour
-from riskloom.llm.rows import unpacked
+from riskloom.llm.rows import document_key, packed, unpacked
 from riskloom.llm.text import SPACED_WORD, matches, or_empty
 from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize
@@ -25,32 +28,40 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 3
+# Where the usual range has almost no width, a share of the range between these far tails is the spread.
+_FAR_TAIL, _FAR_RANGE_SHARE = 0.01, 0.02
 
 
 @dataclass(frozen=True)
 class Signal:
     """The ratio of two counts of a text. It is suspect when high, and if `two_sided` also when low.
 
-    `least_spread` stands in for a smaller interquartile range. Without it, one symbol would sink a
-    document from a source in which most have none.
+    Its usual range leaves out a `tail` share of the texts at either end. That must exceed the share of
+    junk that shows in this signal. One event in a text adds about `grain` to the numerator.
     """
 
     numerator: str
     denominator: str
-    least_spread: float
+    tail: float = 0.25
+    grain: int = 1
     two_sided: bool = False
 
     def value(self) -> Column:
         """The ratio, or null for a text without words."""
         return F.try_divide(self.numerator, self.denominator)
 
+    def standard_error(self) -> Column:
+        """How much the ratio of a text like this one varies by chance, if events come independently."""
+        return F.try_divide(F.sqrt(self.grain * F.col(self.numerator)), self.denominator)
+
 
+# Most texts repeat nothing, and the base rule has removed those that repeat most, so narrow tails suit repetition.
 SIGNALS = {
-    "symbols": Signal("n_symbols", "word_chars", 0.01),
-    "capitals": Signal("n_capitals", "word_chars", 0.05),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.15),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.1),
-    "word_length": Signal("word_chars", "n_words", 0.75, two_sided=True),
+    "symbols": Signal("n_symbols", "word_chars"),
+    "capitals": Signal("n_capitals", "word_chars"),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", tail=0.02),
+    "repeated_words": Signal("n_repeat_words", "n_words", tail=0.02, grain=2 * _WINDOW),
+    "word_length": Signal("word_chars", "n_words", two_sided=True),
 }
 
 
@@ -58,14 +69,16 @@ SIGNALS = {
 class QualityRules:
     """The fixed base rule, and how the adaptive fences are set.
 
-    A fence lies `fence_width` interquartile ranges beyond its quartile. A language and source with
-    fewer than `min_documents` texts borrows the fences of its language, or else of the corpus.
+    A fence lies `fence_width` spreads beyond its end of the usual range, and a text fails if it is beyond
+    that by more than `standard_errors`. A group of n texts has the weight n / (n + `prior_documents`)
+    against the wider group that it is part of.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
     fence_width: float = 3.0
-    min_documents: int = 100
+    standard_errors: float = 2.0
+    prior_documents: float = 100.0
     signals: Mapping[str, Signal] = field(default_factory=SIGNALS.copy)
 
 
@@ -81,46 +94,59 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), earlier
     that lies on a fence is kept. Repeated rows each get the same verdict, an empty table gives no
     rows, and other columns are ignored.
     """
-    judged = _judged(_measured(docs, F.struct("doc_id"), rules), rules, earlier)
-    return unpacked(judged, *COUNTS, "base_failed", "kept", "failed_signals")
+    return _judged(docs, rules, earlier).select("key.doc_id", *COUNTS, "base_failed", "kept", "failed_signals")
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFrame | None = None) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns unchanged whatever their names."""
-    return unpacked(_judged(_measured(docs, F.struct("*"), rules), rules, earlier).where("kept"))
+    rejected = materialize(_judged(docs, rules, earlier).where("NOT kept").select("key", "scope").distinct())
+    return unpacked(packed(docs, key=document_key(), scope=_scope()).join(rejected, ["key", "scope"], "left_anti"))
 
 
 def signal_sketches(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The sketch of each `signal` and `scope` (language, source), to store for judging later batches."""
-    return _sketches(_measured(docs, F.struct("doc_id"), rules), rules)
+    return _sketches(_measured(docs, rules), rules)
 
 
 def fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per `scope` of `sketches`, its `fences`: a map from each signal to its `low` and `high` limit."""
     own_and_wider = F.explode(F.array(*(F.slice("scope", 1, depth) for depth in (2, 1, 0))))
     merged = quantile_sketch.merge(sketches.withColumn("pool", own_and_wider), ["pool", "signal"])
-    quartiles = quantile_sketch.quantiles(merged, ["pool", "signal"], {"lower": 0.25, "upper": 0.75})
-
-    least_spread = F.coalesce(*(F.when(F.col("signal") == name, s.least_spread) for name, s in rules.signals.items()))
-    margin = rules.fence_width * F.greatest(F.col("upper") - F.col("lower"), least_spread)
-    limits = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
-    trusted = (
-        quartiles.where((F.col("n_values") >= rules.min_documents) | (F.size("pool") == 0))
-        .groupBy("pool")
+    tail = F.coalesce(*(F.when(F.col("signal") == name, signal.tail) for name, signal in rules.signals.items()))
+    shares = {"lower": tail, "upper": 1 - tail, "median": 0.5, "least": _FAR_TAIL, "most": 1 - _FAR_TAIL}
+    spread = F.expr(f"greatest(upper - lower, {_FAR_RANGE_SHARE}D * (most - least))")
+    pools = quantile_sketch.quantiles(merged, ["pool", "signal"], shares).withColumn("spread", spread)
+
+    def blended(wider: Column, own: Column) -> Column:
+        """While it is open which of the two is right, their disagreement adds to the spread."""
+        weight = own["n_values"] / (own["n_values"] + rules.prior_documents)
+        mixed = {name: weight * own[name] + (1 - weight) * wider[name] for name in ("lower", "upper", "median", "spread")}
+        mixed["spread"] += weight * (1 - weight) * F.abs(own["median"] - wider["median"])
+        return F.struct(*(value.alias(name) for name, value in mixed.items()))
+
+    def pool_of(depth: int) -> Column:
+        return F.max(F.when(F.size("pool") == depth, F.struct("n_values", "lower", "upper", "median", "spread")))
+
+    margin = rules.fence_width * F.col("usual.spread")
+    limits = F.struct((F.col("usual.lower") - margin).alias("low"), (F.col("usual.upper") + margin).alias("high"))
+    return (
+        lookup(sketches.select("scope").distinct().withColumn("pool", own_and_wider), pools, ["pool"], "inner")
+        .groupBy("scope", "signal")
+        .agg(blended(blended(pool_of(0), pool_of(1)), pool_of(2)).alias("usual"))
+        .groupBy("scope")
         .agg(F.map_from_entries(F.collect_list(F.struct("signal", limits))).alias("fences"))
     )
-    choices = lookup(sketches.select("scope").distinct().withColumn("pool", own_and_wider), trusted, ["pool"], "inner")
-    return choices.groupBy("scope").agg(F.max_by("fences", F.size("pool")).alias("fences"))
 
 
-def _judged(measured: DataFrame, rules: QualityRules, earlier: DataFrame | None) -> DataFrame:
-    measured = materialize(measured)
+def _judged(docs: DataFrame, rules: QualityRules, earlier: DataFrame | None) -> DataFrame:
+    measured = materialize(_measured(docs, rules))
     sketches = _sketches(measured, rules)
     sketches = materialize(sketches if earlier is None else sketches.unionByName(earlier))
 
     def outside(name: str, signal: Signal) -> Column:
-        limits = F.col("fences")[name]
-        return F.when((signal.value() > limits["high"]) | ((signal.value() < limits["low"]) & signal.two_sided), name)
+        limits, leeway = F.col("fences")[name], rules.standard_errors * signal.standard_error()
+        too_high, too_low = signal.value() - leeway > limits["high"], signal.value() + leeway < limits["low"]
+        return F.when(too_high | (too_low & signal.two_sided), name)
 
     return (
         lookup(measured, materialize(fences(sketches, rules)), ["scope"])
@@ -131,21 +157,20 @@ def _judged(measured: DataFrame, rules: QualityRules, earlier: DataFrame | None)
 
 def _sketches(measured: DataFrame, rules: QualityRules) -> DataFrame:
     values = [signal.value().alias(name) for name, signal in rules.signals.items()]
-    texts = measured.where("NOT base_failed").select("scope", "text_hash", *values).distinct()
+    texts = measured.where("NOT base_failed").select("scope", "key.text_hash", *values).distinct()
     readings = texts.unpivot("scope", list(rules.signals), "signal", "value")
     return quantile_sketch.sketch(readings, ["scope", "signal"], "value")
 
 
-def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
-    text = or_empty("text")
+def _scope() -> Column:
+    return F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
+
+
+def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
     too_short = F.col("n_words") < rules.min_words
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
-    return docs.select(
-        carried.alias("row"),
-        F.array(F.col("lang").cast("string"), F.col("source").cast("string")).alias("scope"),
-        F.xxhash64(text).alias("text_hash"),
-        fields_of(_counts(text)),
-    ).withColumn("base_failed", too_short | too_repetitive)
+    measured = docs.select(document_key().alias("key"), _scope().alias("scope"), fields_of(_counts(or_empty("text"))))
+    return measured.withColumn("base_failed", too_short | too_repetitive)
 
 
 def _counts(text: Column) -> Column:

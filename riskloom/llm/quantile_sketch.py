@@ -31,14 +31,14 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
-def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float | Column]) -> DataFrame:
     """Per sketch its `n_values` and, by name, the least value that each share of them does not exceed."""
     group = Window.partitionBy(*keys)
     ranked = sketches.withColumns(
         {"reached": F.sum("count").over(group.orderBy("bucket")), "n_values": F.sum("count").over(group)}
     )
 
-    def quantile(share: float) -> Column:
+    def quantile(share: float | Column) -> Column:
         bucket = F.min(F.when(F.col("reached") >= share * F.col("n_values"), F.col("bucket")))
         return 2 * F.pow(F.lit(_GROWTH), bucket) / (_GROWTH + 1)
 

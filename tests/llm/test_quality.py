@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
+
+import numpy as np
+import pytest
 
 from riskloom.llm import jobs
-from riskloom.llm.quality import COUNTS, QualityRules, judge_quality, keep_quality, signal_sketches
+from riskloom.llm.quality import COUNTS, SIGNALS, QualityRules, fences, judge_quality, keep_quality, signal_sketches
 from tests.llm.corpus import CLASHING, doc, frame, odd_documents, prose, sample_rows, tally
 from tests.support import sample_tables
 
-RULES = QualityRules(min_documents=20)
+RULES = QualityRules(prior_documents=20)
 
 
 def _base(text: str | None) -> tuple:
@@ -25,6 +30,50 @@ def _base(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def _ratios(text: str) -> dict[str, tuple[int, int]]:
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, _ = _base(text)
+    n_lines = sum(bool(line.strip()) for line in text.split("\n"))
+    return {
+        "symbols": (n_symbols, word_chars),
+        "capitals": (sum(map(str.isupper, text)), word_chars),
+        "duplicate_lines": (n_dup_lines, n_lines),
+        "repeated_words": (n_repeat_words, n_words),
+        "word_length": (word_chars, n_words),
+    }
+
+
+def _sketched_quantile(values: list[float], share: float) -> float:
+    exact, growth = sorted(values)[math.ceil(share * len(values)) - 1], 1.01 / 0.99
+    return 2 * growth ** math.ceil(math.log(max(exact, 1e-6), growth)) / (growth + 1)
+
+
+def _verdicts(rows: list[dict], rules: QualityRules) -> dict[int, list[str]]:
+    """The failed signals of each row that passes the base rule."""
+    texts = {row["doc_id"]: (row["lang"], row["source"], row["text"]) for row in rows if not _base(row["text"])[-1]}
+    ratios, pools = {key: _ratios(key[2]) for key in texts.values()}, defaultdict(list)
+    for key, own in ratios.items():
+        for name, (count, whole) in own.items():
+            for depth in range(3):
+                pools[name, key[:depth]].append(count / whole)
+
+    @cache
+    def usual(name: str, scope: tuple) -> np.ndarray:
+        values, tail = pools[name, scope], SIGNALS[name].tail
+        lower, upper, median, least, most = (_sketched_quantile(values, q) for q in (tail, 1 - tail, 0.5, 0.01, 0.99))
+        own = np.array([lower, upper, median, max(upper - lower, (most - least) / 50)])
+        if not scope:
+            return own
+        wider, weight = usual(name, scope[:-1]), len(values) / (len(values) + rules.prior_documents)
+        return weight * own + (1 - weight) * wider + [0, 0, 0, weight * (1 - weight) * abs(median - wider[2])]
+
+    def fails(name: str, key: tuple) -> bool:
+        (lower, upper, _, spread), (count, whole) = usual(name, key[:2]), ratios[key][name]
+        room = rules.fence_width * spread + rules.standard_errors * math.sqrt(SIGNALS[name].grain * count) / whole
+        return count / whole > upper + room or (name == "word_length" and count / whole < lower - room)
+
+    return {doc_id: [name for name in SIGNALS if fails(name, key)] for doc_id, key in texts.items()}
+
+
 def _marked_up(seed: int) -> str:
     return prose(seed).replace(" ", "* ")
 
@@ -54,11 +103,35 @@ def test_the_same_text_passes_in_one_source_and_fails_in_another(spark):
     assert _rejected(judge_quality(frame(spark, rows), RULES)) == expected
 
 
+def test_every_limit_follows_its_source_and_moves_little_with_one_more_text(spark):
+    styles = {
+        "symbols": _marked_up,
+        "capitals": lambda seed: prose(seed).title(),
+        "duplicate_lines": lambda seed: prose(seed).replace("\n", "\nrefrain\n"),
+        "repeated_words": lambda seed: f"{prose(seed)} {prose(seed, 20)}",
+        "word_length": lambda seed: prose(seed, syllables=9),
+    }
+    rows = [doc(n, prose(n), source="plain") for n in range(600)]
+    rows += [doc(n, style(n), name, f"{size}") for name, style in styles.items() for size in (99, 100) for n in range(size)]
+    limits = {tuple(scope): own for scope, own in fences(signal_sketches(frame(spark, rows))).collect()}
+    for name, style in styles.items():
+        count, whole = _ratios(style(0))[name]
+        assert limits["en", "plain"][name].high < count / whole < limits[name, "99"][name].high
+        assert limits[name, "99"][name].high == pytest.approx(limits[name, "100"][name].high, rel=0.03)
+
+
+def test_verdicts_equal_plain_python_even_with_tight_fences(spark):
+    rows, tight = sample_rows("documents"), QualityRules(fence_width=0.1, standard_errors=0.1)
+    judged, expected = judge_quality(frame(spark, rows), tight).where("NOT base_failed"), _verdicts(rows, tight)
+    assert dict(judged.select("doc_id", "failed_signals").collect()) == expected
+    assert {name for failed in expected.values() for name in failed} == set(SIGNALS)
+
+
 def test_small_groups_borrow_the_fences_of_their_language_or_of_the_corpus(spark):
-    rows = [doc(n, prose(n)) for n in range(100)] + [doc(100 + n, prose(n, syllables=12), "de") for n in range(20)]
+    rows = [doc(-n, prose(n)) for n in range(3200)] + [doc(-n, prose(n, syllables=12), "de") for n in range(1000)]
     rows += [doc(200, prose(7, syllables=12), "de", "rare"), doc(201, prose(7), "de", "rare")]
     rows += [doc(202, prose(7), None, "rare"), doc(203, _marked_up(7), None, "rare")]
-    assert _rejected(judge_quality(frame(spark, rows), RULES)) == {201: ["word_length"], 203: ["symbols"]}
+    assert _rejected(judge_quality(frame(spark, rows))) == {201: ["word_length"], 203: ["symbols"]}
 
 
 def test_copies_of_junk_do_not_move_the_fences(spark):
@@ -83,6 +156,8 @@ def test_the_job_agrees_with_brute_force_and_the_quality_labels(spark):
     judged = {row.doc_id: row for row in jobs.quality_rules(spark, sample_tables("sf0.01")).collect()}
     expected = {row["doc_id"]: _base(row["text"]) for row in sample_rows("documents")}
     assert {key: row[1:7] for key, row in judged.items()} == expected
+    verdicts = _verdicts(sample_rows("documents"), QualityRules())
+    assert {key for key, row in judged.items() if row.kept} == {key for key, failed in verdicts.items() if not failed}
     labels = [label for label in sample_rows("labels") if not judged[label["doc_id"]].base_failed]
     outcomes = Counter((label["quality"], judged[label["doc_id"]].kept) for label in labels)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
