@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import let, total
+from riskloom.llm.text import matches
 
 # The character classes of each encoding, smallest alphabet first.
 ENCODINGS = {
@@ -29,6 +30,8 @@ ENCODINGS = {
 # P-values are rounded up to a geometric grid, so that any number of them fits in a small histogram.
 _LEVELS_PER_HALVING = 8
 _SMALLEST_P_VALUE = 2.0**-64
+# Only so many characters of a string are ever held as an array.
+_PIECE_LENGTH = 4096
 
 
 def assess(value: Column) -> Column:
@@ -36,18 +39,19 @@ def assess(value: Column) -> Column:
 
     The tests are chi-squared over single characters and over character classes, runs above and
     below the middle of the alphabet, and serial correlation. They depend on each other, so the
-    smallest of their p-values is corrected by Bonferroni's rule.
+    smallest of their p-values is corrected by Bonferroni's rule. A string of any length is tested whole,
+    in memory of a few times its size.
     """
 
-    def battery(token: Column, encoding: Column) -> Column:
+    def battery(token: Column, encoding: Column, neighbours: Column) -> Column:
         alphabet, length = encoding["alphabet"], F.length(token)
         size = F.length(alphabet)
-        places = F.transform(F.split(token, ""), lambda character: F.position(character, alphabet) - (size + 1) / 2)
         p_values = [
             _uniformity(length, size, F.split(alphabet, ""), lambda cell: F.replace(token, cell)),
             _uniformity(length, size, encoding["classes"], lambda cell: _without_any(token, cell)),
-            let(places, _runs),
-            let(places, lambda bound: _serial_correlation(bound, size)),
+            # A random string starts a new run, on the other side of the alphabet, at every second step.
+            _two_sided(neighbours["signs"], length - 1),
+            _two_sided(neighbours["products"] / ((size * size - 1) / 12), length - 1),
         ]
         return F.struct(
             encoding["name"].alias("encoding"),
@@ -55,8 +59,11 @@ def assess(value: Column) -> Column:
             F.least(len(p_values) * F.least(*p_values), F.lit(1.0)).alias("p_value"),
         )
 
+    def encoded(token: Column, encoding: Column) -> Column:
+        return let(_neighbour_sums(token, encoding["alphabet"]), lambda sums: battery(token, encoding, sums))
+
     standard_form = F.translate(value, "-_=", "+/")
-    return let(standard_form, lambda token: let(_encoding(token), lambda encoding: battery(token, encoding)))
+    return let(standard_form, lambda token: let(_encoding(token), lambda encoding: encoded(token, encoding)))
 
 
 def evidence_level(p_value: Column) -> Column:
@@ -110,21 +117,35 @@ def _uniformity(length: Column, size: Column, cells: Column, without: Callable[[
     return _normal_tail((F.cbrt(total(F.transform(cells, deviation)) / freedom) - 1 + variance) / F.sqrt(variance))
 
 
-def _runs(places: Column) -> Column:
-    """A random string starts a new run, on the other side of the alphabet, at every second step."""
-    return _neighbour_test(places, lambda place, following: F.signum(place * following))
+def _neighbour_sums(token: Column, alphabet: Column) -> Column:
+    """Over all neighbours, the sums of the `products` of their places around the alphabet's middle, and of its `signs`.
+
+    The token is taken piece by piece, each led by the last character of the one before.
+    """
+
+    def sums(last: Column, products: Column, signs: Column) -> Column:
+        return F.struct(last.alias("last"), products.alias("products"), signs.alias("signs"))
+
+    def with_next(places: Column) -> Column:
+        return F.transform(places, lambda place, i: place * F.coalesce(F.get(places, i + 1), F.lit(0.0)))
+
+    def from_middle(middle: Column) -> Column:
+        def add(so_far: Column, piece: Column) -> Column:
+            def added(products: Column) -> Column:
+                signs = total(F.transform(products, lambda product: F.signum(product)))
+                return sums(F.substring(piece, -1, 1), so_far["products"] + total(products), so_far["signs"] + signs)
+
+            characters = F.split(F.concat(so_far["last"], piece), "")
+            return let(let(F.transform(characters, lambda own: F.position(own, alphabet) - middle), with_next), added)
 
+        return F.aggregate(matches(token, f".{{1,{_PIECE_LENGTH}}}"), sums(F.lit(""), F.lit(0.0), F.lit(0.0)), add)
 
-def _serial_correlation(places: Column, size: Column) -> Column:
-    variance = (size * size - 1) / 12
-    return _neighbour_test(places, lambda place, following: place * following / variance)
+    return let((F.length(alphabet) + 1) / 2, from_middle)
 
 
-def _neighbour_test(places: Column, score: Callable[[Column, Column], Column]) -> Column:
-    """The two-sided p-value of a `score` of neighbours that by chance has mean 0 and variance 1."""
-    steps = F.size(places) - 1
-    scores = F.zip_with(F.slice(places, 1, steps), F.slice(places, 2, steps), score)
-    return 2 * _normal_tail(F.abs(total(scores)) / F.sqrt(steps))
+def _two_sided(score: Column, steps: Column) -> Column:
+    """The p-value of the sum of `steps` scores that by chance each have mean 0 and variance 1."""
+    return 2 * _normal_tail(F.abs(score) / F.sqrt(steps))
 
 
 def _normal_tail(z: Column) -> Column:

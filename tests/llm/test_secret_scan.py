@@ -5,12 +5,15 @@ Every credential here is made up for the test.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import jobs
@@ -49,6 +52,23 @@ def _shaped(text: str | None) -> tuple:
     return tuple(sorted(spans, key=lambda span: span[1]))
 
 
+def _p_value(token: str, classes: tuple[str, ...]) -> float:
+    def tail(z: float) -> float:
+        return math.erfc(z / math.sqrt(2)) / 2
+
+    def uniformity(cells) -> float:
+        expected = [len(token) * len(cell) / len(alphabet) for cell in cells]
+        statistic = sum((sum(map(token.count, cell)) - mean) ** 2 / mean for cell, mean in zip(cells, expected))
+        variance = 2 / 9 / (len(cells) - 1)
+        return tail((math.cbrt(statistic / (len(cells) - 1)) - 1 + variance) / math.sqrt(variance))
+
+    alphabet = "".join(classes)
+    products = [a * b for a, b in pairwise(alphabet.index(letter) - (len(alphabet) - 1) / 2 for letter in token)]
+    scores = sum(math.copysign(1, product) for product in products), 12 * sum(products) / (len(alphabet) ** 2 - 1)
+    of_neighbours = (2 * tail(abs(score) / math.sqrt(len(products))) for score in scores)
+    return min(4 * min(uniformity(alphabet), uniformity(classes), *of_neighbours), 1)
+
+
 def _keys(count: int) -> list[tuple[str, str]]:
     dice = random.Random(5)
     return [
@@ -90,6 +110,22 @@ def test_encodings_are_inferred_and_p_values_hold_for_random_strings(spark):
     assert all((outcomes.p_value <= level).mean() <= 1.5 * level for level in (0.01, 0.05, 0.2))
 
 
+def test_p_values_equal_a_plain_battery_across_the_ends_of_pieces(spark):
+    dice, alphabet = random.Random(6), "".join(ENCODINGS["base64"])
+    tokens = [key for _, key in _keys(20)] + [token for token in ORDINARY if token.isalnum()]
+    tokens += ["".join(dice.choices(alphabet, k=length)) for length in (4095, 4096, 4097, 8192, 13_000) * 6]
+    outcomes = spark.createDataFrame(zip(tokens), "token string").select("token", assess(F.col("token"))).collect()
+    for token, outcome in outcomes:
+        assert outcome.p_value == pytest.approx(_p_value(token, ENCODINGS[outcome.encoding]), rel=0.004)
+
+
+def test_a_run_of_a_million_characters_is_tested_to_its_end(spark):
+    run = base64.b64encode(random.Random(8).randbytes(750_000)).decode()
+    texts = [f"data:image/png;base64,{run}", f"data:image/png;base64,{run[:-5000]}{'A' * 5000}"]
+    spans = dict(find_secrets(frame(spark, [doc(*numbered) for numbered in enumerate(texts)])).collect())
+    assert {key: list(map(tuple, own)) for key, own in spans.items()} == {0: [(RANDOM, 22, 1_000_022)], 1: []}
+
+
 def test_rejection_levels_equal_the_benjamini_hochberg_procedure(spark):
     dice = random.Random(2)
     families = {
