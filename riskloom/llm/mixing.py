@@ -20,6 +20,8 @@ from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize_measured, shuffle_partitions
 
 TEMPERATURE = 2.0
+# Among weights, this stands for all sources that are not named.
+OTHERS = "*"
 MIXING_COLUMNS = ("target_weight", "repetition_rate", "copy", "shuffle_key")
 
 _BROADCAST_IDS = 1_000_000
@@ -30,24 +32,25 @@ def mixing_plan(
 ) -> DataFrame:
     """Per `source`: its `size` in bytes of text, its `target_weight` and its `repetition_rate`.
 
-    The mix is `epochs` times as large as `docs`, and the weights are shares of its bytes. They are
-    in proportion to `weights`, where a source that is not named gets none; or else to the sources'
-    sizes to the power 1 / `temperature`, which lifts small sources and damps large ones.
+    The mix is `epochs` times as large as `docs`, and its bytes are shared among the sources that are there
+    in proportion to `weights`. Sources that are not named share the weight of `OTHERS`, if any, or all
+    of the mix if there are no `weights`. They do so by their sizes to the power 1 / `temperature`, which
+    lifts small sources and damps large ones.
 
     A null or empty text counts as one byte, and a null `source` is a source of its own.
     """
-    if epochs < 0 or temperature <= 0 or any(weight < 0 for weight in (weights or {}).values()):
+    named = {OTHERS: 1.0} if weights is None else {source: float(weight) for source, weight in weights.items()}
+    if epochs < 0 or temperature <= 0 or any(weight < 0 for weight in named.values()):
         raise ValueError("Weights and epochs must not be negative, and the temperature must be positive")
-    if weights is None:
-        weight = F.pow("size", 1 / temperature)
-    else:
-        by_source = F.map_from_arrays(F.lit(list(weights)), F.lit(list(map(float, weights.values()))))
-        weight = F.coalesce(by_source.cast("map<string, double>")[F.col("source")], F.lit(0.0))
+    of_others = named.pop(OTHERS, 0.0)
+    own = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")[F.col("source")]
+    claim = F.when(own.isNull(), F.pow("size", 1 / temperature))
 
     size = F.sum(F.greatest(F.octet_length(or_empty("text")), F.lit(1))).alias("size")
-    sources = docs.groupBy(F.col("source").cast("string").alias("source")).agg(size).withColumn("weight", weight)
-    sources, totals = materialize_measured(sources, size=F.sum("size"), weight=F.sum("weight"))
-    share = F.col("weight") / (totals["weight"] or 1.0)
+    sources = docs.groupBy(F.col("source").cast("string").alias("source")).agg(size)
+    sources, totals = materialize_measured(sources, size=F.sum("size"), own=F.sum(own), claims=F.sum(claim))
+    weight = F.coalesce(own, of_others * claim / (totals["claims"] or 1.0))
+    share = weight / ((totals["own"] or 0.0) + of_others * bool(totals["claims"]) or 1.0)
     rate = share * epochs * (totals["size"] or 0) / F.col("size")
     return sources.select("source", "size", share.alias("target_weight"), rate.alias("repetition_rate"))
 
