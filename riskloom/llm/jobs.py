@@ -6,6 +6,7 @@ The two jobs that need the `tokenizers` package import it when they run, so the
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import sharding, toxicity
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.hard_negatives import mine_hard_negatives
-from riskloom.llm.mixing import TEMPERATURE, mix_sources, mixing_plan
+from riskloom.llm.mixing import OTHERS, TEMPERATURE, mix_sources, mixing_plan
 from riskloom.llm.quality import judge_quality
 from riskloom.llm.secret_scan import SHAPES, find_secrets
 from riskloom.llm.simhash import near_duplicate_groups
@@ -32,6 +33,9 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 
+# The standard mix, as shares of its bytes: it thins out one source, boosts two and nearly drops a fourth.
+TARGET_WEIGHTS = {"src0": 0.10, "src1": 0.20, "src2": 0.12, "src3": 0.01, OTHERS: 0.57}
+
 
 def read_table(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `NAME.parquet` of a data folder."""
@@ -76,20 +80,24 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer
 
 
 def toxicity_chain(
-    spark: SparkSession, data_dir: str, threshold: float = 0.5, max_examples: int = toxicity.MAX_EXAMPLES
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.5,
+    max_examples: int = toxicity.MAX_EXAMPLES,
+    categories: Sequence[str] = (),
+    kinds: int = 3,
 ) -> DataFrame:
-    """Score every document for kinds of abuse and for overall toxicity, which is the chain's last link.
+    """Score every document for categories of abuse and for overall toxicity, which is the chain's last link.
 
-    The chain is fitted on at most `max_examples` labelled documents. `labels` says only whether a
-    document is toxic, so the toxic ones are sorted into categories by seed words.
+    The chain is fitted on at most `max_examples` labelled documents. The `categories` are further columns
+    of `labels`; without any, so many `kinds` are learned from the toxic examples.
     """
     docs = read_table("documents", spark, data_dir)
-    labels = read_table("labels", spark, data_dir).select("doc_id", "toxic")
-    examples = toxicity.with_seeded_categories(toxicity.labelled_examples(docs, labels, max_examples), "toxic")
-    training = toxicity.Training(max_examples=max_examples)
-    scored = toxicity.fit_chain(examples, [*toxicity.CATEGORY_SEEDS, "toxic"], training).score(docs)
-    kinds = [f"{category}_probability" for category in toxicity.CATEGORY_SEEDS]
-    return scored.select("doc_id", (F.col("toxic_probability") > threshold).alias("toxic"), "toxic_probability", *kinds)
+    labels = read_table("labels", spark, data_dir).select("doc_id", *categories, "toxic")
+    training = toxicity.Training(learned_kinds=0 if categories else kinds, max_examples=max_examples)
+    chain = toxicity.fit_chain(toxicity.labelled_examples(docs, labels, max_examples), labels.columns[1:], training)
+    *earlier, overall = (f"{link.category}_probability" for link in chain.links)
+    return chain.score(docs).select("doc_id", (F.col(overall) > threshold).alias("toxic"), overall, *earlier)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +134,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, data_dir: str, temperature: float = TEMPERATURE, epochs: float = 1.0) -> DataFrame:
-    """Resample the documents so that large sources weigh less and small ones more, in a shuffled order."""
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Mapping[str, float] = TARGET_WEIGHTS,
+    temperature: float = TEMPERATURE,
+    epochs: float = 1.0,
+) -> DataFrame:
+    """Resample the documents so that each source has its share of `weights`, in a shuffled order."""
     docs = read_table("documents", spark, data_dir)
-    return mix_sources(docs, mixing_plan(docs, temperature=temperature, epochs=epochs), explained=True)
+    return mix_sources(docs, mixing_plan(docs, weights, temperature, epochs), explained=True)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

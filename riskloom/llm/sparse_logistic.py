@@ -1,4 +1,4 @@
-"""Elastic-net logistic regression on a bounded sample, by coordinate descent (Friedman et al., 2010).
+"""Ridge logistic regression on a bounded, sparse sample, by truncated Newton steps (Lin et al., 2008).
 
 A classifier chain takes a fit per category and fold. With Spark ML each would be dozens of jobs
 over a few megabytes, so that nearly all the time would go into scheduling.
@@ -6,66 +6,84 @@ over a few megabytes, so that nearly all the time would go into scheduling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_SWEEPS = 100
-# Newton's method overshoots where the loss is flat, so no step changes a weight by more than this.
-_MAX_STEP = 1.0
 _CERTAIN_LOG_ODDS = 20.0
 
 
-class Feature(NamedTuple):
-    """The `values` that a feature takes in some `examples`; in all others it is 0."""
+class Sparse(NamedTuple):
+    """A matrix of some `shape` that has `values` at `rows` and `columns`, and is 0 elsewhere."""
 
-    examples: np.ndarray | slice
+    rows: np.ndarray
+    columns: np.ndarray
     values: np.ndarray
+    shape: tuple[int, int]
 
-    @classmethod
-    def dense(cls, values: np.ndarray) -> Feature:
-        """A feature with a value for every example."""
-        return cls(slice(None), values)
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The matrix times a vector."""
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0]).astype(float, copy=False)
+
+    def transposed(self) -> Sparse:
+        """The matrix with rows and columns swapped."""
+        return Sparse(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def with_column(self, values: np.ndarray) -> Sparse:
+        """The matrix with one more column, which has a value in every row."""
+        n_rows, n_columns = self.shape
+        added = (np.arange(n_rows), np.full(n_rows, n_columns), values)
+        return Sparse(*map(np.concatenate, zip(self, added)), (n_rows, n_columns + 1))
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that belong to `log_odds`."""
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
 def fit_logistic(
-    features: Sequence[Feature],
-    labels: np.ndarray,
-    trained_on: np.ndarray,
-    l1: float,
-    l2: float,
-    tolerance: float = 0.02,
-) -> tuple[float, list[float], np.ndarray]:
+    features: Sparse, labels: np.ndarray, trained_on: np.ndarray, l2: float, max_steps: int = 100
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The intercept and weights for the examples marked `trained_on`, and the probabilities of all examples.
 
-    Sweeps end when no weight moves by `tolerance`. With only one class, or none, the model is constant.
+    It is an error if `max_steps` do not reach the optimum. With only one class, or none, the model is constant.
     """
+    design, penalty = features.with_column(np.ones(len(labels))), np.append(np.full(features.shape[1], l2), 0.0)
+    weights, by_feature = np.zeros(len(penalty)), design.transposed()
+
+    def fitted() -> tuple[float, np.ndarray, np.ndarray]:
+        return float(weights[-1]), weights[:-1], sigmoid(design.times(weights))
+
+    def loss(tried: np.ndarray) -> float:
+        log_odds = design.times(tried)
+        return np.sum(np.logaddexp(0, log_odds) - labels * log_odds, where=trained_on) + np.sum(penalty * tried**2) / 2
+
     if not 0 < (n_positive := labels[trained_on].sum()) < trained_on.sum():
-        intercept = _CERTAIN_LOG_ODDS if n_positive else -_CERTAIN_LOG_ODDS
-        return intercept, [0.0] * len(features), _sigmoid(np.full(len(labels), intercept))
-
-    coordinates = [(Feature.dense(np.ones(len(labels))), 0.0, 1e-9), *((feature, l1, l2) for feature in features)]
-    weights, log_odds = [0.0] * len(coordinates), np.zeros(len(labels))
-    for _ in range(_MAX_SWEEPS):
-        largest_step = 0.0
-        for number, ((examples, values), own_l1, own_l2) in enumerate(coordinates):
-            probabilities, counted = _sigmoid(log_odds[examples]), values * trained_on[examples]
-            curvature = float(counted @ (values * probabilities * (1 - probabilities)))
-            pull = curvature * weights[number] - float(counted @ (probabilities - labels[examples]))
-            target = (pull - _clipped(pull, own_l1)) / (curvature + own_l2 or 1.0)
-            step = _clipped(target - weights[number], _MAX_STEP)
-            weights[number] += step
-            log_odds[examples] += step * values
-            largest_step = max(largest_step, abs(step))
-        if largest_step < tolerance:
-            break
-    return weights[0], weights[1:], _sigmoid(log_odds)
-
-
-def _clipped(value: float, limit: float) -> float:
-    return max(-limit, min(value, limit))
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+        weights[-1] = _CERTAIN_LOG_ODDS if n_positive else -_CERTAIN_LOG_ODDS
+        return fitted()
+    for _ in range(max_steps):
+        probabilities, before = sigmoid(design.times(weights)), loss(weights)
+        slope = by_feature.times((probabilities - labels) * trained_on) + penalty * weights
+        curvature = probabilities * (1 - probabilities) * trained_on
+        step = _solve(lambda vector: by_feature.times(curvature * design.times(vector)) + penalty * vector, -slope)
+        if -np.sum(slope * step) <= 1e-12 * before:
+            return fitted()
+        while loss(weights + step) > before:
+            step /= 2
+        weights += step
+    raise ArithmeticError(f"The logistic model has not converged in {max_steps} steps; a larger penalty will help")
+
+
+def _solve(product: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """A vector whose `product` is within a hundredth of `target`, by conjugate gradients."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    missing = np.sum(target**2)
+    close_enough = 1e-4 * missing
+    while missing > close_enough:
+        image = product(direction)
+        length = missing / np.sum(direction * image)
+        solution, residual = solution + length * direction, residual - length * image
+        earlier, missing = missing, np.sum(residual**2)
+        direction = residual + missing / earlier * direction
+    return solution

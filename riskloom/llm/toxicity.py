@@ -1,85 +1,66 @@
 """Toxicity categories by a classifier chain (Read et al., 2009).
 
-The categories are predicted one after another, each by a logistic model of the term frequencies
-and of the probabilities of the categories before it. A model would trust those too much if it were
-trained on their predecessors' fits, so it is trained on out-of-fold predictions: each comes from a
-model whose vocabulary and weights were chosen without that text.
-
-Spark counts and selects the terms, after which the bounded training sample is small. A fitted chain
-is a table of weights, and scoring with it is a Spark SQL projection.
+The categories are predicted one after another, each by a logistic model of hashed terms and of the
+probabilities of the categories before it. A model would trust those too much if it were trained on
+their predecessors' fits, so it is trained on out-of-fold predictions: each comes from a model whose
+terms and weights were chosen without that text.
+
+The chain judges windows of 128 words, and a text is as toxic as its worst window, so no amount of clean
+text hides abuse. A label does not say where in its text the abuse is. For training, a text is therefore
+represented by the window that the other folds' term counts find most suspect. Spark does that counting
+and choosing, and only those windows of the bounded sample are collected. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from riskloom.functions.numeric import sigmoid
-from riskloom.llm.arrays import fields_of, let, total
-from riskloom.llm.sparse_logistic import Feature, fit_logistic
-from riskloom.llm.text import matches, or_empty
-from riskloom.operators.joins import first_per_key
+from riskloom.llm.hashed_terms import Vocabulary
+from riskloom.llm.sparse_logistic import Sparse, fit_logistic, sigmoid
+from riskloom.llm.term_screening import telling_terms
+from riskloom.llm.text import or_empty
 from riskloom.operators.sampling import uniform_sample
-from riskloom.runtime import materialize, materialize_measured, scratch_scope
-
-# Words that mark a kind of abuse. They only sort toxic examples into categories, and decide no verdict.
-CATEGORY_SEEDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
-    "contempt": ("despicable", "disgusting", "pathetic", "repulsive", "useless", "vile", "worthless"),
-    "dehumanising": ("filth", "garbage", "parasite", "scum", "subhuman", "trash", "vermin"),
-}
-MAX_EXAMPLES = 50_000
+from riskloom.runtime import materialize, materialize_measured, scratch_scope, ship_library
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-_STEM_LENGTH = 5
-_PADDING = 20
-_NO_FOLD = -1
+MAX_EXAMPLES = 50_000
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a chain is fitted.
+    """How a chain is fitted, on a uniform sample of at most `max_examples` texts.
 
-    A model sees the `max_terms` terms most typical of its category. They must occur in several of its
-    texts, `min_lift` times as often as elsewhere, with a G statistic (Dunning, 1993) of at least
-    `min_evidence`; 10.83 is p = 0.001. Its weights are fitted, with the penalties `l1` and `l2`, on a
-    uniform sample of at most `max_examples` texts.
+    A model weighs every term that toxic and clean texts use differently, either way: `min_lift` times as
+    often, with a G statistic of at least `min_evidence`; 10.83 is p = 0.001. `l2` is the penalty on its
+    weights. Where labels do not name categories, `learned_kinds` of toxic texts can stand in for them.
     """
 
     folds: int = 5
-    max_terms: int = 512
     min_lift: float = 3.0
     min_evidence: float = 10.83
-    l1: float = 0.1
-    l2: float = 0.02
+    l2: float = 1.0
+    learned_kinds: int = 0
     max_examples: int = MAX_EXAMPLES
 
 
 @dataclass(frozen=True)
 class Link:
-    """The logistic model of one category."""
+    """The logistic model of one category: `weights` for the hashed `terms`, and for earlier categories."""
 
     category: str
     intercept: float
-    term_weights: dict[str, float]
+    terms: list[int]
+    weights: list[float]
     category_weights: dict[str, float]
 
-    def probability(self) -> Column:
-        """Its prediction from the known `terms` of a text and the earlier categories' probabilities."""
-        weights = F.from_json(F.lit(json.dumps(self.term_weights)), "map<string, double>")
-        from_terms = total(F.transform("terms", lambda term: F.coalesce(weights[term], F.lit(0.0))))
-        from_chain = sum(weight * F.col(_probability(name)) for name, weight in self.category_weights.items())
-        return sigmoid(from_terms * F.col("use_weight") + from_chain + self.intercept)
-
 
 @dataclass(frozen=True)
 class Chain:
@@ -88,16 +69,15 @@ class Chain:
     links: tuple[Link, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row of `docs`: `doc_id` and, for each category, `CATEGORY_probability`.
+        """Per row of `docs`: `doc_id` and, for each category, the highest `CATEGORY_probability` of any window.
 
-        A term counts by its frequency in the whole text, however long. A null or empty text scores
-        like one without known terms. Null ids and repeated rows each get a row, an empty table gives
-        none, and other columns are ignored.
+        All windows of a text are scored, however long it is. A null or empty text is one window without
+        terms. Null ids and repeated rows each get a row, an empty table gives none, and other columns are ignored.
         """
-        scored = docs.select("doc_id", _known(_terms(), {term for link in self.links for term in link.term_weights}))
-        for link in self.links:
-            scored = scored.withColumn(_probability(link.category), link.probability())
-        return scored.drop("terms", "use_weight")
+        ship_library(docs.sparkSession)
+        texts = docs.select("doc_id", or_empty("text").alias("text"))
+        schema = StructType([texts.schema["doc_id"], *(StructField(name, DoubleType()) for name in self._columns())])
+        return texts.mapInArrow(self._score_batches, schema)
 
     def to_json(self) -> str:
         """The chain as text, to store."""
@@ -108,6 +88,24 @@ class Chain:
         """A chain that `to_json` wrote."""
         return cls(tuple(Link(**link) for link in json.loads(stored)))
 
+    def _columns(self) -> list[str]:
+        return [f"{link.category}_probability" for link in self.links]
+
+    def _score_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(np.array(sorted({term for link in self.links for term in link.terms}), np.int64))
+        weights = np.zeros((len(self.links), len(vocabulary.buckets)))
+        for own, link in zip(weights, self.links):
+            own[np.searchsorted(vocabulary.buckets, link.terms)] = link.weights
+
+        for batch in filter(len, batches):
+            windows, firsts = _stacked([vocabulary.windows(text.as_py()) for text in batch["text"]])
+            found = {}
+            for own, link in zip(weights, self.links):
+                from_chain = sum(weight * found[name] for name, weight in link.category_weights.items())
+                found[link.category] = sigmoid(windows.times(own) + from_chain + link.intercept)
+            worst = (np.maximum.reduceat(probabilities, firsts) for probabilities in found.values())
+            yield pa.record_batch([batch["doc_id"], *worst], ["doc_id", *self._columns()])
+
 
 def labelled_examples(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 42
@@ -122,149 +120,121 @@ def labelled_examples(
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
-def with_seeded_categories(
-    examples: DataFrame, overall: str, seeds: Mapping[str, Sequence[str]] = CATEGORY_SEEDS
-) -> DataFrame:
-    """Weak category labels for examples that have only an `overall` one: toxic, and with a seed word."""
-    return examples.withColumns(
-        {
-            category: ((F.col(overall).cast("int") == 1) & F.arrays_overlap(_words(), F.lit(list(words)))).cast("int")
-            for category, words in seeds.items()
-        }
-    )
-
-
 def fit_chain(examples: DataFrame, categories: Sequence[str], training: Training = Training()) -> Chain:
     """Fit a chain on `examples`, which have `text` and a 0/1 column for each of the ordered `categories`.
 
+    Any learned kinds come first in the chain, as `kind_1` and so on. They are clusters of the examples that
+    have any category, by the terms that set those apart from clean texts.
+
     Equal texts are one example, so that no copy of a held-out text is trained on; where their labels
-    disagree, 1 wins. Examples with a null label are left out, and terms of equal evidence are taken in
-    alphabetical order. A category with only one class gets a constant model that predicts that class;
-    without examples, it predicts 0.
+    disagree, 1 wins. Examples with a null label are left out, and of equally suspect windows the first is
+    taken. A category with only one class gets a constant model that predicts that class; without examples,
+    it predicts 0. A fit that does not converge is an error.
     """
     if training.folds < 2:
         raise ValueError("Out-of-fold predictions need at least two folds")
+    ship_library(examples.sparkSession)
     with scratch_scope():
-        rows = materialize(_distinct_examples(examples, categories, training.folds))
-        vocabularies = _vocabularies(rows, categories, training)
-        known = _known(F.col("terms"), set().union(*vocabularies.values()))
-        rows = rows.select("text_hash", "fold", *categories, known)
-        sample = materialize(rows).orderBy("text_hash").limit(training.max_examples).toArrow()
+        rows = _distinct_examples(examples, categories, training)
+        vocabulary, lifts = telling_terms(rows, training.folds, training.min_lift, training.min_evidence)
+        choose = partial(_suspect_windows, vocabulary=vocabulary, lifts=lifts)
+        chosen = "digest bigint, fold bigint, labels array<int>, columns array<int>, values array<double>"
+        sample = rows.mapInArrow(choose, chosen).toArrow().sort_by("digest")
+
+    folds, columns, values = sample["fold"].to_numpy(), *(sample[name].combine_chunks() for name in ("columns", "values"))
+    cells = (columns.value_parent_indices(), columns.flatten(), values.flatten())
+    windows = Sparse(*(part.to_numpy() for part in cells), (len(folds), len(vocabulary.buckets)))
+    given = sample["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories))
+    labels = _kinds(windows, given.any(axis=1), training.learned_kinds) | dict(zip(categories, given.T))
 
-    folds, frequencies = sample["fold"].to_numpy(), _term_features(sample)
     links, unseen = [], {}
-    for category in categories:
-        fit = partial(_fit_link, category, sample[category].to_numpy(), dict(unseen), frequencies, training)
-        links.append(fit(vocabularies[category, _NO_FOLD], folds != _NO_FOLD)[0])
+    for category, own in labels.items():
+        fit = partial(_fit_link, category, own, dict(unseen), windows, vocabulary, training.l2)
+        links.append(fit(lifts[-1] != 0, np.full(len(folds), True))[0])
         if category != categories[-1]:
-            predictions = [fit(vocabularies[category, fold], folds != fold)[1] for fold in range(training.folds)]
+            predictions = [fit(lifts[fold] != 0, folds != fold)[1] for fold in range(training.folds)]
             unseen[category] = np.array(predictions)[folds, np.arange(len(folds))]
     return Chain(tuple(links))
 
 
-def _probability(category: str) -> str:
-    return f"{category}_probability"
-
-
-def _words() -> Column:
-    return matches(F.lower(or_empty("text")), _WORD)
-
-
-def _terms() -> Column:
-    """The words of a text, and the stems of the longer ones, which unite their inflections and compounds."""
+def _stacked(matrices: Sequence[Sparse]) -> tuple[Sparse, np.ndarray]:
+    """The matrices one below the other, and the first row of each."""
+    bounds = np.cumsum([0, *(matrix.shape[0] for matrix in matrices)])
+    shifted = ((matrix.rows + first, matrix.columns, matrix.values) for matrix, first in zip(matrices, bounds))
+    return Sparse(*map(np.concatenate, zip(*shifted)), (bounds[-1], matrices[0].shape[1])), bounds[:-1]
 
-    def with_stems(words: Column) -> Column:
-        longer = F.filter(words, lambda word: F.length(word) > _STEM_LENGTH)
-        return F.concat(words, F.transform(longer, lambda word: word.substr(1, _STEM_LENGTH)))
 
-    return let(_words(), with_stems)
+def _distinct_examples(examples: DataFrame, categories: Sequence[str], training: Training) -> DataFrame:
+    """Each sampled `text` once, with its `digest`, `fold`, `labels`, and the `label` of having any.
 
-
-def _known(terms: Column, vocabulary: set[str]) -> Column:
-    """The columns `terms`, every use of a term of `vocabulary`, and `use_weight`, what one use counts for.
-
-    Frequencies are per hundred terms, with very short texts padded so that one word cannot dominate.
+    Only digests are shuffled. There are at most `max_examples` of them, so they can be broadcast.
     """
-
-    def described(bound: Column) -> Column:
-        known = F.filter(bound, lambda term: term.isin(sorted(vocabulary)))
-        return F.struct(known.alias("terms"), (100 / (F.size(bound) + _PADDING)).alias("use_weight"))
-
-    return fields_of(let(terms, described))
-
-
-def _distinct_examples(examples: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:
-    texts = examples.dropna(subset=list(categories)).groupBy(or_empty("text").alias("text"))
-    texts = texts.agg(*(F.max(F.col(category).cast("int")).alias(category) for category in categories))
-    return texts.select(
-        F.xxhash64("text").alias("text_hash"),
-        F.pmod(F.xxhash64("text"), folds).alias("fold"),
-        _terms().alias("terms"),
-        *categories,
-    )
-
-
-def _tallies(counts: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:
-    """Each row of `counts` once for each `category`, with its `label`, and each other fold as `held_out`."""
-    labels = F.map_from_arrays(F.lit(list(categories)), F.array(*categories))
-    labelled = counts.select("*", F.explode(labels).alias("category", "label"))
-    return labelled.withColumn("held_out", F.explode(F.lit(list(range(_NO_FOLD, folds))))).where("held_out != fold")
-
-
-def _vocabularies(rows: DataFrame, categories: Sequence[str], training: Training) -> dict[tuple[str, int], list[str]]:
-    """By category and held-out fold, the terms that the other folds show to be most typical of the category."""
-    model, cell = ["category", "held_out"], ["fold", *categories]
-    sums = [F.sum("count").alias("uses"), F.expr("sum(count * label) AS positive")]
-    sizes = _tallies(rows.groupBy(*cell).agg(F.sum(F.size("terms")).alias("count")), categories, training.folds)
-    sizes = materialize(sizes.groupBy(*model).agg(*sums)).toDF(*model, "all_uses", "all_positive")
-
-    uses, positive, all_uses, all_positive = map(F.col, ("uses", "positive", "all_uses", "all_positive"))
-    split_by_term = _log_likelihood(positive, uses) + _log_likelihood(all_positive - positive, all_uses - uses)
-    rate_elsewhere = F.try_divide(uses - positive, all_uses - all_positive)
-    typical = (
-        rows.withColumn("term", F.explode("terms"))
-        .groupBy("term", *cell)
-        .agg(F.count("*").alias("count"), F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
-        .withColumn("seen", F.sum(F.col("count") * F.greatest(F.lit(0), *categories)).over(Window.partitionBy("term")))
-        .where("seen > 1")
-        .transform(_tallies, categories, training.folds)
-        .groupBy("term", *model)
-        .agg(*sums, F.expr("min(first) FILTER (WHERE label = 1) < max(last) FILTER (WHERE label = 1) AS in_several"))
-        .join(F.broadcast(sizes), model)
-        .where(F.col("in_several") & (F.try_divide(positive, all_positive) >= training.min_lift * rate_elsewhere))
-        .withColumn("evidence", 2 * (split_by_term - _log_likelihood(all_positive, all_uses)))
-        .where(F.col("evidence") >= training.min_evidence)
-    )
-    chosen = first_per_key(typical, model, F.desc("evidence"), "term", n=training.max_terms)
-    lists = chosen.groupBy(*model).agg(F.sort_array(F.collect_list("term")))
-    return defaultdict(list, {(category, fold): terms for category, fold, terms in lists.collect()})
-
-
-def _log_likelihood(positives: Column, examples: Column) -> Column:
-    """Of `positives` among `examples`, at the rate that fits them best."""
-    return sum(F.coalesce(n * F.log(F.try_divide(n, examples)), F.lit(0.0)) for n in (positives, examples - positives))
-
-
-def _term_features(sample: pa.Table) -> dict[str, Feature]:
-    """The frequency of each term in the examples that use it."""
-    example = pc.list_parent_indices(sample["terms"])
-    uses = {"term": pc.list_flatten(sample["terms"]), "example": example, "weight": sample["use_weight"].take(example)}
-    frequencies = pa.table(uses).to_pandas().groupby(["term", "example"], as_index=False).sum()
-    return {term: Feature(own.example.to_numpy(), own.weight.to_numpy()) for term, own in frequencies.groupby("term")}
+    labels = F.array(*(F.col(category).cast("int") for category in categories))
+    labelled = examples.dropna(subset=list(categories)).select(or_empty("text").alias("text"), labels.alias("labels"))
+    stored = materialize(labelled.withColumns({"digest": F.xxhash64("text"), "serial": F.monotonically_increasing_id()}))
+    merged = F.array(*(F.max(F.col("labels")[place]) for place in range(len(categories))))
+    firsts = stored.groupBy("digest").agg(F.min("serial").alias("serial"), merged.alias("labels"))
+    sampled = materialize(firsts.orderBy("digest").limit(training.max_examples))
+    rows = stored.select("serial", "text").join(F.broadcast(sampled), "serial")
+    return rows.withColumns({"fold": F.pmod("digest", training.folds), "label": F.array_max("labels")})
+
+
+def _suspect_windows(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, lifts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns, values = [], []
+        for text, fold in zip(batch["text"], batch["fold"].to_pylist()):
+            windows = vocabulary.windows(text.as_py())
+            in_worst = windows.rows == windows.times(lifts[fold]).argmax()
+            columns.append(windows.columns[in_worst].tolist())
+            values.append(windows.values[in_worst].tolist())
+        yield (
+            batch.select(["digest", "fold", "labels"])
+            .append_column("columns", pa.array(columns, pa.list_(pa.int32())))
+            .append_column("values", pa.array(values, pa.list_(pa.float64())))
+        )
+
+
+def _kinds(windows: Sparse, is_toxic: np.ndarray, count: int) -> dict[str, np.ndarray]:
+    """0/1 labels for `count` clusters of the toxic windows that have any terms, by spherical k-means.
+
+    Each cluster starts from the windows with the term that the clusters before it explain least.
+    """
+    lengths = np.sqrt(np.bincount(windows.rows, windows.values**2, len(is_toxic)))
+    directions = windows._replace(values=windows.values * is_toxic[windows.rows] / lengths[windows.rows])
+    members, likeness = np.zeros((count, len(is_toxic)), bool), np.zeros((count, len(is_toxic)))
+
+    def likeness_to(cluster: np.ndarray) -> np.ndarray:
+        centre = directions.transposed().times(cluster)
+        return directions.times(centre / (np.linalg.norm(centre) or 1.0))
+
+    if count and directions.values.any():
+        for cluster, own in zip(members, likeness):
+            term = directions.transposed().times((1 - likeness.max(axis=0)) ** 8).argmax()
+            cluster[windows.rows[windows.columns == term]] = True
+            own[:] = likeness_to(cluster)
+        reached = 0.0
+        while (cohesion := likeness.max(axis=0).sum()) > reached:
+            members = (likeness.argmax(axis=0) == np.arange(count)[:, None]) & (likeness > 0)
+            reached, likeness = cohesion, np.array(list(map(likeness_to, members)))
+    return {f"kind_{number}": own.astype(int) for number, own in enumerate(members, start=1)}
 
 
 def _fit_link(
     category: str,
     labels: np.ndarray,
     earlier: Mapping[str, np.ndarray],
-    frequencies: Mapping[str, Feature],
-    training: Training,
-    vocabulary: Sequence[str],
+    windows: Sparse,
+    vocabulary: Vocabulary,
+    l2: float,
+    is_telling: np.ndarray,
     trained_on: np.ndarray,
 ) -> tuple[Link, np.ndarray]:
     """A link fitted on the examples marked `trained_on`, and its probabilities for all examples."""
-    vocabulary = [term for term in vocabulary if term in frequencies]
-    features = [*map(Feature.dense, earlier.values()), *map(frequencies.get, vocabulary)]
-    intercept, weights, probabilities = fit_logistic(features, labels, trained_on, training.l1, training.l2)
-    term_weights = {term: weight for term, weight in zip(vocabulary, weights[len(earlier) :]) if weight}
-    return Link(category, intercept, term_weights, dict(zip(earlier, weights))), probabilities
+    own_terms = windows._replace(values=windows.values * is_telling[windows.columns])
+    features = reduce(Sparse.with_column, earlier.values(), own_terms)
+    intercept, weights, probabilities = fit_logistic(features, labels, trained_on, l2)
+    of_terms, of_categories = np.split(weights, [len(is_telling)])
+    terms = vocabulary.buckets[is_telling].tolist(), of_terms[is_telling].tolist()
+    return Link(category, intercept, *terms, dict(zip(earlier, of_categories.tolist()))), probabilities

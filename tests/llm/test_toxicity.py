@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
+import unicodedata
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.llm import jobs, toxicity
-from riskloom.llm.sparse_logistic import Feature, fit_logistic
+from riskloom.llm.sparse_logistic import Sparse, fit_logistic
 from riskloom.llm.toxicity import Chain, Training, fit_chain, labelled_examples
-from tests.llm.corpus import doc, frame, odd_documents, prose
-from tests.support import pairwise_auc, sample_tables
+from tests.llm.corpus import doc, frame, odd_documents, prose, sample_rows
+from tests.support import pairwise_auc
 
 CATEGORIES = ["rude", "threat", "toxic"]
 EXAMPLES = "text string, rude int, threat int, toxic int"
@@ -25,22 +28,42 @@ def _example(seed: int) -> tuple:
     return " ".join([prose(seed + 50_000, 30), *abuse]), rude, threat, rude | threat
 
 
+def _plain_scores(chain: Chain, text: str | None) -> list[float]:
+    def bucket(term: str, mark: int = 0) -> int:
+        polynomial = sum(ord(letter) * pow(0x9E3779B97F4A7C15, n % 64 + 1, 2**64) for n, letter in enumerate(term))
+        return (polynomial + mark) % 2**64 >> 42
+
+    runs = groupby((text or "").lower(), lambda character: unicodedata.category(character)[0] in "LMN")
+    words = ["".join(run) for is_word, run in runs if is_word]
+    terms = [[bucket(w, 0xBF58476D1CE4E5B9), *(bucket(w[:n]) for n in (3, 5, 7) if len(w) >= n)] for w in words]
+    scores = []
+    for start in range(0, max(len(words) - 64, 1), 64):
+        counts, found = Counter(term for own in terms[start : start + 128] for term in own), {}
+        for link in chain.links:
+            log_odds = link.intercept + sum(w * math.sqrt(counts[term]) for term, w in zip(link.terms, link.weights))
+            log_odds += sum(weight * found[name] for name, weight in link.category_weights.items())
+            found[link.category] = 1 / (1 + math.exp(-log_odds))
+        scores.append(found.values())
+    return list(map(max, zip(*scores)))
+
+
 @pytest.fixture(scope="module")
 def chain(spark):
     odd = [(None, 0, 0, 0), ("", 0, 0, 0), ("quxx", None, 0, 1), _example(0), _example(0)]
     return fit_chain(spark.createDataFrame([*map(_example, range(400)), *odd], EXAMPLES), CATEGORIES, Training(folds=2))
 
 
-def test_the_solver_reaches_the_optimum_of_the_elastic_net():
+def test_the_solver_reaches_the_optimum_or_says_that_it_has_not():
     dice = np.random.default_rng(0)
-    matrix, trained_on = dice.random((20, 2000)) < 0.05, dice.random(2000) < 0.8
-    labels = dice.random(2000) < 1 / (1 + np.exp(2 - 4 * matrix[:3].sum(axis=0)))
-    features = [Feature(np.flatnonzero(line), np.ones(line.sum())) for line in matrix]
-    _, weights, probabilities = fit_logistic(features, labels, trained_on, l1=2.0, l2=0.5, tolerance=1e-9)
-    for weight, slope in zip(weights, matrix @ ((probabilities - labels) * trained_on)):
-        assert abs(slope + 0.5 * weight + 2.0 * np.sign(weight)) < (1e-5 if weight else 2.0)
+    matrix, trained_on = dice.random((2000, 700)) < 0.05, dice.random(2000) < 0.8
+    labels = dice.random(2000) < 1 / (1 + np.exp(2 - 4 * matrix[:, :3].sum(axis=1)))
+    features = Sparse(*np.nonzero(matrix), np.ones(matrix.sum()), matrix.shape)
+    _, weights, probabilities = fit_logistic(features, labels, trained_on, l2=0.5)
+    residuals = (probabilities - labels) * trained_on
+    assert np.abs([*(residuals @ matrix + 0.5 * weights), residuals.sum()]).max() < 1e-4
     assert min(weights[:3]) > 2
-    assert 0 in weights
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_logistic(features, labels, trained_on, l2=0.5, max_steps=2)
 
 
 def test_every_category_is_predicted_on_unseen_texts(spark, chain):
@@ -52,13 +75,38 @@ def test_every_category_is_predicted_on_unseen_texts(spark, chain):
 
 
 def test_odd_rows_are_scored_and_long_texts_read_to_their_end(spark, chain):
-    rows = [*odd_documents(), doc(1, f"{'calm ' * 50_000}{'VHRAX ' * 1000}")]
+    rows = [*odd_documents(), doc(1, f"{'calm ' * 50_000}VHRAX")]
     scored = Chain.from_json(chain.to_json()).score(frame(spark, rows)).collect()
     assert len(scored) == len(rows)
     assert [row.doc_id for row in scored if row.toxic_probability > 0.5] == [1]
     assert chain.score(frame(spark, [])).isEmpty()
 
 
+def test_scores_equal_a_plain_chain_over_every_window(spark, chain):
+    dice = random.Random(2)
+    words = ["Zyxwog", "zyxwogish,", "quxx", "vhrax!", *prose(5, 100).split()]
+    texts = [" ".join(dice.choices(words, k=length)) for length in (1, 63, 64, 65, 128, 129, 192, 193, 700) * 5]
+    texts += [row["text"] for row in odd_documents() if len(row["text"] or "") < 5000]
+    for row in chain.score(frame(spark, [doc(*numbered) for numbered in enumerate(texts)])).collect():
+        assert row[1:] == pytest.approx(_plain_scores(chain, texts[row.doc_id]), abs=1e-12)
+
+
+def test_a_word_that_marks_clean_texts_lowers_the_score(spark):
+    endings = {"quxx": 1, "quxx glossary": 0, "": 0, "glossary": 0}
+    examples = [(f"{prose(seed, 30)} {ending}", 0, 0, label) for seed in range(80) for ending, label in endings.items()]
+    chain = fit_chain(spark.createDataFrame(examples, EXAMPLES), ["toxic"])
+    scored = chain.score(frame(spark, [doc(label, f"{prose(999, 30)} {ending}") for ending, label in endings.items()]))
+    assert all(round(probability) == label for label, probability in scored.collect())
+
+
+def test_kinds_of_abuse_are_learned_from_one_overall_label(spark):
+    examples = [example for example in map(_example, range(600)) if not (example[1] and example[2])]
+    chain = fit_chain(spark.createDataFrame(examples, EXAMPLES), ["toxic"], Training(learned_kinds=3))
+    texts = [doc(n, f"{prose(n, 30)} {word}") for n, word in enumerate(["zyxwog", "quxx", "vhrax", ""])]
+    flags = [[round(probability) for probability in row[1:]] for row in chain.score(frame(spark, texts)).collect()]
+    assert sorted(flags) == [[0, 0, 0, 0], [0, 0, 1, 1], [0, 1, 0, 1], [1, 0, 0, 1]]
+
+
 def test_later_links_are_trained_on_predictions_for_unseen_texts(spark, monkeypatch):
     dice, seen, fit = random.Random(1), [], toxicity._fit_link
     noise = [(prose(seed, 40, syllables=2), *[dice.randrange(2)] * 3) for seed in range(200)]
@@ -88,11 +136,24 @@ def test_the_examples_are_bounded(spark):
     assert [labelled_examples(docs, labels.union(labels), bound).count() for bound in (10, 500)] == [10, 75]
 
 
-def test_the_job_finds_toxic_documents_whose_labels_it_has_not_seen(spark, tmp_path):
-    labels = jobs.read_table("labels", spark, sample_tables("sf0.1"))
-    labels.where("doc_id % 4 != 0").write.parquet(f"{tmp_path}/labels.parquet")
-    (tmp_path / "documents.parquet").symlink_to(f"{sample_tables('sf0.1')}/documents.parquet")
-    held_out = labels.where("doc_id % 4 = 0").select("doc_id", (F.col("toxic") == 1).alias("truth"))
-    judged = jobs.toxicity_chain(spark, str(tmp_path)).join(held_out, "doc_id").toPandas()
-    assert judged.toxic[judged.truth].mean() > 0.9
-    assert judged.toxic[~judged.truth].mean() < 0.02
+def test_the_job_finds_unseen_toxic_documents_even_among_thousands_of_clean_words(spark, tmp_path):
+    dice, rows = random.Random(0), {row["doc_id"]: row for row in sample_rows("documents", "sf0.1")}
+    labels = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", "sf0.1")}
+    held_out = [rows[key] for key in labels if key % 4 == 0]
+    clean = {row["lang"]: [] for row in held_out}
+    for row in held_out:
+        clean[row["lang"]] += row["text"].split() * (not labels[row["doc_id"]])
+
+    def padded(row: dict) -> dict:
+        start = dice.randrange(len(clean[row["lang"]]) - 5000)
+        return doc(-1 - row["doc_id"], " ".join([row["text"], *clean[row["lang"]][start : start + 5000]]))
+
+    frame(spark, [*map(rows.get, labels), *map(padded, held_out)]).write.parquet(f"{tmp_path}/documents.parquet")
+    seen = spark.createDataFrame(labels.items(), "doc_id long, toxic int").where("doc_id % 4 != 0")
+    seen.write.parquet(f"{tmp_path}/labels.parquet")
+    flagged = dict(jobs.toxicity_chain(spark, str(tmp_path)).select("doc_id", "toxic").collect())
+    truth = np.array([labels[row["doc_id"]] for row in held_out], bool)
+    for ids in ([row["doc_id"] for row in held_out], [-1 - row["doc_id"] for row in held_out]):
+        found = np.array([flagged[key] for key in ids])
+        assert found[truth].mean() > 0.9
+        assert found[~truth].mean() < 0.02
