@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.equivalence import equivalence_classes
-from riskloom.llm.text import ascii_lower, or_empty
+from riskloom.llm.text import ascii_lower, matches, or_empty
 from riskloom.llm.urls import host_of, path_of, query_of, resolve
 from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize, materialize_measured
@@ -46,7 +46,7 @@ def judge_urls(
     with the rule's. The longest fitting rule decides. A page without one is blocked if one of its
     aliases is, named in `blocked_alias`, unless another is explicitly allowed; else it is allowed.
 
-    Aliases come from canonical links and refresh redirects in `html`, from the crawler's
+    Aliases come from all canonical links and refresh redirects in `html`, from the crawler's
     `redirects` (`url`, `target`), and from the conventions that `mirrors` and an empty path lead to
     the plain address. They need not be pages themselves. Scheme and fragment do not matter.
 
@@ -88,7 +88,7 @@ def _address(url: Column) -> Column:
 
 
 def _link_targets(url: Column) -> Column:
-    references = F.filter(F.array(*(F.regexp_extract(or_empty("html"), link, 1) for link in _LINKS)), lambda r: r != "")
+    references = F.array_distinct(F.concat(*(matches(or_empty("html"), link, 1) for link in _LINKS)))
     unescaped = F.transform(references, lambda reference: F.replace(reference, F.lit("&amp;"), F.lit("&")))
     return F.transform(F.transform(unescaped, lambda reference: resolve(reference, url)), _address)
 

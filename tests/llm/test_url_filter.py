@@ -74,6 +74,31 @@ def test_blocks_reach_aliases_and_explicit_allows_prevail(spark):
     assert [row.blocked_alias for row in rows] == causes
 
 
+def test_blocks_through_several_links_per_page_equal_a_union_find(spark):
+    dice = random.Random(1)
+    places = dice.choices(["a.test/", "bad.net/", "example.net/en/"], [30, 3, 1], k=500)
+    urls = [f"http://{place}{number}" for number, place in enumerate(places)]
+    links = {url: dice.sample(urls, dice.choice([0] * 12 + [1, 2, 3])) for url in urls[:400]}
+    parents = {url: url for url in urls}
+
+    def root(url: str) -> str:
+        return url if parents[url] == url else root(parents[url])
+
+    for url, targets in links.items():
+        for target in targets:
+            parents[root(url)] = root(target)
+
+    def verdict(url: str) -> str:
+        ruled = {alias: outcome[3] for alias in urls if root(alias) == root(url) and (outcome := _by_rules(alias))[2]}
+        return ruled.get(url, "block" if set(ruled.values()) == {"block"} else "allow")
+
+    tags = [_canonical, '<meta http-equiv="refresh" content="0; url={}">'.format]
+    pages = [(n, url, "<p>".join(map(tags[n % 2], targets))) for n, (url, targets) in enumerate(links.items())]
+    judged = judge_urls(frame(spark, pages, PAGES), rule_table(spark, jobs.URL_RULES)).collect()
+    assert {row.page_id: row.verdict for row in judged} == dict(enumerate(map(verdict, links)))
+    assert sum(row.blocked_alias is not None for row in judged) > 20
+
+
 def test_classes_span_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(0).sample(range(100), 100)
     edges = [*pairwise(chain), *((999, leaf) for leaf in range(200, 500)), (600, 601), (601, 602), (602, 600)]
