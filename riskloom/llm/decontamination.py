@@ -5,14 +5,17 @@ mostly share theirs, so a text has few fingerprints; yet equal windows have equa
 window can be missed. The documents' fingerprints are joined with the benchmark's, and each hit is
 extended to the whole windows around it, which are compared word by word.
 
-Everything runs as Spark SQL expressions. Texts are read once, and only hits are shuffled as long as
-the benchmark's fingerprints are counted to be few enough to broadcast.
+Everything runs as Spark SQL expressions. Texts are read once, and little more than the hits is shuffled:
+the benchmark's fingerprints are broadcast if they are counted to be few enough, and else a Bloom filter
+of them is. Windows that occur in the same items form a class, so a prompt that all items share links a
+document to one class, not to every item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +35,14 @@ class Winnowing:
     """Any `window` consecutive words of a benchmark item are found; a shorter item is found whole.
 
     `gram` is the k of the k-grams: larger ones give more fingerprints but fewer chance hits. A
-    benchmark of more than `broadcast_fingerprints` is joined by shuffling. Neither changes a result.
+    benchmark of more than `broadcast_fingerprints` is joined by shuffling what passes a Bloom filter of
+    at most `filter_words` 64-bit words, which suit four fingerprints each. None of these changes a result.
     """
 
     window: int = 10
     gram: int = 5
     broadcast_fingerprints: int = 4_000_000
+    filter_words: int = 8_000_000
 
     @property
     def reach(self) -> int:
@@ -66,12 +71,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     """
     windows = _benchmark_windows(benchmark, winnowing)
     documents, shared = _shared_windows(docs, windows, winnowing)
-    shared = materialize(shared)
-    marked = shared.groupBy("key").agg(covered(F.collect_set("span")).alias("hit"))
-    sources = lookup(shared.select("key", "words").distinct(), windows, ["words"], "inner")
-    items = sources.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    classes, members = _item_classes(windows)
+    marked = materialize(
+        lookup(shared, classes, ["words"], "inner")
+        .groupBy("key")
+        .agg(covered(F.collect_set("span")).alias("hit"), F.sort_array(F.collect_set("item_class")).alias("classes"))
+        .withColumn("class_set", F.sha2(F.to_json("classes"), 256))
+    )
+    class_sets = marked.select("class_set", F.explode("classes").alias("item_class")).distinct()
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    items = lookup(class_sets, members, ["item_class"], "inner").groupBy("class_set").agg(item_ids)
     hit = F.coalesce("hit", F.array())
-    return lookup(documents, marked.join(items, "key"), ["key"]).select(
+    return lookup(documents, lookup(marked, items, ["class_set"], "inner"), ["key"]).select(
         "key.doc_id",
         "n_words",
         F.size(hit).cast("long").alias("n_hit"),
@@ -101,16 +112,31 @@ def _benchmark_windows(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
     return materialize(benchmark.select("item_id", F.explode(let(_words(), windows)).alias("words")).distinct())
 
 
+def _item_classes(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each window's `words` and `item_class`, a digest of the items that it occurs in; and each class's `item_ids`."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in ("high", "low")))
+    classes = materialize(windows.groupBy("words").agg(digest.alias("item_class")))
+    delegates = classes.groupBy("item_class").agg(F.min("words").alias("words"))
+    members = lookup(windows, delegates, ["words"], "inner").groupBy("item_class")
+    return classes, members.agg(F.collect_set("item_id").alias("item_ids"))
+
+
 def _shared_windows(docs: DataFrame, windows: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, DataFrame]:
     """Each row's `key` and `n_words`; and the `key`, `span` and `words` of each occurrence of a window."""
     windows = windows.select("words", winnowing.guarantee(F.size("words")).alias("guarantee"))
     guarantees = windows.agg(F.collect_set("guarantee")).first()[0] or [winnowing.window]
 
+    fingerprints, count = _benchmark_fingerprints(windows, guarantees, winnowing)
+    selected = _winnowed(docs, guarantees, winnowing)
+    if count <= winnowing.broadcast_fingerprints:
+        fingerprints = F.broadcast(fingerprints)
+    else:
+        selected, fingerprints = _sieved(selected, fingerprints, count, winnowing), fingerprints.hint("merge")
+
     # Each row's first fingerprint is kept even without a hit, to carry the row's word count.
     is_hit = F.isnotnull("lengths")
     found = materialize(
-        _winnowed(docs, guarantees, winnowing)
-        .join(_benchmark_fingerprints(windows, guarantees, winnowing), "fingerprint", "left")
+        selected.join(fingerprints, "fingerprint", "left")
         .where(F.col("is_first") | is_hit)
         .withColumn("passage", F.when(is_hit, F.col("passage")))
         .drop("fingerprint")
@@ -129,8 +155,8 @@ def _shared_windows(docs: DataFrame, windows: DataFrame, winnowing: Winnowing) -
     return found.where("is_first").select("key", "n_words"), lookup(extended, windows, ["words"], "left_semi")
 
 
-def _benchmark_fingerprints(windows: DataFrame, guarantees: list[int], winnowing: Winnowing) -> DataFrame:
-    """Each `fingerprint` of the benchmark once, with the `lengths` of the windows that have it."""
+def _benchmark_fingerprints(windows: DataFrame, guarantees: list[int], winnowing: Winnowing) -> tuple[DataFrame, int]:
+    """Each `fingerprint` of the benchmark once, with the `lengths` of the windows that have it; and their number."""
     leading = (
         F.when(F.col("guarantee") == guarantee, _window_minima(F.col("words"), guarantee, winnowing.gram)[0])
         for guarantee in guarantees
@@ -138,7 +164,22 @@ def _benchmark_fingerprints(windows: DataFrame, guarantees: list[int], winnowing
     fingerprints = windows.groupBy(F.coalesce(*leading).alias("fingerprint"))
     fingerprints = fingerprints.agg(F.collect_set(F.size("words")).alias("lengths"))
     fingerprints, measured = materialize_measured(fingerprints, count=F.count("*"))
-    return fingerprints.hint("broadcast" if measured["count"] <= winnowing.broadcast_fingerprints else "merge")
+    return fingerprints, measured["count"]
+
+
+def _sieved(selected: DataFrame, fingerprints: DataFrame, count: int, winnowing: Winnowing) -> DataFrame:
+    """What of `selected` may be among the `count` `fingerprints`; other first rows stay, without their passage.
+
+    This is a blocked Bloom filter (Putze, Sanders and Singler, 2007): a fingerprint sets five bits of one
+    word, so a single lookup tests it.
+    """
+    word_no = F.pmod("fingerprint", min(count // 4 + 1, winnowing.filter_words)).alias("word_no")
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(xxhash64(fingerprint), {6 * n}) & 63))") for n in range(5))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = materialize(fingerprints.groupBy(word_no).agg(F.bit_or(mask).alias("word")))
+    passes = F.col("word").bitwiseAND(mask) == mask
+    tested = selected.select("*", word_no).join(F.broadcast(words), "word_no", "left").where(F.col("is_first") | passes)
+    return tested.withColumn("passage", F.when(passes, F.col("passage"))).select(*selected.columns)
 
 
 def _window_minima(words: Column, window: int, gram: int) -> Column:

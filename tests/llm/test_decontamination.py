@@ -12,7 +12,7 @@ import pytest
 from riskloom.llm import jobs
 from riskloom.llm.decontamination import Winnowing, drop_contaminated, find_contamination
 from tests.llm.corpus import BENCHMARK, doc, frame, odd_documents, prose, sample_rows, tally
-from tests.support import sample_tables
+from tests.support import logged_tasks, sample_tables
 
 
 def _words(text: str | None) -> tuple[bytes, ...]:
@@ -68,6 +68,29 @@ def test_hits_equal_brute_force(spark, corpus, winnowing):
     assert Counter(actual) == Counter(_brute_force(rows, items, winnowing.window))
 
 
+def _shuffled(stages: dict, what: str) -> int:
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {what} Written"] for tasks in stages.values() for task in tasks)
+
+
+def test_a_prompt_that_all_items_share_joins_no_document_to_single_items(spark, tmp_path):
+    prompt, count = prose(0, 30), 600
+    items = [(n, f"{prompt} {prose(n + 1, 12)}") for n in range(count)] + [(count, prose(-2, 10))]
+    rows = [doc(n, f"{prompt} {prose(n + 1, n % 3 * 6)} {prose(-2, n % 2 * 10)}") for n in range(count)]
+    with logged_tasks(spark, tmp_path):
+        found = find_contamination(frame(spark, rows), frame(spark, items, BENCHMARK)).toArrow()
+    listed = dict(zip(found["doc_id"].to_pylist(), found["item_ids"].to_pylist()))
+    assert listed == {n: list(range(count + n % 2)) for n in range(count)}
+    made = re.findall(r'"Name":"number of output rows","Value":"(\d+)"', (tmp_path / "events").read_text())
+    assert max(map(int, made)) < count * count / 4
+
+
+def test_a_benchmark_too_large_to_broadcast_shuffles_less_than_the_texts(spark, tmp_path):
+    docs, benchmark = (jobs.read_table(name, spark, sample_tables("sf0.01")) for name in ("documents", "benchmark"))
+    with logged_tasks(spark, tmp_path) as stages:
+        assert find_contamination(docs, benchmark, Winnowing(broadcast_fingerprints=0)).toArrow().num_rows == 1000
+    assert _shuffled(stages, "Bytes") < sum(len(row["text"]) for row in sample_rows("documents")) / 2
+
+
 def test_only_contaminated_rows_are_dropped(spark, corpus):
     rows, items = corpus
     docs = frame(spark, rows)
