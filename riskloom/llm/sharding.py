@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from riskloom.llm.rows import packed, unpacked, with_position, with_repeat_no
 from riskloom.llm.text import or_empty
 from riskloom.operators.joins import lookup
-from riskloom.runtime import materialize, materialize_measured, ship_library
+from riskloom.runtime import materialize, materialize_measured, ship_library, shuffle_partitions
 
 SHARDS = 24
 # The length prefix with which a record is stored.
@@ -54,7 +54,7 @@ def assign_shards(
 
     Rows with an equal `group`, by default equal texts, share a shard, and the shards' sums of
     `size`, by default `stored_size`, are as even as that allows. Slots follow a hash, so the
-    members of a group lie scattered through their shard.
+    rows of a group, even the repeats of one row, lie scattered through their shard.
 
     A null text counts as the empty one; null groups are one group, and a null size counts as 1. A
     group or text above the fair load has a shard to itself. Ties go to the lowest shard. Rows with a
@@ -72,12 +72,11 @@ def assign_shards(
     members = members.withColumn("group", F.col("member.group"))
     groups = materialize(members.groupBy("group").agg(F.sum("size").alias("size")))
     placed = materialize(lookup(members, _scheduled(groups, shards), ["group"]).select("member", "copies", "shard"))
-    slots = with_position(placed, "first_slot", "shard", ["member"], F.col("copies"))
+    slots = materialize(with_position(_repeats(placed), "slot", "shard", ["member", "repeat_no"], F.lit(1)))
 
     few = max(_FEW_REPEATS, (measured["n_rows"] or 0) // _MOST_CROWDS)
     has_crowds = (measured["most_copies"] or 0) > few
-    numbered = _numbered_around_crowds(rows, slots, few) if has_crowds else _numbered(rows, slots)
-    return unpacked(numbered.withColumn("slot", F.col("first_slot") + F.col("repeat_no")), "shard", "slot")
+    return unpacked(_slotted_around_crowds(rows, slots, few) if has_crowds else _slotted(rows, slots), "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -107,21 +106,33 @@ def deal(loads: list[tuple[int, int]], size: int, count: int) -> Counter[int]:
     return taken
 
 
-def _numbered(rows: DataFrame, slots: DataFrame) -> DataFrame:
-    """Each row with the `slots` of its `member`, and its `repeat_no` among that member's few rows."""
+def _repeats(placed: DataFrame) -> DataFrame:
+    """A row with a `repeat_no` for each of a member's `copies`. Many are made in runs, by different tasks."""
+    runs = placed.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_FEW_REPEATS))))
+    further = runs.where("first > 0").repartition(shuffle_partitions(placed.sparkSession), "member", "first")
+    numbers = F.sequence("first", F.least(F.col("first") + _FEW_REPEATS, "copies") - 1)
+    repeats = runs.where("first = 0").union(further).select("member", "shard", F.explode(numbers).alias("repeat_no"))
+    return materialize(repeats)
+
+
+def _slotted(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each row with one of the few `slots` of its `member`. Numbering and joining share one shuffle."""
+    offered = slots.groupBy("member", "shard").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
     repeat_no = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
-    return rows.join(slots, "member").withColumn("repeat_no", repeat_no)
+    joined = rows.withColumn("repeat_no", repeat_no).join(offered.hint("merge"), "member")
+    return joined.select("row", "shard", F.get("slots", "repeat_no").alias("slot"))
 
 
-def _numbered_around_crowds(rows: DataFrame, slots: DataFrame, few: int) -> DataFrame:
-    """Like `_numbered`, but members with more than `few` rows are spread over all tasks.
+def _slotted_around_crowds(rows: DataFrame, slots: DataFrame, few: int) -> DataFrame:
+    """Like `_slotted`, but members with more than `few` rows are spread over all tasks.
 
     Repeats compress so well that adaptive execution overlooks their skew, so they are picked out
     without a shuffle. There can be no more than `_MOST_CROWDS` such members.
     """
-    crowded = F.broadcast(materialize(slots.where(F.col("copies") > few)))
+    crowded = F.broadcast(materialize(slots.where(F.col("repeat_no") == few).select("member")))
+    others = _slotted(rows.join(crowded, "member", "left_anti"), slots.join(crowded, "member", "left_anti"))
     crowds = with_repeat_no(rows.join(crowded, "member"), "member")
-    return _numbered(rows.join(crowded, "member", "left_anti"), slots).unionByName(crowds)
+    return others.union(crowds.join(slots.join(crowded, "member"), ["member", "repeat_no"]).select(*others.columns))
 
 
 def _scheduled(groups: DataFrame, shards: int) -> DataFrame:

@@ -68,6 +68,14 @@ def test_thousands_of_repeats_of_a_row_each_get_a_slot(spark):
     _assert_scheduled([(row.text, row.shard, row.slot) for row in rows], 3)
 
 
+def test_repeats_of_a_row_are_neighbours_no_more_often_than_by_chance(spark):
+    rows = assign_shards(frame(spark, [doc(n % 1000, prose(n % 1000, 5)) for n in range(3000)]), 2).collect()
+    seats = {(row.shard, row.slot): row.doc_id for row in rows}
+    # Each row has two repeats among the 1,500 of its shard, so four such neighbours are expected.
+    assert sum(seats.get((shard, slot + 1)) == doc_id for (shard, slot), doc_id in seats.items()) < 15
+    _assert_scheduled([(row.text, row.shard, row.slot) for row in rows], 2)
+
+
 def test_any_grouping_can_be_kept_together_and_written(spark, tmp_path):
     docs = frame(spark, [doc(n, prose(n, 5), source=[None, "a", "a", "b"][n % 4]) for n in range(40)])
     placed = assign_shards(docs, 2, group=F.col("source"), size=F.lit(None))
