@@ -7,15 +7,20 @@ for an empty one and reads texts of any length whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.decontamination import drop_contaminated
-from riskloom.llm.jobs import read_table
+from riskloom.llm.jobs import TARGET_WEIGHTS, read_table
 from riskloom.llm.mixing import mix_sources, mixing_plan
 from riskloom.llm.quality import keep_quality
 from riskloom.llm.sharding import assign_shards
 from riskloom.llm.simhash import drop_near_duplicates
+from riskloom.plans.stages import run_stages
 from riskloom.runtime import output_folder, scratch_scope
+from riskloom.sources.fingerprints import files_checksum
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +38,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_table("benchmark", spark, sf_dir))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Mapping[str, float] = TARGET_WEIGHTS) -> DataFrame:
     """Repeat or thin out each source, null included, to its target weight, and shuffle. Copies keep their id."""
-    return mix_sources(docs, mixing_plan(docs))
+    return mix_sources(docs, mixing_plan(docs, weights))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, a `shard` and a `slot` in it. Equal texts share a shard."""
+    """Give every row, repeated or not, a `shard` and a `slot` in it. Equal texts lie scattered in one."""
     return assign_shards(docs)
 
 
@@ -52,15 +57,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents of `sf_dir`, and return the last one's rows.
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, weights: Mapping[str, float] = TARGET_WEIGHTS
+) -> DataFrame:
+    """Apply the stages to the documents of `sf_dir`, mixing to `weights`, and return the last one's rows.
 
-    Each result is written as Parquet to a new folder of the stage's name in `output_dir`, by default
+    Each result is written as Parquet to a folder of the stage's name in `output_dir`, by default a new one
     under `spark.checkpoint.dir`, and read again from there. A stage's intermediates are then freed.
+    Started again with the same `output_dir`, a run goes on at its first unfinished stage. It refuses if
+    the weights or the input files have changed.
     """
-    folder, docs = output_folder(spark, output_dir), read_table("documents", spark, sf_dir)
-    for name, stage in STAGES:
+    folder = output_folder(spark, output_dir)
+
+    def store(stage: Callable[..., DataFrame], source: str, target: str) -> None:
+        options = {"weights": weights} if stage is mix else {}
         with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+            stage(spark, spark.read.parquet(source), sf_dir, **options).write.mode("overwrite").parquet(target)
+
+    steps, source = {}, f"{sf_dir}/documents.parquet"
+    for name, stage in STAGES:
+        steps[name] = partial(store, stage, source, f"{folder}/{name}")
+        source = f"{folder}/{name}"
+    files = [files_checksum(spark, f"{sf_dir}/{table}.parquet") for table in ("documents", "benchmark")]
+    run_stages(spark, f"{folder}/_stages", repr((files, sorted(weights.items()))), steps)
+    return spark.read.parquet(source)
