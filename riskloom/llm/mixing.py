@@ -43,7 +43,8 @@ def mixing_plan(
     if epochs < 0 or temperature <= 0 or any(weight < 0 for weight in named.values()):
         raise ValueError("Weights and epochs must not be negative, and the temperature must be positive")
     of_others = named.pop(OTHERS, 0.0)
-    own = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")[F.col("source")]
+    by_source = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")
+    own = by_source[F.col("source")]
     claim = F.when(own.isNull(), F.pow("size", 1 / temperature))
 
     size = F.sum(F.greatest(F.octet_length(or_empty("text")), F.lit(1))).alias("size")

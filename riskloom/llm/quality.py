@@ -30,6 +30,7 @@ _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 3
 # Where the usual range has almost no width, a share of the range between these far tails is the spread.
 _FAR_TAIL, _FAR_RANGE_SHARE = 0.01, 0.02
+_BLENDED = ("lower", "upper", "median", "spread")
 
 
 @dataclass(frozen=True)
@@ -120,12 +121,12 @@ def fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFra
     def blended(wider: Column, own: Column) -> Column:
         """While it is open which of the two is right, their disagreement adds to the spread."""
         weight = own["n_values"] / (own["n_values"] + rules.prior_documents)
-        mixed = {name: weight * own[name] + (1 - weight) * wider[name] for name in ("lower", "upper", "median", "spread")}
+        mixed = {name: weight * own[name] + (1 - weight) * wider[name] for name in _BLENDED}
         mixed["spread"] += weight * (1 - weight) * F.abs(own["median"] - wider["median"])
         return F.struct(*(value.alias(name) for name, value in mixed.items()))
 
     def pool_of(depth: int) -> Column:
-        return F.max(F.when(F.size("pool") == depth, F.struct("n_values", "lower", "upper", "median", "spread")))
+        return F.max(F.when(F.size("pool") == depth, F.struct("n_values", *_BLENDED)))
 
     margin = rules.fence_width * F.col("usual.spread")
     limits = F.struct((F.col("usual.lower") - margin).alias("low"), (F.col("usual.upper") + margin).alias("high"))

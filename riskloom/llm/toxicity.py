@@ -141,10 +141,11 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], training: Training
         chosen = "digest bigint, fold bigint, labels array<int>, columns array<int>, values array<double>"
         sample = rows.mapInArrow(choose, chosen).toArrow().sort_by("digest")
 
-    folds, columns, values = sample["fold"].to_numpy(), *(sample[name].combine_chunks() for name in ("columns", "values"))
+    folds = sample["fold"].to_numpy()
+    columns, values, given = (sample[name].combine_chunks() for name in ("columns", "values", "labels"))
     cells = (columns.value_parent_indices(), columns.flatten(), values.flatten())
     windows = Sparse(*(part.to_numpy() for part in cells), (len(folds), len(vocabulary.buckets)))
-    given = sample["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories))
+    given = given.flatten().to_numpy().reshape(-1, len(categories))
     labels = _kinds(windows, given.any(axis=1), training.learned_kinds) | dict(zip(categories, given.T))
 
     links, unseen = [], {}
@@ -171,7 +172,7 @@ def _distinct_examples(examples: DataFrame, categories: Sequence[str], training:
     """
     labels = F.array(*(F.col(category).cast("int") for category in categories))
     labelled = examples.dropna(subset=list(categories)).select(or_empty("text").alias("text"), labels.alias("labels"))
-    stored = materialize(labelled.withColumns({"digest": F.xxhash64("text"), "serial": F.monotonically_increasing_id()}))
+    stored = materialize(labelled.selectExpr("*", "xxhash64(text) AS digest", "monotonically_increasing_id() serial"))
     merged = F.array(*(F.max(F.col("labels")[place]) for place in range(len(categories))))
     firsts = stored.groupBy("digest").agg(F.min("serial").alias("serial"), merged.alias("labels"))
     sampled = materialize(firsts.orderBy("digest").limit(training.max_examples))

@@ -48,7 +48,9 @@ def test_both_ends_of_the_window_count(spark):
 
 
 @pytest.mark.parametrize(
-    "mining", [Mining(), Mining(2, 4, 0, 100, scale=2, block_components=64 * 16, strassen_levels=3)], ids=["one", "many"]
+    "mining",
+    [Mining(), Mining(2, 4, 0, 100, scale=2, block_components=64 * 16, strassen_levels=3)],
+    ids=["one block", "many blocks"],
 )
 def test_odd_rows_and_ties_equal_brute_force_in_any_number_of_blocks(spark, mining):
     dice = random.Random(2)

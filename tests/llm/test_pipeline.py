@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import BENCHMARK, doc, frame, odd_documents, prose, tally
 
 CLEAN = set(range(150))
 COPIES, LEAKED = {300, 301}, {400}
+WEIGHTS = {"s0": 0.8, "s1": 0.2}
 
 
 @pytest.fixture(scope="module")
@@ -22,9 +28,40 @@ def data_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir, tmp_path):
-    result = run(spark, data_dir, str(tmp_path))
-    *filtered, mixed, _ = (spark.read.parquet(f"{tmp_path}/{name}") for name, _ in STAGES)
+@pytest.fixture(scope="module")
+def output_dir(spark, data_dir, tmp_path_factory) -> str:
+    """The folder of a run that was stopped while mixing, and then started again without redoing its filters."""
+    folder = str(tmp_path_factory.mktemp("stages"))
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "mix_sources", stop)
+        run(spark, data_dir, folder, WEIGHTS)
+    spark.range(1).write.parquet(f"{folder}/source_mixing")
+    with pytest.MonkeyPatch.context() as patch:
+        for finished in ("keep_quality", "drop_near_duplicates", "drop_contaminated"):
+            patch.setattr(corpus_pipeline, finished, stop)
+        run(spark, data_dir, folder, WEIGHTS)
+    return folder
+
+
+def test_the_mix_follows_the_given_weights_and_does_not_resume_with_others(spark, data_dir, output_dir):
+    sources = tally(run(spark, data_dir, output_dir, WEIGHTS), "source")
+    assert sources[("s0",)] / sources.total() == pytest.approx(0.8, abs=0.1)
+    with pytest.raises(ValueError, match="other data or settings"):
+        run(spark, data_dir, output_dir)
+
+
+def test_the_pipeline_loads_without_the_tokenizer_library():
+    script = "import sys; sys.modules['tokenizers'] = None; import corpus_pipeline"
+    subprocess.run([sys.executable, "-c", script], cwd=Path(corpus_pipeline.__file__).parent, check=True)
+
+
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir, output_dir):
+    result = run(spark, data_dir, output_dir, WEIGHTS)
+    *filtered, mixed, _ = (spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES)
     left = [sorted(row.doc_id for row in docs.collect()) for docs in filtered]
     assert left == [sorted(CLEAN | COPIES | LEAKED), sorted(CLEAN | LEAKED), sorted(CLEAN)]
     assert max(tally(mixed, "doc_id").values()) > 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from functools import partial
 
@@ -9,12 +10,13 @@ import pytest
 
 from corpus_pipeline import STAGES, mix
 from riskloom.llm import jobs
-from tests.llm.corpus import BENCHMARK, PAGES, doc, frame, prose
+from tests.llm.corpus import BENCHMARK, EMBEDDINGS, PAGES, doc, frame, prose
 from tests.support import LIKE_A_CLUSTER, logged_tasks, spark_conf
 
 ROWS = 6_000
 WITHOUT_PYTHON = [jobs.quality_rules, jobs.secret_scan, jobs.benchmark_contamination, jobs.url_verdicts]
-OTHERS = [jobs.simhash_near_duplicates, jobs.balanced_shards, jobs.source_mix]
+OTHERS = [jobs.simhash_near_duplicates, jobs.balanced_shards, jobs.source_mix, jobs.toxicity_chain]
+OTHERS += [jobs.warc_round_trip, jobs.token_record_round_trip, jobs.vector_codes, jobs.hard_negative_triplets]
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +29,9 @@ def skewed_dir(spark, tmp_path_factory) -> str:
     ]
     frame(spark, docs).repartition(8).write.parquet(f"{folder}/documents.parquet")
     frame(spark, pages, PAGES).repartition(8).write.parquet(f"{folder}/pages.parquet")
+    vectors = [(number, [math.sin(origin), math.cos(origin)], origin % 60) for number, origin in enumerate(origins)]
+    frame(spark, vectors, EMBEDDINGS).repartition(8).write.parquet(f"{folder}/embeddings.parquet")
+    spark.range(ROWS).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic").write.parquet(f"{folder}/labels.parquet")
     frame(spark, [(1, prose(0, 12))], BENCHMARK).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -46,7 +51,11 @@ def test_no_task_gets_the_whole_hot_group(spark, skewed_dir, tmp_path, job):
         assert not re.search(r'"nodeName":"[^"]*(Python|Pandas|Arrow|RDD)', (tmp_path / "events").read_text())
 
 
-@pytest.mark.parametrize("job", [jobs.balanced_shards, partial(jobs.source_mix, epochs=9.0)], ids=["shards", "mix"])
+@pytest.mark.parametrize(
+    "job",
+    [jobs.balanced_shards, partial(jobs.source_mix, epochs=9.0), jobs.token_record_round_trip],
+    ids=["shards", "mix", "token records"],
+)
 def test_no_task_gets_all_repeats_of_one_row(spark, tmp_path, job):
     docs = [doc(number, prose(number, 5)) if number % 3 else doc(None, prose(0, 5)) for number in range(ROWS)]
     frame(spark, docs).repartition(8).write.parquet(f"{tmp_path}/documents.parquet")

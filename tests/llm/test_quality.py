@@ -112,7 +112,8 @@ def test_every_limit_follows_its_source_and_moves_little_with_one_more_text(spar
         "word_length": lambda seed: prose(seed, syllables=9),
     }
     rows = [doc(n, prose(n), source="plain") for n in range(600)]
-    rows += [doc(n, style(n), name, f"{size}") for name, style in styles.items() for size in (99, 100) for n in range(size)]
+    for name, style in styles.items():
+        rows += [doc(n, style(n), name, str(size)) for size in (99, 100) for n in range(size)]
     limits = {tuple(scope): own for scope, own in fences(signal_sketches(frame(spark, rows))).collect()}
     for name, style in styles.items():
         count, whole = _ratios(style(0))[name]
