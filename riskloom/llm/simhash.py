@@ -20,7 +20,7 @@ from riskloom.llm.arrays import indices, let
 from riskloom.llm.rows import document_key, packed, unpacked
 from riskloom.llm.text import SPACED_WORD, ascii_lower, matches, or_empty
 from riskloom.operators.joins import lookup
-from riskloom.runtime import materialize, ship_library
+from riskloom.runtime import materialize, materialize_measured, ship_library
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -52,9 +52,15 @@ def drop_near_duplicates(
 
     It is the row of the smallest `doc_id`, null last. Of rows equal in id and text, any one stays.
     """
-    _, groups = _grouped(docs, shingle_words, max_distance)
-    survivors = groups.where("fingerprint = component").select(F.col("first").alias("key"))
-    return unpacked(packed(docs, key=document_key()).dropDuplicates(["key"]).join(survivors, "key", "left_semi"))
+    printed, groups = _grouped(docs, shingle_words, max_distance)
+    contested = lookup(printed, groups.where("component_size > 1"), ["fingerprint"], "inner")
+    tallies = contested.groupBy("key", F.expr("key = first AS wins")).count()
+    surplus, measured = materialize_measured(tallies.where("count > 1 OR NOT wins"), repeated=F.count_if("wins"))
+    rows = packed(docs, key=document_key())
+    kept = rows.join(surplus, "key", "left_anti")
+    if measured["repeated"]:
+        kept = kept.union(lookup(rows, surplus.where("wins"), ["key"], "left_semi").dropDuplicates(["key"]))
+    return unpacked(kept)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
