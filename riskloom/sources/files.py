@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 
 from riskloom.sources import filesystem
+from riskloom.sources.csv_framing import RecordFormat, has_unclosed_lines, read_records
 from riskloom.sources.schemas import SYNONYMS, ddl
 
-# Set this to true where no CSV field holds a line break, and a large file is read by many tasks.
+# Set this to true where no CSV field holds a line break, which saves the pass that looks for any.
 SPLIT_CSV_CONF = "spark.riskloom.splitCsv"
+# A quote that stays open for more lines than this is taken for damage.
+MAX_RECORD_LINES = 10_000
 
 # RFC 4180 quoting with nothing trimmed, so that any text survives being written and read.
 CSV_DIALECT = {
@@ -38,7 +41,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV folder at `path` and return it as stored."""
     _replacing(rows).options(**CSV_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
-    return _csv_reader(rows.sparkSession, "\n").schema(rows.schema).csv(path)
+    return _csv_reader(rows.sparkSession, "\n").schema(rows.schema).csv(path, multiLine=True)
 
 
 def write_json(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -64,17 +67,25 @@ def read_table(
     columns: Mapping[str, str],
     required: Collection[str] = (),
     damaged: str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read a CSV or Parquet file or folder, giving the declared `columns` their types.
 
     Columns are matched by name. Undeclared ones pass through, from CSV as text. A missing
-    `required` column is an error. So is a CSV line that does not fit its types, unless `damaged`
-    names a column to hold such lines.
+    `required` column is an error. So is a damaged CSV record, unless `damaged` names a column to
+    describe it: its `status` (`bad_shape` for quotes or field count, `bad_value` for a field that
+    breaks its type), `file_name`, `line_no` and `raw_line`. Every line then belongs to exactly one row.
+
+    A large CSV file is read by many tasks, and damage never spreads to other lines. Quoted fields may
+    hold line breaks if `multi_line`. That is the default only where damage is an error, because two
+    stray quotes could otherwise pass off the lines between them as one field.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No file or folder at {path}")
     if path.endswith((".csv", ".csv.gz")) or filesystem.any_match(spark, f"{path}/*.csv{{,.gz}}"):
-        rows = _read_csv(spark, path, columns, damaged)
+        if multi_line is None:
+            multi_line = not damaged and spark.conf.get(SPLIT_CSV_CONF, "false").lower() != "true"
+        rows = _read_csv(spark, path, columns, damaged, multi_line)
     elif path.endswith(".parquet") or filesystem.any_match(spark, f"{path}/[^_.]*"):
         rows = _read_parquet(spark, path, columns)
     else:
@@ -120,31 +131,53 @@ def _read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
     return rows.withColumns({name: F.col(name).cast(columns[name]) for name in differing})
 
 
-def _read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], damaged: str | None) -> DataFrame:
+def _read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], damaged: str | None, multi_line: bool
+) -> DataFrame:
     first_line = spark.read.text(path, lineSep="\n").head()
     if first_line is None:
         return no_rows(spark, columns)
     line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
     header = _csv_reader(spark, line_end).csv(path).columns
-    names = _declared_names(header)
-    types = {found: columns.get(name, "string") for found, name in zip(header, names)}
-    reader = _csv_reader(spark, line_end)
-    if spark.conf.get(SPLIT_CSV_CONF, "false").lower() == "true":
-        reader = reader.option("multiLine", "false")
+    types = {name: columns.get(name, "string") for name in _declared_names(header)}
+    max_lines = MAX_RECORD_LINES if multi_line and has_unclosed_lines(spark, path) else 1
+    if max_lines == 1 and not damaged:
+        return _csv_reader(spark, line_end).schema(ddl(dict(zip(header, types.values())))).csv(path).toDF(*types)
+
+    form = RecordFormat(len(types), max_lines, line_end, bare_quotes=not damaged)
+    parsed = _parsed(read_records(spark, path, form), types, form)
     if damaged:
-        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=damaged)
-        types, names = {**types, damaged: "string"}, [*names, damaged]
-    return reader.schema(ddl(types)).csv(path).toDF(*names)
+        return parsed.select("values.*", F.col("damage").alias(damaged))
+    complaint = F.format_string("Line %d of %s is damaged: %s", "damage.line_no", "damage.file_name", "damage.status")
+    is_blank = F.trim("damage.raw_line") == ""
+    is_whole = F.when(F.isnull("damage"), True).when(is_blank, False).otherwise(F.raise_error(complaint))
+    return parsed.where(is_whole).select("values.*")
+
+
+def _parsed(records: DataFrame, types: Mapping[str, str], form: RecordFormat) -> DataFrame:
+    """Per record, either its `values` or its `damage`."""
+    options = {**CSV_DIALECT, "nullValue": _unused_text(), "columnNameOfCorruptRecord": "_unfit"}
+    record = F.from_csv("raw_line", ddl({**types, "_unfit": "string"}), options)
+    # A generator is evaluated once per record, where a projection would be repeated for each field.
+    records = records.withColumn("record", F.explode(F.array(F.when(form.is_record(F.col("raw_line")), record))))
+    status = F.when(F.isnull("record"), "bad_shape").when(F.isnotnull("record._unfit"), "bad_value")
+    damage = F.struct(status.alias("status"), "file_name", "line_no", "raw_line")
+    return records.select(
+        F.when(status.isNull(), F.col("record").dropFields("_unfit")).alias("values"),
+        F.when(status.isNotNull(), damage).alias("damage"),
+    )
 
 
 def _csv_reader(spark: SparkSession, line_end: str) -> DataFrameReader:
-    # Spark reads a bare empty field as `nullValue`, and any field equal to it as null. A marker
-    # that no file holds therefore keeps quoted empty text apart from null.
     return spark.read.options(
-        **CSV_DIALECT,
-        lineSep=line_end,
-        multiLine="true",
-        nullValue=uuid.uuid4().hex,
-        enforceSchema="false",
-        mode="FAILFAST",
+        **CSV_DIALECT, lineSep=line_end, nullValue=_unused_text(), enforceSchema="false", mode="FAILFAST"
     )
+
+
+def _unused_text() -> str:
+    """A marker for null that no file holds.
+
+    Spark reads a bare empty field as that marker, and any field equal to it as null, so this keeps quoted
+    empty text apart from null.
+    """
+    return uuid.uuid4().hex
