@@ -4,8 +4,10 @@ Spark ML's boosted trees use first-order steps only. Here every split and leaf i
 the current gradients of all rows. A tree takes one pass per level, in which only the smaller child
 of each split is summed: its sibling's histogram is what is left of the parent's.
 
-Tasks keep their rows as binned arrays between passes, and only the histograms, whose size is set
-by depth and bins, travel. That calls for `treeReduce`, hence the one RDD in this library.
+Tasks keep their rows as binned arrays, with the log-odds and gradients that are brought up to date once
+per tree. Only the histograms, whose size is set by depth and bins, travel. That calls for `treeReduce`,
+hence the one RDD in this library. A row's leaf is found anew in each pass, from a few comparisons of
+bytes, which costs less than caching it would.
 """
 
 from __future__ import annotations
@@ -13,27 +15,30 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import sigmoid
 from riskloom.models import kernels
+from riskloom.models.binning import bin_edges
 from riskloom.models.ensemble import TreeEnsemble, as_matrix, feature_array, in_blocks
+from riskloom.models.progress import Progress
 from riskloom.models.training import TrainingSummary
-from riskloom.operators.ordering import Ordering
-from riskloom.operators.quantiles import value_counts
-from riskloom.runtime import release, ship_library
+from riskloom.runtime import shared_folder, ship_library
 from riskloom.settings import BoostingSettings
+from riskloom.sources.filesystem import TemporaryFolder
+from riskloom.sources.fingerprints import digest_of
 
 logger = logging.getLogger(__name__)
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
-_TREES_BETWEEN_CACHES = 8
+_TREES_BETWEEN_SAVES = 20
 _LEAST_IMPROVEMENT = 1e-7
 
 _SEEDLING = kernels.Tree(np.empty(0, np.intp), np.empty(0), np.empty(0), np.zeros(1), np.zeros(1))
@@ -54,9 +59,15 @@ class BoostedTrees(TreeEnsemble):
         row_id: str,
         settings: BoostingSettings,
         seed: int,
+        progress_dir: str | None = None,
     ) -> BoostedTrees:
-        """Fit on the rows that have a `label`, less those held back by a hash of `row_id`."""
-        ship_library(rows.sparkSession)
+        """Fit on the rows that have a `label`, less those held back by a hash of `row_id`.
+
+        Every twenty trees are saved in `progress_dir`. A fit on the same rows and settings goes on from
+        there, and ends with the very trees of an unbroken one.
+        """
+        spark = rows.sparkSession
+        ship_library(spark)
         labelled = rows.where(F.isnotnull(label))
         summary = TrainingSummary.of(labelled, features, label)
         prior = math.log((summary.n_positive + 0.5) / (summary.n_rows - summary.n_positive + 0.5))
@@ -70,10 +81,12 @@ class BoostedTrees(TreeEnsemble):
             F.expr(f"tinyint({label}) AS label"),
             F.expr(f"pmod(xxhash64({row_id}, {seed}), 100) < {settings.held_back_percent} AS held_back"),
         )
-        edges = _bin_edges(examples, len(features), summary.n_rows, settings.max_bins)
-        blocks = _binned_blocks(examples, edges, prior, summary.n_rows)
-        trees = _boost(blocks, [len(own) + 1 for own in edges], settings)
-        return cls(list(features), summary.means, [_in_feature_units(tree, edges) for tree in trees], prior)
+        edges = bin_edges(examples, len(features), summary.n_rows, settings.max_bins)
+        identity = digest_of(repr((label, summary, [own.tolist() for own in edges], settings, seed)))
+        progress = Progress(spark, progress_dir and f"{progress_dir}/{identity}")
+        with closing(_TrainingRows(spark, _binned_blocks(examples, edges, prior, summary.n_rows))) as training:
+            _boost(training, progress, [len(own) + 1 for own in edges], settings)
+        return cls(list(features), summary.means, [_in_feature_units(tree, edges) for tree in progress.trees], prior)
 
     def score(self) -> Column:
         """The probability of the positive class."""
@@ -100,24 +113,6 @@ class BoostedTrees(TreeEnsemble):
         return self._per_batch(explain, "array<double>")
 
 
-def _bin_edges(examples: DataFrame, n_features: int, n_rows: int, max_bins: int) -> list[np.ndarray]:
-    """Per feature, the upper edges of all bins but the last: its values if few, else its quantiles.
-
-    Both are exact and cover all rows, so a rare value keeps its own bin however large the data grows.
-    """
-    counts = value_counts(examples.select(F.posexplode("values").alias("feature", "value")), ["feature"])
-    ranked = Ordering(counts, ["feature"], ["value"]).running(sums={"up_to": F.col("n"), "value_no": F.lit(1)})
-    ends_quantile = f"up_to * {max_bins} DIV {n_rows} > (up_to - n) * {max_bins} DIV {n_rows}"
-    found = dict(
-        ranked.where(f"up_to < {n_rows} AND (value_no <= {max_bins} OR {ends_quantile})")
-        .groupBy("feature")
-        .agg(F.expr(f"IF(count(*) < {max_bins}, collect_list(value), collect_list(IF({ends_quantile}, value, NULL)))"))
-        .collect()
-    )
-    release(counts)
-    return [np.sort(np.array(found.get(feature, []), np.float32)) for feature in range(n_features)]
-
-
 def _binned_blocks(examples: DataFrame, edges: list[np.ndarray], prior: float, n_rows: int) -> RDD:
     """The examples as `kernels.Block`s of one byte per value."""
 
@@ -143,43 +138,74 @@ def _binned_blocks(examples: DataFrame, edges: list[np.ndarray], prior: float, n
     return dealt.mapInArrow(pack, "bins binary, labels binary, held_back boolean").rdd.map(unpack)
 
 
-def _boost(blocks: RDD, n_bins: list[int], settings: BoostingSettings) -> list[kernels.Tree]:
-    """Grow trees until there are enough or the held-back rows stop improving.
+class _TrainingRows:
+    """The cached `blocks`, whose gradients follow the trees so far.
 
-    The log-odds are cached anew every few trees. Blocks lost with an executor are rebuilt from the
-    source rows and the finished trees, and come out the same.
+    Blocks lost with an executor are rebuilt from their last stored copy and the trees since, and come out the same.
     """
-    finished, losses = [], []
-    cached, n_cached = blocks.persist(StorageLevel.MEMORY_AND_DISK), 0
-    try:
-        while len(finished) < settings.max_trees:
-            stale = None
-            if len(finished) - n_cached == _TREES_BETWEEN_CACHES:
-                stale, cached = cached, _advanced(cached, finished[n_cached:]).persist(StorageLevel.MEMORY_AND_DISK)
-                n_cached = len(finished)
-            current = _advanced(cached, finished[n_cached:])
-            root, loss = _one_pass(current, _SEEDLING, np.zeros(1, np.intp), n_bins)
-            if stale:
+
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        self.blocks = blocks
+        self._spark, self._n_trees = spark, 0
+        self._stored_in: TemporaryFolder | None = None
+
+    def advance(self, trees: list[kernels.Tree], n_bins: list[int]) -> tuple[np.ndarray, float]:
+        """Take in those of `trees` that are new. The same pass gives the root's histograms and the loss."""
+        stale = self.blocks
+        self.blocks = _advanced(stale, trees[self._n_trees :]).persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_trees = len(trees)
+        try:
+            return _one_pass(self.blocks, _SEEDLING, np.zeros(1, np.intp), n_bins)
+        finally:
+            if stale.is_cached:
                 stale.unpersist()
-            if finished and loss:
-                losses.append(loss)
-            if _stalled(losses, settings.patience):
-                break
-            finished.append(_grown(current, root, n_bins, settings))
-    finally:
-        cached.unpersist()
-    return finished
+
+    def store(self) -> None:
+        """Cut the lineage with a copy in the shared folder."""
+        folder = TemporaryFolder(self._spark, shared_folder(self._spark))
+        self.blocks.saveAsPickleFile(f"{folder.path}/blocks", batchSize=1)
+        self.close()
+        self.blocks, self._stored_in = self._spark.sparkContext.pickleFile(f"{folder.path}/blocks", 1), folder
+
+    def close(self) -> None:
+        """Free the cache and the stored copy."""
+        self.blocks.unpersist()
+        if self._stored_in:
+            self._stored_in.remove()
+
+
+def _boost(training: _TrainingRows, progress: Progress, n_bins: list[int], settings: BoostingSettings) -> None:
+    """Add trees to `progress` until there are enough or the held-back rows stop improving."""
+    trees, losses = progress.trees, progress.losses
+    while len(trees) < settings.max_trees:
+        root, loss = training.advance(trees, n_bins)
+        if trees and loss:
+            losses.append(loss)
+        if _stalled(losses, settings.patience):
+            break
+        trees.append(_grown(training.blocks, root, n_bins, settings))
+        if len(trees) % _TREES_BETWEEN_SAVES == 0 and len(trees) < settings.max_trees:
+            progress.save()
+            training.store()
 
 
 def _grown(blocks: RDD, histograms: np.ndarray, n_bins: list[int], settings: BoostingSettings) -> kernels.Tree:
-    """A whole tree, grown level by level from the `histograms` of its root."""
-    tree = _deepened(_SEEDLING, histograms, n_bins, settings)
+    """A whole tree, grown level by level from the `histograms` of its root.
+
+    Histograms are kept only for the `leaves` that may still split: those that have just been made and have
+    rows enough. A level without any takes no pass.
+    """
+    leaves, totals = np.zeros(1, np.intp), histograms[:, :, : n_bins[0]].sum(axis=2)
+    tree, totals = _deepened(_SEEDLING, totals, leaves, histograms, n_bins, settings)
     while tree.depth < settings.max_depth:
-        smaller = np.arange(0, len(tree.rows), 2) + tree.rows.reshape(-1, 2).argmin(axis=1)
-        summed, _ = _one_pass(blocks, tree, smaller, n_bins)
-        histograms = np.repeat(histograms - summed, 2, axis=1)
-        histograms[:, smaller] = summed
-        tree = _deepened(tree, histograms, n_bins, settings)
+        sizes = tree.rows.reshape(-1, 2)[leaves]
+        goes_on = (sizes.min(axis=1) > 0) & (sizes.max(axis=1) >= 2 * settings.min_leaf_rows)
+        smaller, parents = (2 * leaves + sizes.argmin(axis=1))[goes_on], histograms[:, goes_on]
+        summed = _one_pass(blocks, tree, smaller, n_bins)[0] if len(smaller) else parents
+        leaves, histograms = np.concatenate([smaller, smaller ^ 1]), np.concatenate([summed, parents - summed], axis=1)
+        may_split = tree.rows[leaves] >= 2 * settings.min_leaf_rows
+        leaves, histograms = leaves[may_split], histograms[:, may_split]
+        tree, totals = _deepened(tree, totals, leaves, histograms, n_bins, settings)
     return tree
 
 
@@ -195,6 +221,7 @@ def _one_pass(blocks: RDD, tree: kernels.Tree, leaves: np.ndarray, n_bins: list[
     """The histograms of the fitted rows in some `leaves` of a tree, and the loss of the held-back rows."""
 
     def summarise(own_blocks: Iterator[kernels.Block]) -> Iterator[tuple[np.ndarray, float]]:
+        kernels.prepare_for_short_tasks()
         histograms, loss = np.zeros((3, len(leaves), sum(n_bins))), 0.0
         for block in own_blocks:
             if block.held_back:
@@ -208,9 +235,18 @@ def _one_pass(blocks: RDD, tree: kernels.Tree, leaves: np.ndarray, n_bins: list[
 
 
 def _deepened(
-    tree: kernels.Tree, histograms: np.ndarray, n_bins: list[int], settings: BoostingSettings
-) -> kernels.Tree:
-    """The tree with each leaf split where that lowers the loss most, or left whole if nothing does."""
+    tree: kernels.Tree,
+    totals: np.ndarray,
+    leaves: np.ndarray,
+    histograms: np.ndarray,
+    n_bins: list[int],
+    settings: BoostingSettings,
+) -> tuple[kernels.Tree, np.ndarray]:
+    """The tree and the `totals` of all its leaves, one level deeper.
+
+    Each of `leaves` is split where that lowers the loss most. Where nothing does, and in all other leaves,
+    every row goes to the left.
+    """
     per_feature = np.split(histograms, np.cumsum(n_bins)[:-1], axis=2)
     left = np.concatenate([own.cumsum(axis=2) for own in per_feature], axis=2)
     whole = left[:, :, -1:]
@@ -224,20 +260,18 @@ def _deepened(
 
     allowed = np.minimum(left[2], right[2]) >= max(settings.min_leaf_rows, 1)
     gains = np.where(allowed, improvement(left) + improvement(right) - improvement(whole), 0.0)
-    splits = gains.max(axis=1) > 0
-    # The very last bin has all rows to its left, so choosing it leaves a node whole.
-    leaves, best = np.arange(len(gains)), np.where(splits, gains.argmax(axis=1), -1)
-    children = np.stack([left[:, leaves, best], right[:, leaves, best]], axis=2).reshape(3, -1)
-
-    feature_of = np.repeat(np.arange(len(n_bins)), n_bins)
-    bin_of = np.concatenate([np.arange(width) for width in n_bins])
-    return kernels.Tree(
-        feature=np.append(tree.feature, feature_of[best]),
-        threshold=np.append(tree.threshold, np.where(splits, bin_of[best], np.inf)),
-        gain=np.append(tree.gain, gains[leaves, best]),
-        value=settings.learning_rate * newton_step(children),
-        rows=children[2],
-    )
+    splitting = np.flatnonzero(gains.max(axis=1) > 0)
+    split, best = leaves[splitting], gains.argmax(axis=1)[splitting]
+
+    children = np.stack([totals, np.zeros_like(totals)], axis=2)
+    children[:, split] = np.stack([left[:, splitting, best], right[:, splitting, best]], axis=2)
+    children = children.reshape(3, -1)
+    feature, threshold, gain = (np.full(len(tree.rows), unsplit) for unsplit in (len(n_bins) - 1, np.inf, 0.0))
+    feature[split] = np.repeat(np.arange(len(n_bins)), n_bins)[best]
+    threshold[split] = best - np.cumsum([0, *n_bins])[feature[split]]
+    gain[split] = gains[splitting, best]
+    nodes = map(np.concatenate, zip(tree, (feature, threshold, gain)))
+    return kernels.Tree(*nodes, value=settings.learning_rate * newton_step(children), rows=children[2]), children
 
 
 def _in_feature_units(tree: kernels.Tree, edges: list[np.ndarray]) -> kernels.Tree:

@@ -7,7 +7,10 @@ split. Rows come as a matrix with one line per feature.
 
 from __future__ import annotations
 
-from itertools import pairwise
+import gc
+import sys
+from functools import cache
+from itertools import accumulate
 from math import factorial, isfinite
 from typing import NamedTuple
 
@@ -39,12 +42,30 @@ BLANK_TREE = Tree(np.zeros(1, np.intp), np.full(1, np.inf), np.zeros(1), np.zero
 
 
 class Block(NamedTuple):
-    """Training rows of one task: binned features, labels, and the log-odds reached so far."""
+    """Training rows of one task: binned features, labels, and the log-odds reached so far.
+
+    `slopes` has each row's gradient as its real part and its curvature as its imaginary part, so that one
+    addition serves for both.
+    """
 
     bins: np.ndarray
     labels: np.ndarray
     log_odds: np.ndarray
     held_back: bool
+    slopes: np.ndarray | None = None
+
+
+def prepare_for_short_tasks() -> None:
+    """Exempt the modules that this worker has loaded from garbage collection.
+
+    A worker collects after every task, and walking through pandas and PyArrow takes longer than a boosting pass.
+    """
+    _freeze_once(len(sys.modules))
+
+
+@cache
+def _freeze_once(n_modules: int) -> None:
+    gc.freeze()
 
 
 def leaves_of(tree: Tree, matrix: np.ndarray) -> np.ndarray:
@@ -84,8 +105,11 @@ def sum_of_trees(trees: list[Tree], matrix: np.ndarray) -> np.ndarray:
 
 
 def advanced(block: Block, trees: list[Tree]) -> Block:
-    """The block with further trees added to its log-odds."""
-    return block._replace(log_odds=block.log_odds + sum_of_trees(trees, block.bins))
+    """The block after further trees. They are added one by one, so it is the same however they are grouped."""
+    log_odds = sum((tree.value.take(leaves_of(tree, block.bins)) for tree in trees), block.log_odds)
+    probability = 1 / (1 + np.exp(-log_odds))
+    slopes = _snapped(probability - block.labels) + 1j * _snapped(probability * (1 - probability))
+    return block._replace(log_odds=log_odds, slopes=slopes.astype(np.complex64))
 
 
 def log_loss(block: Block) -> float:
@@ -99,21 +123,15 @@ def gradient_histograms(block: Block, tree: Tree, leaves: np.ndarray, n_bins: li
     slot_of[leaves] = np.arange(len(leaves))
     slots = slot_of.take(leaves_of(tree, block.bins))
     rows = np.flatnonzero(slots >= 0)
-    slots, probability = slots.take(rows), 1 / (1 + np.exp(-block.log_odds.take(rows)))
-    gradient = _snapped(probability - block.labels.take(rows))
     # One sum serves for both curvature and rows: a block's curvature never adds up to one `unit`.
     unit = 2.0 ** (len(rows) // 4).bit_length()
-    packed = _snapped(probability * (1 - probability)) + unit
-
-    starts = np.cumsum([0, *n_bins])
-    sums = np.empty((3, len(leaves), starts[-1]))
-    for bins, (start, end) in zip(block.bins, pairwise(starts)):
-        cells = slots * (end - start) + bins.take(rows)
-        for own, weights in zip(sums, (gradient, packed)):
-            own[:, start:end] = np.bincount(cells, weights, len(leaves) * (end - start)).reshape(len(leaves), -1)
-    sums[2] = np.floor(sums[1] / unit)
-    sums[1] -= sums[2] * unit
-    return sums
+    weights, firsts = block.slopes.take(rows).astype(complex) + 1j * unit, slots.take(rows) * sum(n_bins)
+
+    sums = np.zeros(len(leaves) * sum(n_bins), complex)
+    for bins, start in zip(block.bins.take(rows, axis=1) if tree.depth else block.bins, accumulate(n_bins, initial=0)):
+        np.add.at(sums[start:], firsts + bins, weights)
+    counts = np.floor(sums.imag / unit)
+    return np.array([sums.real, sums.imag - counts * unit, counts]).reshape(3, len(leaves), -1)
 
 
 def _snapped(values: np.ndarray) -> np.ndarray:

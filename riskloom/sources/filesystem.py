@@ -64,6 +64,22 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file so that it is either whole or absent."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which nothing may have yet."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"{draft} could not be published as {path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it can never be half written."""
     write_bytes(spark, path, b"")

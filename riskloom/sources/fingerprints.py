@@ -22,10 +22,15 @@ def files_checksum(spark: SparkSession, path: str) -> int:
     return int(files.agg(checksum(files)).first()[0])
 
 
+def digest_of(description: str) -> str:
+    """A short name that stands for a description of a job's inputs."""
+    return hashlib.sha256(description.encode()).hexdigest()[:16]
+
+
 def claim(spark: SparkSession, folder: str, inputs: str) -> str:
     """Reserve `folder` for runs on what `inputs` describes, and return that description's digest."""
-    digest = hashlib.sha256(inputs.encode()).hexdigest()[:16]
+    digest = digest_of(inputs)
     if filesystem.any_match(spark, f"{folder}/inputs.*") and not filesystem.exists(spark, f"{folder}/inputs.{digest}"):
-        raise ValueError(f"{folder} belongs to a run with other data or settings; choose a new output_dir")
+        raise ValueError(f"{folder} was begun with other data or settings, or other models; choose a new output_dir")
     filesystem.touch(spark, f"{folder}/inputs.{digest}")
     return digest

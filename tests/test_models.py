@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models import boosting, kernels
+from riskloom.models.binning import bin_edges
 from riskloom.models.boosting import BoostedTrees
 from riskloom.models.explain import permutation_importance
 from riskloom.models.isolation import IsolationForest
@@ -132,12 +133,22 @@ def test_every_split_is_the_best_one_on_the_current_gradients(training):
 def test_bins_keep_rare_values_apart_and_are_exact_quantiles_among_many_rows(spark):
     values = "array(IF(id < 3, id + 1, 0), IF(id < 254, id + 1, 0), id DIV 100)"
     examples = spark.range(510_000).selectExpr(f"CAST({values} AS ARRAY<FLOAT>) AS `values`")
-    rare, just_few_enough, even = boosting._bin_edges(examples, 3, 510_000, BoostingSettings().max_bins)
+    rare, just_few_enough, even = bin_edges(examples, 3, 510_000, BoostingSettings().max_bins)
     assert list(rare) == [0, 1, 2]
     assert list(just_few_enough) == list(range(254))
     assert list(even) == list(range(19, 5099, 20))
 
 
+def test_bin_edges_equal_those_of_sorting_for_both_signs_and_all_sizes(spark):
+    dice, n = np.random.default_rng(0), 5_000
+    vast, crowded = dice.normal(size=n) * 10.0 ** dice.integers(-40, 38, n), 1 + dice.integers(300, size=n) * 2.0**-23
+    lines = np.array([vast, -crowded, dice.normal(size=n).round()], np.float32)
+    examples = spark.createDataFrame(zip(lines.T.tolist()), "`values` array<float>")
+    for edges, line in zip(bin_edges(examples, 3, n, 16), np.sort(lines)):
+        ends = np.unique(line if len(np.unique(line)) <= 16 else line[-(-np.arange(1, 17) * n // 16) - 1])
+        assert edges.tolist() == ends[:-1].tolist()
+
+
 def test_boosting_stops_once_held_back_rows_stop_improving(training):
     model = BoostedTrees.fit(training, ["noise"], "y", "id", BoostingSettings(patience=3), seed=1)
     assert len(model.trees) < 30
@@ -165,6 +176,32 @@ def test_boosting_rebuilds_lost_blocks(monkeypatch, rows, training, boosted):
     assert _scored(rows, again).score.equals(_scored(rows, boosted).score)
 
 
+def test_a_resumed_fit_equals_an_unbroken_one_and_another_fit_starts_afresh(monkeypatch, training, boosted, tmp_path):
+    grow, calls = boosting._grown, count()
+
+    def stop_at_the_23rd(*arguments):
+        if next(calls) == 22:
+            raise InterruptedError
+        return grow(*arguments)
+
+    monkeypatch.setattr(boosting, "_grown", stop_at_the_23rd)
+    with pytest.raises(InterruptedError):
+        BoostedTrees.fit(training, FEATURES, "y", "id", BOOSTING, 1, str(tmp_path))
+    resumed = BoostedTrees.fit(training.repartition(3), FEATURES, "y", "id", BOOSTING, 1, str(tmp_path))
+    assert next(calls) == 23 + 5
+    np.testing.assert_equal(resumed.trees, boosted.trees)
+    other = BoostedTrees.fit(training, FEATURES, "y", "id", BoostingSettings(max_trees=2), 1, str(tmp_path))
+    assert len(other.trees) == 2
+
+
+def test_levels_in_which_nothing_can_split_take_no_pass(monkeypatch, training):
+    one_pass, calls = boosting._one_pass, count()
+    monkeypatch.setattr(boosting, "_one_pass", lambda *arguments: (next(calls), one_pass(*arguments))[1])
+    signs = training.withColumn("right", F.signum("right"))
+    model = BoostedTrees.fit(signs, ["right"], "y", "id", BoostingSettings(max_trees=3), seed=1)
+    assert ([tree.depth for tree in model.trees], next(calls)) == ([6, 6, 6], 3 * 2)
+
+
 @pytest.mark.parametrize("kind", ["logistic", "boosted", "forest"])
 def test_a_loaded_model_gives_the_same_scores(request, spark, rows, tmp_path, kind):
     model = request.getfixturevalue(kind)
