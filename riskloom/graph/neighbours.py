@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.graph.links import NODE
+from riskloom.operators.bitmaps import CHUNK_MEMBERS, union_sizes
 from riskloom.operators.joins import first_per_key, lookup
-from riskloom.operators.ordering import slice_rows
+from riskloom.operators.ordering import Ordering
 from riskloom.operators.reshape import union_all
-from riskloom.runtime import materialize, materialize_measured, shuffle_partitions
+from riskloom.runtime import materialize, materialize_measured
 
 # 2^12 registers give a standard error of 1.6% in at most 4 kB; small sets are counted exactly.
 SKETCH_PRECISION = 12
@@ -19,7 +20,8 @@ HUB_USERS = 64
 _SKETCHES = ("users", "frauds")
 # So many hubs have at most 64 MB of sketches.
 _BROADCAST_HUBS = 8_000
-_SLICES_PER_SALT = 8
+# Fraud accounts are numbered from here on, so that a chunk of a bitmap has either only such accounts or none.
+_FIRST_FRAUD = 2**40
 
 
 def entity_fraud_ratio(links: DataFrame, status: DataFrame) -> DataFrame:
@@ -32,13 +34,14 @@ def entity_fraud_ratio(links: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
-def linked_accounts(users: DataFrame, status: DataFrame, leading: int = 8) -> DataFrame:
+def linked_accounts(users: DataFrame, status: DataFrame, few_devices: int = 8) -> DataFrame:
     """Per account of `status`, the exact number of other accounts on its devices, and of fraud ones.
 
     Devices with the same users count as one, and accounts with the same devices form one weighted
-    group, so a device farm shrinks to a few rows. The users of a group's `leading` most widely shared
-    devices are counted by inclusion and exclusion, from the groups that hold each subset of those
-    devices. Only further devices are followed to their groups one by one.
+    group, so a device farm shrinks to a few rows. A group that shares at most `few_devices` is narrow.
+    Links among narrow groups are counted by inclusion and exclusion, from the groups that hold each
+    subset of their devices. Links to and from the wide ones are counted as unions of the devices'
+    bitmaps of accounts. Neither makes a row for a pair of accounts.
     """
     devices = users.groupBy("device_id").agg(F.count("*").alias("n"), _set_digest("account_id").alias("user_set"))
     telling = devices.where("n > 1").groupBy("user_set").agg(F.min("device_id").alias("device_id"))
@@ -54,14 +57,23 @@ def linked_accounts(users: DataFrame, status: DataFrame, leading: int = 8) -> Da
     held = uses.withColumnRenamed("account_id", "group_id").join(groups, "group_id", "left_semi")
     spread = held.groupBy("device_id").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
     shared = materialize(lookup(held, spread, ["device_id"], "inner"))
-    holders = materialize(
-        first_per_key(shared, ["group_id"], F.desc("n_groups"), "device_id", n=leading)
+    holders, measured = materialize_measured(
+        first_per_key(shared, ["group_id"], F.desc("n_groups"), F.desc("device_id"), n=few_devices + 1)
         .groupBy("group_id")
-        .agg(F.sort_array(F.collect_list("device_id")).alias("devices"))
-        .join(groups.drop("device_set"), "group_id")
+        .agg(
+            F.sort_array(F.collect_list("device_id")).alias("devices"),
+            F.max_by("device_id", F.struct("n_groups", "device_id")).alias("busiest"),
+            (F.count("*") > few_devices).alias("is_wide"),
+        )
+        .join(groups, "group_id"),
+        wide=F.count_if("is_wide"),
     )
+    terms = [groups, _among_narrow_groups(holders.where("NOT is_wide"))]
+    if measured["wide"]:
+        of_wide = lookup(shared, holders.where("is_wide"), ["group_id"], "left_semi").select("device_id").distinct()
+        terms.append(_around_wide_groups(lookup(uses, of_wide, ["device_id"], "left_semi"), accounts, holders))
     circles = (
-        union_all([groups, _through_leading_devices(holders), _through_further_devices(shared, holders)])
+        union_all(terms)
         .groupBy("group_id")
         .agg(F.max("device_set").alias("device_set"), F.sum("n").alias("n"), F.sum("n_fraud").alias("n_fraud"))
     )
@@ -76,8 +88,8 @@ def _set_digest(*members: str, among: str = "true") -> Column:
     return F.struct(*(F.bit_xor(value).alias(half) for half, value in hashes.items()))
 
 
-def _through_leading_devices(holders: DataFrame) -> DataFrame:
-    """Signed terms that add up to the accounts of other groups with a leading device in common."""
+def _among_narrow_groups(holders: DataFrame) -> DataFrame:
+    """Signed terms that add up to the accounts of the other `holders` with a device in common."""
     masks = holders.selectExpr("*", "explode(sequence(1, shiftleft(1, size(devices)) - 1)) AS mask")
     subsets = masks.selectExpr(
         "group_id",
@@ -96,31 +108,28 @@ def _through_leading_devices(holders: DataFrame) -> DataFrame:
     )
 
 
-def _through_further_devices(shared: DataFrame, holders: DataFrame) -> DataFrame:
-    """One row for each side of every link between groups that no common leading device accounts for.
+def _around_wide_groups(uses: DataFrame, accounts: DataFrame, holders: DataFrame) -> DataFrame:
+    """Terms that add up to all other groups' linked accounts for a wide group, and to the wide ones for a narrow.
 
-    Adaptive execution sees only the input of this join, so a device is salted by the size of its output.
+    `uses` are those of the devices that wide groups share. Accounts are numbered so that the users of
+    one busy device lie together and fill few bitmaps. Each group's first account seeks for all of it.
     """
-    uses, spark = shared.join(holders, "group_id"), shared.sparkSession
-    further = materialize(uses.where("NOT array_contains(devices, device_id)"))
-    n_salts = f"least(count(*) * max(n_groups) DIV {slice_rows(spark) * _SLICES_PER_SALT} + 1, count(*)) AS n_salts"
-    salts = materialize(further.groupBy("device_id").agg(F.expr(n_salts)))
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        rows = lookup(rows, salts, ["device_id"], "inner").withColumn("salt", F.expr(salt))
-        return rows.repartition(shuffle_partitions(spark), "device_id", "salt")
-
-    others = salted(uses, "explode(sequence(0, n_salts - 1))")
-    others = others.selectExpr("device_id", "salt", "struct(group_id, devices, n, n_fraud) AS other")
-    both_sides = "stack(2, group_id, other.group_id, other.n, other.n_fraud, other.group_id, group_id, n, n_fraud)"
-    return (
-        salted(further, "pmod(xxhash64(group_id), n_salts)")
-        .join(others, ["device_id", "salt"])
-        .where("NOT arrays_overlap(devices, other.devices)")
-        .selectExpr(f"{both_sides} AS (group_id, other_id, n, n_fraud)")
-        .distinct()
-        .drop("other_id")
+    involved = accounts.join(uses.select("account_id").distinct(), "account_id", "left_semi")
+    described = holders.select("device_set", "group_id", "is_wide", "busiest")
+    involved = materialize(lookup(involved, described, ["device_set"], "inner"))
+    numbered = Ordering(involved, ["is_fraud"], ["is_wide", "busiest", "account_id"]).numbered("number")
+    numbered = materialize(numbered.withColumn("number", F.col("number") + F.col("is_fraud") * _FIRST_FRAUD))
+
+    placed = lookup(uses, numbered, ["account_id"], "inner")
+    wanted = F.explode(F.expr("IF(is_wide, array(true, false), array(true))")).alias("is_wide")
+    seekers = placed.where("account_id = group_id").select("device_id", wanted, F.col("number").alias("seeker"))
+    found = (
+        union_sizes(seekers, placed.withColumnRenamed("number", "member"), ["device_id", "is_wide"])
+        .groupBy(F.col("seeker").alias("number"))
+        .agg(F.sum("n").alias("n"), F.expr(f"sum(IF(chunk >= {_FIRST_FRAUD // CHUNK_MEMBERS}, n, 0)) AS n_fraud"))
     )
+    themselves = holders.where("is_wide").selectExpr("group_id", "-n AS n", "-n_fraud AS n_fraud")
+    return found.join(numbered, "number").select(*themselves.columns).union(themselves)
 
 
 def estimated_reach(links: DataFrame, status: DataFrame) -> DataFrame:

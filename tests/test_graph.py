@@ -66,8 +66,8 @@ def test_components_of_long_chains_and_a_star(spark, few_edges):
     assert dict(found.collect()) == {node: min(group) for group in groups for node in group}
 
 
-@pytest.mark.parametrize("leading", [1, 3, 8])
-def test_linked_accounts_equal_brute_force(spark, leading):
+@pytest.mark.parametrize("few_devices", [0, 1, 3, 8])
+def test_linked_accounts_equal_brute_force(spark, few_devices):
     dice = random.Random(4)
     devices = {account: {int(dice.paretovariate(0.3)) % 90 for _ in range(dice.randrange(7))} for account in range(150)}
     devices[0] = set(range(90))
@@ -76,7 +76,7 @@ def test_linked_accounts_equal_brute_force(spark, leading):
     found = linked_accounts(
         spark.createDataFrame(users, "account_id long, device_id long"),
         spark.createDataFrame(status, "account_id long, is_fraud int"),
-        leading,
+        few_devices,
     ).collect()
     assert len(found) == len(devices)
     for account, n_linked, n_linked_fraud in found:

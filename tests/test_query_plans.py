@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
@@ -101,6 +103,20 @@ def test_a_device_farm_costs_in_proportion_to_its_accounts(spark, tmp_path):
     assert shuffled_rows(100_000) < 11 * shuffled_rows(10_000)
 
 
+@pytest.mark.parametrize("n_accounts, n_devices", [(10_000, 40), (40_000, 64)])
+def test_accounts_with_a_dozen_random_kiosks_are_counted_without_pairs(spark, tmp_path, n_accounts, n_devices):
+    chosen = np.random.default_rng(0).random((n_accounts, n_devices)).argsort(axis=1)[:, :12]
+    users = pd.DataFrame({"account_id": np.arange(chosen.size) // 12, "device_id": chosen.ravel()})
+    status = spark.range(n_accounts).selectExpr("id AS account_id", "int(id % 10 = 0) AS is_fraud")
+    with logged_tasks(spark, tmp_path) as stages:
+        linked = linked_accounts(materialize(spark.createDataFrame(users)), status).toArrow().sort_by("account_id")
+    masks = np.bitwise_or.reduce(1 << chosen, axis=1)
+    assert linked["n_linked"].to_pylist() == [np.count_nonzero(masks & own) - 1 for own in masks]
+    frauds = [np.count_nonzero(masks[::10] & own) - (account % 10 == 0) for account, own in enumerate(masks)]
+    assert linked["n_linked_fraud"].to_pylist() == frauds
+    assert _shuffled(stages, "Records") < 40 * n_accounts
+
+
 def test_the_sketches_of_hubs_do_not_travel_with_their_links(spark, tmp_path):
     status = spark.range(10_000).selectExpr("id AS account_id", "int(id % 2) AS is_fraud")
     links = status.selectExpr("account_id", "'device' AS node_type", "explode(array(-1, account_id % 3)) AS node_id")
