@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.features.table import MODEL_FEATURES
+from riskloom.features.table import MODEL_FEATURES, Baselines
 from riskloom.models.boosting import BoostedTrees
 from riskloom.models.isolation import IsolationForest
 from riskloom.models.logistic import LogisticModel
+from riskloom.models.store import Draft, ModelStore, Version
 from riskloom.runtime import concurrently
 from riskloom.settings import Settings
-from riskloom.sources import filesystem
+from riskloom.sources.fingerprints import checksum, digest_of
 
 logger = logging.getLogger(__name__)
 
 LOGISTIC, BOOSTED, ANOMALY, TAKEOVER = ALL_SCORES = ("logit_score", "hgb_score", "anomaly_score", "ato_score")
 FRAUD_SCORES = (LOGISTIC, BOOSTED, ANOMALY)
 
+# The part of a version that holds the graph features and medians of its training period.
+BASELINES = "baselines"
+
 Model = LogisticModel | BoostedTrees | IsolationForest
 Models = Mapping[str, Model]
 
@@ -33,7 +40,7 @@ _STORED_AS = {
 
 
 def model_name(score: str) -> str:
-    """The name of the model behind a score, in reports and in a model folder."""
+    """The name of the model behind a score, in reports and in a version's folder."""
     return _STORED_AS[score][0]
 
 
@@ -43,43 +50,76 @@ def fit_models(
     scores: Sequence[str] = ALL_SCORES,
     features: Sequence[str] = MODEL_FEATURES,
 ) -> Models:
-    """Fit the models for `scores` side by side. `training` is read several times."""
-    rows = (training, features)
-    fits = {
-        LOGISTIC: partial(LogisticModel.fit, *rows, "label_fraud", settings.logistic),
-        BOOSTED: partial(BoostedTrees.fit, *rows, "label_fraud", "transaction_id", settings.boosting, settings.seed),
-        ANOMALY: partial(IsolationForest.fit, *rows, "transaction_id", settings.isolation, settings.seed),
-        TAKEOVER: partial(LogisticModel.fit, *rows, "label_ato", settings.logistic),
-    }
+    """Fit the models for `scores` side by side, and store nothing. `training` is read several times."""
+    fits = _fits(training, settings, features)
     return dict(zip(scores, concurrently(training.sparkSession, *(fits[score] for score in scores))))
 
 
-def save_models(spark: SparkSession, models: Models, model_dir: str) -> None:
-    """Store each model in a folder of its own under `model_dir`, replacing an earlier one."""
-    concurrently(
-        spark, *(partial(model.save, spark, f"{model_dir}/{model_name(score)}") for score, model in models.items())
-    )
+def train_version(
+    store: ModelStore,
+    training: DataFrame,
+    settings: Settings,
+    scores: Sequence[str] = ALL_SCORES,
+    baselines: Baselines | None = None,
+    **facts: Any,
+) -> Version:
+    """Fit the models for `scores` on feature rows, as one new version that is not yet live.
+
+    Its facts are the given ones, the `settings`, and the counts `n_train` and `n_train_positive` of labelled
+    rows and of frauds. Started again on the same rows and settings, a run that was stopped keeps the models
+    and the boosted trees that it had finished, and ends with the models of an unbroken run.
+    """
+    used = training.select("transaction_id", "label_fraud", "label_ato", *MODEL_FEATURES)
+    content, *counts = used.agg(checksum(used), F.count("label_fraud"), F.count_if(F.col("label_fraud") == 1)).first()
+    facts |= {"settings": settings.as_mapping(), **dict(zip(("n_train", "n_train_positive"), counts))}
+    draft = store.draft(digest_of(repr((content, sorted(scores), facts))))
+    fits = _fits(used, settings, MODEL_FEATURES, progress_dir=f"{draft.folder}/_progress")
+    return _published(draft, {score: fits[score] for score in scores}, baselines, facts)
+
+
+def save_version(store: ModelStore, models: Models, baselines: Baselines | None = None, **facts: Any) -> Version:
+    """Store fitted models as one new version that is not yet live."""
+    given = {score: partial(models.get, score) for score in models}
+    return _published(store.draft(uuid.uuid4().hex[:16]), given, baselines, facts)
+
+
+def save_models(spark: SparkSession, models: Models, model_dir: str) -> Version:
+    """Store fitted models as one new version in `model_dir` and release it. Earlier versions stay."""
+    store = ModelStore(spark, model_dir)
+    return store.release(save_version(store, models).name)
+
 
+def live_version(spark: SparkSession, model_dir: str, required: Sequence[str] = FRAUD_SCORES) -> Version:
+    """The live version in `model_dir`. It is an error if it lacks the model for any `required` score."""
+    version = ModelStore(spark, model_dir).live()
+    if missing := [name for name in map(model_name, required) if not (version and version.has(name))]:
+        raise FileNotFoundError(f"No {' model, no '.join(missing)} model has been released in {model_dir}")
+    return version
 
-def is_saved(spark: SparkSession, model_dir: str, score: str) -> bool:
-    """Whether `model_dir` holds the model for a score."""
-    return filesystem.any_match(spark, f"{model_dir}/{model_name(score)}/*.parquet")
+
+def models_of(version: Version, required: Sequence[str] = FRAUD_SCORES, optional: Sequence[str] = ()) -> Models:
+    """A version's models for the `required` scores, and for those `optional` ones that are there.
+
+    Models that were not saved with this version, or have been changed since, are refused by name.
+    """
+    if absent := [score for score in optional if not version.has(model_name(score))]:
+        logger.info("Version %s has no model for %s", version.name, ", ".join(absent))
+    scores = [score for score in (*required, *optional) if score not in absent]
+    folders = version.verified([model_name(score) for score in scores])
+    loads = (partial(_STORED_AS[score][1].load, version.spark, folder) for score, folder in zip(scores, folders))
+    return dict(zip(scores, concurrently(version.spark, *loads)))
+
+
+def baselines_of(version: Version) -> Baselines:
+    """The baselines that were saved with a version."""
+    return Baselines.load(version.spark, *version.verified([BASELINES]))
 
 
 def load_models(
     spark: SparkSession, model_dir: str, required: Sequence[str] = FRAUD_SCORES, optional: Sequence[str] = ()
 ) -> Models:
-    """The stored models for the `required` scores, and for those `optional` ones that are there."""
-    loads = {}
-    for score in (*required, *optional):
-        name, kind = _STORED_AS[score]
-        if is_saved(spark, model_dir, score):
-            loads[score] = partial(kind.load, spark, f"{model_dir}/{name}")
-        elif score in required:
-            raise FileNotFoundError(f"No {name} model has been saved in {model_dir}")
-        else:
-            logger.info("No %s model has been saved in %s", name, model_dir)
-    return dict(zip(loads, concurrently(spark, *loads.values())))
+    """The `models_of` the live version in `model_dir`."""
+    return models_of(live_version(spark, model_dir, required), required, optional)
 
 
 def with_scores(rows: DataFrame, models: Models) -> DataFrame:
@@ -88,3 +128,28 @@ def with_scores(rows: DataFrame, models: Models) -> DataFrame:
     if missing:
         raise ValueError(f"The rows to be scored lack the features {missing}")
     return rows.withColumns({score: model.score() for score, model in models.items()})
+
+
+def _fits(
+    training: DataFrame, settings: Settings, features: Sequence[str], progress_dir: str | None = None
+) -> dict[str, Callable[[], Model]]:
+    rows, row_id, seed = (training, features), "transaction_id", settings.seed
+    return {
+        LOGISTIC: partial(LogisticModel.fit, *rows, "label_fraud", settings.logistic),
+        BOOSTED: partial(BoostedTrees.fit, *rows, "label_fraud", row_id, settings.boosting, seed, progress_dir),
+        ANOMALY: partial(IsolationForest.fit, *rows, row_id, settings.isolation, seed),
+        TAKEOVER: partial(LogisticModel.fit, *rows, "label_ato", settings.logistic),
+    }
+
+
+def _published(
+    draft: Draft, makers: Mapping[str, Callable[[], Model]], baselines: Baselines | None, facts: Mapping[str, Any]
+) -> Version:
+    def save(score: str, folder: str) -> None:
+        makers[score]().save(draft.spark, folder)
+
+    parts = {model_name(score): partial(save, score) for score in makers}
+    if baselines:
+        parts[BASELINES] = baselines.save
+    concurrently(draft.spark, *(partial(draft.add, *part) for part in parts.items()))
+    return draft.publish(facts)

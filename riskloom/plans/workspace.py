@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from riskloom.features.table import FEATURE_TABLE, Baselines
 from riskloom.functions.time import HOLDOUT, TRAIN, in_split
-from riskloom.models.stack import Models, fit_models, is_saved, load_models, save_models
+from riskloom.models.stack import ALL_SCORES, BASELINES, Models, live_version, model_name, models_of, train_version
+from riskloom.models.store import ModelStore, Version
 from riskloom.operators.reshape import by_split
 from riskloom.plans.features import feature_store_build
 from riskloom.runtime import materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources import filesystem
 from riskloom.sources.files import read_table
+from riskloom.sources.fingerprints import digest_of
 from riskloom.sources.tables import Tables
 
 
@@ -33,9 +36,12 @@ class Workspace:
     """The folders of one job.
 
     Features are read from `feature_dir`. Without one, the job builds just the splits that it needs
-    in `output_dir/work`, where they cannot be mistaken for the shared table. Models are loaded from
-    `model_dir`. Without one they are those in `output_dir/models`, and any that are not there yet
-    are fitted first if `fit_missing`; otherwise their absence is an error. Reports go to `output_dir/reports`.
+    in `output_dir/work`, where they cannot be mistaken for the shared table, and where a later run on
+    the same files and settings finds them again. Reports go to `output_dir/reports`.
+
+    Models are those of the live version in `model_dir`, which is `version` once they are loaded. Without
+    a `model_dir` they are in `output_dir/models`, and if any is not there, a new version is fitted and
+    released first if `fit_missing`; otherwise its absence is an error.
     """
 
     def __init__(
@@ -53,6 +59,8 @@ class Workspace:
         self.folder = output_folder(spark, output_dir)
         self.feature_dir = feature_dir
         self.model_dir = model_dir or f"{self.folder}/models"
+        self.store = ModelStore(spark, self.model_dir)
+        self.version: Version | None = None
         self.settings = settings
         self._may_fit = model_dir is None
         self._fit_missing = fit_missing
@@ -64,8 +72,7 @@ class Workspace:
     def features(self, splits: Sequence[str] = (TRAIN, HOLDOUT)) -> DataFrame:
         """The rows of the feature table that belong to `splits`."""
         if self.feature_dir is None:
-            data_dir, folder = self.tables.data_dir, f"{self.folder}/work"
-            return feature_store_build(self.spark, data_dir, output_dir=folder, settings=self.settings, splits=splits)
+            return self._built(splits)
         stored = read_table(self.spark, self.feature_dir, FEATURE_TABLE, required=FEATURE_TABLE)
         return stored.where(F.col("split").isin(*splits))
 
@@ -74,36 +81,62 @@ class Workspace:
     ) -> tuple[DataFrame, Models]:
         """The `features` of `splits` and the models for `scores`, building features at most once.
 
-        Models for the `optional` scores may be missing. With `refit`, models in `output_dir` are
-        replaced; those in a given `model_dir` never are.
+        Models for the `optional` scores may be missing. With `refit`, the models in `output_dir` are
+        succeeded by a new version; those in a given `model_dir` never are.
         """
-        if not self._to_fit(scores, refit):
-            models = load_models(self.spark, self.model_dir, scores, optional)
+        if not self._must_fit(scores, refit):
+            models = self._load(scores, optional)
             return self.features(splits), models
         features = self.features(sorted({TRAIN, *splits}))
         training, _ = by_split(features)
-        return features.where(F.col("split").isin(*splits)), self._fit(training, [*scores, *optional], refit)
+        self._fit(training, [*scores, *optional])
+        return features.where(F.col("split").isin(*splits)), self._load(scores, optional)
 
     def models(self, scores: Sequence[str], optional: Sequence[str] = ()) -> Models:
         """The models for `scores` and those `optional` ones that exist, for a job that needs no feature rows."""
-        if self._to_fit(scores, refit=False):
-            return self._fit(self.features([TRAIN]), [*scores, *optional], refit=False)
-        return load_models(self.spark, self.model_dir, scores, optional)
+        if self._must_fit(scores, refit=False):
+            self._fit(self.features([TRAIN]), [*scores, *optional])
+        return self._load(scores, optional)
 
     def baseline_dir(self) -> str:
-        """`output_dir/baselines`, after freezing the training period's there if they are missing and may be fitted."""
+        """The baselines that were saved with the loaded `version`, if any, or else `output_dir/baselines`.
+
+        Those of the training period are frozen there first if they are missing and may be fitted.
+        """
+        if self.version and BASELINES in self.version.parts:
+            return self.version.verified([BASELINES])[0]
         path = f"{self.folder}/baselines"
         if self._fit_missing and Baselines.missing(self.spark, path):
             training = self.tables.payments(*Baselines.INPUTS).where(in_split(TRAIN, self.settings.holdout_start))
             Baselines.fit(materialize(training)).save(path)
         return path
 
-    def _to_fit(self, scores: Sequence[str], refit: bool) -> list[str]:
-        if not (self._may_fit and (refit or self._fit_missing)):
-            return []
-        return [score for score in scores if refit or not is_saved(self.spark, self.model_dir, score)]
-
-    def _fit(self, training: DataFrame, scores: Sequence[str], refit: bool) -> Models:
-        """Fit and save what is needed, and return all the models as loaded from their files."""
-        save_models(self.spark, fit_models(training, self.settings, self._to_fit(scores, refit)), self.model_dir)
-        return load_models(self.spark, self.model_dir, scores)
+    def _built(self, splits: Sequence[str]) -> DataFrame:
+        """Writing the table anew removes its marker, so a marker always describes the rows beside it."""
+        inputs = (self.tables.file_checksums("payments", "accounts", "customers"), self.settings, sorted(splits))
+        folder = f"{self.folder}/work"
+        marker = f"{folder}/features/_BUILT.{digest_of(repr(inputs))}"
+        if filesystem.exists(self.spark, marker):
+            schema = filesystem.read_bytes(self.spark, marker).decode()
+            return self.spark.read.schema(schema).parquet(f"{folder}/features")
+        built = feature_store_build(
+            self.spark, self.tables.data_dir, output_dir=folder, settings=self.settings, splits=splits
+        )
+        filesystem.publish_bytes(self.spark, marker, built.schema.toDDL().encode())
+        return built
+
+    def _released_scores(self) -> list[str]:
+        live = self.store.live()
+        return [score for score in ALL_SCORES if live and live.has(model_name(score))]
+
+    def _must_fit(self, scores: Sequence[str], refit: bool) -> bool:
+        return self._may_fit and (refit or (self._fit_missing and not set(scores) <= set(self._released_scores())))
+
+    def _fit(self, training: DataFrame, scores: Sequence[str]) -> None:
+        """A version stems from one training run, so the other models of the live one are fitted again too."""
+        scores = sorted({*scores, *self._released_scores()})
+        self.store.release(train_version(self.store, training, self.settings, scores).name)
+
+    def _load(self, scores: Sequence[str], optional: Sequence[str]) -> Models:
+        self.version = live_version(self.spark, self.model_dir, scores)
+        return models_of(self.version, scores, optional)

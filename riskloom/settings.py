@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, is_dataclass, replace
+from dataclasses import asdict, dataclass, fields, is_dataclass, replace
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -93,7 +93,16 @@ class Settings:
     def from_file(cls, path: str) -> Settings:
         """Read a TOML or JSON file; whatever it leaves out keeps its standard value."""
         parse = json.loads if path.endswith(".json") else tomllib.loads
-        return _overridden(cls(), parse(Path(path).read_text(encoding="utf-8")))
+        return cls.from_mapping(parse(Path(path).read_text(encoding="utf-8")))
+
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
+        """The standard settings with some `values` changed, nested as in a settings file."""
+        return _overridden(cls(), values)
+
+    def as_mapping(self) -> dict[str, Any]:
+        """All settings as a JSON settings file would hold them."""
+        return json.loads(json.dumps(asdict(self), default=str))
 
 
 DEFAULTS = Settings()

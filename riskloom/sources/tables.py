@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources import filesystem
 from riskloom.sources.files import conform, read_table
+from riskloom.sources.fingerprints import files_checksum
 from riskloom.sources.schemas import TABLES
 
 
@@ -39,6 +40,10 @@ class Tables:
         candidates = (f"{self.data_dir.folder}/{name}{suffix}" for suffix in (".parquet", ".csv", ""))
         return next((path for path in candidates if filesystem.exists(self.spark, path)), None)
 
+    def file_checksums(self, *names: str) -> list[int | None]:
+        """Per table, a number that changes with the name, size or time of any of its files; None without a table."""
+        return [path and files_checksum(self.spark, path) for path in map(self.path, names)]
+
     def raw(self, name: str) -> DataFrame:
         """The table as delivered, repeated rows included."""
         rows = self.optional(name)

@@ -14,6 +14,7 @@ import pytest
 
 from riskloom.features.table import FEATURE_TABLE, MODEL_FEATURES
 from riskloom.models.stack import FRAUD_SCORES
+from riskloom.models.store import ModelStore
 from riskloom.plans import lifecycle, models, streams
 from riskloom.plans.stages import run_stages
 from riskloom.settings import DEFAULTS
@@ -184,8 +185,9 @@ def test_the_feed_is_scored_against_the_training_medians(data_dir, scored_feed,
 
 def test_a_raw_file_anywhere_is_scored_without_fitting_or_labels(spark, data_dir, cycle, scored_feed, fed, tmp_path):
     def score(payments, baseline_dir=f"{cycle}/baselines"):
-        # The last line is damaged on purpose.
-        (tmp_path / "new.csv").write_text(payments.to_csv(index=False) + "oops" + "," * (payments.shape[1] - 1) + "\n")
+        # The first and the last line are damaged on purpose.
+        lines = payments.to_csv(index=False).replace("\n", '\n1,"stray\n', 1)
+        (tmp_path / "new.csv").write_text(lines + "oops" + "," * (payments.shape[1] - 1) + "\n")
         tables = TablePaths({name: f"{data_dir}/{name}.parquet" for name in ("accounts", "customers")})
         saved = {"model_dir": f"{cycle}/models", "baseline_dir": baseline_dir, "output_dir": str(tmp_path)}
         return lifecycle.score_new_payments(spark, tables, payment_file=f"{tmp_path}/new.csv", **saved)
@@ -193,7 +195,8 @@ def test_a_raw_file_anywhere_is_scored_without_fitting_or_labels(spark, data_dir
     unlabelled = pd.concat([fed, fed[:3], fed[:1].assign(transaction_id=-1).drop(columns="account_id")])
     scored = score(unlabelled.drop(columns=["label_fraud", "label_ato"])).orderBy("transaction_id").toPandas()
     np.testing.assert_allclose(scored.fraud_score, scored_feed.fraud_score)
-    assert sorted(pd.read_parquet(tmp_path / "new_payments" / "rejected_lines").status) == ["bad_value", "missing_key"]
+    rejected = pd.read_parquet(tmp_path / "new_payments" / "rejected_lines")
+    assert sorted(rejected.status) == ["bad_shape", "bad_value", "missing_key"]
     written = pd.concat(pd.read_csv(file) for file in sorted(tmp_path.glob("new_payments/alerts_scored/*.csv")))
     assert (tuple(written.columns), len(written)) == (lifecycle.ALERT_COLUMNS, len(fed))
     with pytest.raises(ValueError, match="device_risk"):
@@ -301,4 +304,4 @@ def test_backtest_keeps_a_version_per_month(spark, data_dir, features, tmp_path)
     for month, own in table.groupby("month_start"):
         assert set(own.n_train) == {features[features.event_time.dt.date < month].label_fraud.count()}
         assert list(own[own.preferred].roc_auc) == [own.roc_auc.max()]
-        assert {path.name for path in (tmp_path / "model_versions" / str(month) / "models").iterdir()} == set(own.model)
+        assert set(ModelStore(spark, f"{tmp_path}/model_versions/{month}/models").live().parts) == set(own.model)
