@@ -16,6 +16,7 @@ from riskloom.runtime import materialize
 
 LOGIN_INPUTS = ("success_flag", "device_seen_before", "password_reset_recent", "geo_hash")
 LOGIN_SIGNALS = ("is_failed", "is_new_device", "is_reset", "geo_changed", "failed_prior_24h")
+IS_RISKY_LOGIN = "success_flag = 1 AND device_seen_before = 0 AND password_reset_recent = 1"
 
 
 def with_login_signals(logins: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def payments_after_risky_logins(logins: DataFrame, payments: DataFrame, within:
     stretch = floor_to(F.col("at"), within).alias("stretch")
     side = ["account_id", "stretch", "direction"]
     halves = (
-        logins.where("success_flag = 1 AND device_seen_before = 0 AND password_reset_recent = 1")
+        logins.where(IS_RISKY_LOGIN)
         .withColumn("at", micros("event_time"))
         .select("*", stretch)
         .selectExpr(

@@ -1,9 +1,10 @@
 """Jobs that backfill a stream: they replay stored tables through it and return its stored result.
 
 The tables are landed in several `deliveries`, and the stream is started afresh from its checkpoint
-after each. Run again with the same `output_dir`, a job takes in the rows that have arrived since; it
-refuses if earlier rows or the settings have changed. To follow live data instead, `start` the same
-class of `riskloom.streaming` on the real landing folder.
+after each. Run again with the same `output_dir`, a job takes in the rows that it has not seen. The
+three that wait for a watermark need those to have arrived after the others; the rest take rows of any
+time. A job refuses if earlier rows, the settings or the models have changed. To follow live data
+instead, `start` the same class of `riskloom.streaming` on the real landing folder.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.time import HOLDOUT, before
+from riskloom.functions.time import DAY, HOLDOUT, before
 from riskloom.models.stack import FRAUD_SCORES
 from riskloom.plans.workspace import Options, Workspace
 from riskloom.settings import DEFAULTS, Settings
@@ -28,9 +29,6 @@ from riskloom.streaming.watches import AlertQueue, TakeoverWatch, Velocity
 
 DELIVERIES = 3
 
-# A delivery spans weeks or months, so partitions of a single day would only make small files.
-PARTITION_DAYS = 14
-
 # The column that tells when a table's rows arrive.
 ARRIVAL_COLUMNS = {
     "payments": "received_at",
@@ -59,7 +57,7 @@ def _backfill(
         table: (inputs[table].select(*dict.fromkeys([*columns, ARRIVAL_COLUMNS[table]])), ARRIVAL_COLUMNS[table])
         for table, columns in job.columns_read().items()
     }
-    for _ in replay(sources, job.landing_dir, deliveries, may_grow=not job.is_closed()):
+    for _ in replay(sources, job.landing_dir, deliveries, may_grow=not job.is_closed(), in_order=job.needs_order()):
         job.catch_up()
     return job
 
@@ -71,11 +69,15 @@ def _delivered(work: Workspace, *tables: str) -> dict[str, DataFrame]:
 def stream_model_scoring(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, **options: Unpack[Options]
 ) -> DataFrame:
-    """Score the holdout feature rows with the saved fraud models and the rules as they arrive."""
+    """Score the holdout feature rows with the saved fraud models and the rules as they arrive.
+
+    One backfill is scored by one version of the models, so it refuses to go on after a release.
+    """
     work = Workspace(spark, data_dir, **options)
-    holdout, models = work.features_and_models([HOLDOUT], FRAUD_SCORES)
-    make = partial(ModelScoring, models=models)
-    return _backfill(work, "model_scoring", make, {"features": holdout}, deliveries).result()
+    holdout, _ = work.features_and_models([HOLDOUT], FRAUD_SCORES)
+    make = partial(ModelScoring, model_dir=work.version.folder)
+    scoring = _backfill(work, "model_scoring", make, {"features": holdout}, deliveries, work.version.name)
+    return scoring.result().drop("model_version")
 
 
 def stream_velocity_features(
@@ -83,7 +85,7 @@ def stream_velocity_features(
 ) -> DataFrame:
     """Keep each account's velocity on a payment stream with repeated, out-of-order and late rows."""
     work = Workspace(spark, data_dir, output_dir)
-    make = partial(Velocity, partition_days=PARTITION_DAYS)
+    make = partial(Velocity, slice_length=14 * DAY)
     return _backfill(work, "velocity", make, _delivered(work, "payments"), deliveries).result()
 
 
@@ -105,7 +107,7 @@ def stream_alert_queue(
     work = Workspace(spark, data_dir, output_dir, settings=settings)
     earlier = work.tables.raw("score_log").where(before("scored_at", settings.holdout_start))
     anomaly_range = tuple(earlier.agg(F.min("anomaly_score"), F.max("anomaly_score")).first())
-    make = partial(AlertQueue, anomaly_range=anomaly_range, partition_days=PARTITION_DAYS)
+    make = partial(AlertQueue, anomaly_range=anomaly_range, slice_length=DAY)
     queue = _backfill(work, "alert_queue", make, _delivered(work, "payments", "score_log"), deliveries, anomaly_range)
     if not keep_open:
         queue.close()
@@ -117,7 +119,7 @@ def stream_takeover_watch(
 ) -> DataFrame:
     """Watch the login and payment streams for money leaving an account right after a risky login."""
     work = Workspace(spark, data_dir, output_dir)
-    make = partial(TakeoverWatch, partition_days=PARTITION_DAYS)
+    make = partial(TakeoverWatch, slice_length=DAY)
     return _backfill(work, "takeover_watch", make, _delivered(work, "login_events", "payments"), deliveries).result()
 
 

@@ -2,18 +2,50 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom.functions.time import DAY, micros
 from riskloom.session import STATE_STORE_CONF
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources import filesystem
 from riskloom.sources.schemas import TABLES
 from riskloom.streaming.landing import read_landing
 
+# Spark's watermark starts at 1970 and would drop anything older, so streams count time from the year 1.
+_YEAR_ONE = -719_162 * DAY
+
+
+def stream_time(time: str) -> Column:
+    """A time column in the form that watermarks and windows take, whatever the session's time zone."""
+    return F.timestamp_micros(micros(time) - _YEAR_ONE)
+
+
+def duration(length: int) -> str:
+    """A number of microseconds in the form that watermarks and windows take."""
+    return f"{length} microseconds"
+
+
+def thinned(stream: DataFrame) -> DataFrame:
+    """Drop those copies of a row that lie close together.
+
+    Spark's streaming deduplication does nothing before its shuffle, so without this step a row that is
+    repeated without end would flood one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
+
 
 @dataclass
 class StreamJob(ABC):
@@ -39,12 +71,23 @@ class StreamJob(ABC):
         for key, value in STATE_STORE_CONF.items():
             self.spark.conf.set(key, self.spark.conf.get(key, value))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer().option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger).start()
+        writer = self._writer().queryName(self.output_dir).option("checkpointLocation", self._checkpoint)
+        return writer.trigger(**trigger).start()
+
+    def stop(self) -> None:
+        """Stop what `start` has left running."""
+        for query in self.spark.streams.active:
+            if query.name == self.output_dir:
+                query.stop()
 
     def catch_up(self) -> None:
         """Process everything that has landed."""
         self.start().awaitTermination()
 
+    def needs_order(self) -> bool:
+        """Whether rows must land in the order of their time of arrival."""
+        return False
+
     def is_closed(self) -> bool:
         """Whether the input has been declared complete."""
         return False
@@ -61,6 +104,29 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The stream and its sink."""
 
+    def _types(self, table: str) -> dict[str, str]:
+        return {name: TABLES[table].columns[name] for name in self.columns_read()[table]}
+
     def _landed(self, table: str) -> DataFrame:
-        columns = {name: TABLES[table].columns[name] for name in self.columns_read()[table]}
-        return read_landing(self.spark, f"{self.landing_dir}/{table}", columns, self.max_batch_bytes)
+        return read_landing(self.spark, f"{self.landing_dir}/{table}", self._types(table), self.max_batch_bytes)
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.output_dir}/checkpoint"
+
+    def _last_batch(self) -> int:
+        """The latest batch that Spark has committed."""
+        if not (commits := filesystem.glob(self.spark, f"{self._checkpoint}/commits/[0-9]*")):
+            raise FileNotFoundError(f"No batch has finished in {self.output_dir}")
+        return max(int(path.rsplit("/", 1)[1]) for path in commits)
+
+    def _watermark(self, batch_id: int) -> int:
+        """The watermark that Spark logged for a batch, in microseconds of `stream_time`; 0 before the first."""
+        if batch_id < 0:
+            return 0
+        _, logged, *_ = filesystem.read_bytes(self.spark, f"{self._checkpoint}/offsets/{batch_id}").splitlines()
+        return 1000 * json.loads(logged)["batchWatermarkMs"]
+
+    def _state(self, batch_id: int) -> DataFrame:
+        """The `key` and `value` of all that Spark's state store held after a batch."""
+        return self.spark.read.format("statestore").option("batchId", batch_id).load(self._checkpoint)

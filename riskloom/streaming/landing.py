@@ -6,11 +6,11 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.time import from_micros, micros
-from riskloom.runtime import concurrently
+from riskloom.functions.time import before, from_micros, micros
+from riskloom.runtime import concurrently, materialize_measured
 from riskloom.sources import filesystem
 from riskloom.sources.fingerprints import checksum
 from riskloom.sources.schemas import ddl
@@ -28,7 +28,11 @@ def read_landing(
 
 
 def replay(
-    sources: Mapping[str, tuple[DataFrame, str]], landing_dir: str, deliveries: int, may_grow: bool = True
+    sources: Mapping[str, tuple[DataFrame, str]],
+    landing_dir: str,
+    deliveries: int,
+    may_grow: bool = True,
+    in_order: bool = False,
 ) -> Iterator[None]:
     """Land stored tables one stretch of time after another, to backfill or rehearse a stream.
 
@@ -36,46 +40,69 @@ def replay(
     stretches, or more if they would average over `ROWS_PER_DELIVERY`. Yields after each, and at least
     once, for the stream to catch up.
 
-    Each delivery is recorded with its end and checksum. A later run lands only what has arrived since.
-    It refuses if the rows before that have changed, or if there are new ones but not `may_grow`.
+    A delivery gets a receipt once all of its files are written, and those deliveries are the ledger of
+    what has landed. A later run lands just the rows that are not in it, whatever their time. It refuses if
+    a landed row has been changed or removed, since no stream can take one back. It also refuses new rows
+    unless `may_grow`, and with `in_order` those that claim to have arrived before landed ones.
     """
     spark = next(iter(sources.values()))[0].sparkSession
-    receipts = [path.rsplit("_", 2)[1:] for path in filesystem.glob(spark, f"{landing_dir}/receipts/*")]
-    landed_until = int(receipts[-1][0]) if receipts else None
-
-    def arrived_before(column: str, end: int | None) -> Column:
-        return F.lit(False) if end is None else F.col(column) < from_micros(F.lit(end))
-
-    def take_stock(rows: DataFrame, column: str) -> tuple:
-        landed = arrived_before(column, landed_until)
-        new = rows.where(~landed).selectExpr("count(*) AS n", f"min({column}) AS first", f"max({column}) AS last")
-        earlier = int(rows.where(landed).agg(checksum(rows)).first()[0]) if receipts else 0
-        return earlier, *new.select("n", micros("first"), micros("last")).first()
-
-    def land(name: str, number: int, start: int, end: int) -> int:
-        (rows, column), seen = sources[name], Observation()
-        due = rows.where(~arrived_before(column, start) & arrived_before(column, end))
-        folder = f"{landing_dir}/{name}/delivery-{number:08d}"
-        due.observe(seen, checksum(rows).alias("checksum")).write.mode("overwrite").parquet(folder)
-        return int(seen.get["checksum"])
-
-    stocks = concurrently(spark, *(partial(take_stock, *source) for source in sources.values()))
-    earlier, counts, firsts, lasts = zip(*stocks)
-    if sum(earlier) != sum(int(recorded) for _, recorded in receipts):
-        raise ValueError(f"Rows that were replayed into {landing_dir} have changed since; choose a new output_dir")
+    receipts = [int(path.rsplit("_", 1)[1]) for path in filesystem.glob(spark, f"{landing_dir}/receipts/*")]
+
+    def folder(name: str, number: int) -> str:
+        return f"{landing_dir}/{name}/delivery-{number:08d}"
+
+    def take_stock(name: str) -> tuple[DataFrame, Row]:
+        rows, column = sources[name]
+        if receipts:
+            ledger = spark.read.schema(rows.schema).parquet(*(folder(name, n) for n in range(len(receipts))))
+            rows = _not_yet_landed(rows, ledger, column, landing_dir)
+        extent = rows.selectExpr("count(*) AS n", f"min({column}) AS first", f"max({column}) AS last")
+        return rows, extent.select("n", micros("first"), micros("last")).first()
+
+    def land(name: str, rows: DataFrame, number: int, start: int, end: int) -> None:
+        due = F.col(sources[name][1]).between(from_micros(F.lit(start)), from_micros(F.lit(end - 1)))
+        rows.where(due).write.mode("overwrite").parquet(folder(name, number))
+
+    unseen, extents = zip(*concurrently(spark, *(partial(take_stock, name) for name in sources)))
+    counts, firsts, lasts = zip(*extents)
     if not any(counts):
         # Without any file, a stream would run no batch and so store no result, not even an empty one.
         for name, (rows, _) in sources.items() if not receipts else ():
             rows.limit(0).write.mode("ignore").parquet(f"{landing_dir}/{name}/empty")
         yield
         return
-    if not may_grow:
-        raise ValueError(f"The stream behind {landing_dir} is closed, but there are new rows; choose a new output_dir")
 
     first, last = min(time for time in firsts if time is not None), max(time for time in lasts if time is not None)
+    if not may_grow:
+        raise ValueError(f"The stream behind {landing_dir} is closed, but there are new rows; choose a new output_dir")
+    if in_order and first < max(receipts, default=first):
+        raise ValueError(f"New rows arrived before some that are already in {landing_dir}; choose a new output_dir")
     deliveries = max(deliveries, sum(counts) // ROWS_PER_DELIVERY + 1)
     bounds = sorted({first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)})
     for number, (start, end) in enumerate(pairwise(bounds), start=len(receipts)):
-        checksums = concurrently(spark, *(partial(land, name, number, start, end) for name in sources))
-        filesystem.touch(spark, f"{landing_dir}/receipts/{number:08d}_{end}_{sum(checksums)}")
+        concurrently(spark, *(partial(land, name, rows, number, start, end) for name, rows in zip(sources, unseen)))
+        filesystem.touch(spark, f"{landing_dir}/receipts/{number:08d}_{end - 1}")
         yield
+
+
+def _not_yet_landed(rows: DataFrame, ledger: DataFrame, column: str, landing_dir: str) -> DataFrame:
+    """The distinct `rows` that are not in the `ledger`, all of whose own rows must still be among them.
+
+    Checksums per day of arrival find the days on which the two differ, and only those are compared row by row.
+    """
+    day = F.col(column).cast("date")
+    both = rows.withColumn("_landed", F.lit(False)).unionByName(ledger.withColumn("_landed", F.lit(True)))
+    per_day = both.groupBy(day.alias("day"), "_landed").agg(checksum(rows).alias("checksum"))
+    days = per_day.groupBy("day", "checksum").count().where("count = 1").agg(F.collect_set("day")).first()[0]
+    if not days:
+        return rows.limit(0)
+    one_sided, found = materialize_measured(
+        both.where(~before(column, min(days)) & day.isin(days))
+        .groupBy(*rows.columns)
+        .agg(F.bool_or("_landed").alias("_landed"), F.bool_and("_landed").alias("_gone"))
+        .where("_gone OR NOT _landed"),
+        gone=F.count_if("_gone"),
+    )
+    if found["gone"]:
+        raise ValueError(f"Rows that were replayed into {landing_dir} have changed since; choose a new output_dir")
+    return one_sided.select(*rows.columns)

@@ -7,9 +7,8 @@ It is kept on disk, in RocksDB.
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,7 +20,7 @@ from riskloom.operators.joins import first_per_key
 from riskloom.runtime import materialize, scratch_scope
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import TABLES
-from riskloom.streaming.job import StreamJob
+from riskloom.streaming.job import StreamJob, thinned
 
 
 class Tally(StreamJob):
@@ -64,8 +63,8 @@ class HourlyAlertVolume(Tally):
     def _aggregated(self) -> DataFrame:
         score = F.col("model_score")
         return (
-            self._landed("alerts")
-            .transform(_each_once, ["alert_id"])
+            thinned(self._landed("alerts"))
+            .dropDuplicates(["alert_id"])
             .groupBy(
                 from_micros(floor_to(micros("event_time"), HOUR)).alias("hour_start"),
                 action(score, self.settings.thresholds).alias("recommended_action"),
@@ -88,8 +87,8 @@ class CaseStatus(Tally):
             "transaction_id", "case_status", "review_outcome", "investigator_team", "confirmed_loss", "recovery_amount"
         )
         return (
-            self._landed("investigations")
-            .transform(_each_once, ["case_id", "updated_at"])
+            thinned(self._landed("investigations"))
+            .dropDuplicates(["case_id", "updated_at"])
             .groupBy("case_id")
             .agg(
                 F.max_by(state, "updated_at").alias("state"),
@@ -148,17 +147,3 @@ class DeviceFanout(Tally):
         flagged = updated.where(F.col("n_accounts") >= threshold).selectExpr("device_id", "n_accounts", *times)
         self._devices().upsert(flagged, name)
         self._table().upsert(updated, name)
-
-
-def _each_once(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the copies of a row, whichever batch they come in.
-
-    Spark's streaming deduplication does nothing before its shuffle, so a row that is repeated without
-    end would flood one task. Copies that lie close together are therefore dropped first.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)

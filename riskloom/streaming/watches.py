@@ -2,100 +2,163 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.decisions.fusion import FUSED_SCORES, IS_ALERT, min_max_scaled, with_decisions
 from riskloom.decisions.rules import RULE_INPUTS, with_rule_features, with_rules
-from riskloom.features.logins import payments_after_risky_logins
+from riskloom.features.logins import IS_RISKY_LOGIN, payments_after_risky_logins
+from riskloom.features.table import FEATURE_TABLE
 from riskloom.features.velocity import VELOCITY_FEATURES, VELOCITY_INPUTS, with_velocity
 from riskloom.functions.numeric import clip
 from riskloom.functions.time import DAY, HOUR, micros
 from riskloom.models.stack import FRAUD_SCORES
-from riskloom.streaming.settling import Input, SettlingStream
+from riskloom.sources.schemas import ddl
+from riskloom.streaming.job import StreamJob, duration, stream_time, thinned
+from riskloom.streaming.landing import read_landing
+from riskloom.streaming.windowed import Input, WindowedStream
 
-# How long after the event a payment or login may arrive, and its model scores.
-MAX_DELAY = DAY
+# How long after a payment its model scores may come.
 MAX_SCORE_DELAY = 2 * DAY
 
+_QUEUE_COLUMNS = {
+    "transaction_id": "bigint",
+    "account_id": "bigint",
+    **dict.fromkeys(FUSED_SCORES, "double"),
+    **dict.fromkeys(("recommended_action", "priority_band", "reason_codes"), "string"),
+}
 
-def _events(table: str, *columns: str, before: int = 0, after: int = 0) -> Input:
-    columns = ("account_id", "event_time", "received_at", *columns)
-    return Input(table, columns, MAX_DELAY, before, after, keep="account_id IS NOT NULL")
 
-
-class Velocity(SettlingStream):
+class Velocity(WindowedStream):
     """The velocity features of every payment that arrives in time."""
 
-    inputs = (_events("payments", "transaction_id", *VELOCITY_INPUTS, before=DAY),)
+    inputs = (Input("payments", ("transaction_id", *VELOCITY_INPUTS)),)
+    result_columns = {name: FEATURE_TABLE[name] for name in ("transaction_id", "account_id", *VELOCITY_FEATURES)}
+    look_back = DAY
 
     def _compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        measured = with_velocity(tables["payments"])
-        return measured.selectExpr("transaction_id", "account_id", *VELOCITY_FEATURES, "event_time AS result_time")
-
+        return with_velocity(tables["payments"]).withColumn("result_time", F.col("event_time"))
 
-@dataclass(kw_only=True)
-class AlertQueue(SettlingStream):
-    """Payments joined with their model scores, ruled and fused; those not approved are queued.
-
-    An alert is appended as soon as its score is there and its velocity is final, so an outage of
-    the scores holds up only the payments that lack one. A stream has no batch to scale the anomaly
-    score to, so its `anomaly_range` is fixed beforehand.
-    """
 
-    anomaly_range: tuple[float | None, float | None]
+class TakeoverWatch(WindowedStream):
+    """Risky logins after which money leaves the account within the hour."""
 
     inputs = (
-        _events("payments", "transaction_id", *RULE_INPUTS, before=HOUR),
         Input(
-            "score_log",
-            ("transaction_id", "scored_at", *FRAUD_SCORES),
-            max_delay=0,
-            after=MAX_SCORE_DELAY,
-            awaited=False,
-            time="scored_at",
-            clock="scored_at",
+            "login_events", ("login_id", "success_flag", "device_seen_before", "password_reset_recent"), IS_RISKY_LOGIN
         ),
+        Input("payments", ("transaction_id", "amount")),
     )
-
-    def result(self) -> DataFrame:
-        """The stored queue. It has the last day's alerts too once it is closed."""
-        return self.settled()
+    result_columns = {
+        "login_id": "bigint",
+        "account_id": "bigint",
+        "login_time": "timestamp_ntz",
+        "n_payments": "bigint",
+        "first_payment_time": "timestamp_ntz",
+        "amount_at_risk": "double",
+    }
+    look_ahead = HOUR
 
     def _compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        scored = (
-            with_rules(with_rule_features(tables["payments"]), self.settings.rules)
-            .join(tables["score_log"].hint("merge"), "transaction_id")
-            .where((micros("scored_at") - micros("event_time")).between(0, MAX_SCORE_DELAY))
-            .withColumn("anomaly_score_norm", clip(min_max_scaled("anomaly_score", *self.anomaly_range), 0.0, 1.0))
-        )
-        return (
-            with_decisions(scored, self.settings.thresholds)
-            .where(IS_ALERT)
-            .select(
-                "transaction_id",
-                "account_id",
-                *FUSED_SCORES,
-                "recommended_action",
-                "priority_band",
-                "reason_codes",
-                "batch",
-                F.col("event_time").alias("result_time"),
-            )
-        )
+        findings = payments_after_risky_logins(tables["login_events"], tables["payments"], self.look_ahead)
+        return findings.withColumn("result_time", F.col("login_time"))
 
 
-class TakeoverWatch(SettlingStream):
-    """Risky logins after which money leaves the account within the hour."""
+class RuledPayments(WindowedStream):
+    """The rule score and reason codes of every payment that arrives in time."""
 
-    inputs = (
-        _events("login_events", "login_id", "success_flag", "device_seen_before", "password_reset_recent"),
-        _events("payments", "transaction_id", "amount", after=HOUR),
-    )
+    inputs = (Input("payments", ("transaction_id", *RULE_INPUTS)),)
+    result_columns = {
+        **{name: FEATURE_TABLE[name] for name in ("transaction_id", "account_id", "event_time", "amount")},
+        "rule_score": "int",
+        "reason_codes": "string",
+    }
+    look_back = HOUR
 
     def _compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        findings = payments_after_risky_logins(tables["login_events"], tables["payments"], within=HOUR)
-        return findings.withColumn("result_time", F.col("login_time"))
+        ruled = with_rules(with_rule_features(tables["payments"]), self.settings.rules)
+        return ruled.withColumn("result_time", F.col("event_time"))
+
+
+@dataclass(kw_only=True)
+class AlertQueue(StreamJob):
+    """Payments joined with their model scores and fused; those not approved are queued in `output_dir/settled`.
+
+    Two streams run one behind the other. The first, `payments`, applies the rules and needs no scores. The
+    second joins its results with the scores in Spark's state, so an alert is appended as soon as both
+    sides are there, and an outage of the scores holds up only the payments that lack one. Spark's file
+    sink appends each alert exactly once. A score may be overtaken by others up to `MAX_SCORE_DELAY` later
+    than it; beyond that it may be dropped, which the query's progress reports count.
+
+    A stream has no batch to scale the anomaly score to, so its `anomaly_range` is fixed beforehand.
+    """
+
+    anomaly_range: tuple[float | None, float | None]
+    slice_length: int | None = None
+
+    def __post_init__(self):
+        sizes = {"max_batch_bytes": self.max_batch_bytes, "slice_length": self.slice_length}
+        self.payments = RuledPayments(self.spark, self.landing_dir, f"{self.output_dir}/ruled", self.settings, **sizes)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        ruling = self.payments.start(every)
+        if not every:
+            ruling.awaitTermination()
+        return super().start(every)
+
+    def stop(self) -> None:
+        self.payments.stop()
+        super().stop()
+
+    def close(self) -> None:
+        """Declare the input complete, and queue the remaining alerts. No more payments are accepted."""
+        self.payments.close()
+        self.catch_up()
+
+    def columns_read(self) -> Mapping[str, Sequence[str]]:
+        return {**self.payments.columns_read(), "score_log": ("transaction_id", "scored_at", *FRAUD_SCORES)}
+
+    def needs_order(self) -> bool:
+        return True
+
+    def is_closed(self) -> bool:
+        return self.payments.is_closed()
+
+    def late(self, table: str) -> DataFrame:
+        """The distinct rows of the payments `table` that were set aside."""
+        return self.payments.late(table)
+
+    def result(self) -> DataFrame:
+        """The stored queue. It has the last day's alerts too once it is closed."""
+        return self.spark.read.schema(ddl(_QUEUE_COLUMNS)).parquet(f"{self.output_dir}/settled")
+
+    def _scaled_anomaly(self) -> Column:
+        """Null without a range, but not as a constant: Spark would fold the join's condition away, then refuse it."""
+        if None in self.anomaly_range:
+            return F.try_divide("anomaly_score", F.lit(0.0))
+        return clip(min_max_scaled("anomaly_score", *self.anomaly_range), 0.0, 1.0)
+
+    def _writer(self) -> DataStreamWriter:
+        # The files of one batch of ruled payments have no order, so they must be taken together.
+        ruled = read_landing(self.spark, f"{self.payments.output_dir}/settled", RuledPayments.result_columns, None)
+        ruled = ruled.withColumn("paid", stream_time("event_time")).withWatermark("paid", duration(HOUR))
+        scores = (
+            thinned(self._landed("score_log"))
+            .withColumnRenamed("transaction_id", "scored_id")
+            .withColumn("scored", stream_time("scored_at"))
+            .withWatermark("scored", duration(MAX_SCORE_DELAY))
+            .dropDuplicates(["scored_id", "scored"])
+        )
+        # This range only tells Spark when to forget. Its spare hours cover a session with daylight saving.
+        in_reach = f"scored >= paid AND scored <= paid + INTERVAL {MAX_SCORE_DELAY // HOUR + 2} HOURS"
+        scored = (
+            ruled.join(scores, F.expr(f"transaction_id = scored_id AND {in_reach}"))
+            .where(micros("scored_at") - micros("event_time") <= MAX_SCORE_DELAY)
+            .withColumn("anomaly_score_norm", self._scaled_anomaly())
+        )
+        alerts = with_decisions(scored, self.settings.thresholds).where(IS_ALERT).select(*_QUEUE_COLUMNS)
+        return alerts.writeStream.format("parquet").option("path", f"{self.output_dir}/settled")

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import random
-import shutil
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.plans import streams
-from riskloom.streaming.settling import SettlingStream
+from riskloom.streaming.landing import replay
 from riskloom.streaming.tallies import CaseStatus, DeviceFanout, HourlyAlertVolume
 from riskloom.streaming.watches import AlertQueue, TakeoverWatch, Velocity
 from tests.support import START, assert_same_rows, duck, payment, stated, write_rows, write_tables
@@ -24,6 +23,11 @@ def _lose_last_commit(folder):
         path.unlink()
 
 
+def _remembered_payments(spark, folder):
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    return state.where("key.payments IS NOT NULL").select("key.payments.*", "partition_id")
+
+
 @pytest.mark.parametrize(
     "kind, table, statement",
     [
@@ -85,12 +89,24 @@ def test_velocity_forgets_old_rows_and_sets_aside_those_behind_the_horizon(spark
 
     assert (ids(job.settled()), ids(job.flush()), ids(job.late("payments"))) == ([0, 10, 20], [30], [1])
 
-    for expired in sorted(tmp_path.glob("input/day=*"))[:-1]:
-        shutil.rmtree(expired)
+    assert set(ids(_remembered_payments(spark, tmp_path))) == {30}
     job.close()
     assert ids(job.result()) == [0, 10, 20, 30]
 
 
+def test_a_pooled_account_is_spread_over_the_state_and_odd_dates_lose_nothing(strained, tmp_path):
+    long_ago, job = datetime(1960, 1, 1), Velocity(strained, f"{tmp_path}/landing", str(tmp_path))
+    postdated = payment(-1, at=START, received_at=long_ago)
+    burst = [payment(number, at=long_ago + timedelta(minutes=number)) for number in range(800)]
+    for delivery, rows in enumerate([[postdated], burst]):
+        write_rows(tmp_path / "landing" / "payments" / f"{delivery}.parquet", "payments", rows)
+        job.catch_up()
+    counts = dict(job.result().select("transaction_id", "txn_count_24h").collect())
+    assert counts == {n: max(n, 0) for n in range(-1, 800)}
+    held = [row["count"] for row in _remembered_payments(strained, tmp_path).groupBy("partition_id").count().collect()]
+    assert max(held) < sum(held) / 5
+
+
 def _hours(count):
     return START + timedelta(hours=count)
 
@@ -100,20 +116,7 @@ def _score(transaction_id, hour):
     return {"transaction_id": transaction_id, "scored_at": _hours(hour), **high}
 
 
-@pytest.fixture
-def days_read(monkeypatch):
-    """How many day partitions of its input each batch has opened."""
-    counts, read = [], SettlingStream._stored
-
-    def counting(job, days):
-        counts.append(len(days))
-        return read(job, days)
-
-    monkeypatch.setattr(SettlingStream, "_stored", counting)
-    return counts
-
-
-def test_alerts_are_queued_once_and_promptly_through_a_score_outage_and_crashes(spark, tmp_path, days_read):
+def test_alerts_are_queued_once_and_promptly_through_a_score_outage_and_crashes(spark, tmp_path):
     queue = AlertQueue(spark, f"{tmp_path}/landing", str(tmp_path), anomaly_range=(0.0, 1.0))
 
     def deliver(hour, *scores):
@@ -126,11 +129,11 @@ def test_alerts_are_queued_once_and_promptly_through_a_score_outage_and_crashes(
     assert deliver(25) == [0]
     _lose_last_commit(tmp_path)
     assert [deliver(hour) for hour in (100, 200, 300)] == [[0]] * 3
-    assert days_read[-2:] == [2, 2]
+    assert {row.transaction_id for row in _remembered_payments(spark, tmp_path / "ruled").collect()} == {300}
 
     assert deliver(400, _score(0, 0), _score(25, 73), _score(100, 149), _score(200, 200)) == [0, 25, 200]
     _lose_last_commit(tmp_path)
-    (tmp_path / "progress" / "finished-5").unlink()
+    _lose_last_commit(tmp_path / "ruled")
     assert deliver(401, _score(200, 200), _score(400, 400)) == [0, 25, 200]
     queue.close()
     queue.close()
@@ -140,12 +143,14 @@ def test_alerts_are_queued_once_and_promptly_through_a_score_outage_and_crashes(
         deliver(402)
 
 
-def test_a_backlog_is_taken_in_bounded_batches_that_read_nothing_while_an_input_is_silent(spark, tmp_path, days_read):
+def test_a_backlog_is_taken_in_bounded_batches_that_compute_nothing_while_an_input_is_silent(spark, tmp_path):
     for day in range(3):
         rows = [payment(day, at=_hours(48 * day))]
         write_rows(tmp_path / "landing" / "payments" / f"{day}.parquet", "payments", rows)
-    TakeoverWatch(spark, f"{tmp_path}/landing", str(tmp_path), max_batch_bytes=1).catch_up()
-    assert days_read == [0, 0, 0]
+    query = TakeoverWatch(spark, f"{tmp_path}/landing", str(tmp_path), max_batch_bytes=1).start()
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress] == [0, 0, 0]
+    assert not (tmp_path / "settled").exists()
 
 
 @pytest.mark.parametrize("job", [streams.stream_device_fanout, streams.stream_velocity_features])
@@ -159,6 +164,33 @@ def test_a_rerun_takes_in_new_rows_and_refuses_changed_ones(spark, awkward_dir,
         job(spark, fewer, output_dir=str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "job, table, missed",
+    [
+        (streams.stream_hourly_alert_volume, "alerts", "alert_id % 50 = 0"),
+        (streams.stream_case_status, "investigations", "month(updated_at) = 6 AND case_id % 2 = 0"),
+    ],
+)
+def test_a_rerun_lands_only_the_late_rows_and_equals_a_fresh_run(spark, awkward_dir, tmp_path, job, table, missed):
+    late, timely = (duck(awkward_dir, f"SELECT DISTINCT * FROM {table} WHERE ({missed}) = {own}") for own in (1, 0))
+    fewer = write_tables(tmp_path / "fewer", **{table: timely.to_pylist()})
+    for data_dir in (fewer, awkward_dir, awkward_dir):
+        result = job(spark, data_dir, output_dir=str(tmp_path), deliveries=1)
+    assert_same_rows(result, stated(awkward_dir, job.__name__))
+    _, added = sorted(tmp_path.glob(f"*/landing/{table}/delivery-*"))
+    assert spark.read.parquet(str(added)).count() == len(late) > 0
+
+
+def test_a_replay_in_order_refuses_a_row_that_claims_to_have_arrived_earlier(spark, tmp_path):
+    def land(*hours):
+        rows = spark.createDataFrame(enumerate(map(_hours, hours)), "id int, arrived timestamp_ntz")
+        return len(list(replay({"rows": (rows, "arrived")}, str(tmp_path), deliveries=1, in_order=True)))
+
+    assert land(0, 5) == land(0, 5, 5) == 1
+    with pytest.raises(ValueError, match="arrived before"):
+        land(0, 5, 5, 4)
+
+
 def test_an_alert_queue_takes_in_new_rows_until_it_is_closed(spark, tmp_path):
     def run(hours, keep_open):
         payments, scores = [payment(hour, at=_hours(hour)) for hour in hours], [_score(hour, hour) for hour in hours]
@@ -186,6 +218,7 @@ def test_a_started_stream_follows_its_landing_folder(spark, tmp_path):
             (tmp_path / "next.parquet").rename(tmp_path / "landing" / "alerts" / f"{alert_id}.parquet")
             query.processAllAvailable()
     finally:
-        query.stop()
+        job.stop()
+    assert not query.isActive
     job.catch_up()
     assert [tuple(row) for row in job.result().collect()] == [(START, "approve", "low", 2)]
