@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
@@ -78,6 +79,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option, action="store_true", default=False, help="fit what has not been saved yet")
         elif default is False:
             command.add_argument(option, action="store_true")
+        elif isinstance(default, Mapping):
+            command.add_argument(option, metavar="JSON", type=json.loads, help=f"default: {default}")
+        elif default == ():
+            command.add_argument(option, metavar="NAME", nargs="+")
         elif isinstance(default, int | float | str | date):
             parse = date.fromisoformat if isinstance(default, date) else type(default)
             command.add_argument(option, type=parse, help=f"default: {default}")

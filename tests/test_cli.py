@@ -55,6 +55,8 @@ def test_a_job_offers_only_its_own_options():
     assert "train_fraud_stack" in parser.format_help()
     assert parser.parse_args(["score_alert_queue", "data", "--model-dir", "m"]).model_dir == "m"
     assert parser.parse_args(["top_priority_alerts", "data", "--size", "5"]).size == 5
+    backtest = parser.parse_args(["rule_threshold_backtest", "data", "--candidates", '{"RAPID_ACTIVITY": [3]}'])
+    assert backtest.candidates == {"RAPID_ACTIVITY": [3]}
     with pytest.raises(SystemExit):
         parser.parse_args(["velocity_features", "data", "--model-dir", "m"])
 
