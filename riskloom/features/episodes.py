@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.money import cents
 from riskloom.functions.numeric import count_where
 from riskloom.functions.time import HOUR, micros
-from riskloom.operators.joins import lookup
+from riskloom.operators.intervals import interval_sums
 from riskloom.operators.ordering import Ordering
-from riskloom.operators.reshape import union_all
 from riskloom.runtime import materialize
 
 
@@ -38,26 +37,12 @@ def probing_episodes(payments: DataFrame, probe_below: float, min_probes: int, m
         )
         .where(F.col("n_probes") >= min_probes)
     )
-    return episodes.join(_follow_ups(episodes, timed.where(~is_probe), max_gap), "episode_id")
-
-
-def _follow_ups(episodes: DataFrame, larger: DataFrame, max_gap: int) -> DataFrame:
-    """The difference of the account's running totals between the two ends of each episode's window."""
-    ends = episodes.withColumns({"opens": micros("started_at") - 1, "closes": micros("ended_at") + max_gap})
-    ends = ends.selectExpr("account_id", "episode_id", "stack(2, opens, -1, closes, 1) AS (at, sign)")
-    paid = (
-        lookup(larger, episodes.select("account_id").distinct(), ["account_id"], "left_semi")
-        .groupBy("account_id", "at")
-        .agg(F.count("*").alias("n"), F.sum(cents("amount")).alias("cents"))
-    )
-    # Having no episode id, payments sort ahead of an end at their own instant.
-    return (
-        Ordering(materialize(union_all([ends, paid])), ["account_id"], ["at", "episode_id"])
-        .running(sums={"n": F.col("n"), "cents": F.col("cents")})
-        .where("episode_id IS NOT NULL")
-        .groupBy("episode_id")
-        .agg(
-            F.expr("zeroifnull(sum(sign * n)) AS n_follow_ups"),
-            F.expr("zeroifnull(sum(sign * cents)) / 100 AS follow_up_amount"),
-        )
+    follow_ups = interval_sums(
+        episodes.withColumns({"opens": micros("started_at"), "closes": micros("ended_at") + max_gap}),
+        timed.where(~is_probe),
+        "account_id",
+        "episode_id",
+        {"n_follow_ups": F.lit(1), "follow_up_amount": cents("amount")},
     )
+    followed = episodes.join(follow_ups, ["episode_id", "account_id"])
+    return followed.withColumn("follow_up_amount", F.col("follow_up_amount") / 100)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.decisions import cases
+from riskloom.decisions.backlog import backlog_history
 from riskloom.functions.money import money_sum
 from riskloom.functions.time import month_start
 from riskloom.operators.joins import first_per_key, lookup
@@ -115,3 +116,10 @@ def investigation_outcome_summary(spark: SparkSession, data_dir: str) -> DataFra
         )
         .withColumn("recovery_rate", F.try_divide("total_recovery", "total_loss"))
     )
+
+
+def case_backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each day's backlog: how many cases each team had waiting, how old, and over how much money."""
+    tables = Tables(spark, data_dir)
+    columns = ("case_id", "updated_at", "transaction_id", "investigator_team", "case_status")
+    return backlog_history(tables.raw("investigations").select(*columns), tables.distinct("payments", "amount"))

@@ -17,6 +17,7 @@ from riskloom.features.episodes import probing_episodes
 from riskloom.features.incremental import apply_load
 from riskloom.features.logins import LOGIN_INPUTS, LOGIN_SIGNALS, login_context, with_login_signals
 from riskloom.features.reviews import PARTIES, prior_reviews
+from riskloom.features.stuffing import stuffing_waves, with_amount_at_risk
 from riskloom.features.table import FEATURE_INPUTS, FEATURE_TABLE, Baselines, build_features
 from riskloom.features.velocity import VELOCITY_FEATURES, VELOCITY_INPUTS, with_velocity
 from riskloom.functions.time import HOLDOUT, TRAIN, before, in_split
@@ -202,6 +203,13 @@ def card_testing_episodes(
     return probing_episodes(payments, probe_below, min_probes)
 
 
+def credential_stuffing_waves(spark: SparkSession, data_dir: str, *, min_accounts: int = 3) -> DataFrame:
+    """Find addresses that try many accounts: the accounts hit, those entered, and the money that left them."""
+    tables = Tables(spark, data_dir)
+    logins = tables.distinct("login_events", "account_id", "event_time", "success_flag", "ip_address")
+    return with_amount_at_risk(stuffing_waves(logins, min_accounts), tables.payments("amount"))
+
+
 def login_context_for_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each payment its account's recent failed logins and last successful login."""
     tables = Tables(spark, data_dir)
