@@ -3,7 +3,7 @@
 What is normal differs between corpora: German has longer words than English, and a forum more
 symbols than a newspaper. So instead of fixed cutoffs, each signal gets fences around two quantiles
 of the document's own language and source. Unlike trimming a percentile, fences reject nothing from
-a source that is clean. Everything runs as Spark SQL expressions, and no text is shuffled to be judged.
+a source that is clean. Everything runs as Spark SQL expressions, and no text is shuffled.
 
 A few texts say little about their source. Its quantiles are therefore blended with those of its language,
 and those with the corpus's, by a weight that grows smoothly with the number of texts.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import quantile_sketch
 from riskloom.llm.arrays import covered, fields_of, indices, let, span, with_equal_neighbour
-from riskloom.llm.rows import document_key, packed, unpacked
+from riskloom.llm.rows import unpacked
 from riskloom.llm.text import SPACED_WORD, matches, or_empty
 from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize
@@ -95,18 +95,23 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), earlier
     that lies on a fence is kept. Repeated rows each get the same verdict, an empty table gives no
     rows, and other columns are ignored.
     """
-    return _judged(docs, rules, earlier).select("key.doc_id", *COUNTS, "base_failed", "kept", "failed_signals")
+    judged = _judged(_measured(docs, F.struct("doc_id"), rules), rules, earlier)
+    return unpacked(judged, *COUNTS, "base_failed", "kept", "failed_signals")
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFrame | None = None) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns unchanged whatever their names."""
-    rejected = materialize(_judged(docs, rules, earlier).where("NOT kept").select("key", "scope").distinct())
-    return unpacked(packed(docs, key=document_key(), scope=_scope()).join(rejected, ["key", "scope"], "left_anti"))
+    """The rows that `judge_quality` keeps, with all their columns unchanged whatever their names.
+
+    Rows that pass the base rule are stored with their counts until the fences are known. That costs less
+    than counting twice, or than shuffling the texts to meet their verdicts.
+    """
+    measured = _measured(docs, F.struct("*"), rules).where("NOT base_failed")
+    return unpacked(_judged(measured, rules, earlier).where("kept"))
 
 
 def signal_sketches(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The sketch of each `signal` and `scope` (language, source), to store for judging later batches."""
-    return _sketches(_measured(docs, rules), rules)
+    return _sketches(_measured(docs, F.struct("doc_id"), rules), rules)
 
 
 def fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -139,8 +144,8 @@ def fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFra
     )
 
 
-def _judged(docs: DataFrame, rules: QualityRules, earlier: DataFrame | None) -> DataFrame:
-    measured = materialize(_measured(docs, rules))
+def _judged(measured: DataFrame, rules: QualityRules, earlier: DataFrame | None) -> DataFrame:
+    measured = materialize(measured)
     sketches = _sketches(measured, rules)
     sketches = materialize(sketches if earlier is None else sketches.unionByName(earlier))
 
@@ -158,20 +163,21 @@ def _judged(docs: DataFrame, rules: QualityRules, earlier: DataFrame | None) ->
 
 def _sketches(measured: DataFrame, rules: QualityRules) -> DataFrame:
     values = [signal.value().alias(name) for name, signal in rules.signals.items()]
-    texts = measured.where("NOT base_failed").select("scope", "key.text_hash", *values).distinct()
+    texts = measured.where("NOT base_failed").select("scope", "text_hash", *values).distinct()
     readings = texts.unpivot("scope", list(rules.signals), "signal", "value")
     return quantile_sketch.sketch(readings, ["scope", "signal"], "value")
 
 
-def _scope() -> Column:
-    return F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
-
-
-def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    text = or_empty("text")
     too_short = F.col("n_words") < rules.min_words
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
-    measured = docs.select(document_key().alias("key"), _scope().alias("scope"), fields_of(_counts(or_empty("text"))))
-    return measured.withColumn("base_failed", too_short | too_repetitive)
+    return docs.select(
+        carried.alias("row"),
+        F.array(F.col("lang").cast("string"), F.col("source").cast("string")).alias("scope"),
+        F.xxhash64(text).alias("text_hash"),
+        fields_of(_counts(text)),
+    ).withColumn("base_failed", too_short | too_repetitive)
 
 
 def _counts(text: Column) -> Column:
