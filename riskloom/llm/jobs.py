@@ -20,10 +20,9 @@ from riskloom.llm.secret_scan import SHAPES, find_secrets
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.text import ascii_lower, or_empty
 from riskloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
-from riskloom.llm.vector_codes import compress_vectors
+from riskloom.llm.vector_codes import compress_vectors, with_label_errors
 from riskloom.llm.warc.archive import write_archive
 from riskloom.llm.warc.records import payload_digest
-from riskloom.operators.joins import lookup
 from riskloom.runtime import materialize, output_folder
 
 URL_RULES = (
@@ -188,10 +187,8 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     Null labels count as one label. `codebooks_sha256` is a digest of the codebooks that the codes refer to.
     """
     codes, codebooks = compress_vectors(read_table("embeddings", spark, data_dir))
-    codes = materialize(codes.withColumn("label", F.array("label")))
-    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
-    return lookup(codes, materialize(by_label), ["label"]).select(
+    return with_label_errors(codes).select(
         "vec_id",
         ascii_lower(F.hex("code")).alias("code"),
         "error",

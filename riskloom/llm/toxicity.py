@@ -175,7 +175,9 @@ def _distinct_examples(examples: DataFrame, categories: Sequence[str], training:
     stored = materialize(labelled.selectExpr("*", "xxhash64(text) AS digest", "monotonically_increasing_id() serial"))
     merged = F.array(*(F.max(F.col("labels")[place]) for place in range(len(categories))))
     firsts = stored.groupBy("digest").agg(F.min("serial").alias("serial"), merged.alias("labels"))
-    sampled = materialize(firsts.orderBy("digest").limit(training.max_examples))
+    sampled, measured = materialize_measured(firsts, count=F.count("*"))
+    if measured["count"] > training.max_examples:
+        sampled = materialize(sampled.orderBy("digest").limit(training.max_examples))
     rows = stored.select("serial", "text").join(F.broadcast(sampled), "serial")
     return rows.withColumns({"fold": F.pmod("digest", training.folds), "label": F.array_max("labels")})
 

@@ -24,7 +24,10 @@ from pyspark.sql.types import StructType
 
 from riskloom.llm.pivots import Nearest, choose_pivots, nearest_entries, pivot_distances
 from riskloom.llm.vectors import integer_vectors, padded_matrix
-from riskloom.runtime import materialize, release, ship_library
+from riskloom.runtime import materialize, materialize_measured, release, ship_library
+
+# A label is frequent if it has more than one in so many rows, so there are fewer than this many such labels.
+_MOST_FREQUENT_LABELS = 10_000
 
 
 @dataclass(frozen=True)
@@ -105,6 +108,19 @@ def decode_vectors(codes: DataFrame, codebooks: np.ndarray, settings: Quantisati
     return codes.withColumn("embedding", F.arrow_udf(decode, "array<float>")("code"))
 
 
+def with_label_errors(codes: DataFrame) -> DataFrame:
+    """Add `label_error`, the summed `error` of all codes with the same `label`. Null labels count as one.
+
+    The sums of frequent labels are broadcast, so that the rows of a hot label are never brought together.
+    """
+    keyed, found = materialize_measured(codes.withColumn("_label", F.array("label")), n=F.count("*"))
+    is_frequent = (F.count("*") * _MOST_FREQUENT_LABELS > found["n"]).alias("_frequent")
+    sums = materialize(keyed.groupBy("_label").agg(F.sum("error").alias("label_error"), is_frequent))
+    frequent = F.broadcast(sums.where("_frequent"))
+    rare = keyed.join(frequent, "_label", "left_anti").join(sums, "_label")
+    return keyed.join(frequent, "_label").unionByName(rare).select(*codes.columns, "label_error")
+
+
 def _parts(vectors: pa.ListArray, parts: int, width: int) -> np.ndarray:
     """The vectors by part (axis 0), row (1) and component (2)."""
     return np.ascontiguousarray(padded_matrix(vectors, parts * width).reshape(-1, parts, width).swapaxes(0, 1))

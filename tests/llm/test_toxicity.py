@@ -136,6 +136,12 @@ def test_the_examples_are_bounded(spark):
     assert [labelled_examples(docs, labels.union(labels), bound).count() for bound in (10, 500)] == [10, 75]
 
 
+def test_a_fit_takes_no_more_distinct_texts_than_its_bound(spark):
+    examples = spark.createDataFrame([*map(_example, range(30))] * 2, EXAMPLES)
+    taken = [toxicity._distinct_examples(examples, CATEGORIES, Training(max_examples=bound)) for bound in (10, 50)]
+    assert [rows.count() for rows in taken] == [10, 30]
+
+
 def test_the_job_finds_unseen_toxic_documents_even_among_thousands_of_clean_words(spark, tmp_path):
     dice, rows = random.Random(0), {row["doc_id"]: row for row in sample_rows("documents", "sf0.1")}
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", "sf0.1")}

@@ -11,7 +11,7 @@ import pytest
 
 from riskloom.llm import jobs
 from riskloom.llm.pivots import choose_pivots, nearest_entries, pivot_distances
-from riskloom.llm.vector_codes import Quantisation, compress_vectors, decode_vectors, encode_vectors
+from riskloom.llm.vector_codes import Quantisation, compress_vectors, decode_vectors, encode_vectors, with_label_errors
 from tests.llm.corpus import EMBEDDINGS, frame, odd_embeddings, sample_rows, tally, usable_vectors
 
 
@@ -92,6 +92,11 @@ def test_components_too_large_for_exact_sums_are_refused(spark):
         compress_vectors(frame(spark, [(1, [3e38, -3e38], 1)], EMBEDDINGS))
 
 
+def test_errors_are_summed_over_frequent_rare_and_null_labels(spark):
+    codes = spark.range(30_000).selectExpr("IF(id < 10000, NULL, id DIV 2) AS label", "3L AS error")
+    assert tally(with_label_errors(codes), "label_error") == {(30_000,): 10_000, (6,): 20_000}
+
+
 def test_the_job_equals_brute_force(spark, tmp_path):
     rows = [(*list(row.values())[:2], row["label"] or None) for row in sample_rows("embeddings")]
     frame(spark, rows, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
