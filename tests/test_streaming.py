@@ -12,7 +12,14 @@ from riskloom.plans import streams
 from riskloom.streaming.landing import replay
 from riskloom.streaming.tallies import CaseStatus, DeviceFanout, HourlyAlertVolume
 from riskloom.streaming.watches import AlertQueue, TakeoverWatch, Velocity
-from tests.support import START, assert_same_rows, duck, payment, stated, write_rows, write_tables
+from tests.support import START, assert_same_rows, duck, payment, spark_conf, stated, write_rows, write_tables
+
+
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every batch opens and commits a state store per partition, however few its rows."""
+    with spark_conf(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
 
 
 def _lose_last_commit(folder):
