@@ -4,8 +4,8 @@ Spark ML's boosted trees use first-order steps only. Here every split and leaf i
 the current gradients of all rows. A tree takes one pass per level, in which only the smaller child
 of each split is summed: its sibling's histogram is what is left of the parent's.
 
-Tasks keep their rows as binned arrays, with the log-odds and gradients that are brought up to date once
-per tree. Only the histograms, whose size is set by depth and bins, travel. That calls for `treeReduce`,
+Tasks keep their rows as binned arrays, with the log-odds and gradients that the finished trees give
+them. Only the histograms, whose size is set by depth and bins, travel. That calls for `treeReduce`,
 hence the one RDD in this library. A row's leaf is found anew in each pass, from a few comparisons of
 bytes, which costs less than caching it would.
 """
@@ -39,6 +39,8 @@ logger = logging.getLogger(__name__)
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
 _TREES_BETWEEN_SAVES = 20
+# Caching the rows anew has a fixed cost. Applying a tree in each of six passes costs as much for so many rows.
+_ROWS_WORTH_CACHING = 250_000
 _LEAST_IMPROVEMENT = 1e-7
 
 _SEEDLING = kernels.Tree(np.empty(0, np.intp), np.empty(0), np.empty(0), np.zeros(1), np.zeros(1))
@@ -84,7 +86,8 @@ class BoostedTrees(TreeEnsemble):
         edges = bin_edges(examples, len(features), summary.n_rows, settings.max_bins)
         identity = digest_of(repr((label, summary, [own.tolist() for own in edges], settings, seed)))
         progress = Progress(spark, progress_dir and f"{progress_dir}/{identity}")
-        with closing(_TrainingRows(spark, _binned_blocks(examples, edges, prior, summary.n_rows))) as training:
+        blocks = _binned_blocks(examples, edges, prior, summary.n_rows)
+        with closing(_TrainingRows(spark, blocks, summary.n_rows)) as training:
             _boost(training, progress, [len(own) + 1 for own in edges], settings)
         return cls(list(features), summary.means, [_in_feature_units(tree, edges) for tree in progress.trees], prior)
 
@@ -139,37 +142,41 @@ def _binned_blocks(examples: DataFrame, edges: list[np.ndarray], prior: float, n
 
 
 class _TrainingRows:
-    """The cached `blocks`, whose gradients follow the trees so far.
+    """The `blocks`, whose gradients follow the trees so far.
 
-    Blocks lost with an executor are rebuilt from their last stored copy and the trees since, and come out the same.
+    Large tasks cache them after every tree, so that its levels share the gradients. Small ones cache them
+    every few trees and apply the rest on the way. Blocks lost with an executor are rebuilt from their last
+    stored copy and the trees since. All of that gives the same numbers.
     """
 
-    def __init__(self, spark: SparkSession, blocks: RDD):
-        self.blocks = blocks
+    def __init__(self, spark: SparkSession, blocks: RDD, n_rows: int):
+        self.blocks = self._kept = blocks
         self._spark, self._n_trees = spark, 0
+        self._trees_between_caches = min(_ROWS_WORTH_CACHING * blocks.getNumPartitions() // n_rows + 1, 10)
         self._stored_in: TemporaryFolder | None = None
 
     def advance(self, trees: list[kernels.Tree], n_bins: list[int]) -> tuple[np.ndarray, float]:
         """Take in those of `trees` that are new. The same pass gives the root's histograms and the loss."""
-        stale = self.blocks
-        self.blocks = _advanced(stale, trees[self._n_trees :]).persist(StorageLevel.MEMORY_AND_DISK)
-        self._n_trees = len(trees)
+        earlier, new_trees = self._kept, trees[self._n_trees :]
+        self.blocks = _advanced(earlier, new_trees)
+        if len(new_trees) >= self._trees_between_caches or not earlier.is_cached:
+            self._kept, self._n_trees = self.blocks.persist(StorageLevel.MEMORY_AND_DISK), len(trees)
         try:
             return _one_pass(self.blocks, _SEEDLING, np.zeros(1, np.intp), n_bins)
         finally:
-            if stale.is_cached:
-                stale.unpersist()
+            if earlier is not self._kept and earlier.is_cached:
+                earlier.unpersist()
 
     def store(self) -> None:
         """Cut the lineage with a copy in the shared folder."""
         folder = TemporaryFolder(self._spark, shared_folder(self._spark))
-        self.blocks.saveAsPickleFile(f"{folder.path}/blocks", batchSize=1)
+        self._kept.saveAsPickleFile(f"{folder.path}/blocks", batchSize=1)
         self.close()
-        self.blocks, self._stored_in = self._spark.sparkContext.pickleFile(f"{folder.path}/blocks", 1), folder
+        self._kept, self._stored_in = self._spark.sparkContext.pickleFile(f"{folder.path}/blocks", 1), folder
 
     def close(self) -> None:
         """Free the cache and the stored copy."""
-        self.blocks.unpersist()
+        self._kept.unpersist()
         if self._stored_in:
             self._stored_in.remove()
 

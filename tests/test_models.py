@@ -187,6 +187,7 @@ def test_a_resumed_fit_equals_an_unbroken_one_and_another_fit_starts_afresh(monk
     monkeypatch.setattr(boosting, "_grown", stop_at_the_23rd)
     with pytest.raises(InterruptedError):
         BoostedTrees.fit(training, FEATURES, "y", "id", BOOSTING, 1, str(tmp_path))
+    monkeypatch.setattr(boosting, "_ROWS_WORTH_CACHING", 1)
     resumed = BoostedTrees.fit(training.repartition(3), FEATURES, "y", "id", BOOSTING, 1, str(tmp_path))
     assert next(calls) == 23 + 5
     np.testing.assert_equal(resumed.trees, boosted.trees)
