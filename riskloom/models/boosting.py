@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,11 @@ _TREES_BETWEEN_SAVES = 20
 # Caching the rows anew has a fixed cost. Applying a tree in each of six passes costs as much for so many rows.
 _ROWS_WORTH_CACHING = 250_000
 _LEAST_IMPROVEMENT = 1e-7
+# About how many tasks' histograms are added in one place.
+_FAN_IN = 32
+
+# Histograms, and a loss.
+_Sums = tuple[np.ndarray, float]
 
 _SEEDLING = kernels.Tree(np.empty(0, np.intp), np.empty(0), np.empty(0), np.zeros(1), np.zeros(1))
 
@@ -155,7 +161,7 @@ class _TrainingRows:
         self._trees_between_caches = min(_ROWS_WORTH_CACHING * blocks.getNumPartitions() // n_rows + 1, 10)
         self._stored_in: TemporaryFolder | None = None
 
-    def advance(self, trees: list[kernels.Tree], n_bins: list[int]) -> tuple[np.ndarray, float]:
+    def advance(self, trees: list[kernels.Tree], n_bins: list[int]) -> _Sums:
         """Take in those of `trees` that are new. The same pass gives the root's histograms and the loss."""
         earlier, new_trees = self._kept, trees[self._n_trees :]
         self.blocks = _advanced(earlier, new_trees)
@@ -221,24 +227,39 @@ def _stalled(losses: list[float], patience: int) -> bool:
 
 
 def _advanced(blocks: RDD, trees: list[kernels.Tree]) -> RDD:
-    return blocks.map(lambda block: kernels.advanced(block, trees))
+    return blocks.mapPartitionsWithIndex(partial(_advance_task, trees))
+
+
+def _one_pass(blocks: RDD, tree: kernels.Tree, leaves: np.ndarray, n_bins: list[int]) -> _Sums:
+    """The histograms of the fitted rows in some `leaves` of a tree, and at its root the loss of the held-back rows.
+
+    A fit takes hundreds of passes, so tasks are top-level functions: unlike closures, those travel by name.
+    """
+    sums, n_tasks = blocks.mapPartitionsWithIndex(partial(_sum_task, tree, leaves, n_bins)), blocks.getNumPartitions()
+    if n_tasks <= _FAN_IN:
+        return reduce(_added, sums.collect())
+    return sums.treeReduce(_added, math.ceil(math.log(n_tasks, _FAN_IN)))
+
+
+def _advance_task(trees: list[kernels.Tree], _: int, blocks: Iterator[kernels.Block]) -> Iterator[kernels.Block]:
+    return (kernels.advanced(block, trees) for block in blocks)
 
 
-def _one_pass(blocks: RDD, tree: kernels.Tree, leaves: np.ndarray, n_bins: list[int]) -> tuple[np.ndarray, float]:
-    """The histograms of the fitted rows in some `leaves` of a tree, and the loss of the held-back rows."""
+def _sum_task(
+    tree: kernels.Tree, leaves: np.ndarray, n_bins: list[int], _: int, blocks: Iterator[kernels.Block]
+) -> Iterator[_Sums]:
+    kernels.prepare_for_short_tasks()
+    histograms, loss = np.zeros((3, len(leaves), sum(n_bins))), 0.0
+    for block in blocks:
+        if block.held_back:
+            loss += 0.0 if tree.depth else kernels.log_loss(block)
+        else:
+            histograms += kernels.gradient_histograms(block, tree, leaves, n_bins)
+    yield histograms, loss
 
-    def summarise(own_blocks: Iterator[kernels.Block]) -> Iterator[tuple[np.ndarray, float]]:
-        kernels.prepare_for_short_tasks()
-        histograms, loss = np.zeros((3, len(leaves), sum(n_bins))), 0.0
-        for block in own_blocks:
-            if block.held_back:
-                loss += kernels.log_loss(block)
-            else:
-                histograms += kernels.gradient_histograms(block, tree, leaves, n_bins)
-        yield histograms, loss
 
-    fan_in_levels = math.ceil(math.log(blocks.getNumPartitions() + 1, 32))
-    return blocks.mapPartitions(summarise).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), fan_in_levels)
+def _added(one: _Sums, other: _Sums) -> _Sums:
+    return one[0] + other[0], one[1] + other[1]
 
 
 def _deepened(

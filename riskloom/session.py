@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Shortens every Python task. On a cluster, a container's temporary folder may be too long for a socket's path.
+LOCAL_CONF = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(
     app_name: str = "riskloom", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -39,5 +43,5 @@ def build_session(
     """Get or create a session; without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName(app_name)
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_CONF if master.startswith("local") else {})
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()

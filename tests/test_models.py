@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import combinations, count
 from math import comb
 
@@ -162,6 +163,13 @@ def test_tree_fits_do_not_depend_on_the_order_of_rows(rows, training, boosted, f
     assert _scored(rows, again).score.equals(_scored(rows, forest).score)
 
 
+def test_histograms_added_in_stages_give_the_same_trees(monkeypatch, training, boosted):
+    monkeypatch.setattr(boosting, "_MAX_ROWS_PER_TASK", 600)
+    monkeypatch.setattr(boosting, "_FAN_IN", 3)
+    staged = BoostedTrees.fit(training, FEATURES, "y", "id", replace(BOOSTING, max_trees=2), seed=1)
+    np.testing.assert_equal(staged.trees, boosted.trees[:2])
+
+
 def test_boosting_rebuilds_lost_blocks(monkeypatch, rows, training, boosted):
     advance, calls = boosting._advanced, count()
 
