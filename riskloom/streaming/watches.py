@@ -15,11 +15,12 @@ from riskloom.features.logins import IS_RISKY_LOGIN, payments_after_risky_logins
 from riskloom.features.table import FEATURE_TABLE
 from riskloom.features.velocity import VELOCITY_FEATURES, VELOCITY_INPUTS, with_velocity
 from riskloom.functions.numeric import clip
-from riskloom.functions.time import DAY, HOUR, micros
+from riskloom.functions.time import DAY, HOUR
 from riskloom.models.stack import FRAUD_SCORES
 from riskloom.sources.schemas import ddl
-from riskloom.streaming.job import StreamJob, duration, stream_time, thinned
+from riskloom.streaming.job import StreamJob, thinned
 from riskloom.streaming.landing import read_landing
+from riskloom.streaming.pairing import answered
 from riskloom.streaming.windowed import Input, WindowedStream
 
 # How long after a payment its model scores may come.
@@ -92,16 +93,17 @@ class AlertQueue(StreamJob):
     second joins its results with the scores in Spark's state, so an alert is appended as soon as both
     sides are there, and an outage of the scores holds up only the payments that lack one. Spark's file
     sink appends each alert exactly once. A score may be overtaken by others up to `MAX_SCORE_DELAY` later
-    than it; beyond that it may be dropped, which the query's progress reports count.
+    than it; beyond that it may find its payment forgotten.
 
     A stream has no batch to scale the anomaly score to, so its `anomaly_range` is fixed beforehand.
     """
 
     anomaly_range: tuple[float | None, float | None]
     slice_length: int | None = None
+    rows_per_entry: int = 1
 
     def __post_init__(self):
-        sizes = {"max_batch_bytes": self.max_batch_bytes, "slice_length": self.slice_length}
+        sizes = {name: getattr(self, name) for name in ("max_batch_bytes", "slice_length", "rows_per_entry")}
         self.payments = RuledPayments(self.spark, self.landing_dir, f"{self.output_dir}/ruled", self.settings, **sizes)
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -145,20 +147,8 @@ class AlertQueue(StreamJob):
     def _writer(self) -> DataStreamWriter:
         # The files of one batch of ruled payments have no order, so they must be taken together.
         ruled = read_landing(self.spark, f"{self.payments.output_dir}/settled", RuledPayments.result_columns, None)
-        ruled = ruled.withColumn("paid", stream_time("event_time")).withWatermark("paid", duration(HOUR))
-        scores = (
-            thinned(self._landed("score_log"))
-            .withColumnRenamed("transaction_id", "scored_id")
-            .withColumn("scored", stream_time("scored_at"))
-            .withWatermark("scored", duration(MAX_SCORE_DELAY))
-            .dropDuplicates(["scored_id", "scored"])
-        )
-        # This range only tells Spark when to forget. Its spare hours cover a session with daylight saving.
-        in_reach = f"scored >= paid AND scored <= paid + INTERVAL {MAX_SCORE_DELAY // HOUR + 2} HOURS"
-        scored = (
-            ruled.join(scores, F.expr(f"transaction_id = scored_id AND {in_reach}"))
-            .where(micros("scored_at") - micros("event_time") <= MAX_SCORE_DELAY)
-            .withColumn("anomaly_score_norm", self._scaled_anomaly())
-        )
+        scores, times = thinned(self._landed("score_log")), ("event_time", "scored_at")
+        scored = answered(ruled, scores, "transaction_id", times, (HOUR, MAX_SCORE_DELAY), within=MAX_SCORE_DELAY)
+        scored = scored.withColumn("anomaly_score_norm", self._scaled_anomaly())
         alerts = with_decisions(scored, self.settings.thresholds).where(IS_ALERT).select(*_QUEUE_COLUMNS)
         return alerts.writeStream.format("parquet").option("path", f"{self.output_dir}/settled")

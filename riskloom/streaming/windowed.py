@@ -6,7 +6,8 @@ passes its end. The skew-safe batch operator then runs on what was emitted, so a
 twin share one definition.
 
 The state's key is the window and the whole row, not the account. Repeated rows therefore collapse, and
-a pooled account is spread over all tasks like any other rows.
+a pooled account is spread over all tasks like any other rows. The state store costs far more per entry
+than per byte, so a stream that takes large batches can keep several rows of a window in each.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -54,7 +57,8 @@ class WindowedStream(StreamJob):
 
     A result draws on the rows from `look_back` before its time until `look_ahead` after it, and waits for
     the slowest input. Longer slices than the default, which is those two together, hold fewer copies of a
-    row but make results wait longer; a stream must keep its `slice_length` for life.
+    row but make results wait longer; a stream must keep its `slice_length` for life. So too its
+    `rows_per_entry` of the state: with more than one, repeated rows collapse only when their window closes.
 
     Rows that arrive more than `MAX_DELAY` after their event, or that break the order of arrival by turning
     up for a slice that is settled, go to `output_dir/late`. Rows without an account are left out.
@@ -66,6 +70,7 @@ class WindowedStream(StreamJob):
     look_ahead: ClassVar[int] = 0
 
     slice_length: int | None = None
+    rows_per_entry: int = 1
 
     def __post_init__(self):
         self.slice_length = self.slice_length or self.look_back + self.look_ahead
@@ -124,15 +129,43 @@ class WindowedStream(StreamJob):
             arrivals.append(landed.select(row.alias(source.table), time, is_overdue.alias("is_overdue")).dropna())
             # Rows that are not kept still tell the time. Spark follows the slowest of several watermarks,
             # so with one on the time of arrival, an event that is dated in the future closes no window.
-            events.append(landed.select(F.when(F.expr(source.needed) & ~is_overdue, row).alias(source.table), time))
+            kept = landed.select(F.when(F.expr(source.needed) & ~is_overdue, row).alias(source.table), time)
+            events.append(self._bundled(kept, source.table))
             events.append(landed.select(stream_time("received_at").alias("time")))
 
         reach = duration(self.look_back + self.slice_length + self.look_ahead)
         window = F.window("time", reach, duration(self.slice_length), duration(-self.look_back % self.slice_length))
         watched = union_all(stream.withWatermark("time", duration(MAX_DELAY)) for stream in events)
-        emitted = watched.groupBy(window, *self.columns_read()).count()
+        emitted = self._unbundled(watched.groupBy(window, *self.columns_read()).count())
         return union_all([emitted, *arrivals]).writeStream.outputMode("append").foreachBatch(self._store)
 
+    def _bundled(self, events: DataFrame, table: str) -> DataFrame:
+        """Arrays of up to `rows_per_entry` rows that lie in the same windows, each with its latest `time`."""
+        if (most := self.rows_per_entry) == 1:
+            return events
+
+        def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (unsorted.sort_by("at") for unsorted in batches if len(unsorted)):
+                stretches = batch["stretch"].to_numpy()
+                places = np.arange(len(batch)) - np.searchsorted(stretches, stretches)
+                bounds = np.append(np.flatnonzero(places % most == 0), len(batch))
+                bundles = pa.ListArray.from_arrays(bounds, batch[table])
+                yield pa.record_batch({table: bundles, "at": batch["at"].take(bounds[1:] - 1)})
+
+        # A new stretch begins wherever a window opens or closes.
+        at = F.unix_micros("time")
+        stretch = floor_to(at + self.look_back, self.slice_length) + floor_to(at - self.look_ahead, self.slice_length)
+        return (
+            events.select(table, at.alias("at"), stretch.alias("stretch"))
+            .mapInArrow(bundle, f"{table} array<struct<{ddl(self._types(table))}>>, at bigint")
+            .select(F.array_compact(table).alias(table), F.timestamp_micros("at").alias("time"))
+        )
+
+    def _unbundled(self, entries: DataFrame) -> DataFrame:
+        for table in self.columns_read() if self.rows_per_entry > 1 else ():
+            entries = entries.withColumn(table, F.explode_outer(table))
+        return entries
+
     @scratch_scope()
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         if self.is_closed():
@@ -150,7 +183,7 @@ class WindowedStream(StreamJob):
 
     def _unsettled(self, batch_id: int | None = None) -> DataFrame:
         state = self._state(self._last_batch() if batch_id is None else batch_id)
-        return self._results(*materialize_measured(state.select("key.*"), **self._extent()))
+        return self._results(*materialize_measured(self._unbundled(state.select("key.*")), **self._extent()))
 
     def _extent(self) -> dict[str, Column]:
         """The `first` and `last` instant of the slices of some windows, which always follow each other."""
