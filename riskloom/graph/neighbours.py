@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +14,7 @@ from riskloom.operators.bitmaps import CHUNK_MEMBERS, union_sizes
 from riskloom.operators.joins import first_per_key, lookup
 from riskloom.operators.ordering import Ordering
 from riskloom.operators.reshape import union_all
-from riskloom.runtime import materialize, materialize_measured
+from riskloom.runtime import materialize, materialize_measured, ship_library
 
 # 2^12 registers give a standard error of 1.6% in at most 4 kB; small sets are counted exactly.
 SKETCH_PRECISION = 12
@@ -18,8 +22,12 @@ SKETCH_PRECISION = 12
 HUB_USERS = 64
 
 _SKETCHES = ("users", "frauds")
-# So many hubs have at most 64 MB of sketches.
-_BROADCAST_HUBS = 8_000
+# An account with more links than this is handled in pieces of about as many.
+_LINKS_PER_PIECE = 128
+# How many links to hubs one task serves.
+_MIN_LINKS_PER_TILE, _MAX_LINKS_PER_TILE = 10_000, 750_000
+# So many pieces' sketches take about 64 MB at most.
+_PIECES_AT_ONCE = 64
 # Fraud accounts are numbered from here on, so that a chunk of a bitmap has either only such accounts or none.
 _FIRST_FRAUD = 2**40
 
@@ -137,10 +145,12 @@ def estimated_reach(links: DataFrame, status: DataFrame) -> DataFrame:
 
     The account itself is included. Each entity's users form a HyperLogLog sketch, and an account
     takes the union of the sketches of its entities. The large sketches of hubs are not sent along
-    every link: they are united once for each set of hubs that occurs.
+    every link: accounts are dealt into tiles, and a tile gets one copy of each hub that it needs.
+    Unions are made and measured in the tile's task, so they are not shuffled or sorted either. Only the
+    pieces of an account with very many links meet afterwards.
     """
     links = materialize(links)
-    sketches, measured = materialize_measured(
+    sketches = materialize(
         lookup(links, status, ["account_id"], "inner")
         .groupBy(*NODE)
         .agg(
@@ -149,36 +159,62 @@ def estimated_reach(links: DataFrame, status: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.expr("IF(is_fraud = 1, account_id, NULL)"), SKETCH_PRECISION).alias("frauds"),
         )
         .where("n_users > 1")
-        .withColumn("is_hub", F.col("n_users") > HUB_USERS),
-        hubs=F.count_if("is_hub"),
+        .withColumn("hub", F.when(F.col("n_users") > HUB_USERS, F.monotonically_increasing_id()))
     )
-    small = sketches.withColumns({name: F.when(~F.col("is_hub"), F.col(name)) for name in _SKETCHES})
-    accounts = materialize(
-        lookup(links, small, NODE, "inner")
-        .groupBy("account_id")
-        .agg(_set_digest(*NODE, among="is_hub").alias("hub_set"), *(F.hll_union_agg(n).alias(n) for n in _SKETCHES))
+    small = sketches.withColumns({name: F.when(F.isnull("hub"), F.col(name)) for name in _SKETCHES})
+    sizes = links.groupBy("account_id").agg(F.expr(f"count(*) DIV {_LINKS_PER_PIECE} + 1 AS n_pieces"))
+    unions = [F.hll_union_agg(name).alias(name) for name in _SKETCHES]
+    pieces, measured = materialize_measured(
+        lookup(lookup(links, materialize(sizes.where("n_pieces > 1")), ["account_id"]), small, NODE, "inner")
+        .groupBy("account_id", F.pmod(F.xxhash64(*NODE), F.col("n_pieces")).alias("piece"))
+        .agg(F.sort_array(F.collect_list("hub")).alias("hubs"), *unions),
+        hub_links=F.zeroifnull(F.sum(F.size("hubs"))),
     )
 
-    # Repartitioning first keeps a broadcast sketch from being shuffled: it is united where it is joined.
-    delegates = accounts.groupBy("hub_set").agg(F.min("account_id").alias("account_id"))
-    hub_links, hubs = links.join(delegates, "account_id"), sketches.where("is_hub")
-    if measured["hubs"] <= _BROADCAST_HUBS:
-        hubs = F.broadcast(hubs)
-        hub_links = hub_links.join(hubs, list(NODE), "left_semi").repartition("hub_set")
-    united = (
-        hub_links.join(hubs, list(NODE))
-        .groupBy("hub_set")
-        .agg(*(F.hll_union_agg(name).alias(f"hub_{name}") for name in _SKETCHES))
-    )
-    reach, fraud_reach = (F.hll_sketch_estimate(F.hll_union(n, F.coalesce(f"hub_{n}", n))) for n in _SKETCHES)
-    circles = lookup(status.join(accounts, "account_id", "left"), united, ["hub_set"])
-    return circles.select(
+    estimates = [F.hll_sketch_estimate(name).alias(f"n_{name}") for name in _SKETCHES]
+    united = _with_hubs_united(pieces, sketches.where("hub IS NOT NULL"), measured["hub_links"])
+    unfinished = (F.when(F.isnotnull("piece"), F.col(name)).alias(name) for name in _SKETCHES)
+    united = materialize(united.select("account_id", "piece", *estimates, *unfinished))
+    rejoined = united.where("piece IS NOT NULL").groupBy("account_id").agg(*unions).select("account_id", *estimates)
+    circles = united.where("piece IS NULL").select(*rejoined.columns).union(rejoined)
+    return status.join(circles, "account_id", "left").select(
         "account_id",
-        F.coalesce(reach, F.lit(1)).alias("reach_estimate"),
-        F.coalesce(F.least(fraud_reach, reach), "is_fraud").alias("fraud_reach_estimate"),
+        F.coalesce("n_users", F.lit(1)).alias("reach_estimate"),
+        F.coalesce(F.least("n_frauds", "n_users"), "is_fraud").alias("fraud_reach_estimate"),
     )
 
 
+def _with_hubs_united(pieces: DataFrame, hubs: DataFrame, n_links: int) -> DataFrame:
+    """The `pieces` with the sketches of their `hubs`, `n_links` in all, taken into their own."""
+    spark = pieces.sparkSession
+    ship_library(spark)
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_links // _MIN_LINKS_PER_TILE)
+    n_tiles = max(worthwhile, n_links // _MAX_LINKS_PER_TILE + 1)
+    pieces = pieces.withColumn("tile", F.expr(f"int(pmod(xxhash64(account_id, piece), {n_tiles}))"))
+    needed = pieces.select("tile", F.explode("hubs").alias("hub")).distinct()
+    copies = needed.join(hubs.select("hub", *_SKETCHES).hint("merge"), "hub")
+    gathered = ", ".join(f"{name} binary, hub_{name} array<binary>" for name in _SKETCHES)
+    tiles = union_all([pieces, copies]).repartitionById(n_tiles, "tile").groupBy("tile")
+    served = tiles.applyInArrow(_hand_out_hubs, f"account_id bigint, piece bigint, {gathered}")
+    unions = {name: F.aggregate(f"hub_{name}", name, lambda own, hub: F.hll_union(own, hub)) for name in _SKETCHES}
+    return served.withColumns(unions)
+
+
+def _hand_out_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A tile's pieces, a few at a time, each with the sketches of its hubs."""
+    tile = pa.Table.from_batches(batches)
+    hubs = tile.filter(tile["hub"].is_valid()).sort_by("hub")
+    numbers = hubs["hub"].to_numpy()
+    sketches = {name: hubs[name].cast(pa.large_binary()).combine_chunks() for name in _SKETCHES}
+    for pieces in tile.filter(tile["hub"].is_null()).to_batches(_PIECES_AT_ONCE):
+        wanted, ends = np.searchsorted(numbers, pieces["hubs"].flatten().to_numpy()), pieces["hubs"].offsets.to_numpy()
+        columns = {"account_id": pieces["account_id"].cast(pa.int64()), "piece": pieces["piece"]}
+        for name, of_hubs in sketches.items():
+            taken = of_hubs.take(wanted).cast(pieces[name].type)
+            columns |= {name: pieces[name], f"hub_{name}": pa.ListArray.from_arrays(ends - ends[0], taken)}
+        yield pa.record_batch(columns)
+
+
 def hops_from(sources: DataFrame, users: DataFrame, max_hops: int) -> DataFrame:
     """Accounts within `max_hops` device-sharing steps of a source: `hops` and `nearest_source_id`.
 
