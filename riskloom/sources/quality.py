@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.ordering import bounded_tasks
 from riskloom.operators.reshape import literal_table, union_all
+from riskloom.runtime import concurrently
 from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import Tables
 
 # Values of all columns share one table, each in the slot that holds its type without loss.
 _SLOTS = ("bigint", "double", "string", "timestamp_ntz")
 _WIDER_TYPES = {"int": "bigint", "date": "timestamp_ntz"}
+# Enough for hashing to deal them evenly.
+_BUCKETS_PER_TASK = 16
 
 
 def column_inventory(rows: DataFrame) -> DataFrame:
@@ -55,30 +59,40 @@ def column_inventory(rows: DataFrame) -> DataFrame:
 def key_audit(tables: Tables, foreign_keys: Mapping[str, str]) -> DataFrame:
     """Per referring 'table.column': its table's rows and repeats, and its null and orphaned keys.
 
-    Each table is read once, and keys are counted before they are matched, so no join sees a hot key.
+    Keys compress so well that the size of a shuffle says little about the memory it takes to count them, so
+    tasks are sized by rows. Keys are counted in each bucket of rows before they are matched, so none is hot then.
     """
     sources, targets = list(foreign_keys), sorted(set(foreign_keys.values()))
+    # A target's own values are listed like those that refer to it, under no source.
+    roles = [(*source.split("."), number, targets.index(foreign_keys[source])) for number, source in enumerate(sources)]
+    roles += [(*target.split("."), "int(NULL)", number) for number, target in enumerate(targets)]
+    raw = {table: tables.raw(table) for table, *_ in roles}
+    sizes = dict(zip(raw, concurrently(tables.spark, *(rows.count for rows in raw.values()))))
 
-    def uses_in(table: str) -> DataFrame:
-        columns = {source: source.split(".")[1] for source in sources if source.startswith(f"{table}.")}
-        entries = ", ".join(
-            f"{sources.index(source)}, {targets.index(foreign_keys[source])}, {column}"
-            for source, column in columns.items()
+    def keys_in(table: str) -> DataFrame:
+        own = [role[1:] for role in roles if role[0] == table]
+        entries = ", ".join(f"{source_no}, {target_no}, {column}" for column, source_no, target_no in own)
+        columns = list(dict.fromkeys([*TABLES[table].key, *(column for column, *_ in own)]))
+        n_tasks = bounded_tasks(tables.spark, sizes[table])
+        return (
+            raw[table]
+            .select(*columns, F.pmod(F.hash(*columns), F.lit(n_tasks * _BUCKETS_PER_TASK)).alias("bucket"))
+            .repartition(n_tasks, "bucket")
+            .groupBy("bucket", *columns)
+            .count()
+            .selectExpr("bucket", "count AS copies", f"stack({len(own)}, {entries}) AS (source_no, target_no, key)")
+            .groupBy("bucket", "source_no", "target_no", "key")
+            .agg(F.count("*").alias("n"), F.sum("copies").alias("copies"))
+            .drop("bucket")
         )
-        copies = tables.raw(table).groupBy(*dict.fromkeys([*TABLES[table].key, *columns.values()])).count()
-        return copies.selectExpr("count AS copies", f"stack({len(columns)}, {entries}) AS (source_no, target_no, key)")
 
-    def keys_of(target: str) -> DataFrame:
-        table, column = target.split(".")
-        return tables.raw(table).selectExpr(f"{targets.index(target)} AS target_no", f"{column} AS key")
-
-    known = union_all(map(keys_of, targets)).distinct().withColumn("known", F.lit(True))
+    is_known = F.bool_or(F.isnull("source_no")).over(Window.partitionBy("target_no", "key"))
     audited = (
-        union_all(map(uses_in, dict.fromkeys(source.split(".")[0] for source in sources)))
+        union_all(map(keys_in, raw))
+        .repartition(bounded_tasks(tables.spark, sum(sizes[table] for table, *_ in roles)), "target_no", "key")
         .groupBy("source_no", "target_no", "key")
-        .agg(F.count("*").alias("n"), F.sum("copies").alias("copies"))
-        .join(known, ["target_no", "key"], "left")
-        .withColumn("orphan", F.expr("key IS NOT NULL AND known IS NULL"))
+        .agg(F.sum("n").alias("n"), F.sum("copies").alias("copies"))
+        .withColumn("orphan", F.isnotnull("key") & ~is_known)
         .groupBy("source_no")
         .agg(
             F.expr("sum(n) AS n_rows"),
