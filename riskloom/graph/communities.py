@@ -9,19 +9,26 @@ by chance, which keeps billers and kiosks from gluing the whole network into one
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
+from riskloom.operators.ordering import bounded_tasks, slice_rows
+from riskloom.operators.reshape import union_all
 from riskloom.runtime import materialize, materialize_measured, release
 
 logger = logging.getLogger(__name__)
 
 TOLERANCE = 0.002
 
+# From nodes with their `community` and its `total` strength, each node's `weight` towards each `option` it has.
+_Options = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Partition:
@@ -81,47 +88,94 @@ def _settled(graph: DataFrame, total: int, resolution: float, tolerance: float)
     Nodes move at once, and may spoil each other's gain. A sweep that does not raise the modularity is
     therefore undone, and from then on only half as many nodes move.
     """
-    nodes = graph.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("strength"), F.expr("sum(IF(src = dst, weight, 0)) AS loops")
+    nodes, measured = materialize_measured(
+        graph.groupBy(F.col("src").alias("node")).agg(
+            F.sum("weight").alias("strength"),
+            F.expr("sum(IF(src = dst, weight, 0)) AS loops"),
+            F.count("*").alias("degree"),
+        ),
+        links=F.zeroifnull(F.sum("degree")),
+        hubs=F.count_if(_n_shards(graph.sparkSession) > 1),
     )
-    first = kept = _assessed(graph, nodes.withColumn("community", F.col("node")), total, resolution)
-    sweeps, stride, gain = count(), 1, tolerance
-    while gain >= tolerance and kept.promise / stride >= tolerance:
-        moved = F.expr(f"IF(pmod(xxhash64(node, {next(sweeps)}), {stride}) = 0, better, community)")
-        trial = _assessed(graph, kept.nodes.withColumn("community", moved), total, resolution)
-        if trial.modularity > kept.modularity:
-            gain, kept, trial = trial.modularity - kept.modularity, trial, kept
-            logger.info("Modularity rose to %f", kept.modularity)
-        else:
-            stride *= 2
-        release(trial.nodes)
+    with _laid_out(graph, nodes, measured["links"], bool(measured["hubs"])) as options_of:
+        first = kept = _assessed(options_of, nodes.withColumn("community", F.col("node")), total, resolution)
+        sweeps, stride, gain = count(), 1, tolerance
+        while gain >= tolerance and kept.promise / stride >= tolerance:
+            moved = F.expr(f"IF(pmod(xxhash64(node, {next(sweeps)}), {stride}) = 0, better, community)")
+            trial = _assessed(options_of, kept.nodes.withColumn("community", moved), total, resolution)
+            if trial.modularity > kept.modularity:
+                gain, kept, trial = trial.modularity - kept.modularity, trial, kept
+                logger.info("Modularity rose to %f", kept.modularity)
+            else:
+                stride *= 2
+            release(trial.nodes)
+    release(nodes)
     return kept.nodes, kept.modularity - first.modularity
 
 
-def _assessed(graph: DataFrame, nodes: DataFrame, total: int, resolution: float) -> _Partition:
+def _n_shards(spark: SparkSession) -> Column:
+    """Over how many tasks the links of a node are spread. It has no more links than its `strength`."""
+    return F.expr(f"abs(strength) DIV {slice_rows(spark)} + 1")
+
+
+@contextmanager
+def _laid_out(graph: DataFrame, nodes: DataFrame, n_links: int, has_hubs: bool) -> Iterator[_Options]:
+    """Partitions the links by their far end once, so that a sweep shuffles them just once, to their near end.
+
+    At either end, a hub's links are spread over several shards. Only the option that is a node's own
+    community comes with `community` and `loops`.
+    """
+    n_shards, n_tasks = _n_shards(graph.sparkSession), bounded_tasks(graph.sparkSession, n_links)
+    links = lookup(graph.where("src != dst"), nodes.selectExpr("node AS src", "strength"), ["src"], "inner")
+    hubs = nodes.select(F.col("node").alias("dst"), n_shards.alias("n_shards")).where("n_shards > 1")
+    if has_hubs:
+        links = lookup(links, hubs := materialize(hubs), ["dst"])
+    shard = f"pmod(xxhash64(src), {'coalesce(n_shards, 1)' if has_hubs else 1}) AS shard"
+    links = links.selectExpr("src AS node", "strength", "weight", "dst", shard)
+    links = links.repartition(n_tasks, "dst", "shard").sortWithinPartitions("dst", "shard").persist()
+    key = ["node", "strength", "option", "total"]
+
+    def options_of(placed: DataFrame) -> DataFrame:
+        placed = placed.withColumn("option", F.col("community"))
+        shards = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
+        far_ends = placed.select(F.col("node").alias("dst"), shards, "option", "total")
+        offers = links.join(far_ends.hint("merge"), ["dst", "shard"]).select(*key, "weight")
+        if has_hubs:
+            to_hubs = offers.where(n_shards > 1).groupBy(*key).agg(F.sum("weight").alias("weight"))
+            offers = offers.where(n_shards == 1).union(to_hubs)
+        return (
+            union_all([offers, placed.withColumn("weight", F.lit(0))])
+            .withColumn("shard", F.pmod(F.xxhash64("option"), n_shards))
+            .repartition(n_tasks, "node", "shard")
+            .groupBy(*key, "shard")
+            .agg(F.sum("weight").alias("weight"), *(F.max(name).alias(name) for name in ("community", "loops")))
+        )
+
+    try:
+        yield options_of
+    finally:
+        links.unpersist()
+        release(hubs)
+
+
+def _assessed(options_of: _Options, nodes: DataFrame, total: int, resolution: float) -> _Partition:
     """Measure the modularity of a partition, and find each node's best move, in one pass.
 
     Two neighbours that both moved would merely swap places, so a node only moves to a community that
     is heavier than its own. Sums are decimal, so that they do not depend on the order of the rows.
     """
     nodes = nodes.select("node", "strength", "loops", "community")
-    totals = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("total"))
-    neighbouring = graph.where("src != dst").join(nodes.selectExpr("node AS dst", "community AS option"), "dst")
-    options = (
-        neighbouring.selectExpr("src AS node", "option", "weight")
-        .unionByName(nodes.selectExpr("node", "community AS option", "0L AS weight"))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    totals = nodes.groupBy("community").agg(F.sum("strength").alias("total"))
     chance = f"{resolution / total}D * strength"
-    choice = "(total, option, worth)"
+    choice, is_own = "(total, option, worth)", "community IS NOT NULL"
     best = (
-        lookup(lookup(options, nodes, ["node"], "inner"), totals, ["option"], "inner")
-        .withColumn("worth", F.expr(f"weight - {chance} * (total - IF(option = community, strength, 0))"))
-        .groupBy(*nodes.columns)
+        options_of(lookup(nodes, totals, ["community"], "inner"))
+        .withColumn("worth", F.expr(f"weight - {chance} * (total - IF({is_own}, strength, 0))"))
+        .groupBy("node", "strength")
         .agg(
-            F.expr(f"max_by({choice}, (worth, option = community, option)) AS best"),
-            F.expr(f"max(IF(option = community, {choice}, NULL)) AS own"),
+            *(F.max(name).alias(name) for name in ("community", "loops")),
+            F.expr(f"max_by({choice}, (worth, {is_own}, option)) AS best"),
+            F.expr(f"max(IF({is_own}, {choice}, NULL)) AS own"),
         )
     )
     assessed, sums = materialize_measured(
