@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.graph.links import NODE
 from riskloom.operators.bitmaps import CHUNK_MEMBERS, union_sizes
 from riskloom.operators.joins import first_per_key, lookup
-from riskloom.operators.ordering import Ordering
+from riskloom.operators.ordering import Ordering, bounded_tasks
 from riskloom.operators.reshape import union_all
 from riskloom.runtime import materialize, materialize_measured, ship_library
 
@@ -149,7 +149,7 @@ def estimated_reach(links: DataFrame, status: DataFrame) -> DataFrame:
     Unions are made and measured in the tile's task, so they are not shuffled or sorted either. Only the
     pieces of an account with very many links meet afterwards.
     """
-    links = materialize(links)
+    links, counted = materialize_measured(links, n=F.count("*"))
     sketches = materialize(
         lookup(links, status, ["account_id"], "inner")
         .groupBy(*NODE)
@@ -166,7 +166,9 @@ def estimated_reach(links: DataFrame, status: DataFrame) -> DataFrame:
     unions = [F.hll_union_agg(name).alias(name) for name in _SKETCHES]
     pieces, measured = materialize_measured(
         lookup(lookup(links, materialize(sizes.where("n_pieces > 1")), ["account_id"]), small, NODE, "inner")
-        .groupBy("account_id", F.pmod(F.xxhash64(*NODE), F.col("n_pieces")).alias("piece"))
+        .withColumn("piece", F.pmod(F.xxhash64(*NODE), F.col("n_pieces")))
+        .repartition(bounded_tasks(links.sparkSession, counted["n"]), "account_id", "piece")
+        .groupBy("account_id", "piece")
         .agg(F.sort_array(F.collect_list("hub")).alias("hubs"), *unions),
         hub_links=F.zeroifnull(F.sum(F.size("hubs"))),
     )
@@ -191,7 +193,8 @@ def _with_hubs_united(pieces: DataFrame, hubs: DataFrame, n_links: int) -> DataF
     worthwhile = min(spark.sparkContext.defaultParallelism, n_links // _MIN_LINKS_PER_TILE)
     n_tiles = max(worthwhile, n_links // _MAX_LINKS_PER_TILE + 1)
     pieces = pieces.withColumn("tile", F.expr(f"int(pmod(xxhash64(account_id, piece), {n_tiles}))"))
-    needed = pieces.select("tile", F.explode("hubs").alias("hub")).distinct()
+    # The join gives far more bytes than it takes, so Spark would leave it to too few tasks.
+    needed = pieces.select("tile", F.explode("hubs").alias("hub")).distinct().repartition(n_tiles, "hub")
     copies = needed.join(hubs.select("hub", *_SKETCHES).hint("merge"), "hub")
     gathered = ", ".join(f"{name} binary, hub_{name} array<binary>" for name in _SKETCHES)
     tiles = union_all([pieces, copies]).repartitionById(n_tiles, "tile").groupBy("tile")
