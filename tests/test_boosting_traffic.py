@@ -6,6 +6,7 @@ import numpy as np
 
 from riskloom.models import boosting, kernels
 from riskloom.runtime import ship_library
+from riskloom.settings import BoostingSettings
 from tests.support import logged_tasks
 
 
@@ -18,3 +19,18 @@ def test_many_tasks_send_one_exact_histogram(spark, tmp_path):
         total, _ = boosting._one_pass(spark.sparkContext.parallelize([block] * 8, 8), boosting._SEEDLING, root, n_bins)
     np.testing.assert_equal(total, 8 * kernels.gradient_histograms(block, boosting._SEEDLING, root, n_bins))
     assert 0 < sum(task["Result Size"] for tasks in stages.values() for task in tasks) < total.nbytes
+
+
+def test_the_levels_of_a_tree_send_splits_instead_of_histograms(spark, tmp_path):
+    ship_library(spark)
+    dice, n_bins, settings = np.random.default_rng(0), [250] * 40, BoostingSettings()
+    bins = dice.integers(250, size=(40, 20_000), dtype=np.uint8)
+    labels = (bins[:8].mean(axis=0) > 125).astype(np.int8)
+    block = kernels.Block(bins, labels, dice.normal(size=20_000), False, tuple(n_bins))
+    few, many = (spark.sparkContext.parallelize([block] * 8, n_tasks) for n_tasks in (2, 8))
+    root, _ = boosting._one_pass(few, boosting._SEEDLING, np.zeros(1, np.intp), n_bins)
+    with logged_tasks(spark, tmp_path) as stages:
+        tree = boosting._grown(many, root, n_bins, settings)
+    np.testing.assert_equal(tree, boosting._grown(few, root, n_bins, settings))
+    assert np.count_nonzero(tree.rows) == 64
+    assert 0 < sum(task["Result Size"] for tasks in stages.values() for task in tasks) < root.nbytes
