@@ -20,3 +20,17 @@ def test_a_rare_label_with_long_tails_settles_without_the_slow_solver(monkeypatc
     scores = np.exp(-np.logaddexp(0, -(inputs @ model.coefficients + model.intercept)))
     errors = (scores - labels) * len(labels) / (2 * np.bincount(labels)[labels])
     assert [*(errors @ inputs + model.coefficients), errors.sum()] == pytest.approx([0] * 4, abs=1e-6)
+
+
+def test_halved_steps_do_not_hand_the_fit_to_the_slow_solver(monkeypatch, spark):
+    monkeypatch.setattr(logistic, "_by_descent", lambda *_: pytest.fail("Newton's method was given up"))
+    loss_at, passes = logistic._loss_at, []
+    monkeypatch.setattr(logistic, "_loss_at", lambda *arguments: (passes.append(loss_at(*arguments)), passes[-1])[1])
+    dice, features = np.random.default_rng(91), ["a", "b", "c"]
+    inputs = dice.lognormal(sigma=3, size=(400, 3))
+    labels = (np.log(inputs[:, 0] / inputs[:, 1]) + dice.normal(size=400) > 8).astype(int)
+    rows = spark.createDataFrame(pd.DataFrame(inputs, columns=features).assign(y=labels)).coalesce(2)
+    logistic.LogisticModel.fit(rows, features, "y", LogisticSettings())
+    _, gradient, _ = passes[-1]
+    assert len(passes) > logistic._MAX_NEWTON_STEPS
+    assert gradient == pytest.approx([0] * 4, abs=1e-3)
