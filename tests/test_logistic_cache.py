@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from riskloom.models import logistic
 from riskloom.models.logistic import LogisticModel
 from riskloom.settings import LogisticSettings
 from tests.support import logged_tasks
@@ -14,3 +17,17 @@ def test_a_pass_reads_far_less_than_eight_bytes_per_flag(spark, tmp_path):
         LogisticModel.fit(rows, list(flags), "y", LogisticSettings())
     most = max(task["Input Metrics"]["Bytes Read"] for tasks in stages.values() for task in tasks)
     assert 0 < most < 2 * len(flags) * 20_000
+
+
+def test_rows_that_arrive_in_one_large_task_are_dealt_out(spark, tmp_path, monkeypatch):
+    def fitted(n_rows: int, name: str) -> tuple[LogisticModel, int]:
+        rows = spark.range(0, n_rows, 1, 1).selectExpr("xxhash64(id) / 1e18 + id % 7 AS x", "int(id % 7 = 0) AS y")
+        with logged_tasks(spark, tmp_path / name) as stages:
+            model = LogisticModel.fit(rows, ["x"], "y", LogisticSettings())
+        return model, max(task["Input Metrics"]["Bytes Read"] for tasks in stages.values() for task in tasks)
+
+    whole, _ = fitted(400_000, "whole")
+    monkeypatch.setattr(logistic, "_MAX_ROWS_PER_TASK", 100_000)
+    (_, read_of_small), (dealt, read_of_large) = fitted(100_000, "small"), fitted(400_000, "large")
+    assert 0 < read_of_large <= read_of_small
+    assert [*dealt.coefficients, dealt.intercept] == pytest.approx([*whole.coefficients, whole.intercept], rel=1e-9)
