@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 import numpy as np
 
 from riskloom.models import boosting, kernels
@@ -34,3 +36,18 @@ def test_the_levels_of_a_tree_send_splits_instead_of_histograms(spark, tmp_path)
     np.testing.assert_equal(tree, boosting._grown(few, root, n_bins, settings))
     assert np.count_nonzero(tree.rows) == 64
     assert 0 < sum(task["Result Size"] for tasks in stages.values() for task in tasks) < root.nbytes
+
+
+def test_no_more_tasks_report_once_large_ones_have_been_stored(spark, tmp_path):
+    ship_library(spark)
+    n_bins, n = [250] * 40, 30_000
+    block = kernels.Block(np.zeros((40, n), np.uint8), np.zeros(n, np.int8), np.zeros(n), False, tuple(n_bins))
+    # Each task stores 44 MB, which is more than a block of the local file system.
+    blocks = spark.sparkContext.range(60, numSlices=2).map(lambda _: block)
+    with closing(boosting._TrainingRows(spark, blocks, 60 * n)) as training:
+        before = training.advance([], n_bins)
+        training.store()
+        with logged_tasks(spark, tmp_path) as stages:
+            after = training.advance([], n_bins)
+    np.testing.assert_equal(after, before)
+    assert sum(map(len, stages.values())) == 2
