@@ -5,6 +5,8 @@ from __future__ import annotations
 from contextlib import closing
 
 import numpy as np
+import pytest
+from pyspark import SparkContext
 
 from riskloom.models import boosting, kernels
 from riskloom.runtime import ship_library
@@ -51,3 +53,51 @@ def test_no_more_tasks_report_once_large_ones_have_been_stored(spark, tmp_path):
             after = training.advance([], n_bins)
     np.testing.assert_equal(after, before)
     assert sum(map(len, stages.values())) == 2
+
+
+def test_a_large_fit_sends_as_little_on_few_cores_as_on_many(spark, tmp_path, monkeypatch):
+    features = [f"x{number}" for number in range(12)]
+    rows = spark.range(0, 200_000, 1, 2).selectExpr("id", *(f"xxhash64(id, '{x}') & 127 AS {x}" for x in features))
+    rows = rows.selectExpr("*", f"int({' + '.join(features)} > 760) AS y")
+
+    def fitted(cores: int) -> tuple[list[kernels.Tree], int]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with logged_tasks(spark, tmp_path / f"on-{cores}-cores") as stages:
+            model = boosting.BoostedTrees.fit(rows, features, "y", "id", BoostingSettings(max_trees=3), seed=1)
+        return model.trees, sum(task["Result Size"] for tasks in stages.values() for task in tasks)
+
+    (on_few, sent_by_few), (on_many, sent_by_many) = fitted(3), fitted(8)
+    np.testing.assert_equal(on_few, on_many)
+    assert 0 < sent_by_few == pytest.approx(sent_by_many, rel=0.05)
+
+
+def test_tasks_fill_up_before_more_of_them_report(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    examples = spark.range(99).selectExpr("id AS row_id", "0Y AS label", "false AS held_back")
+
+    def n_tasks(n_rows: int, n_features: int) -> int:
+        rows = examples.selectExpr("*", f"array_repeat(0F, {n_features}) AS `values`")
+        edges, n_bins = [np.arange(255.0)] * n_features, [256] * n_features
+        return boosting._binned_blocks(rows, edges, n_bins, 0.0, n_rows).getNumPartitions()
+
+    assert [n_tasks(n_rows, 20) for n_rows in (10**6, 10**7, 10**8, 10**9)] == [12, 12, 12, 120]
+    assert n_tasks(10**8, 200) == 84
+
+
+def test_large_tasks_read_binned_rows_and_grow_the_same_trees(spark, tmp_path, monkeypatch):
+    features = [f"x{number}" for number in range(8)]
+    rows = spark.range(0, 90_000, 1, 3).selectExpr("id", *(f"xxhash64(id, '{x}') / 1e18 AS {x}" for x in features))
+    # With few bins, the counts that place their edges are a small shuffle, and that of the rows is the largest.
+    rows, settings = rows.selectExpr("*", "int(x0 * x1 > x2) AS y"), BoostingSettings(max_trees=2, max_bins=16)
+
+    def fitted(name: str) -> tuple[list[kernels.Tree], int]:
+        with logged_tasks(spark, tmp_path / name) as stages:
+            model = boosting.BoostedTrees.fit(rows, features, "y", "id", settings, seed=1)
+        sizes = ([task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in own] for own in stages.values())
+        return model.trees, max(map(sum, sizes))
+
+    by_rows, shuffled_as_rows = fitted("rows")
+    monkeypatch.setattr(boosting, "_ROWS_DEALT_IN_BLOCKS", 1)
+    by_blocks, shuffled_as_blocks = fitted("blocks")
+    np.testing.assert_equal(by_blocks, by_rows)
+    assert 0 < 3 * shuffled_as_blocks < shuffled_as_rows
